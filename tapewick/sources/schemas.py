@@ -1,0 +1,66 @@
+"""Declared schemas. Every field is nullable; feeds are not trusted to fill any of them."""
+
+from pyspark.sql.types import (
+    BinaryType,
+    BooleanType,
+    DataType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
+
+
+def struct(*base: StructField, **fields: DataType) -> StructType:
+    """A schema of the ``base`` fields followed by the named ones."""
+    return StructType([*base, *(StructField(name, kind) for name, kind in fields.items())])
+
+
+# The seven fields of an exchange's trade record, in the order of its CSV dumps.
+TRADE_FIELDS = struct(
+    id=LongType(),
+    price=DoubleType(),
+    quantity=DoubleType(),
+    base_quantity=DoubleType(),
+    time_ms=LongType(),
+    is_buyer_maker=BooleanType(),
+    is_best_match=BooleanType(),
+)
+
+# A stored trade also knows its instrument and the numbered drop of files that brought it.
+TRADE = struct(*TRADE_FIELDS, symbol=StringType(), delivery=IntegerType())
+
+CSV_LINE = struct(
+    file_name=StringType(), line_no=LongType(), symbol=StringType(), raw_line=StringType()
+)
+
+MESSAGE = struct(
+    partition_no=IntegerType(),
+    msg_offset=LongType(),
+    sent_at=TimestampType(),
+    msg_key=BinaryType(),
+    msg_value=BinaryType(),
+)
+
+INSTRUMENT = struct(
+    symbol=StringType(), base_asset=StringType(), quote_asset=StringType(), tick_size=DoubleType()
+)
+
+# A candle as an index document. Some indexes lack idx or hold the two trade times as text.
+DOCUMENT = struct(
+    doc_id=StringType(),
+    symbol=StringType(),
+    time_window=struct(start_time=TimestampType(), end_time=TimestampType()),
+    open_price=DoubleType(),
+    open_time=TimestampType(),
+    high_price=DoubleType(),
+    low_price=DoubleType(),
+    close_price=DoubleType(),
+    volume=DoubleType(),
+    close_time=TimestampType(),
+    trade_count=LongType(),
+    idx=LongType(),
+)
