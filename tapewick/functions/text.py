@@ -38,7 +38,9 @@ def parse_field(text: Column, data_type: DataType) -> Column:
 
 def to_latin1(text: Column | str) -> Column:
     """Latin-1 bytes of a text, with ``?`` for each character that Latin-1 lacks."""
-    return F.encode(F.regexp_replace(text, r"[^\x00-\xFF]", "?"), MESSAGE_CHARSET)
+    is_ascii = F.length(text) == F.octet_length(text)
+    converted = F.encode(F.regexp_replace(text, r"[^\x00-\xFF]", "?"), MESSAGE_CHARSET)
+    return F.when(is_ascii, column(text).cast("binary")).otherwise(converted)
 
 
 def from_latin1(value: Column | str) -> Column:
@@ -56,11 +58,7 @@ def parse_json(text: Column, fields: str) -> Column:
 
 
 def is_json_object(text: Column, parsed: Column) -> Column:
-    """Whether ``text``, which ``parse_json`` made into ``parsed``, is exactly one JSON object.
-
-    Spark's parser ignores whatever follows the first value, so the text is also read as the
-    content of an array. Text that closes that array itself shows by hiding an added element.
-    """
+    """Whether ``text``, which ``parse_json`` made into ``parsed``, is exactly one JSON object."""
 
     def elements(ending: str) -> Column:
         return F.json_array_length(F.concat(F.lit("["), text, F.lit(ending)))
@@ -68,5 +66,10 @@ def is_json_object(text: Column, parsed: Column) -> Column:
     # A fault may be a mere type mismatch; a parse that asks for no field tells the two apart.
     syntax_fault = F.from_json(text, f"{_FAULT} string", _STRICT_JSON)[_FAULT]
     well_formed = parsed[_FAULT].isNull() | syntax_fault.isNull()
-    alone = (elements("]") == 1) & (~text.contains("]") | (elements(",0]") == 2))
-    return F.coalesce(alone, F.lit(False)) & well_formed
+
+    # Spark's parser ignores whatever follows the object. Nothing does if the only closing brace
+    # comes last. Other text must be the one element of an array, and not close that array itself.
+    braces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("}")))
+    flat = text.endswith("}") & (braces == 1)
+    alone = flat | ((elements("]") == 1) & (elements(",0]") == 2))
+    return well_formed & F.coalesce(alone, F.lit(False))

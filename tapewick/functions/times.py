@@ -50,14 +50,10 @@ def local_date(time_ms: Column | str, zone: str) -> Column:
     return utc_date(_wall_clock_ms(time_ms, zone))
 
 
-def message_time(time_ms: Column | str) -> Column:
-    """Whole seconds in UTC, like ``2023-11-02T08:15:07.000Z``."""
-    return F.concat(_utc_seconds_text(time_ms), F.lit(".000Z"))
-
-
 def document_time(time_ms: Column | str) -> Column:
     """Whole seconds in UTC, like ``2023-11-02T08:15:07.000+0000``."""
-    return F.concat(_utc_seconds_text(time_ms), F.lit(".000+0000"))
+    moment = F.timestamp_add("SECOND", floor_div(time_ms, SECOND), F.expr(_ZONELESS_EPOCH))
+    return F.concat(F.replace(moment.cast("string"), F.lit(" "), F.lit("T")), F.lit(".000+0000"))
 
 
 def parse_message_time(text: Column) -> Column:
@@ -92,8 +88,3 @@ def calendar_floor(time_ms: Column | str, unit: str, zone: str) -> Column:
 
 def _wall_clock_ms(time_ms: Column | str, zone: str) -> Column:
     return F.unix_millis(F.from_utc_timestamp(F.timestamp_millis(time_ms), zone))
-
-
-def _utc_seconds_text(time_ms: Column | str) -> Column:
-    moment = F.timestamp_add("SECOND", floor_div(time_ms, SECOND), F.expr(_ZONELESS_EPOCH))
-    return F.replace(moment.cast("string"), F.lit(" "), F.lit("T"))

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapewick.functions import ohlc
+from tapewick.functions.columns import floor_to
+from tapewick.functions.times import MINUTE
 from tapewick.operators.candles import candles
-from tapewick.session import staged
 from tapewick.sources import files
 from tapewick.sources.batches import KeyedTable
 from tapewick.sources.schemas import TRADE
@@ -13,28 +14,36 @@ from tapewick.sources.schemas import TRADE
 
 def candle_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table at ``path``. Its candles keep their first and last trade, so they can be merged."""
-    schema = _pieces(files.no_rows(spark, TRADE)).schema
+    schema = candle_pieces(files.no_rows(spark, TRADE)).schema
     return KeyedTable(spark, path, schema, ["minute_ms", "symbol"])
 
 
-def merge_trades(table: KeyedTable, trades: DataFrame, version: int) -> None:
-    """Add new trades to the candles that they touch, without reading any earlier trade.
+def candle_pieces(trades: DataFrame) -> DataFrame:
+    """The candles of some new trades alone, with the range of deliveries that they came in."""
+    deliveries = [F.min("delivery").alias("first_delivery"), F.max("delivery").alias("last_delivery")]
+    return candles(trades, extra=deliveries)
+
+
+def merge_pieces(
+    table: KeyedTable, pieces: DataFrame, version: int, first_ms: int | None, last_ms: int | None
+) -> None:
+    """Add pieces of the minutes ``first_ms`` to ``last_ms`` to their candles; read no old trade.
 
     The merge starts from the table as it stood before ``version``, so repeating it is harmless.
     """
-    with staged(_pieces(trades)) as pieces:
-        first, last = pieces.agg(F.min("minute_ms"), F.max("minute_ms")).first()
-        nearby = table.read(before=version).where(F.col("minute_ms").between(first, last))
-        merged = (
-            pieces.unionByName(nearby.join(pieces, table.keys, "semi"))
-            .groupBy(*table.keys)
-            .agg(
-                *ohlc.from_candles(),
-                F.min("first_delivery").alias("first_delivery"),
-                F.max("last_delivery").alias("last_delivery"),
-            )
+    stored = table.read(before=version).where(F.col("minute_ms").between(first_ms, last_ms))
+    merged = (
+        pieces.withColumn("touched", F.lit(True))
+        .unionByName(stored.withColumn("touched", F.lit(False)))
+        .groupBy(*table.keys)
+        .agg(
+            *ohlc.from_candles(),
+            F.min("first_delivery").alias("first_delivery"),
+            F.max("last_delivery").alias("last_delivery"),
+            F.max("touched").alias("touched"),
         )
-        table.upsert(merged.withColumns(ohlc.ends()), version)
+    )
+    table.upsert(merged.where("touched").withColumns(ohlc.ends()), version)
 
 
 def refresh_candles(trades: DataFrame, table: KeyedTable) -> list[int]:
@@ -43,14 +52,10 @@ def refresh_candles(trades: DataFrame, table: KeyedTable) -> list[int]:
     A delivery's number is the table's version, so its candles and the record of having applied
     it appear in the same step.
     """
-    applied = table.version()
+    applied, minute = table.version(), floor_to("time_ms", MINUTE)
     pending = trades if applied is None else trades.where(F.col("delivery") > applied)
-    deliveries = sorted(row.delivery for row in pending.select("delivery").distinct().collect())
-    for delivery in deliveries:
-        merge_trades(table, trades.where(F.col("delivery") == delivery), delivery)
-    return deliveries
-
-
-def _pieces(trades: DataFrame) -> DataFrame:
-    deliveries = [F.min("delivery").alias("first_delivery"), F.max("delivery").alias("last_delivery")]
-    return candles(trades, extra=deliveries)
+    deliveries = sorted(pending.groupBy("delivery").agg(F.min(minute), F.max(minute)).collect())
+    for delivery, first_ms, last_ms in deliveries:
+        pieces = candle_pieces(trades.where(F.col("delivery") == delivery))
+        merge_pieces(table, pieces, delivery, first_ms, last_ms)
+    return [row.delivery for row in deliveries]

@@ -19,29 +19,29 @@ def tape_features(trades: DataFrame) -> DataFrame:
     ``last_tick`` and ``next_tick`` look past neighbours at the same price. ``sweep`` is the way
     the price moves within the trade's millisecond, as one order eats through the book.
     """
+    steps = range(1, _REACH + 1)
+    outwards = [way * step for step in steps for way in (-1, 1)]
 
-    def signs(window: WindowSpec) -> dict[str, Column]:
-        def against(step: int) -> Column:
-            return F.signum(F.col("price") - F.lead("price", step).over(window))
+    def neighbours(window: WindowSpec) -> dict[str, Column]:
+        nearby = [(name, step) for step in outwards for name in ("price", "time_ms")]
+        return {f"{name}{step:+}": F.lead(name, step).over(window) for name, step in nearby}
 
-        def same_order(step: int) -> Column:
-            same_time = F.lead("time_ms", step).over(window) == F.col("time_ms")
-            return F.when(same_time, against(step) if step < 0 else -against(step))
+    def difference(step: int) -> Column:
+        return F.col("price") - F.col(f"price{step:+}")
 
-        def first_move(*moves: Column) -> Column:
-            return F.coalesce(*(F.nullif(move, F.lit(0.0)) for move in moves), F.lit(0)).cast("byte")
-
-        steps = range(1, _REACH + 1)
-        return {name: first_move(against(step)) for name, step in _STEPS.items()} | {
-            "last_tick": first_move(*(against(-step) for step in steps)),
-            "next_tick": first_move(*(against(step) for step in steps)),
-            "sweep": first_move(*(same_order(way * step) for step in steps for way in (-1, 1))),
-        }
+    def within_order(step: int) -> Column:
+        same_time = F.col(f"time_ms{step:+}") == F.col("time_ms")
+        return F.when(same_time, difference(step) if step < 0 else -difference(step))
 
+    features = {name: _first_sign([difference(step)]) for name, step in _STEPS.items()} | {
+        "last_tick": _first_sign([difference(-step) for step in steps]),
+        "next_tick": _first_sign([difference(step) for step in steps]),
+        "sweep": _first_sign([within_order(step) for step in outwards]),
+    }
     order = (*TRADE_ORDER, "is_buyer_maker")
     tape = Series.of(priced(trades).select("symbol", *order), ["symbol"], order)
-    rows = tape.sliding(signs, number="trade_no", before=_REACH, after=_REACH).rows
-    return rows.select("symbol", "trade_no", "time_ms", "is_buyer_maker", *FEATURES)
+    rows = tape.sliding(neighbours, number="trade_no", before=_REACH, after=_REACH).rows
+    return rows.withColumns(features).select("symbol", "trade_no", "time_ms", "is_buyer_maker", *FEATURES)
 
 
 def infer_maker_side(trades: DataFrame, cutoff_ms: int) -> DataFrame:
@@ -59,3 +59,9 @@ def infer_maker_side(trades: DataFrame, cutoff_ms: int) -> DataFrame:
         .withColumn("predicted", F.col("probability") >= 0.5)
         .drop(*FEATURES)
     )
+
+
+def _first_sign(moves: list[Column]) -> Column:
+    """The sign of the first move that is neither null nor zero; 0 if there is none."""
+    signs = [F.when(move > 0, 1).when(move < 0, -1) for move in moves]
+    return F.coalesce(*signs, F.lit(0)).cast("byte")

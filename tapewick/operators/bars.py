@@ -37,10 +37,14 @@ def volume_bars(trades: DataFrame, per_day: int = 50) -> DataFrame:
 
     Volume is counted in whole units, so bar borders do not depend on the order of summing.
     """
-    units = _whole_units(F.col("quantity") * UNITS_PER_QUANTITY)
+    amount = F.col("quantity") * UNITS_PER_QUANTITY
     days = tape(trades, SYMBOL_DAY)
-    totals = days.rows.groupBy(*SYMBOL_DAY).agg(F.sum(units).alias("day_units"))
-    rows = days.running(so_far=running_sum(units)).rows.join(broadcast_if_small(totals), SYMBOL_DAY)
+    daily = days.rows.groupBy(*SYMBOL_DAY)
+    fits_long = daily.agg(F.sum(amount + 1).alias("n")).where(F.col("n") * per_day > 2**62).isEmpty()
+    nearest = F.floor(amount) + (amount - F.floor(amount) >= 0.5).cast("long") if fits_long else amount.cast("decimal(38, 0)")
+    units = F.greatest(nearest, F.lit(1))
+    totals = broadcast_if_small(daily.agg(F.sum(units).alias("day_units")))
+    rows = days.running(so_far=running_sum(units)).rows.join(totals, SYMBOL_DAY)
     return _bars(rows, SYMBOL_DAY, quotient((F.col("so_far") - units) * per_day, F.col("day_units")))
 
 
@@ -131,13 +135,6 @@ def _bars(trades: DataFrame, keys: list[str], bar_no: Column) -> DataFrame:
     return bars.withColumns(ohlc.ends()).select(*keys, *BAR)
 
 
-def _whole_units(amount: Column) -> Column:
-    """The nearest whole number, halves upwards and at least 1, as a decimal that sums exactly."""
-    # Doubles from 2 ** 52 on are whole already; below that, the way through a long is faster.
-    small = F.greatest(F.floor(amount + 0.5), F.lit(1)).cast("decimal(38, 0)")
-    return F.when(amount < 2.0**52, small).otherwise(amount.cast("decimal(38, 0)"))
-
-
 def _range_bar_pieces(rows: pa.Table, breaks: Breaks) -> pa.Table:
     """The bars of one block. The first and last may continue in the neighbouring blocks."""
     time, price, quantity = (rows[name].to_numpy() for name in ("time_ms", "price", "quantity"))

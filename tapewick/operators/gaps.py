@@ -2,12 +2,11 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Numbers that agree above these bits share a window. Each level spans 21 bits more than the one
-# before (the last, one more still), so no window holds more than about four million rows.
-_LEVEL_BITS = (21, 42, None)
+# Numbers that agree above these bits share a window, so none holds more than 2 ** 20 rows.
+_LEVEL_BITS = (12, 28, 44, None)
 
 
 def gaps_between(rows: DataFrame, key: str, number: str) -> DataFrame:
@@ -17,16 +16,22 @@ def gaps_between(rows: DataFrame, key: str, number: str) -> DataFrame:
     and last row, and the search repeats on wider ranges. Missing numbers are never listed, so a
     hole of billions costs no more than a hole of one.
     """
-    row = F.struct(number, *(name for name in rows.columns if name not in (key, number)))
-    spans = rows.select(key, F.col(number).alias("at"), row.alias("head"), row.alias("tail"))
+    fields = [name for name in rows.columns if name != key]
+    first = f"first_{number}"
+
+    def end(side: str) -> Column:
+        return F.struct(*(F.col(f"{side}_{name}").alias(name) for name in fields))
+
+    spans = rows.select(key, *(F.col(n).alias(f"{side}_{n}") for side in ("first", "last") for n in fields))
     found = []
     for bits in _LEVEL_BITS:
-        stretch = F.lit(0) if bits is None else F.shiftright("at", bits)
-        spans = spans.withColumn("stretch", stretch)
-        before = F.lag("tail").over(Window.partitionBy(key, "stretch").orderBy("at"))
-        neighbours = spans.select(key, before.alias("before"), F.col("head").alias("after"))
-        found.append(neighbours.where(F.col("before")[number] + 1 < F.col("after")[number]))
-        spans = spans.groupBy(key, "stretch").agg(
-            F.min("at").alias("at"), F.min("head").alias("head"), F.max("tail").alias("tail")
+        spans = spans.withColumn("stretch", F.lit(0) if bits is None else F.shiftright(first, bits))
+        window = Window.partitionBy("stretch", key).orderBy(first)
+        neighbours = spans.withColumns({f"prior_{n}": F.lag(f"last_{n}").over(window) for n in fields})
+        holes = neighbours.where(F.col(f"prior_{number}") + 1 < F.col(first))
+        found.append(holes.select(key, end("prior").alias("before"), end("first").alias("after")))
+        spans = spans.groupBy("stretch", key).agg(
+            *(F.min_by(f"first_{name}", first).alias(f"first_{name}") for name in fields),
+            *(F.max_by(f"last_{name}", first).alias(f"last_{name}") for name in fields),
         )
     return reduce(DataFrame.unionByName, found)

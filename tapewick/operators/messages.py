@@ -2,10 +2,18 @@
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-
-from tapewick.functions.columns import evaluated_once
-from tapewick.functions.text import from_latin1, from_utf8, is_json_object, parse_json, to_latin1
-from tapewick.functions.times import message_time, parse_message_time
+from pyspark.sql.types import LongType
+
+from tapewick.functions.columns import evaluated_once, floor_to
+from tapewick.functions.text import (
+    from_latin1,
+    from_utf8,
+    is_json_object,
+    parse_field,
+    parse_json,
+    to_latin1,
+)
+from tapewick.functions.times import SECOND, parse_message_time
 from tapewick.sources.schemas import MESSAGE, TRADE_FIELDS
 
 # The payload's field for each trade column. Other publishers write the spaces as underscores.
@@ -18,6 +26,11 @@ WIRE_NAMES = {
     "is_buyer_maker": "IS BUYER MAKER",
     "is_best_match": "IS BEST MATCH",
 }
+_WIRE_OPTIONS = {
+    "ignoreNullFields": "true",
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss'.000Z'",
+}
 
 POSITION = ("partition_no", "msg_offset")
 
@@ -30,10 +43,11 @@ def encode_trades(trades: DataFrame, key: Column | str = "symbol") -> DataFrame:
     Keying by symbol spreads the load and keeps each symbol in one topic partition. Consumers
     that expect one constant key can be served with ``key=lit(...)``.
     """
-    values = {name: F.col(name) for name in WIRE_NAMES} | {"time_ms": message_time("time_ms")}
+    second = F.timestamp_millis(floor_to("time_ms", SECOND))
+    values = {name: F.col(name) for name in WIRE_NAMES} | {"time_ms": second}
     record = F.struct(*(values[name].alias(wire_name) for name, wire_name in WIRE_NAMES.items()))
     # Numbers, flags and times are all ASCII, so the payload's bytes are Latin-1 as they stand.
-    payload = F.to_json(record, {"ignoreNullFields": "true"}).cast("binary")
+    payload = F.to_json(record, _WIRE_OPTIONS).cast("binary")
     return trades.select(to_latin1(key).alias("msg_key"), payload.alias("msg_value"))
 
 
@@ -69,14 +83,9 @@ def check_messages(messages: DataFrame) -> DataFrame:
     }
     schema = [f"`{s}` {f.dataType.simpleString()}" for f in _PLAIN_FIELDS for s in spellings[f.name]]
     text, parsed = F.col("_text"), F.col("_parsed")
-
-    time = parsed["TIME"]
-    time_ms = F.when(F.schema_of_variant(time) == "BIGINT", time.try_cast("long")).otherwise(
-        F.unix_millis(parse_message_time(time.try_cast("string")))
-    )
     trade = F.struct(
         is_json_object(text, parsed).alias("_is_object"),
-        time_ms.alias("time_ms"),
+        _time_ms(text, parsed["TIME"]).alias("time_ms"),
         *(F.coalesce(*(parsed[s] for s in names)).alias(name) for name, names in spellings.items()),
     )
     reason = (
@@ -88,7 +97,7 @@ def check_messages(messages: DataFrame) -> DataFrame:
     )
     return (
         messages.withColumn("_text", from_latin1("msg_value"))
-        .withColumn("_parsed", evaluated_once(parse_json(text, ", ".join([*schema, "TIME variant"]))))
+        .withColumn("_parsed", evaluated_once(parse_json(text, ", ".join([*schema, "TIME string"]))))
         .withColumn("_trade", evaluated_once(trade))
         .select(*messages.columns, "_trade.*")
         .withColumns({"symbol": from_latin1("msg_key"), "reason": reason})
@@ -152,3 +161,13 @@ def partition_health(messages: DataFrame) -> DataFrame:
         from_latin1("top.msg_key").alias("top_key"),
         F.coalesce("top.messages", F.lit(0)).alias("top_key_messages"),
     )
+
+
+def _time_ms(payload: Column, time: Column) -> Column:
+    """Epoch milliseconds of a payload's TIME, which was read as text whatever its JSON type."""
+    # Digits count only if they were not in quotes; where they may have been, a typed parse decides.
+    maybe_quoted = payload.contains(F.concat(time, F.lit('"'))) | payload.contains("\\")
+    number = F.when(maybe_quoted, parse_json(payload, "TIME long")["TIME"]).otherwise(
+        parse_field(time, LongType())
+    )
+    return F.coalesce(F.unix_millis(parse_message_time(time)), number)

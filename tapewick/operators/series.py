@@ -25,6 +25,9 @@ MAX_BLOCK_ROWS = "spark.tapewick.maxBlockRows"
 # A block is a slice of time or, where one slice is too crowded, a piece of that slice.
 BLOCK = ("_slice", "_piece")
 
+# Spark's window operator is fastest on partitions of under 4,096 rows, which it keeps as objects.
+_STRETCH_ROWS = 3_500
+
 WindowColumns = Callable[[WindowSpec], dict[str, Column]]
 
 
@@ -130,7 +133,8 @@ class Series:
         if largest_key is None or largest_key <= limit:
             return cls(sliced(F.lit(0)), keys, order, split=False)
         if largest_hour <= limit:
-            width = HOUR * (limit // largest_hour)
+            # Blocks well under the limit fill the tasks more evenly.
+            width = HOUR * max(limit // (4 * largest_hour), 1)
             return cls(sliced(floor_div(order[0], width)), keys, order, split=True)
         crowded = broadcast_if_small(hours.where(F.col("count") > limit).drop("count"))
         pieces = _cut_by_rank(hourly.join(crowded, crowded.columns, "semi"), keys + order, limit)
@@ -178,7 +182,7 @@ class Series:
         if not self.split:
             window = Window.partitionBy(*self.block).orderBy(number)
             return replace(self, rows=numbered.withColumns(columns(window)))
-        width = max_block_rows(numbered.sparkSession)
+        width = min(max_block_rows(numbered.sparkSession), max(_STRETCH_ROWS, 10 * (before + after)))
         rows = windowed(numbered, self.keys, number, columns, width=width, before=before, after=after)
         return replace(self, rows=rows)
 

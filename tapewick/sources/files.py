@@ -25,6 +25,10 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return filesystem.isFile(hadoop_path)
 
 
+def is_on_local_disk(spark: SparkSession, path: str) -> bool:
+    return locate(spark, path)[0].getUri().getScheme() == "file"
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     filesystem, hadoop_path = locate(spark, path)
     filesystem.mkdirs(hadoop_path)
@@ -85,6 +89,16 @@ def replace_parquet(rows: DataFrame, path: str, *partition_by: str) -> DataFrame
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Deal out a scan that has too few splits to keep the cores busy parsing it.
+
+    A larger scan is left alone. A stream is judged by ``like``, a batch scan of the same files.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    splits = (rows if like is None else like).rdd.getNumPartitions()
+    return rows.repartition(cores) if 2 * splits <= cores else rows
+
+
 def stream_parquet(
     spark: SparkSession, path: str, schema: StructType, max_files: int | None = None
 ) -> DataFrame:

@@ -22,7 +22,7 @@ def trade_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.schema(schemas.CSV_LINE).parquet(path(data_dir, "csv_lines"))
+    return files.spread(spark.read.schema(schemas.CSV_LINE).parquet(path(data_dir, "csv_lines")))
 
 
 def instruments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ class FolderTopic:
         self._log = BatchLog(spark, path, MESSAGE)
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(MESSAGE).parquet(self.path).select(*MESSAGE.names)
+        return files.spread(self._stored())
 
     def read_batches(self) -> DataFrame:
         """The messages sent by ``publish``, with the number of their ``batch``."""
@@ -32,7 +32,8 @@ class FolderTopic:
 
     def subscribe(self) -> DataFrame:
         """All messages from the earliest on, as a stream."""
-        return files.stream_parquet(self.spark, self.path, self._log.schema).drop("batch")
+        messages = files.stream_parquet(self.spark, self.path, self._log.schema).drop("batch")
+        return files.spread(messages, like=self._stored())
 
     def publish(self, messages: DataFrame, batch: int | None = None) -> None:
         """Add messages. A numbered batch that is already in the topic is not sent again."""
@@ -44,6 +45,9 @@ class FolderTopic:
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
         return self._stamped(messages).writeStream.format("parquet").option("path", self.path)
 
+    def _stored(self) -> DataFrame:
+        return self.spark.read.schema(MESSAGE).parquet(self.path).select(*MESSAGE.names)
+
     @staticmethod
     def _stamped(messages: DataFrame) -> DataFrame:
         return messages.select(F.current_timestamp().alias("sent_at"), "msg_key", "msg_value")
@@ -57,7 +61,13 @@ class KafkaTopic:
     ):
         self.spark = spark
         connection = {"kafka.bootstrap.servers": servers, **(options or {})}
-        self.read_options = {"subscribe": name, "startingOffsets": "earliest", **connection}
+        self.read_options = {
+            "subscribe": name,
+            "startingOffsets": "earliest",
+            # Splits busy topic partitions by offset, so that no key's messages land in one task.
+            "minPartitions": str(spark.sparkContext.defaultParallelism),
+            **connection,
+        }
         self.write_options = {"topic": name, **connection}
 
     def read(self) -> DataFrame:

@@ -14,9 +14,10 @@ from pyspark.sql.types import LongType
 from tapewick.functions import ohlc
 from tapewick.functions.columns import floor_to
 from tapewick.functions.times import HOUR, MINUTE, SECOND
-from tapewick.jobs.refresh import candle_table, merge_trades
+from tapewick.jobs.refresh import candle_pieces, candle_table, merge_pieces
 from tapewick.operators.documents import to_documents
 from tapewick.operators.trades import timed
+from tapewick.session import staged
 from tapewick.sources.batches import BatchLog, Ledger
 from tapewick.sources.indexes import Index
 from tapewick.sources.schemas import TRADE, struct
@@ -104,7 +105,9 @@ def merge_candles(
     table = candle_table(trades.sparkSession, f"{checkpoint}/candles")
 
     def merge(arrived: DataFrame, batch: int) -> None:
-        merge_trades(table, arrived.withColumn("delivery", F.lit(batch)), batch)
+        with staged(candle_pieces(arrived.withColumn("delivery", F.lit(batch)))) as pieces:
+            first_ms, last_ms = pieces.agg(F.min("minute_ms"), F.max("minute_ms")).first()
+            merge_pieces(table, pieces, batch, first_ms, last_ms)
         index.upsert(to_documents(table.changed_by(batch), text_times=True), batch)
 
     index.create()

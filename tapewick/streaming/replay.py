@@ -22,7 +22,9 @@ class Replay:
     def __init__(self, trades: DataFrame, folder: str):
         self.spark = trades.sparkSession
         self.folder = folder
-        trades.write.partitionBy("delivery").parquet(f"{folder}/waiting")
+        # Small row groups let many tasks share a delivery that few tasks wrote.
+        writer = trades.write.option("parquet.block.row.count.limit", 100_000)
+        writer.partitionBy("delivery").parquet(f"{folder}/waiting")
         files.make_folder(self.spark, f"{folder}/inbox")
         waiting = files.matching(self.spark, f"{folder}/waiting/delivery=*")
         self.waiting = sorted(int(path.rpartition("=")[2]) for path in waiting)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tapewick.session import is_local, overridden
+from tapewick.sources import files
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -15,6 +16,13 @@ _CURRENT_WATERMARK = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+# On a local disk Spark's default starts several processes for every checkpoint file it renames.
+_LOCAL_DISK = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
+
 
 def start(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, follow: bool, mode: str = "append"
@@ -24,6 +32,8 @@ def start(
     if is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
         # State partitions are never coalesced, and the default of 200 would swamp one machine.
         settings[_SHUFFLE_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
+    if files.is_on_local_disk(spark, checkpoint):
+        settings |= _LOCAL_DISK
     writer = writer.outputMode(mode).option("checkpointLocation", checkpoint)
     with overridden(spark, settings):
         return (writer if follow else writer.trigger(availableNow=True)).start()
