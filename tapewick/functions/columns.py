@@ -25,14 +25,14 @@ def is_finite(value: Column | str) -> Column:
     return F.abs(value) < float("inf")
 
 
-def is_positive(value: Column | str) -> Column:
+def is_positive(name: str) -> Column:
     """Whether a number is finite and above zero; null for null. Parquet scans can apply this."""
-    return (column(value) > 0) & (column(value) < float("inf"))
+    return F.expr(f"{name} > 0 AND {name} < double('infinity')")
 
 
-def is_not_positive(value: Column | str) -> Column:
+def is_not_positive(name: str) -> Column:
     """Whether a number is null, NaN, infinite, zero or negative."""
-    return ~F.coalesce(is_positive(value), F.lit(False))
+    return ~F.coalesce(is_positive(name), F.lit(False))
 
 
 def quotient(dividend: Column, divisor: Column) -> Column:
@@ -40,12 +40,12 @@ def quotient(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)
 
 
-def floor_to(value: Column | str, step: int) -> Column:
+def floor_to(value: Column | str, step: Column | int) -> Column:
     """The greatest multiple of ``step`` that is not above an integer."""
     return column(value) - F.pmod(value, F.lit(step))
 
 
-def floor_div(value: Column | str, step: int) -> Column:
+def floor_div(value: Column | str, step: Column | int) -> Column:
     """Exact integer division, towards minus infinity."""
     return quotient(floor_to(value, step), F.lit(step))
 

@@ -12,55 +12,50 @@ from pyspark.sql import functions as F
 RISING_COLOR = "#06982d"
 FALLING_COLOR = "#ae1325"
 
+_POSITION = "struct(time_ms, id IS NULL AS no_id, id, price IS NULL AS no_price, price)"
+
 
 def trade_position() -> Column:
     """A struct that sorts trades by time, id and price, with null ids and prices last."""
-    return F.struct(
-        "time_ms",
-        F.isnull("id").alias("no_id"),
-        "id",
-        F.isnull("price").alias("no_price"),
-        "price",
-    )
+    return F.expr(_POSITION)
 
 
 def last_price() -> Column:
     """Aggregate: the price of a group's last trade."""
-    return F.max(trade_position())["price"]
+    return F.expr(f"max({_POSITION}).price")
 
 
 def from_trades(counted: str = "id") -> list[Column]:
     """Aggregates that make a candle of trades; ``trade_count`` is ``count(counted)``."""
-    position = trade_position()
     return [
-        F.min(position).alias("opening"),
-        F.max(position).alias("closing"),
-        F.max("price").alias("high"),
-        F.min("price").alias("low"),
-        F.sum("quantity").alias("volume"),
-        F.count(counted).alias("trade_count"),
+        F.expr(f"min({_POSITION}) AS opening"),
+        F.expr(f"max({_POSITION}) AS closing"),
+        F.expr("max(price) AS high"),
+        F.expr("min(price) AS low"),
+        F.expr("sum(quantity) AS volume"),
+        F.expr(f"count({counted}) AS trade_count"),
     ]
 
 
 def from_candles() -> list[Column]:
     """Aggregates that make one candle of several."""
     return [
-        F.min("opening").alias("opening"),
-        F.max("closing").alias("closing"),
-        F.max("high").alias("high"),
-        F.min("low").alias("low"),
-        F.sum("volume").alias("volume"),
-        F.sum("trade_count").alias("trade_count"),
+        F.expr("min(opening) AS opening"),
+        F.expr("max(closing) AS closing"),
+        F.expr("max(high) AS high"),
+        F.expr("min(low) AS low"),
+        F.expr("sum(volume) AS volume"),
+        F.expr("sum(trade_count) AS trade_count"),
     ]
 
 
 def ends() -> dict[str, Column]:
     """Price and time of an aggregated candle's first and last trade."""
     return {
-        "open": F.col("opening.price"),
-        "close": F.col("closing.price"),
-        "first_ms": F.col("opening.time_ms"),
-        "last_ms": F.col("closing.time_ms"),
+        "open": F.expr("opening.price"),
+        "close": F.expr("closing.price"),
+        "first_ms": F.expr("opening.time_ms"),
+        "last_ms": F.expr("closing.time_ms"),
     }
 
 

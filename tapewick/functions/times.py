@@ -42,6 +42,11 @@ def zoneless_to_ms(timestamp: Column) -> Column:
     return floor_div(F.timestamp_diff("MICROSECOND", F.expr(_ZONELESS_EPOCH), timestamp), 1_000)
 
 
+def in_calendar(time_ms: Column | str) -> Column:
+    """Whether an instant falls in the years 1 to 9999. Times in a wrong unit do not."""
+    return column(time_ms).between(epoch_ms("0001-01-01"), epoch_ms("9999-12-31") + DAY - 1)
+
+
 def utc_date(time_ms: Column | str) -> Column:
     return F.date_from_unix_date(floor_div(time_ms, DAY).cast("int"))
 

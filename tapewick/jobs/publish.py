@@ -2,22 +2,30 @@
 
 import time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapewick.functions.columns import floor_to
 from tapewick.functions.times import DAY
-from tapewick.operators.messages import encode_trades
+from tapewick.operators.messages import encode_text, encode_trades
 from tapewick.operators.trades import earliest, timed
 from tapewick.sources.batches import Ledger
 from tapewick.sources.topics import Topic
 
 MESSAGE_CAP = 500_000
 
+# About what one Parquet split holds. Fewer trades per core than this leave cores idle.
+_TRADES_PER_SPLIT = 4_000_000
+
+
+def publish_text(spark: SparkSession, source: str, topic: Topic) -> None:
+    """Publish each line of some text files as a message without key."""
+    topic.publish(encode_text(spark.read.text(source)))
+
 
 def publish_earliest(trades: DataFrame, topic: Topic, cap: int = MESSAGE_CAP) -> None:
     """Publish the ``cap`` earliest trades, or all if there are fewer."""
-    topic.publish(encode_trades(earliest(trades, cap)))
+    topic.publish(encode_trades(_over_all_cores(earliest(trades, cap), cap)))
 
 
 def backfill(
@@ -36,12 +44,19 @@ def backfill(
     ledger = Ledger(trades.sparkSession, progress)
     done = ledger.last()
     pending = trades.where(F.col("time_ms") >= done["end_ms"]) if done else timed(trades)
-    starts = pending.select(floor_to("time_ms", slice_ms)).distinct()
+    slices = sorted(pending.groupBy(floor_to("time_ms", slice_ms)).count().collect())
     started_at = done.get("started_at", 0.0)
 
-    for slice_no, (start,) in enumerate(sorted(starts.collect())[:max_slices], done.get("step", -1) + 1):
+    for slice_no, (start, count) in enumerate(slices[:max_slices], done.get("step", -1) + 1):
+        in_slice = pending.where(F.col("time_ms").between(start, start + slice_ms - 1))
+        messages = encode_trades(_over_all_cores(in_slice, count))
         time.sleep(min(max(started_at + pace_seconds - time.time(), 0), pace_seconds))
         started_at = time.time()
-        in_slice = F.col("time_ms").between(start, start + slice_ms - 1)
-        topic.publish(encode_trades(pending.where(in_slice)), slice_no)
+        topic.publish(messages, slice_no)
         ledger.record(slice_no, end_ms=start + slice_ms, started_at=started_at)
+
+
+def _over_all_cores(trades: DataFrame, count: int) -> DataFrame:
+    """Deal out a short stretch of time, which lies in few splits, before the costly encoding."""
+    cores = trades.sparkSession.sparkContext.defaultParallelism
+    return trades.repartition(cores) if 2 * count <= cores * _TRADES_PER_SPLIT else trades

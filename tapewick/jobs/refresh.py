@@ -7,9 +7,9 @@ from tapewick.functions import ohlc
 from tapewick.functions.columns import floor_to
 from tapewick.functions.times import MINUTE
 from tapewick.operators.candles import candles
+from tapewick.schemas import TRADE
 from tapewick.sources import files
 from tapewick.sources.batches import KeyedTable
-from tapewick.sources.schemas import TRADE
 
 
 def candle_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -20,8 +20,8 @@ def candle_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def candle_pieces(trades: DataFrame) -> DataFrame:
     """The candles of some new trades alone, with the range of deliveries that they came in."""
-    deliveries = [F.min("delivery").alias("first_delivery"), F.max("delivery").alias("last_delivery")]
-    return candles(trades, extra=deliveries)
+    deliveries = ["min(delivery) AS first_delivery", "max(delivery) AS last_delivery"]
+    return candles(trades, extra=[*map(F.expr, deliveries)])
 
 
 def merge_pieces(

@@ -22,10 +22,11 @@ def activity_examples(trades: DataFrame) -> DataFrame:
     A level is the mean of ln(1 + trades) over the last hours, quiet ones included. ``spread``
     tells steady trading from a single burst by the number of traded minutes.
     """
+    traded_minutes = F.count_distinct(floor_to("time_ms", MINUTE))
     hours = checkpointed(
         priced(trades)
         .groupBy("symbol", floor_to("time_ms", HOUR).alias("known_ms"))
-        .agg(F.count("*").alias("n"), F.log(F.count_distinct(floor_to("time_ms", MINUTE))).alias("spread"))
+        .agg(F.count("*").alias("n"), F.log(traded_minutes).alias("spread"))
     )
     first_ms, last_ms = hours.agg(F.min("known_ms"), F.max("known_ms")).first()
     coming = F.col("known_ms") + HOUR

@@ -48,5 +48,5 @@ def predict_direction(trades: DataFrame, cutoff_ms: int) -> DataFrame:
     """Learn from the examples before a cutoff; give those from it on their chance of rising."""
     examples = checkpointed(direction_examples(trades))
     earlier = F.col("minute_ms") < cutoff_ms
-    chance = fit_logistic(examples.where(earlier), FEATURES, "rises").probability()
-    return examples.where(~earlier).select("symbol", "minute_ms", "rises", chance.alias("probability"))
+    model = fit_logistic(examples.where(earlier), FEATURES, "rises")
+    return examples.where(~earlier).withColumn("probability", model.probability()).drop(*FEATURES)

@@ -1,12 +1,13 @@
 """Linear models fitted by MLlib and applied as plain column expressions."""
 
 import math
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,6 +47,8 @@ def fit_logistic(
 def fit_least_squares(examples: DataFrame, features: Sequence[str], label: str) -> LinearModel:
     """Fit a numeric ``label`` in one pass, by the normal equations."""
     training, total, _ = _prepare(examples, features, label, None)
+    if not total:
+        return LinearModel(0.0, {})
     estimator = LinearRegression(regParam=_PRIOR_EXAMPLES / total, solver="normal")
     return _as_model(estimator.fit(training), features)
 
@@ -62,9 +65,13 @@ def _prepare(
     )
     total, labels = training.agg(F.sum("weight"), F.sum(F.col("label") * F.col("weight"))).first()
     if not total:
-        raise ValueError("The training period holds no examples")
+        warnings.warn("The training period holds no examples; the model will know nothing")
+        return training, 0.0, 0.0
     return training, total, labels / total
 
 
-def _as_model(fitted, features: Sequence[str]) -> LinearModel:
-    return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
+def _as_model(
+    fitted: LogisticRegressionModel | LinearRegressionModel, features: Sequence[str]
+) -> LinearModel:
+    weights = fitted.coefficients.toArray().tolist()
+    return LinearModel(fitted.intercept, dict(zip(features, weights)))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tapewick.models.linear import fit_logistic
 from tapewick.operators.series import Series
 from tapewick.operators.trades import TRADE_ORDER, priced
-from tapewick.session import checkpointed
+from tapewick.session import checkpointed, stored
 
 _REACH = 5
 _STEPS = {"back_1": -1, "back_2": -2, "back_3": -3, "ahead_1": 1, "ahead_2": 2}
@@ -41,12 +41,13 @@ def tape_features(trades: DataFrame) -> DataFrame:
     order = (*TRADE_ORDER, "is_buyer_maker")
     tape = Series.of(priced(trades).select("symbol", *order), ["symbol"], order)
     rows = tape.sliding(neighbours, number="trade_no", before=_REACH, after=_REACH).rows
-    return rows.withColumns(features).select("symbol", "trade_no", "time_ms", "is_buyer_maker", *FEATURES)
+    described = rows.withColumns(features)
+    return described.select("symbol", "trade_no", "time_ms", "is_buyer_maker", *FEATURES)
 
 
 def infer_maker_side(trades: DataFrame, cutoff_ms: int) -> DataFrame:
     """Learn ``is_buyer_maker`` from the flagged trades before a cutoff; score all from it on."""
-    described = checkpointed(tape_features(trades))
+    described = stored(tape_features(trades))
     earlier = F.col("time_ms") < cutoff_ms
     # Features take three values, so however many trades there are, a few thousand counts hold
     # everything that the fit needs, and its iterations never touch the trades.

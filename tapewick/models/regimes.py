@@ -13,10 +13,12 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StringType
 
 from tapewick.functions.times import MINUTE
 from tapewick.operators.candles import history
 from tapewick.operators.trades import SYMBOL_DAY, with_day
+from tapewick.schemas import struct
 from tapewick.session import checkpointed
 
 REGIMES = ("calm", "trending", "turbulent")
@@ -26,6 +28,13 @@ _TREND_CANDLES = 20
 _MIN_VARIANCE = 1e-3
 _SEQUENCES_AT_ONCE = 256
 
+_LABELLED = struct(
+    symbol=StringType(),
+    minute_ms=LongType(),
+    regime=StringType(),
+    **dict.fromkeys(("probability", *FEATURES), DoubleType()),
+)
+
 
 @dataclass(frozen=True)
 class RegimeModel:
@@ -60,7 +69,7 @@ class RegimeModel:
         return np.column_stack([self.start, self.transitions, np.ones(3), self.means, squares])
 
     def names(self) -> list[str]:
-        """Turbulent is the most agitated state; of the other two, trending is the more one-sided."""
+        """Turbulent is the most agitated state; trending is the more one-sided of the others."""
         agitation, trend = self.means.T
         rank = np.where(np.arange(3) == agitation.argmax(), np.inf, trend)
         return [REGIMES[place] for place in rank.argsort().argsort()]
@@ -74,7 +83,8 @@ class RegimeModel:
         lengths = np.array([len(sequence) for sequence in sequences])
         real = np.arange(lengths.max()) < lengths[:, None]
         deviations = np.concatenate(sequences)[:, None, :] - self.means
-        log_density = -(deviations**2 / self.variances + np.log(2 * np.pi * self.variances)).sum(2) / 2
+        surprise = deviations**2 / self.variances + np.log(2 * np.pi * self.variances)
+        log_density = -surprise.sum(axis=2) / 2
         shift = log_density.max(axis=1, keepdims=True)
         evidence = np.ones((*real.shape, 3))
         evidence[real] = np.exp(log_density - shift)
@@ -132,10 +142,11 @@ def regime_features(candles: DataFrame) -> DataFrame:
 
 
 def daily_sequences(features: DataFrame) -> DataFrame:
-    """One row per symbol and day with its at most 1,440 candles as arrays, stored for many passes."""
-    steps = F.sort_array(F.collect_list(F.struct("minute_ms", *FEATURES))).alias("steps")
+    """One stored row per symbol and day, with its at most 1,440 candles as arrays."""
+    fields = ("minute_ms", *FEATURES)
+    steps = F.sort_array(F.collect_list(F.struct(*fields))).alias("steps")
     days = with_day(features, "minute_ms").groupBy(*SYMBOL_DAY).agg(steps)
-    return checkpointed(days.select("symbol", *(f"steps.{name}" for name in ("minute_ms", *FEATURES))))
+    return checkpointed(days.select("symbol", *(f"steps.{name}" for name in fields)))
 
 
 def fit_regimes(sequences: DataFrame, max_passes: int = 25, tolerance: float = 1e-3) -> RegimeModel:
@@ -166,8 +177,7 @@ def label_regimes(sequences: DataFrame, model: RegimeModel) -> DataFrame:
                 probability=states.max(axis=1).clip(max=1),
             )
 
-    schema = "symbol string, minute_ms long, regime string, probability double"
-    return sequences.mapInPandas(label, ", ".join([schema, *(f"{name} double" for name in FEATURES)]))
+    return sequences.mapInPandas(label, _LABELLED)
 
 
 def _summed_counts(sequences: DataFrame, model: RegimeModel) -> tuple[np.ndarray, float]:

@@ -17,8 +17,10 @@ _MAX_REFINEMENTS = 200
 Centre = tuple[float, float]
 
 
-def cluster_shapes(candles: DataFrame, clusters: int = 6, min_trades: int = 5, seed: int = 1) -> DataFrame:
-    """Assign every well-traded candle with a range to the nearest of ``clusters`` k-means centres."""
+def cluster_shapes(
+    candles: DataFrame, clusters: int = 6, min_trades: int = 5, seed: int = 1
+) -> DataFrame:
+    """Assign every well-traded candle with a range to the nearest of some k-means centres."""
     height = F.col("high") - F.col("low")
     points = checkpointed(
         candles.where((F.col("trade_count") >= min_trades) & (height > 0)).select(
@@ -31,7 +33,8 @@ def cluster_shapes(candles: DataFrame, clusters: int = 6, min_trades: int = 5, s
     centres = [(0.0, 0.0)]
     if not points.isEmpty():
         centres = _refine(points, _rough_centres(points, clusters, seed), clusters)
-    return points.withColumn("_own", _nearest(centres)).select("*", "_own.*").drop("_own", "distance")
+    assigned = points.withColumn("_own", _nearest(centres))
+    return assigned.select("*", "_own.*").drop("_own", "distance")
 
 
 def _rough_centres(points: DataFrame, clusters: int, seed: int) -> list[Centre]:
@@ -58,7 +61,8 @@ def _refine(points: DataFrame, centres: list[Centre], clusters: int) -> list[Cen
         distance, *farthest = max(far for _, _, far in found)
         # A missing cluster starts anew at the point that the others fit worst.
         spare = [tuple(farthest)] if len(means) < clusters and distance > 0 else []
-        if not spare and all(math.dist(centres[n], mean) <= _TOLERANCE for n, mean in means.items()):
+        moved = max(math.dist(centres[number], mean) for number, mean in means.items())
+        if not spare and moved <= _TOLERANCE:
             return [centres[number] for number in sorted(means)]
         centres = sorted([*means.values(), *spare])
     return centres

@@ -1,4 +1,4 @@
-"""Candles cut by trade count, volume or price range instead of time, and other views of the tape."""
+"""Candles cut by trade count, volume or price range, and other views of the trade tape."""
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +12,8 @@ from tapewick.operators.breakouts import Breaks, RangeCovered, map_breakouts
 from tapewick.operators.candles import FIGURES, PRICES
 from tapewick.operators.series import BLOCK, running_count, running_sum
 from tapewick.operators.trades import SYMBOL_DAY, priced, tape, with_day
+from tapewick.schemas import struct
 from tapewick.session import broadcast_if_small
-from tapewick.sources.schemas import struct
 
 BAR = ("bar_no", "first_ms", "last_ms", *FIGURES)
 
@@ -37,15 +37,21 @@ def volume_bars(trades: DataFrame, per_day: int = 50) -> DataFrame:
 
     Volume is counted in whole units, so bar borders do not depend on the order of summing.
     """
-    amount = F.col("quantity") * UNITS_PER_QUANTITY
     days = tape(trades, SYMBOL_DAY)
-    daily = days.rows.groupBy(*SYMBOL_DAY)
-    fits_long = daily.agg(F.sum(amount + 1).alias("n")).where(F.col("n") * per_day > 2**62).isEmpty()
-    nearest = F.floor(amount) + (amount - F.floor(amount) >= 0.5).cast("long") if fits_long else amount.cast("decimal(38, 0)")
-    units = F.greatest(nearest, F.lit(1))
-    totals = broadcast_if_small(daily.agg(F.sum(units).alias("day_units")))
+
+    def daily_totals(units: Column) -> DataFrame:
+        totals = days.rows.groupBy(*SYMBOL_DAY).agg(F.try_sum(units).alias("day_units"))
+        return broadcast_if_small(totals)
+
+    # Longs are several times faster than decimals, which only days of billions of coins need.
+    units = _units_as_long()
+    totals = daily_totals(units)
+    if not totals.where(F.isnull(F.try_multiply("day_units", F.lit(2 * per_day)))).isEmpty():
+        units = _units_as_decimal()
+        totals = daily_totals(units)
     rows = days.running(so_far=running_sum(units)).rows.join(totals, SYMBOL_DAY)
-    return _bars(rows, SYMBOL_DAY, quotient((F.col("so_far") - units) * per_day, F.col("day_units")))
+    earlier = F.col("so_far") - units
+    return _bars(rows, SYMBOL_DAY, quotient(earlier * per_day, F.col("day_units")))
 
 
 def range_bars(trades: DataFrame, ratio: float = 1.01) -> DataFrame:
@@ -122,14 +128,25 @@ def volume_profile(trades: DataFrame, bins: int = 24) -> DataFrame:
     low, span = F.col("low"), F.col("span")
     step = F.least(F.floor((F.col("price") - low) / span * bins), F.lit(bins - 1))
     bin_no = F.when(span > 0, step).otherwise(0).cast("int")
+    day_volume = F.sum("volume").over(Window.partitionBy(SYMBOL_DAY))
     return (
         used.join(broadcast_if_small(ranges), SYMBOL_DAY)
         .groupBy(*SYMBOL_DAY, bin_no.alias("bin_no"), (low + bin_no * span / bins).alias("bin_low"))
         .agg(F.count("*").alias("trade_count"), F.sum("quantity").alias("volume"))
-        .withColumn("share", F.col("volume") / F.sum("volume").over(Window.partitionBy(SYMBOL_DAY)))
+        .withColumn("share", F.col("volume") / day_volume)
     )
 
 
+def _units_as_long() -> Column:
+    """A quantity in whole units, rounded half up and at least 1; the greatest long if above it."""
+    amount = F.col("quantity") * UNITS_PER_QUANTITY
+    return F.greatest(F.floor(amount) + (amount % 1 >= 0.5).cast("long"), F.lit(1))
+
+
+def _units_as_decimal() -> Column:
+    return F.greatest((F.col("quantity") * UNITS_PER_QUANTITY).cast("decimal(38, 0)"), F.lit(1))
+
+
 def _bars(trades: DataFrame, keys: list[str], bar_no: Column) -> DataFrame:
     bars = trades.groupBy(bar_no.alias("bar_no"), *keys).agg(*ohlc.from_trades(counted="*"))
     return bars.withColumns(ohlc.ends()).select(*keys, *BAR)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
 from tapewick.operators.series import BLOCK, Series
-from tapewick.sources.schemas import struct
+from tapewick.schemas import struct
 
 # What a rule remembers between trades; empty before its first trade.
 State = list[float]

@@ -37,7 +37,11 @@ def candles(
 
 
 def priced_candles(
-    trades: DataFrame, width_ms: int = MINUTE, start: str = "minute_ms", extra: Sequence[Column] = ()
+    trades: DataFrame,
+    width_ms: int = MINUTE,
+    start: str = "minute_ms",
+    *,
+    extra: Sequence[Column] = (),
 ) -> DataFrame:
     """Candles of the priced trades only: nothing is null, and every trade counts."""
     return candles(priced(trades), width_ms, start, counted="*", extra=extra)
@@ -54,9 +58,12 @@ def at_intervals(trades: DataFrame, intervals_minutes: Sequence[int]) -> DataFra
     finest = candles(trades, math.gcd(*intervals_minutes) * MINUTE, "start_ms")
     copies = finest.withColumn("interval_minutes", each(sorted(set(intervals_minutes))))
     width = F.col("interval_minutes").cast("long") * MINUTE
-    start = (F.col("start_ms") - F.pmod("start_ms", width)).alias("start_ms")
-    merged = copies.groupBy(start, "symbol", "interval_minutes").agg(*ohlc.from_candles())
-    return merged.withColumns(ohlc.ends()).select("symbol", "interval_minutes", "start_ms", *FIGURES)
+    return (
+        copies.groupBy(floor_to("start_ms", width).alias("start_ms"), "symbol", "interval_minutes")
+        .agg(*ohlc.from_candles())
+        .withColumns(ohlc.ends())
+        .select("symbol", "interval_minutes", "start_ms", *FIGURES)
+    )
 
 
 def fill_gaps(minute_candles: DataFrame, max_gap_minutes: int = 30) -> DataFrame:

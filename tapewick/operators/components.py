@@ -43,5 +43,5 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether no node with an edge to a lesser one has any other edge."""
     ends = edges.select(F.posexplode(F.array("least", "node")).alias("is_greater", "end"))
-    uses = ends.groupBy("end").agg(F.max("is_greater").alias("points_down"), F.count("*").alias("n"))
-    return uses.where("points_down = 1 AND n > 1").isEmpty()
+    uses = ends.groupBy("end").agg(F.expr("max(is_greater) = 1 AND count(*) > 1 AS in_chain"))
+    return uses.where("in_chain").isEmpty()

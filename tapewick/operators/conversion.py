@@ -55,17 +55,14 @@ def conversion_rates(trades: DataFrame, instruments: DataFrame, unit: str) -> Da
     A breadth-first search outwards from ``unit``, one join per hop. Of several links to nearer
     assets, the most traded is used.
     """
-    last = priced(trades).groupBy("symbol").agg(ohlc.last_price().alias("price"), F.count("*").alias("n"))
-
-    def direction(asset: str, nearer: str, is_base: bool):
-        return F.struct(
-            F.col(asset).alias("asset"), F.col(nearer).alias("nearer"), F.lit(is_base).alias("is_base")
-        )
-
-    both_ways = F.array(
-        direction("base_asset", "quote_asset", True), direction("quote_asset", "base_asset", False)
+    both_ways = F.expr("stack(2, base_asset, quote_asset, true, quote_asset, base_asset, false)")
+    links = checkpointed(
+        priced(trades)
+        .groupBy("symbol")
+        .agg(ohlc.last_price().alias("price"), F.count("*").alias("n"))
+        .join(instruments, "symbol")
+        .select("symbol", "price", "n", both_ways.alias("asset", "nearer", "is_base"))
     )
-    links = checkpointed(last.join(instruments, "symbol").select(*last.columns, F.inline(both_ways)))
 
     known, price = F.col("known_rate"), F.col("price")
     rate = F.when(F.col("is_base"), known * price).otherwise(known / price).alias("rate")
@@ -95,7 +92,8 @@ def conversion_rates(trades: DataFrame, instruments: DataFrame, unit: str) -> Da
 
 def triangular_spread(candles: DataFrame, instruments: DataFrame) -> DataFrame:
     """Each instrument's close against the close implied through a third asset, minute by minute."""
-    listing = instruments.where("base_asset <> quote_asset").select("symbol", "base_asset", "quote_asset")
+    pairs = instruments.select("symbol", "base_asset", "quote_asset")
+    listing = pairs.where("base_asset <> quote_asset")
     legs = ["direct_symbol", "first_leg", "second_leg"]
     triangles = (
         listing.toDF("first_leg", "a", "b")

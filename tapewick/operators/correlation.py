@@ -13,8 +13,8 @@ from tapewick.functions.times import HOUR
 from tapewick.operators.candles import priced_candles
 from tapewick.operators.components import connected_components
 from tapewick.operators.series import windowed
+from tapewick.schemas import struct
 from tapewick.session import checkpointed
-from tapewick.sources.schemas import struct
 
 # A tile holds two bands of symbols over one span of hours: about a million returns at most.
 _SYMBOLS_PER_BAND = 256
@@ -103,7 +103,8 @@ def correlated_groups(returns: DataFrame, threshold: float = 0.6, min_hours: int
         )
     )
     sizes = members.groupBy("group_symbol").agg(F.count("*").alias("group_size"))
-    return members.join(sizes, "group_symbol").select("symbol", "group_symbol", "group_size", "links")
+    sized = members.join(sizes, "group_symbol")
+    return sized.select("symbol", "group_symbol", "group_size", "links")
 
 
 def _tile_moments(tile: pd.DataFrame) -> pd.DataFrame:
@@ -118,7 +119,7 @@ def _tile_moments(tile: pd.DataFrame) -> pd.DataFrame:
         b = later[(known[later] & known[a]).any(axis=1)]
         shared = known[b] & known[a]
         hours = shared.sum(axis=1)
-        piece = {"symbol_a": np.full(len(b), symbol, object), "symbol_b": symbols[b], "hours": hours}
+        piece = {"symbol_a": np.full(len(b), symbol, object), "symbol_b": symbols[b]}
         centred = {}
         for side, values in (("a", returns[a]), ("b", returns[b])):
             mean = np.where(shared, values, 0).sum(axis=1) / hours
@@ -127,5 +128,6 @@ def _tile_moments(tile: pd.DataFrame) -> pd.DataFrame:
             piece[f"squares_{side}"] = (centred[side] ** 2).sum(axis=1)
             piece[f"low_{side}"] = np.where(shared, values, np.inf).min(axis=1)
             piece[f"high_{side}"] = np.where(shared, values, -np.inf).max(axis=1)
-        pieces.append(piece | {"products": (centred["a"] * centred["b"]).sum(axis=1)})
+        products = (centred["a"] * centred["b"]).sum(axis=1)
+        pieces.append(piece | {"hours": hours, "products": products})
     return pd.DataFrame({name: np.concatenate([p[name] for p in pieces]) for name in pieces[0]})

@@ -23,22 +23,13 @@ from tapewick.functions.times import (
     parse_document_time,
     zoneless_to_ms,
 )
+from tapewick.operators.candles import PRICES, candles
 from tapewick.operators.gaps import gaps_between
-from tapewick.sources.schemas import DOCUMENT
+from tapewick.schemas import DASHBOARD_NAMES, DOCUMENT
 
 PRICE_FIELDS = ("open_price", "high_price", "low_price", "close_price")
 FIGURE_FIELDS = (*PRICE_FIELDS, "volume", "trade_count")
 
-# Shorter field names that existing indexes may use.
-ALIASES = {
-    "window": "time_window",
-    "open": "open_price",
-    "high": "high_price",
-    "low": "low_price",
-    "close": "close_price",
-    "trades": "trade_count",
-}
-
 
 def to_documents(
     candles: DataFrame, *extra: Column | str, text_times: bool, width_ms: int = MINUTE
@@ -84,10 +75,14 @@ def placed(documents: DataFrame) -> DataFrame:
     return minutes.where(F.isnotnull("symbol") & F.isnotnull("minute_ms"))
 
 
-def normalised(documents: DataFrame) -> DataFrame:
-    """Any index's documents under the ``DOCUMENT`` schema; absent fields and bad times are null."""
-    names = {short: name for short, name in ALIASES.items() if name not in documents.columns}
-    documents = documents.withColumnsRenamed(names)
+def normalised(documents: DataFrame, *kept: str) -> DataFrame:
+    """Any index's documents under the ``DOCUMENT`` schema; absent fields and bad times are null.
+
+    Fields may go by their dashboard names. The ``kept`` fields stay if the index has them.
+    """
+    for name, short in DASHBOARD_NAMES.items():
+        if name not in documents.columns:
+            documents = documents.withColumnRenamed(short, name)
 
     def read(name: str, wanted: DataType) -> Column:
         if name not in documents.columns:
@@ -101,7 +96,8 @@ def normalised(documents: DataFrame) -> DataFrame:
             return _instant(F.col(name), stored)
         return F.col(name).cast(wanted)
 
-    return documents.select(*(read(f.name, f.dataType).alias(f.name) for f in DOCUMENT))
+    declared = [read(field.name, field.dataType).alias(field.name) for field in DOCUMENT]
+    return documents.select(*declared, *(name for name in kept if name in documents.columns))
 
 
 def union_documents(indexes: Mapping[str, DataFrame]) -> DataFrame:
@@ -157,8 +153,40 @@ def cross_check(documents: DataFrame, sources: Sequence[str]) -> DataFrame:
         placed(documents)
         .groupBy("minute_ms", "symbol")
         .agg(*counts, F.array_compact(F.array(*best)).alias("best"))
-        .select("symbol", "minute_ms", *(f"{name}_docs" for name in sources), status.alias("status"))
+        .withColumn("status", status)
+        .select("symbol", "minute_ms", *(f"{name}_docs" for name in sources), "status")
+    )
+
+
+def audit_against(documents: DataFrame, trades: DataFrame) -> DataFrame:
+    """Hold an index to candles rebuilt from trades, over the stretch of time that both cover.
+
+    ``status`` is ``agree``, ``differ``, ``not_indexed`` or ``not_in_lake``. Volumes are sums of
+    doubles, so they may differ in their last digits.
+    """
+    minute = F.col("minute_ms")
+    first, last = placed(documents).agg(F.min(minute), F.max(minute) + MINUTE - 1).first()
+    traded = floor_to("time_ms", MINUTE)
+    first_traded, last_traded = trades.agg(F.min(traded), F.max(traded)).first()
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        exact = F.struct(*PRICES, "trade_count").alias(name)
+        return rows.select("symbol", minute, exact, F.col("volume").alias(f"{name}_volume"))
+
+    rebuilt = candles(trades.where(F.col("time_ms").between(first, last)))
+    stored = to_candles(most_complete(documents)).where(minute.between(first_traded, last_traded))
+    same_volume = F.expr(
+        "lake_volume <=> index_volume OR abs(try_divide(lake_volume, index_volume) - 1) < 1e-9"
+    )
+    status = (
+        F.when(F.isnull("index"), "not_indexed")
+        .when(F.isnull("lake"), "not_in_lake")
+        .when((F.col("lake") == F.col("index")) & same_volume, "agree")
+        .otherwise("differ")
     )
+    counts = [F.col(f"{name}.trade_count").alias(f"{name}_trades") for name in ("lake", "index")]
+    both = side(rebuilt, "lake").join(side(stored, "index"), ["minute_ms", "symbol"], "full")
+    return both.select("symbol", "minute_ms", *counts, status.alias("status"))
 
 
 def coverage_gaps(documents: DataFrame) -> DataFrame:

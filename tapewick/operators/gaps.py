@@ -1,37 +1,37 @@
 """Finding the holes in a key's run of whole numbers, such as trade ids or minutes."""
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Numbers that agree above these bits share a window, so none holds more than 2 ** 20 rows.
-_LEVEL_BITS = (12, 28, 44, None)
+# Numbers that agree above these bits share a window, so none holds more than 2 ** 19 rows.
+_LEVEL_BITS = (12, 30, 47)
 
 
 def gaps_between(rows: DataFrame, key: str, number: str) -> DataFrame:
     """For each hole in a key's distinct numbers, the rows ``before`` and ``after`` it as structs.
 
-    Holes are first found within narrow ranges of numbers. Each range then shrinks to its first
-    and last row, and the search repeats on wider ranges. Missing numbers are never listed, so a
-    hole of billions costs no more than a hole of one.
+    Holes are first found within narrow ranges of numbers. Only the two outer rows of each range
+    go on to meet those of a wider one. Missing numbers are never listed, so a hole of billions
+    costs no more than a hole of one.
     """
-    fields = [name for name in rows.columns if name != key]
-    first = f"first_{number}"
-
-    def end(side: str) -> Column:
-        return F.struct(*(F.col(f"{side}_{name}").alias(name) for name in fields))
-
-    spans = rows.select(key, *(F.col(n).alias(f"{side}_{n}") for side in ("first", "last") for n in fields))
-    found = []
-    for bits in _LEVEL_BITS:
-        spans = spans.withColumn("stretch", F.lit(0) if bits is None else F.shiftright(first, bits))
-        window = Window.partitionBy("stretch", key).orderBy(first)
-        neighbours = spans.withColumns({f"prior_{n}": F.lag(f"last_{n}").over(window) for n in fields})
-        holes = neighbours.where(F.col(f"prior_{number}") + 1 < F.col(first))
-        found.append(holes.select(key, end("prior").alias("before"), end("first").alias("after")))
-        spans = spans.groupBy("stretch", key).agg(
-            *(F.min_by(f"first_{name}", first).alias(f"first_{name}") for name in fields),
-            *(F.max_by(f"last_{name}", first).alias(f"last_{name}") for name in fields),
-        )
-    return reduce(DataFrame.unionByName, found)
+    own, outer = F.col("after")[number], F.col("outer")
+    follows_hole = F.col("before")[number] + 1 < own
+    ranges = [*(F.shiftright(own, bits) for bits in _LEVEL_BITS), F.lit(0)]
+
+    found = rows.select(
+        key,
+        F.lit(None).alias("before"),
+        F.struct(*rows.drop(key).columns).alias("after"),
+        F.lit(True).alias("outer"),
+    )
+    for wider in ranges:
+        stretch = F.when(outer, wider).otherwise(ranges[0])
+        window = Window.partitionBy(stretch, key, outer).orderBy(own)
+        previous, following = F.lag("after").over(window), F.lead(own).over(window)
+        found = found.select(
+            key,
+            F.coalesce("before", previous).alias("before"),
+            "after",
+            (outer & (previous.isNull() | following.isNull())).alias("outer"),
+        ).where(outer | follows_hole)
+    return found.where(follows_hole).drop("outer")

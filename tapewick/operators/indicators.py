@@ -40,28 +40,33 @@ def moving_average_bands(candles: DataFrame, period: int = 20, deviations: float
 
 def ema_macd(candles: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:
     """Two exponential averages of the close, their difference, and its own average."""
-    if signal in (fast, slow):
-        raise ValueError("The signal period must differ from the fast and the slow one")
-    periods = {"ema_fast": fast, "ema_slow": slow, "ema_signal": signal}
-    decay = {name: 1 - 2 / (period + 1) for name, period in periods.items()}
 
-    def term(name: str) -> Column:
-        return F.col("close") * F.when(F.col("n") == 1, 1.0).otherwise(1 - decay[name])
+    def decay(period: int) -> float:
+        return 1 - 2 / (period + 1)
+
+    def average(value: Column, period: int) -> tuple[Column, float]:
+        return value * F.when(F.col("n") == 1, 1.0).otherwise(1 - decay(period)), decay(period)
 
-    def smoothed_again(name: str) -> Column:
+    def smoothed_again(name: str, period: int) -> Column:
         # By partial fractions, an average of an average is a fixed mix of the two single ones.
-        p, q = decay[name], decay["ema_signal"]
+        # That saves a second pass, unless their periods are equal.
+        p, q = decay(period), decay(signal)
         return (p * (1 - q) * F.col(name) - q * (1 - p) * F.col("ema_signal")) / (p - q)
 
-    closes = history(candles, "close").running(n=running_count())
-    averages = with_decaying_sums(closes, **{name: (term(name), decay[name]) for name in periods})
-    return averages.select(
-        *CANDLE_KEY,
-        "close",
-        "ema_fast",
-        "ema_slow",
-        (F.col("ema_fast") - F.col("ema_slow")).alias("macd"),
-        (smoothed_again("ema_fast") - smoothed_again("ema_slow")).alias("macd_signal"),
+    close, macd = F.col("close"), F.col("ema_fast") - F.col("ema_slow")
+    averages = with_decaying_sums(
+        history(candles, "close").running(n=running_count()),
+        ema_fast=average(close, fast),
+        ema_slow=average(close, slow),
+        ema_signal=average(close, signal),
+    )
+    if signal in (fast, slow):
+        rows = with_decaying_sums(averages, macd_signal=average(macd, signal)).rows
+    else:
+        mixed = smoothed_again("ema_fast", fast) - smoothed_again("ema_slow", slow)
+        rows = averages.rows.withColumn("macd_signal", mixed)
+    return rows.select(
+        *CANDLE_KEY, "close", "ema_fast", "ema_slow", macd.alias("macd"), "macd_signal"
     )
 
 
@@ -83,7 +88,7 @@ def rsi_atr(candles: DataFrame, period: int = 14) -> DataFrame:
     weight = F.when(n > 1, head_start / period).otherwise(0.0)
     means = with_decaying_sums(series, **{k: (move * weight, decay) for k, move in moves.items()})
     strength = F.try_divide("gain", F.col("gain") + F.col("loss"))
-    return means.select(
+    return means.rows.select(
         *CANDLE_KEY,
         F.when(n > period, 100 * F.coalesce(strength, F.lit(0.5))).alias("rsi"),
         F.when(n > period, F.col("atr")).alias("atr"),
@@ -98,7 +103,7 @@ def heikin_ashi(candles: DataFrame) -> DataFrame:
         lambda window: {"previous": F.lag("ha_close").over(window)}, number="n", before=1
     )
     term = F.coalesce(F.col("previous") / 2, first_open)
-    return with_decaying_sums(series, ha_open=(term, 0.5)).select(
+    return with_decaying_sums(series, ha_open=(term, 0.5)).rows.select(
         *CANDLE_KEY,
         "ha_open",
         F.greatest("high", "ha_open", "ha_close").alias("ha_high"),
@@ -156,7 +161,10 @@ def crossovers(
         return {"ratio": F.when(F.col("n") >= slow, mean(fast) / mean(slow))}
 
     def exits(window: WindowSpec) -> dict[str, Column]:
-        return {"exit_ms": F.lead("minute_ms").over(window), "exit_close": F.lead("close").over(window)}
+        return {
+            "exit_ms": F.lead("minute_ms").over(window),
+            "exit_close": F.lead("close").over(window),
+        }
 
     side = F.when(F.col("ratio") > 1 + margin, "buy").when(F.col("ratio") < 1 - margin, "sell")
     signals = (

@@ -58,21 +58,21 @@ def max_drawdown(trades: DataFrame) -> DataFrame:
     """Each symbol's deepest fall from an earlier peak, trade by trade, and when it recovered."""
     used = priced(trades).select("symbol", *TRADE_ORDER)
     position, trough, peak = _full_position(), F.col("trough"), F.col("peak_price")
-    back_at_peak = F.col("price") >= peak
     next_time_back = F.min(F.when(position > trough, F.col("time_ms")))
     # Where the price never falls the trough is at the peak, and a copy of it is a recovery.
-    recovery = F.when(F.count_if(position == trough) > 1, F.col("trough_ms")).otherwise(next_time_back)
+    has_copy = F.count_if(position == trough) > 1
+    figures = ("peak_price", "trough_ms", "trough_price")
     return (
         used.join(broadcast_if_small(_troughs(used)), "symbol")
-        .where(back_at_peak)
+        .where(F.col("price") >= peak)
         .withColumns({"trough_ms": trough["time_ms"], "trough_price": trough["price"]})
-        .groupBy("symbol", "peak_price", "trough_ms", "trough_price")
+        .groupBy("symbol", *figures)
         .agg(
             F.min(F.when(F.col("price") == peak, F.col("time_ms"))).alias("peak_ms"),
-            recovery.alias("recovery_ms"),
+            F.when(has_copy, F.col("trough_ms")).otherwise(next_time_back).alias("recovery_ms"),
         )
         .withColumn("drawdown", 1 - F.col("trough_price") / peak)
-        .select("symbol", "peak_ms", "peak_price", "trough_ms", "trough_price", "drawdown", "recovery_ms")
+        .select("symbol", "peak_ms", *figures, "drawdown", "recovery_ms")
     )
 
 
@@ -101,7 +101,8 @@ def markouts(trades: DataFrame, horizons_s: Sequence[int] = (1, 10, 60, 300)) ->
         )
 
     closes = used.groupBy("time_ms", "symbol").agg(ohlc.last_price().alias("close"))
-    ahead = windowed(closes, ["symbol"], "time_ms", later, width=HOUR, after=max(horizons_s) * SECOND)
+    reach = max(horizons_s) * SECOND
+    ahead = windowed(closes, ["symbol"], "time_ms", later, width=max(HOUR, reach), after=reach)
     ends = used.groupBy("symbol").agg(F.max("time_ms").alias("end_ms"))
     return (
         used.where(F.isnotnull("is_buyer_maker"))
@@ -114,6 +115,37 @@ def markouts(trades: DataFrame, horizons_s: Sequence[int] = (1, 10, 60, 300)) ->
     )
 
 
+def daily_liquidity(trades: DataFrame) -> DataFrame:
+    """What it cost to trade each symbol on each day, judged from one-minute returns.
+
+    ``roll_spread`` is the relative spread implied by prices bouncing between bid and ask (Roll,
+    1984). ``illiquidity`` is the mean absolute return per unit of turnover (Amihud, 2002), and
+    ``price_impact`` the slope of returns on takers' net buying in the quote asset (Kyle, 1985).
+    """
+    flows = [
+        F.expr("sum(price * quantity) AS turnover"),
+        F.expr("coalesce(sum(price * quantity * (1 - 2 * int(is_buyer_maker))), 0) AS bought"),
+    ]
+    day = Window.partitionBy(SYMBOL_DAY).orderBy("minute_ms")
+    move, bought = F.col("move"), F.col("bought")
+    bounce = -F.avg(move * F.col("last_move"))
+    spread = F.when(bounce > 0, 2 * F.sqrt(bounce)).when(bounce <= 0, 0.0)
+    impact = F.try_divide(F.sum(move * bought), F.sum(F.when(move.isNotNull(), bought * bought)))
+    return (
+        with_day(priced_candles(trades, extra=flows), "minute_ms")
+        .withColumn("move", F.log(F.col("close") / F.lag("close").over(day)))
+        .withColumn("last_move", F.lag(move).over(day))
+        .groupBy(*SYMBOL_DAY)
+        .agg(
+            F.count("*").alias("candles"),
+            F.sum("turnover").alias("turnover"),
+            spread.alias("roll_spread"),
+            F.avg(F.try_divide(F.abs(move), "turnover")).alias("illiquidity"),
+            impact.alias("price_impact"),
+        )
+    )
+
+
 def _leaders(rows: DataFrame, keys: list[str], order: list[Column], places: int) -> DataFrame:
     """The first rows of each group. Spark cuts every task's share to these before it shuffles."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
@@ -148,5 +180,5 @@ def _troughs(trades: DataFrame) -> DataFrame:
         peak_price=running_max(F.greatest("earlier_peak", "price"))
     )
     depth = (F.col("price") / F.col("peak_price")).alias("depth")
-    deepest = F.min(F.struct(depth, _full_position().alias("trough"), "peak_price")).alias("deepest")
-    return peaks.rows.groupBy("symbol").agg(deepest).select("symbol", "deepest.*")
+    deepest = F.min(F.struct(depth, _full_position().alias("trough"), "peak_price"))
+    return peaks.rows.groupBy("symbol").agg(deepest.alias("deepest")).select("symbol", "deepest.*")

@@ -1,5 +1,7 @@
 """Trades as topic messages: the symbol as key, and a Latin-1 JSON object as value."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
@@ -14,7 +16,7 @@ from tapewick.functions.text import (
     to_latin1,
 )
 from tapewick.functions.times import SECOND, parse_message_time
-from tapewick.sources.schemas import MESSAGE, TRADE_FIELDS
+from tapewick.schemas import MESSAGE, TRADE_FIELDS
 
 # The payload's field for each trade column. Other publishers write the spaces as underscores.
 WIRE_NAMES = {
@@ -26,6 +28,7 @@ WIRE_NAMES = {
     "is_buyer_maker": "IS BUYER MAKER",
     "is_best_match": "IS BEST MATCH",
 }
+_UNDERSCORED_NAMES = {name: wire.replace(" ", "_") for name, wire in WIRE_NAMES.items()}
 _WIRE_OPTIONS = {
     "ignoreNullFields": "true",
     "timeZone": "UTC",
@@ -34,41 +37,55 @@ _WIRE_OPTIONS = {
 
 POSITION = ("partition_no", "msg_offset")
 
-_PLAIN_FIELDS = [field for field in TRADE_FIELDS if field.name != "time_ms"]
+_PLAIN_FIELDS = tuple(name for name in WIRE_NAMES if name != "time_ms")
 
 
-def encode_trades(trades: DataFrame, key: Column | str = "symbol") -> DataFrame:
+def encode_trades(
+    trades: DataFrame, key: Column | str = "symbol", exact_times: bool = False
+) -> DataFrame:
     """One message per trade. Null fields are left out, and the time is cut to whole seconds.
 
     Keying by symbol spreads the load and keeps each symbol in one topic partition. Consumers
-    that expect one constant key can be served with ``key=lit(...)``.
+    that expect one constant key can be served with ``key=lit(...)``. ``exact_times`` chooses
+    the feed's other form: names with underscores, and TIME in epoch milliseconds.
     """
-    second = F.timestamp_millis(floor_to("time_ms", SECOND))
-    values = {name: F.col(name) for name in WIRE_NAMES} | {"time_ms": second}
-    record = F.struct(*(values[name].alias(wire_name) for name, wire_name in WIRE_NAMES.items()))
+    values = {name: F.col(name) for name in WIRE_NAMES}
+    if not exact_times:
+        values["time_ms"] = F.timestamp_millis(floor_to("time_ms", SECOND))
+    names = _UNDERSCORED_NAMES if exact_times else WIRE_NAMES
+    record = F.struct(*(value.alias(names[name]) for name, value in values.items()))
     # Numbers, flags and times are all ASCII, so the payload's bytes are Latin-1 as they stand.
     payload = F.to_json(record, _WIRE_OPTIONS).cast("binary")
     return trades.select(to_latin1(key).alias("msg_key"), payload.alias("msg_value"))
 
 
-def unpack_published(messages: DataFrame) -> DataFrame:
-    """Open what ``encode_trades`` made: key and payload as text, and the payload's fields."""
-    schema = [f"`{WIRE_NAMES[f.name]}` {f.dataType.simpleString()}" for f in _PLAIN_FIELDS]
-    parsed = F.from_json("payload", ", ".join([*schema, "TIME string"]))
-    fields = {f.name: F.col("_parsed")[WIRE_NAMES[f.name]] for f in _PLAIN_FIELDS}
+def encode_text(rows: DataFrame, text: str = "value") -> DataFrame:
+    """One UTF-8 message without key per row, as ``as_text`` reads it back."""
+    no_key = F.lit(None).cast("binary")
+    return rows.select(no_key.alias("msg_key"), F.col(text).cast("binary").alias("msg_value"))
+
+
+def unpack_published(messages: DataFrame, fields: Sequence[str] = _PLAIN_FIELDS) -> DataFrame:
+    """Open what ``encode_trades`` made: key and payload as text, ``fields`` and ``time_text``."""
+    parsed = F.from_json("payload", _payload_schema(fields, WIRE_NAMES))
+    values = {name: F.col(f"_parsed.{WIRE_NAMES[name]}") for name in fields}
+    texts = {"msg_key": from_latin1("msg_key"), "payload": from_latin1("msg_value")}
     return (
-        messages.withColumns({"msg_key": from_latin1("msg_key"), "payload": from_latin1("msg_value")})
+        messages.withColumns(texts)
         .withColumn("_parsed", evaluated_once(parsed))
-        .withColumns(fields | {"time_text": F.col("_parsed.TIME")})
+        .withColumns(values | {"time_text": F.col("_parsed.TIME")})
         .drop("_parsed", "msg_value")
     )
 
 
-def published_trades(messages: DataFrame) -> DataFrame:
-    """The inverse of ``encode_trades``: every message gives a trade, nulls and NaN included."""
+def published_trades(messages: DataFrame, fields: Sequence[str] = _PLAIN_FIELDS) -> DataFrame:
+    """The inverse of ``encode_trades``: every message gives a trade, nulls and NaN included.
+
+    Symbol and time are always read; naming only the other ``fields`` needed saves parsing.
+    """
     time_ms = F.unix_millis(F.col("time_text").try_cast("timestamp"))
-    trades = unpack_published(messages).withColumns({"symbol": F.col("msg_key"), "time_ms": time_ms})
-    return trades.drop("msg_key", "payload", "time_text")
+    trades = unpack_published(messages, fields).withColumn("time_ms", time_ms)
+    return trades.withColumnRenamed("msg_key", "symbol").drop("payload", "time_text")
 
 
 def check_messages(messages: DataFrame) -> DataFrame:
@@ -77,16 +94,16 @@ def check_messages(messages: DataFrame) -> DataFrame:
     Both spellings of the field names are understood, and TIME may be epoch milliseconds or ISO
     text. Names are case-sensitive and a quoted number is not a number. Nothing raises an error.
     """
-    spellings = {
-        field.name: dict.fromkeys([WIRE_NAMES[field.name].replace(" ", "_"), WIRE_NAMES[field.name]])
-        for field in _PLAIN_FIELDS
-    }
-    schema = [f"`{s}` {f.dataType.simpleString()}" for f in _PLAIN_FIELDS for s in spellings[f.name]]
+    schema = _payload_schema(_PLAIN_FIELDS, _UNDERSCORED_NAMES, WIRE_NAMES)
     text, parsed = F.col("_text"), F.col("_parsed")
+
+    def either_spelling(name: str) -> Column:
+        return F.coalesce(f"_parsed.{_UNDERSCORED_NAMES[name]}", f"_parsed.{WIRE_NAMES[name]}")
+
     trade = F.struct(
         is_json_object(text, parsed).alias("_is_object"),
         _time_ms(text, parsed["TIME"]).alias("time_ms"),
-        *(F.coalesce(*(parsed[s] for s in names)).alias(name) for name, names in spellings.items()),
+        *(either_spelling(name).alias(name) for name in _PLAIN_FIELDS),
     )
     reason = (
         F.when(F.coalesce(F.length("msg_value"), F.lit(0)) == 0, "no_value")
@@ -97,7 +114,7 @@ def check_messages(messages: DataFrame) -> DataFrame:
     )
     return (
         messages.withColumn("_text", from_latin1("msg_value"))
-        .withColumn("_parsed", evaluated_once(parse_json(text, ", ".join([*schema, "TIME string"]))))
+        .withColumn("_parsed", evaluated_once(parse_json(text, schema)))
         .withColumn("_trade", evaluated_once(trade))
         .select(*messages.columns, "_trade.*")
         .withColumns({"symbol": from_latin1("msg_key"), "reason": reason})
@@ -130,7 +147,10 @@ def as_text(messages: DataFrame) -> DataFrame:
 
 def partition_health(messages: DataFrame) -> DataFrame:
     """Each topic partition's load, offset gaps, resent messages and most frequent key."""
-    offsets = [F.min("first_offset").alias("first_offset"), F.max("last_offset").alias("last_offset")]
+    offsets = [
+        F.min("first_offset").alias("first_offset"),
+        F.max("last_offset").alias("last_offset"),
+    ]
     count, key = F.col("messages"), F.col("msg_key")
 
     contents = messages.groupBy("partition_no", "msg_key", "msg_value").agg(
@@ -149,10 +169,12 @@ def partition_health(messages: DataFrame) -> DataFrame:
         F.min(F.when(key.isNotNull(), F.struct((-count).alias("rank"), key, count))).alias("top"),
         *offsets,
     )
+    # This window holds one row per topic partition, however many messages there are.
+    total = F.sum(count).over(Window.partitionBy())
     return partitions.select(
         "partition_no",
         "messages",
-        (count / F.sum(count).over(Window.partitionBy())).alias("share"),
+        (count / total).alias("share"),
         "first_offset",
         "last_offset",
         (F.col("last_offset") - F.col("first_offset") + 1 - count).alias("missing_offsets"),
@@ -163,9 +185,16 @@ def partition_health(messages: DataFrame) -> DataFrame:
     )
 
 
+def _payload_schema(fields: Sequence[str], *spellings: Mapping[str, str]) -> str:
+    """DDL for some trade fields under each spelling of their names, and for TIME as text."""
+    types = {names[field]: TRADE_FIELDS[field].dataType for field in fields for names in spellings}
+    declared = [f"`{name}` {kind.simpleString()}" for name, kind in types.items()]
+    return ", ".join([*declared, "TIME string"])
+
+
 def _time_ms(payload: Column, time: Column) -> Column:
     """Epoch milliseconds of a payload's TIME, which was read as text whatever its JSON type."""
-    # Digits count only if they were not in quotes; where they may have been, a typed parse decides.
+    # Digits count only outside quotes; where they may have been inside, a typed parse decides.
     maybe_quoted = payload.contains(F.concat(time, F.lit('"'))) | payload.contains("\\")
     number = F.when(maybe_quoted, parse_json(payload, "TIME long")["TIME"]).otherwise(
         parse_field(time, LongType())

@@ -42,7 +42,7 @@ def fault_counts(trades: DataFrame, instruments: DataFrame) -> DataFrame:
         "bad_quantity": F.count_if(is_not_positive("quantity")),
         # Ids run consecutively, so one 64-bit mask per 64 ids counts them exactly with a
         # shuffle that many times smaller than listing them.
-        "repeated_ids": F.count("id") - F.expr("bit_count(coalesce(bit_or(1L << int(id & 63)), 0))"),
+        "repeated_ids": F.expr("count(id) - bit_count(coalesce(bit_or(1L << int(id & 63)), 0))"),
         "off_tick": F.when(F.max(has_tick), F.count_if(F.abs(ticks - F.rint(ticks)) > 0.01)),
     }
     listing = instruments.select("symbol", "tick_size", F.lit(True).alias("listed"))
@@ -77,7 +77,8 @@ def reconcile(feed: DataFrame, dump: DataFrame) -> DataFrame:
 
     def reports(trades: DataFrame, from_feed: bool) -> DataFrame:
         second = floor_to("time_ms", SECOND).alias("second")
-        return trades.select("symbol", "id", "price", "quantity", second, F.lit(from_feed).alias("fed"))
+        side = F.lit(from_feed).alias("fed")
+        return trades.select("symbol", "id", "price", "quantity", second, side)
 
     in_feed, in_dump = F.col("feed_rows") > 0, F.col("dump_rows") > 0
     status = F.when(~in_dump, "feed_only").when(~in_feed, "dump_only").otherwise("mismatch")
@@ -97,7 +98,9 @@ def reconcile(feed: DataFrame, dump: DataFrame) -> DataFrame:
     )
 
 
-def price_spikes(trades: DataFrame, reach: int = 5, high: float = 1.02, low: float = 0.98) -> DataFrame:
+def price_spikes(
+    trades: DataFrame, reach: int = 5, high: float = 1.02, low: float = 0.98
+) -> DataFrame:
     """The trades priced far from the median of themselves and ``reach`` trades on either side."""
 
     def median(window: WindowSpec) -> dict[str, Column]:

@@ -18,13 +18,16 @@ from pyspark.sql.types import StructType
 
 from tapewick.functions.columns import column, floor_div
 from tapewick.functions.times import HOUR
-from tapewick.session import broadcast_if_small, checkpointed
+from tapewick.session import broadcast_if_small, checkpointed, stored
 
 MAX_BLOCK_ROWS = "spark.tapewick.maxBlockRows"
 
 # A block is a slice of time or, where one slice is too crowded, a piece of that slice.
 BLOCK = ("_slice", "_piece")
 
+# Slices aim this many times below the limit, to absorb bursts and to fill tasks evenly.
+_HEADROOM = 4
+
 # Spark's window operator is fastest on partitions of under 4,096 rows, which it keeps as objects.
 _STRETCH_ROWS = 3_500
 
@@ -121,25 +124,19 @@ class Series:
         """
         keys, order = tuple(keys), tuple(order)
         limit = max_block_rows(rows.sparkSession)
-
-        def sliced(number: Column) -> DataFrame:
-            return rows.withColumns({"_slice": number.cast("long"), "_piece": F.lit(0).cast("long")})
-
-        hourly = sliced(floor_div(order[0], HOUR))
-        hours = hourly.groupBy(*keys, "_slice").count()
-        sizes = hours.groupBy(*keys).agg(F.sum("count").alias("key"), F.max("count").alias("hour"))
-        largest_key, largest_hour = sizes.agg(F.max("key"), F.max("hour")).first()
-
-        if largest_key is None or largest_key <= limit:
-            return cls(sliced(F.lit(0)), keys, order, split=False)
-        if largest_hour <= limit:
-            # Blocks well under the limit fill the tasks more evenly.
-            width = HOUR * max(limit // (4 * largest_hour), 1)
-            return cls(sliced(floor_div(order[0], width)), keys, order, split=True)
-        crowded = broadcast_if_small(hours.where(F.col("count") > limit).drop("count"))
-        pieces = _cut_by_rank(hourly.join(crowded, crowded.columns, "semi"), keys + order, limit)
-        rest = hourly.join(crowded, crowded.columns, "anti")
-        return cls(rest.unionByName(pieces), keys, order, split=True)
+        sizes = (
+            rows.groupBy(*keys, floor_div(order[0], HOUR))
+            .count()
+            .groupBy(*keys)
+            .agg(F.expr("sum(count) AS _total"), F.expr("max(count) AS _busiest_hour"))
+        )
+        busiest = sizes.where(f"_total > {limit}").orderBy(F.desc("_busiest_hour")).first()
+        if busiest is None:
+            return cls(_sliced(rows, F.lit(0)), keys, order, split=False)
+        if busiest["_busiest_hour"] <= limit:
+            width = HOUR * max(limit // (_HEADROOM * busiest["_busiest_hour"]), 1)
+            return cls(_sliced(rows, floor_div(order[0], width)), keys, order, split=True)
+        return cls(_cut_within_hours(rows, sizes, keys, order, limit), keys, order, split=True)
 
     @property
     def block(self) -> list[str]:
@@ -166,11 +163,12 @@ class Series:
         totals = self.rows.groupBy(*self.block).agg(
             *(f.aggregate(f.value).alias(name) for name, f in figures.items())
         )
-        earlier = (
-            Window.partitionBy(*self.keys).orderBy(*BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+        blocks = Window.partitionBy(*self.keys).orderBy(*BLOCK)
+        earlier = blocks.rowsBetween(Window.unboundedPreceding, -1)
+        carried = F.struct(
+            *(f.aggregate(F.col(name)).over(earlier).alias(name) for name, f in figures.items())
         )
-        carried = [f.aggregate(F.col(name)).over(earlier).alias(name) for name, f in figures.items()]
-        joined = local.join(totals.select(*self.block, F.struct(*carried).alias("_in")), self.block)
+        joined = local.join(totals.select(*self.block, carried.alias("_in")), self.block)
         whole = {name: f.combine(F.col("_in")[name], F.col(name)) for name, f in figures.items()}
         return replace(self, rows=joined.withColumns(whole).drop("_in"))
 
@@ -182,8 +180,11 @@ class Series:
         if not self.split:
             window = Window.partitionBy(*self.block).orderBy(number)
             return replace(self, rows=numbered.withColumns(columns(window)))
-        width = min(max_block_rows(numbered.sparkSession), max(_STRETCH_ROWS, 10 * (before + after)))
-        rows = windowed(numbered, self.keys, number, columns, width=width, before=before, after=after)
+        limit = max_block_rows(numbered.sparkSession)
+        width = min(limit, max(_STRETCH_ROWS, 10 * (before + after)))
+        rows = windowed(
+            numbered, self.keys, number, columns, width=width, before=before, after=after
+        )
         return replace(self, rows=rows)
 
     def map_blocks(
@@ -238,6 +239,27 @@ class Series:
         return Window.partitionBy(*self.block).orderBy(*map(F.asc_nulls_last, self.order))
 
 
+def _sliced(rows: DataFrame, number: Column) -> DataFrame:
+    return rows.withColumns({"_slice": number.cast("long"), "_piece": F.expr("0L")})
+
+
+def _cut_within_hours(
+    rows: DataFrame, sizes: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int
+) -> DataFrame:
+    """Slice each key as finely as its busiest hour calls for; sort only what still overflows."""
+    width = F.ceil(HOUR * limit / _HEADROOM / F.col("_busiest_hour")).alias("_width")
+    widths = broadcast_if_small(sizes.where(F.col("_busiest_hour") > limit).select(*keys, width))
+    number = floor_div(order[0], F.coalesce("_width", F.lit(HOUR)))
+    sliced = _sliced(rows.join(widths, list(keys), "left"), number).drop("_width")
+
+    place = [*keys, "_slice"]
+    crowded = broadcast_if_small(sliced.groupBy(*place).count().where(F.col("count") > limit))
+    if crowded.isEmpty():
+        return sliced
+    pieces = _cut_by_rank(sliced.join(crowded, place, "semi"), [*keys, *order], limit)
+    return sliced.join(crowded, place, "anti").unionByName(pieces)
+
+
 def _cut_by_rank(rows: DataFrame, order: Sequence[str], limit: int) -> DataFrame:
     """Sort ``rows`` across the cluster and start a new ``_piece`` at least every ``limit`` rows."""
     ordering = [F.asc_nulls_last(name) for name in order]
@@ -249,4 +271,4 @@ def _cut_by_rank(rows: DataFrame, order: Sequence[str], limit: int) -> DataFrame
     ranked = distinct.repartitionByRange(*ordering, "_serial").sortWithinPartitions(*ordering)
     # Range bounds come from a sample, so the pieces are stored for all readers to agree on.
     pieces = ranked.withColumn("_serial", serial).withColumn("_piece", floor_div("_serial", limit))
-    return checkpointed(pieces.drop("_serial"))
+    return stored(pieces.drop("_serial"))

@@ -1,17 +1,18 @@
 """Exponentially decaying sums over a series: the recurrence behind every smoothed average."""
 
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType
 
 from tapewick.operators.series import Series
+from tapewick.schemas import struct
 from tapewick.session import checkpointed
-from tapewick.sources.schemas import struct
 
 
 def decaying_sum(terms: np.ndarray, decay: float) -> np.ndarray:
@@ -21,14 +22,15 @@ def decaying_sum(terms: np.ndarray, decay: float) -> np.ndarray:
     return from_zero.ewm(alpha=gain, adjust=False).mean().to_numpy()[1:]
 
 
-def with_decaying_sums(series: Series, **sums: tuple[Column, float]) -> DataFrame:
+def with_decaying_sums(series: Series, **sums: tuple[Column, float]) -> Series:
     """Add ``decaying_sum`` over each key's whole history, for each ``name=(term, decay)``.
 
     The recurrence is linear. Each block therefore starts from zero, and what the earlier blocks
     leave is added afterwards, decayed by the number of steps taken since.
     """
     decays = {name: decay for name, (_, decay) in sums.items()}
-    series = series.transform(lambda rows: rows.withColumns({n: t for n, (t, _) in sums.items()}))
+    terms = {name: term for name, (term, _) in sums.items()}
+    series = series.transform(lambda rows: rows.withColumns(terms))
 
     def sum_block(rows: pa.Table) -> pa.Table:
         steps = np.arange(1, rows.num_rows + 1)
@@ -48,7 +50,6 @@ def with_decaying_sums(series: Series, **sums: tuple[Column, float]) -> DataFram
         rows = checkpointed(rows)
         incoming = struct(_in=struct(**dict.fromkeys(decays, DoubleType())))
         rows = rows.join(series.carry(rows.where("_last"), walk, incoming), series.block)
-        rows = rows.withColumns(
-            {name: F.col(name) + F.col("_in")[name] * F.pow(d, "_steps") for name, d in decays.items()}
-        )
-    return rows.select(*series.keys, *fields.names)
+        remains = {name: F.col("_in")[name] * F.pow(d, "_steps") for name, d in decays.items()}
+        rows = rows.withColumns({name: F.col(name) + rest for name, rest in remains.items()})
+    return replace(series, rows=rows.select(*series.block, *fields.names))

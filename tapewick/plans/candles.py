@@ -19,7 +19,7 @@ FROM {sql.TIMED} GROUP BY 1, 2
 """
 
 
-def minute_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+def candles_1m(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-minute candles straight from the lake, with the exact times of first and last trade."""
     minutes = candles.candles(tables.trades(spark, data_dir))
     return minutes.select("symbol", "minute_ms", *FIGURES, "first_ms", "last_ms")
@@ -38,7 +38,8 @@ def batch_candles_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
     index = FolderIndex(spark, work_folder(spark, "index"))
     indexing.index_candles(tables.trades(spark, data_dir), index)
     fields = ("idx", "open_time", "close_time")
-    stored = to_candles(index.read(), F.unix_millis("time_window.end_time").alias("end_ms"), *fields)
+    end = F.unix_millis("time_window.end_time").alias("end_ms")
+    stored = to_candles(index.read(), end, *fields)
     return stored.select("symbol", "minute_ms", "end_ms", *FIGURES, *fields)
 
 

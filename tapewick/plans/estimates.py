@@ -26,7 +26,8 @@ def approx_common_trade_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct trades per day and overall, from one small stored summary per day."""
     summaries = sketches.daily_summaries(tables.trades(spark, data_dir))
-    return sketches.distinct_trades(files.replace_parquet(summaries, work_folder(spark, "summaries")))
+    stored = files.replace_parquet(summaries, work_folder(spark, "summaries"))
+    return sketches.distinct_trades(stored)
 
 
 def garch_volatility_fit(spark: SparkSession, data_dir: str) -> DataFrame:

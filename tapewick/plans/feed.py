@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapewick.operators import messages
+from tapewick.operators import lateness, messages
 from tapewick.operators.documents import to_candles
 from tapewick.plans import sql
 from tapewick.session import work_folder
@@ -90,7 +90,8 @@ SELECT partition_no, count(*) AS messages, count(*) / sum(count(*)) OVER () AS s
     min(msg_offset) AS first_offset, max(msg_offset) AS last_offset,
     last_offset - first_offset + 1 - count(DISTINCT msg_offset) AS missing_offsets,
     sum(coalesce(octet_length(msg_value), 0))::BIGINT AS value_bytes,
-    count(msg_value) - count(DISTINCT (msg_key, msg_value)) FILTER (msg_value IS NOT NULL) AS resent,
+    count(msg_value)
+        - count(DISTINCT (msg_key, msg_value)) FILTER (msg_value IS NOT NULL) AS resent,
     top_key, coalesce(n, 0) AS top_key_messages
 FROM topic_messages LEFT JOIN top_keys USING (partition_no) GROUP BY partition_no, top_key, n
 """
@@ -99,3 +100,17 @@ FROM topic_messages LEFT JOIN top_keys USING (partition_no) GROUP BY partition_n
 def topic_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each topic partition's load, offset gaps, resends and dominant key."""
     return messages.partition_health(tables.topic(spark, data_dir).read())
+
+
+DELIVERY_LAG_SQL = f"""
+SELECT partition_no, {sql.floor("epoch_ms(sent_at)", 3_600_000)} AS hour_ms, count(*) AS messages,
+    avg(lag_ms) AS mean_lag_ms, max(lag_ms) AS max_lag_ms,
+    count(*) FILTER (lag_ms > 60000) AS over_a_minute,
+    count(*) FILTER (lag_ms > 3600000) AS over_an_hour
+FROM (SELECT *, epoch_ms(sent_at) - time_ms AS lag_ms FROM {sql.FEED_TRADES}) GROUP BY 1, 2
+"""
+
+
+def topic_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show, per partition and hour, how far the publishers ran behind the trades."""
+    return lateness.delivery_lag(tables.topic(spark, data_dir).read())

@@ -112,6 +112,27 @@ def index_cross_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.cross_check(stored, tables.INDEX_NAMES)
 
 
+INDEX_AGAINST_LAKE_SQL = f"""
+WITH lake AS (
+    SELECT symbol, {sql.MINUTE_MS} AS minute_ms, {sql.CANDLE} FROM {sql.TIMED} GROUP BY 1, 2
+), keyed AS (FROM {sql.BEST_DOCUMENTS} WHERE source = 'keyed')
+SELECT symbol, minute_ms, l.trade_count AS lake_trades, k.trade_count AS index_trades,
+    CASE WHEN k.symbol IS NULL THEN 'not_indexed' WHEN l.symbol IS NULL THEN 'not_in_lake'
+        WHEN (open, high, low, close, round(l.volume, 7), l.trade_count) IS NOT DISTINCT FROM
+            (open_price, high_price, low_price, close_price, round(k.volume, 7), k.trade_count)
+        THEN 'agree' ELSE 'differ' END AS status
+FROM lake l FULL JOIN keyed k USING (symbol, minute_ms)
+WHERE minute_ms BETWEEN (SELECT min(minute_ms) FROM lake) AND (SELECT max(minute_ms) FROM lake)
+    AND minute_ms BETWEEN (SELECT min(minute_ms) FROM keyed) AND (SELECT max(minute_ms) FROM keyed)
+"""
+
+
+def index_lake_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the keyed index against the lake where both reach, before deciding on a backfill."""
+    stored = tables.indexes(spark, data_dir)["keyed"].read()
+    return documents.audit_against(stored, tables.trades(spark, data_dir))
+
+
 UNCOVERED_MINUTES_SQL = f"""
 SELECT symbol, lag(minute_ms) OVER (PARTITION BY symbol ORDER BY minute_ms) + 60000 AS gap_start_ms,
     minute_ms AS gap_end_ms, (gap_end_ms - gap_start_ms) // 60000 AS missing_minutes

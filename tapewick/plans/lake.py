@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from tapewick.functions.times import DAY, epoch_ms
 from tapewick.jobs import ingest
 from tapewick.plans import sql
+from tapewick.schemas import TRADE_FIELDS
 from tapewick.session import temporary_folder, work_folder
 from tapewick.sources import tables
 from tapewick.sources.dumps import write_dumps
 from tapewick.sources.lake import DatedLake
-from tapewick.sources.schemas import TRADE_FIELDS
 
 SCAN_START_MS = epoch_ms("2023-11-04T12:00")
 SCAN_END_MS = epoch_ms("2023-11-07T06:00")

@@ -1,5 +1,6 @@
 """The trade stream: candles under a one-minute watermark, and live monitors."""
 
+from contextlib import AbstractContextManager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,19 +13,19 @@ from tapewick.session import work_folder
 from tapewick.sources import files, tables
 from tapewick.sources.indexes import FolderIndex
 from tapewick.streaming import alerts, candles, monitors
-from tapewick.streaming.replay import recovery_drill, replaying
-
-_LATEST_SO_FAR = f"""(
-    FROM {sql.TIMED} JOIN (
-        SELECT delivery, max(max(time_ms)) OVER (
-            ORDER BY delivery ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_ms
-        FROM trades GROUP BY delivery
-    ) USING (delivery)
-)"""
-_KEPT = f"(FROM {_LATEST_SO_FAR} WHERE ({sql.MINUTE_MS} + 120000 <= latest_ms) IS NOT TRUE)"
+from tapewick.streaming.replay import Replay, recovery_drill, replaying
+
+_LIVE_COLUMNS = ("delivery", "symbol", "id", "price", "quantity", "time_ms")
+
+_KEPT = f"(FROM {sql.LATEST_SO_FAR} WHERE ({sql.MINUTE_MS} + 120000 <= latest_ms) IS NOT TRUE)"
 _TRADE_TIMES = f"min({sql.SECOND_MS}) AS open_ms, max({sql.SECOND_MS}) AS close_ms"
 
 
+def _deliveries(spark: SparkSession, data_dir: str) -> AbstractContextManager[Replay]:
+    """A replay of the lake, without the columns that no live job reads."""
+    return replaying(tables.trades(spark, data_dir).select(*_LIVE_COLUMNS))
+
+
 def _with_trade_times(documents: DataFrame, *extra: str) -> DataFrame:
     times = [F.unix_millis(f"{end}_time").alias(f"{end}_ms") for end in ("open", "close")]
     return to_candles(documents, *times, *extra)
@@ -70,7 +71,7 @@ WHERE kept.delivery <= revision.delivery GROUP BY 1, 2, 3
 def stream_candles_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the deliveries into an index that keeps every revision of every candle."""
     index = FolderIndex(spark, f"{work_folder(spark, 'changelog')}/index")
-    with replaying(tables.trades(spark, data_dir)) as replay:
+    with _deliveries(spark, data_dir) as replay:
         replay.run(candles.log_candles, index)
     revisions = _with_trade_times(index.read(), "delivery")
     return revisions.select("delivery", "symbol", "minute_ms", *FIGURES, "open_ms", "close_ms")
@@ -87,7 +88,7 @@ FROM {_KEPT} GROUP BY 1, 2
 def stream_candles_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the deliveries into an index that holds the latest revision of each candle."""
     index = FolderIndex(spark, work_folder(spark, "index"))
-    with replaying(tables.trades(spark, data_dir)) as replay:
+    with _deliveries(spark, data_dir) as replay:
         replay.run(candles.upsert_candles, index)
     return to_candles(index.read(), "open_time", "close_time")
 
@@ -102,7 +103,7 @@ def stream_candles_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the upsert job through a stop after the second delivery and a crash in the fourth."""
     index = FolderIndex(spark, work_folder(spark, "index"))
     revisions = F.size(F.collect_set("delivery")).cast("long")
-    with replaying(tables.trades(spark, data_dir)) as replay:
+    with _deliveries(spark, data_dir) as replay:
         job = partial(candles.upsert_candles, revisions=revisions)
         recovery_drill(replay, job, index, stop_after=2, fail_during=4)
     return to_candles(index.read(), "revisions")
@@ -111,17 +112,17 @@ def stream_candles_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 LATE_TRADES_SQL = f"""
 SELECT delivery, symbol, id, price, quantity, time_ms, {sql.MINUTE_MS} AS minute_ms,
     {sql.floor("latest_ms", 1000)} - 60000 AS watermark_ms
-FROM {_LATEST_SO_FAR} WHERE minute_ms + 60000 <= watermark_ms
+FROM {sql.LATEST_SO_FAR} WHERE minute_ms + 60000 <= watermark_ms
 """
 
 
 def stream_late_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capture the trades that the candle stream's watermark drops."""
     target = work_folder(spark, "late")
-    with replaying(tables.trades(spark, data_dir)) as replay:
+    with _deliveries(spark, data_dir) as replay:
         replay.run(candles.capture_late_trades, target)
-    trade = ("delivery", "symbol", "id", "price", "quantity", "time_ms")
-    return candles.late_trade_log(spark, target).read().select(*trade, "minute_ms", "watermark_ms")
+    late = candles.late_trade_log(spark, target).read()
+    return late.select(*_LIVE_COLUMNS, "minute_ms", "watermark_ms")
 
 
 SLIDING_VWAP_SQL = f"""
@@ -135,8 +136,9 @@ GROUP BY 1, 2
 def stream_sliding_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a five-minute average price and range current, advancing every minute."""
     folder, trades = work_folder(spark, "vwap"), tables.trade_stream(spark, data_dir)
-    monitors.track_sliding_vwap(trades, f"{folder}/table", f"{folder}/checkpoint").awaitTermination()
-    return monitors.sliding_table(spark, f"{folder}/table").read()
+    table = f"{folder}/table"
+    monitors.track_sliding_vwap(trades, table, f"{folder}/checkpoint").awaitTermination()
+    return monitors.sliding_table(spark, table).read()
 
 
 ENDED_BURSTS_SQL = f"""
@@ -169,7 +171,7 @@ FROM {sql.PRICED} GROUP BY 1, 2 QUALIFY day_ms = max(day_ms) OVER (PARTITION BY
 def stream_latest_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a board of each symbol's last price and the figures of its current day."""
     target = work_folder(spark, "board")
-    with replaying(tables.trades(spark, data_dir)) as replay:
+    with _deliveries(spark, data_dir) as replay:
         replay.run(monitors.track_tickers, target)
     board = monitors.ticker_board(spark, target).read()
     return board.select("symbol", "day_ms", "last_ms", *FIGURES)
@@ -178,7 +180,7 @@ def stream_latest_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert whenever a symbol has moved two percent since its previous alert."""
     target = work_folder(spark, "alerts")
-    with replaying(tables.trades(spark, data_dir)) as replay:
+    with _deliveries(spark, data_dir) as replay:
         replay.run(alerts.raise_alerts, target)
     raised = alerts.alert_log(spark, target).read()
     return raised.select("symbol", "alert_no", "time_ms", "direction", "price", "anchor_price")

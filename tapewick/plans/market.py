@@ -101,6 +101,31 @@ def trade_markouts(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.markouts(tables.trades(spark, data_dir))
 
 
+DAILY_LIQUIDITY_SQL = f"""
+WITH minutes AS (
+    SELECT symbol, {sql.DAY_MS} AS day_ms, {sql.MINUTE_MS} AS minute_ms, {sql.OHLCV},
+        sum(price * quantity) AS traded,
+        coalesce(sum(price * quantity) FILTER (NOT is_buyer_maker), 0)
+            - coalesce(sum(price * quantity) FILTER (is_buyer_maker), 0) AS bought
+    FROM {sql.PRICED} GROUP BY 1, 2, 3
+), moves AS (
+    SELECT *, ln(close / lag(close) OVER one_day) AS r,
+        ln(lag(close) OVER one_day / lag(close, 2) OVER one_day) AS last_r
+    FROM minutes WINDOW one_day AS (PARTITION BY symbol, day_ms ORDER BY minute_ms)
+)
+SELECT symbol, day_ms, count(*) AS candles, sum(traded) AS turnover,
+    if(candles > 2, 2 * sqrt(greatest(-avg(r * last_r), 0)), NULL) AS roll_spread,
+    avg(abs(r) / traded) AS illiquidity,
+    sum(r * bought) / nullif(sum(bought ** 2) FILTER (r IS NOT NULL), 0) AS price_impact
+FROM moves GROUP BY 1, 2
+"""
+
+
+def daily_liquidity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's implied spread and price impact per day, to tell deep markets from thin."""
+    return market.daily_liquidity(tables.trades(spark, data_dir))
+
+
 RETURN_CORRELATION_SQL = f"""
 WITH hours AS {_HOURS}, changes AS (
     SELECT h.symbol, h.hour_ms, ln(h.close / p.close) AS r

@@ -62,7 +62,7 @@ def paced_topic_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     backfill(trades, topic, f"{folder}/progress", max_slices=2)
     backfill(trades, topic, f"{folder}/progress")
     return (
-        with_day(published_trades(topic.read_batches()))
+        with_day(published_trades(topic.read_batches(), ["id"]))
         .groupBy(F.col("batch").cast("int").alias("slice_no"), "symbol", "day_ms")
         .agg(
             F.count("*").alias("messages"),
@@ -86,10 +86,13 @@ FROM (
 
 
 def stream_publish_capped(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream deliveries to a topic up to 500,000 messages, and count what each one added."""
+    """Stream deliveries to a topic up to 500,000 messages, with a restart; count what each adds."""
     trades, topic = tables.trades(spark, data_dir), FolderTopic(spark, work_folder(spark, "topic"))
+    job = partial(publish_capped, cap=MESSAGE_CAP)
     with replaying(trades) as replay:
-        replay.run(partial(publish_capped, cap=MESSAGE_CAP), topic)
+        replay.run(job, topic, deliveries=2)
+        replay.run(job, topic)
+    # These windows hold one row per delivery.
     in_order = Window.orderBy("delivery")
     offered = trades.groupBy("delivery").agg(F.count("*").alias("offered"))
     return (

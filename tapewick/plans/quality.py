@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapewick.operators import quality
+from tapewick.operators import lateness, quality
 from tapewick.operators.lines import sound_lines
 from tapewick.operators.messages import decode_trades
 from tapewick.plans import sql
@@ -82,3 +82,25 @@ QUALIFY count(*) OVER around = 11 AND (ratio > 1.02::DOUBLE OR ratio < 0.98::DOU
 def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag trades over two percent from the median of eleven, which would draw false wicks."""
     return quality.price_spikes(tables.trades(spark, data_dir))
+
+
+WATERMARK_LOSS_SQL = f"""
+SELECT symbol, delay_minutes, sum(n)::BIGINT AS trade_count, sum(late)::BIGINT AS dropped_trades,
+    count(*) AS candles, count(*) FILTER (late BETWEEN 1 AND n - 1) AS damaged_candles,
+    count(*) FILTER (late = n) AS lost_candles
+FROM (
+    SELECT symbol, delay_minutes, count(*) AS n,
+        count(*) FILTER ({sql.MINUTE_MS} + 60000 <= latest_ms - 60000 * delay_minutes) AS late
+    FROM (
+        SELECT *, unnest({list(lateness.CANDIDATE_DELAYS_MINUTES)}) AS delay_minutes
+        FROM {sql.LATEST_SO_FAR}
+    )
+    GROUP BY 1, 2, {sql.MINUTE_MS}
+)
+GROUP BY 1, 2
+"""
+
+
+def watermark_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the trades and candles that each watermark from none to three days would cost."""
+    return lateness.watermark_loss(tables.trades(spark, data_dir))

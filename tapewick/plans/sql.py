@@ -23,6 +23,13 @@ TIMED = "(FROM trades WHERE time_ms IS NOT NULL)"
 PRICED = f"""(
     FROM {TIMED} WHERE isfinite(price) AND price > 0 AND isfinite(quantity) AND quantity > 0
 )"""
+LATEST_SO_FAR = f"""(
+    FROM {TIMED} JOIN (
+        SELECT delivery, max(max(time_ms)) OVER (
+            ORDER BY delivery ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_ms
+        FROM trades GROUP BY delivery
+    ) USING (delivery)
+)"""
 
 OHLCV = f"""
     first(price ORDER BY {ORDER}) AS open, max(price) AS high, min(price) AS low,
@@ -37,7 +44,7 @@ COLOR = "CASE WHEN open < close THEN '#06982d' ELSE '#ae1325' END AS color"
 
 def _field(number: int, pattern: str, sql_type: str) -> str:
     text = f"fields[{number}]"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN try_cast({text} AS {sql_type}) END"
+    return f"if(regexp_full_match({text}, '{pattern}'), try_cast({text} AS {sql_type}), NULL)"
 
 
 _INTEGER = r"[+-]?\d+"

@@ -64,3 +64,13 @@ DOCUMENT = struct(
     trade_count=LongType(),
     idx=LongType(),
 )
+
+# What dashboards call these fields in a search index.
+DASHBOARD_NAMES = {
+    "time_window": "window",
+    "open_price": "open",
+    "high_price": "high",
+    "low_price": "low",
+    "close_price": "close",
+    "trade_count": "trades",
+}

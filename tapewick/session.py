@@ -16,13 +16,22 @@ MAX_BROADCAST_ROWS = "spark.tapewick.maxBroadcastRows"
 _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.checkpoint.compress": "true",
     # Unlike the default INT96, this type has Parquet statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A megabyte of Parquet holds tens of thousands of trades, which is worth a task of its own.
+    "spark.sql.files.openCostInBytes": "512k",
+    # Micro-batches repeat the same plans: keep their generated code, and skip recording the
+    # Python line behind every expression, which takes longer than a small batch runs.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def build_session(name: str = "tapewick", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    name: str = "tapewick", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Return a session with this library's preferred settings; any other session works too."""
     options = {**_DEFAULT_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=options).getOrCreate()
@@ -97,11 +106,16 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """``checkpointed`` for rows as many as the trades: a table that is compressed and prunable."""
+    return files.replace_parquet(rows, work_folder(rows.sparkSession, "stored"))
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Compute and count a narrow join side; mark it for broadcast only if it is small.
 
     A larger side is returned unmarked and joins by shuffle.
     """
     limit = int(rows.sparkSession.conf.get(MAX_BROADCAST_ROWS, "500000"))
-    stored = checkpointed(rows)
-    return F.broadcast(stored) if stored.count() <= limit else stored
+    side = checkpointed(rows)
+    return F.broadcast(side) if side.count() <= limit else side

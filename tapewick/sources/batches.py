@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
+from tapewick.schemas import struct
 from tapewick.sources import files
-from tapewick.sources.schemas import struct
 
 
 class BatchLog:
@@ -55,6 +55,7 @@ class KeyedTable:
 
     An upsert writes only the changed rows; readers lay them over the latest snapshot. After
     ``compact_after`` upserts a new snapshot is taken, so reads never face a long history.
+    Nothing is deleted; all but the last two snapshots and their changes may be cleared away.
     """
 
     def __init__(
@@ -65,16 +66,17 @@ class KeyedTable:
         keys: Sequence[str],
         compact_after: int = 100,
     ):
+        self.spark = spark
         self.path = path
-        self.columns = schema.names
+        self.schema = schema
         self.keys = list(keys)
         self.compact_after = compact_after
         self._snapshots = BatchLog(spark, f"{path}/snapshots", schema)
-        self._changes = BatchLog(spark, f"{path}/changes", schema)
 
     def version(self) -> int | None:
         """The number of the last complete write, or None if there was none."""
-        return max(self._snapshots.batches() + self._changes.batches(), default=None)
+        snapshot, changes = self._generation()
+        return max(snapshot + changes.batches(), default=None)
 
     def next_version(self) -> int:
         version = self.version()
@@ -82,32 +84,37 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
-        self._snapshots.write(rows.select(*self.columns), self.next_version())
+        self._snapshots.write(rows.select(*self.schema.names), self.next_version())
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Write at most one row per key as ``version``; only the last version may be repeated."""
-        snapshot, changes = self._live_versions()
-        if version < max(snapshot + changes, default=version):
+        latest = self.version()
+        if latest is not None and version < latest:
             raise ValueError(f"{self.path} is past version {version}; is this another job's table?")
-        self._changes.write(rows.select(*self.columns), version)
-        if len({*changes, version}) >= self.compact_after:
+        _, changes = self._generation(before=version)
+        if version == latest and not changes.has(version):
+            raise ValueError(f"{self.path} was replaced as version {version}; use a later one")
+        changes.write(rows.select(*self.schema.names), version)
+        if len(changes.batches()) >= self.compact_after:
             self.compact()
 
     def changed_by(self, version: int) -> DataFrame:
         """The rows that one upsert wrote."""
-        return self._changes.read([version]).drop("batch")
+        _, changes = self._generation(before=version)
+        return changes.read([version]).drop("batch")
 
     def read(self, before: float = math.inf) -> DataFrame:
         """The current rows, or the rows as they stood before a version."""
-        snapshot, changes = self._live_versions(before)
-        if not changes:
+        snapshot, changes = self._generation(before)
+        versions = [version for version in changes.batches() if version < before]
+        if not versions:
             return self._snapshots.read(snapshot).drop("batch")
-        changed = current = self._changes.read(changes)
-        if len(changes) > 1:
-            values = F.struct(*(name for name in self.columns if name not in self.keys))
+        changed = current = changes.read(versions)
+        if len(versions) > 1:
+            values = F.struct(*(name for name in self.schema.names if name not in self.keys))
             newest = changed.groupBy(*self.keys).agg(F.max_by(values, "batch").alias("row"))
             current = newest.select(*self.keys, "row.*")
-        current = current.select(*self.columns)
+        current = current.select(*self.schema.names)
         if not snapshot:
             return current
         untouched = self._snapshots.read(snapshot).join(changed, self.keys, "left_anti")
@@ -115,15 +122,15 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Fold the upserts since the last snapshot into a new one."""
-        _, changes = self._live_versions()
-        if changes:
-            self._snapshots.write(self.read(), changes[-1])
+        _, changes = self._generation()
+        if versions := changes.batches():
+            self._snapshots.write(self.read(), versions[-1])
 
-    def _live_versions(self, before: float = math.inf) -> tuple[list[int], list[int]]:
-        """The latest snapshot, if there is one, and the upserts after it."""
+    def _generation(self, before: float = math.inf) -> tuple[list[int], BatchLog]:
+        """The latest snapshot, if there is one, and the log of the upserts after it."""
         snapshot = [version for version in self._snapshots.batches() if version < before][-1:]
-        since = max(snapshot, default=-math.inf)
-        return snapshot, [version for version in self._changes.batches() if since < version < before]
+        folder = f"{self.path}/changes/after-{snapshot[0] if snapshot else 'start'}"
+        return snapshot, BatchLog(self.spark, folder, self.schema)
 
 
 class Ledger:

@@ -79,7 +79,9 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A dataset that a job writes; it has no rows until the job has made the folder."""
-    return spark.read.schema(schema).parquet(path) if exists(spark, path) else no_rows(spark, schema)
+    if not exists(spark, path):
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def replace_parquet(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:

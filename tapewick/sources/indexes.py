@@ -1,5 +1,6 @@
 """Candle indexes: an Elasticsearch index, or a Parquet folder standing in for one."""
 
+import json
 from collections.abc import Mapping
 from urllib.parse import parse_qsl, urlsplit
 
@@ -9,9 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from tapewick.schemas import DASHBOARD_NAMES, DOCUMENT
 from tapewick.sources import files
 from tapewick.sources.batches import BatchLog, KeyedTable
-from tapewick.sources.schemas import DOCUMENT
 
 
 class FolderIndex:
@@ -23,16 +24,19 @@ class FolderIndex:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._schema_file = f"{path}/_schema.json"
 
-    def create(self) -> None:
-        """Make the index if it is missing."""
-        files.make_folder(self.spark, self.path)
+    def create(self, schema: StructType = DOCUMENT) -> None:
+        """Make the index if it is missing. Until it has documents, it reads as ``schema``."""
+        if not files.exists(self.spark, self._schema_file):
+            files.write_text(self.spark, self._schema_file, schema.json())
 
     def replace(self, documents: DataFrame) -> None:
         documents.write.mode("overwrite").parquet(self.path)
 
     def stream_writer(self, documents: DataFrame) -> DataStreamWriter:
         """Append each row of a stream exactly once."""
+        self.create(documents.schema)
         return documents.writeStream.format("parquet").option("path", self.path)
 
     def append(self, documents: DataFrame, batch: int) -> None:
@@ -53,7 +57,7 @@ class FolderIndex:
 
     def read(self) -> DataFrame:
         """The documents, with the columns and types that they were stored with."""
-        if schema := self._batch_schema("changes/") or self._batch_schema("snapshots/"):
+        if schema := self._batch_schema("changes/*/") or self._batch_schema("snapshots/"):
             return self._keyed_table(schema).read().drop("minute_ms")
         if schema := self._batch_schema(""):
             return BatchLog(self.spark, self.path, schema).read()
@@ -62,7 +66,12 @@ class FolderIndex:
         except AnalysisException as error:
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise
-            return files.no_rows(self.spark, DOCUMENT)
+            return files.no_rows(self.spark, self._declared_schema())
+
+    def _declared_schema(self) -> StructType:
+        if not files.exists(self.spark, self._schema_file):
+            return DOCUMENT
+        return StructType.fromJson(json.loads(files.read_text(self.spark, self._schema_file)))
 
     def _batch_schema(self, prefix: str) -> StructType | None:
         markers = files.matching(self.spark, f"{self.path}/{prefix}batch=*/_SUCCESS")
@@ -82,6 +91,7 @@ class SearchIndex:
     """An Elasticsearch index, written by the executors. It needs that project's Spark connector.
 
     ``doc_id`` is the document id, so writing a batch again never adds a second copy.
+    Fields are stored under the names that dashboards query.
     """
 
     FORMAT = "org.elasticsearch.spark.sql"
@@ -98,20 +108,20 @@ class SearchIndex:
             **(options or {}),
         }
 
-    def create(self) -> None:
+    def create(self, schema: StructType = DOCUMENT) -> None:
         """The connector makes a missing index when it first writes."""
 
     def replace(self, documents: DataFrame) -> None:
-        documents.write.save(format=self.FORMAT, mode="overwrite", **self.options)
+        _for_dashboards(documents).write.save(format=self.FORMAT, mode="overwrite", **self.options)
 
     def stream_writer(self, documents: DataFrame) -> DataStreamWriter:
-        return documents.writeStream.format(self.FORMAT).options(**self.options)
+        return _for_dashboards(documents).writeStream.format(self.FORMAT).options(**self.options)
 
     def append(self, documents: DataFrame, batch: int) -> None:
         self.upsert(documents, batch)
 
     def upsert(self, documents: DataFrame, batch: int | None = None) -> None:
-        documents.write.save(format=self.FORMAT, mode="append", **self.options)
+        _for_dashboards(documents).write.save(format=self.FORMAT, mode="append", **self.options)
 
     def read(self) -> DataFrame:
         return self.spark.read.load(format=self.FORMAT, **self.options)
@@ -126,3 +136,8 @@ def open_index(spark: SparkSession, location: str) -> Index:
     if url.scheme == "es":
         return SearchIndex(spark, url.netloc, url.path.strip("/"), dict(parse_qsl(url.query)))
     return FolderIndex(spark, location)
+
+
+def _for_dashboards(documents: DataFrame) -> DataFrame:
+    window = F.col("time_window").cast("struct<start: timestamp, end: timestamp>")
+    return documents.withColumn("time_window", window).withColumnsRenamed(DASHBOARD_NAMES)

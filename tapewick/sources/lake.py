@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType, TimestampType
 
-from tapewick.functions.times import date_text, utc_date, zoneless_to_ms
+from tapewick.functions.times import date_text, in_calendar, utc_date, zoneless_to_ms
+from tapewick.schemas import TRADE, TRADE_FIELDS, struct
 from tapewick.sources import files
-from tapewick.sources.schemas import TRADE, TRADE_FIELDS, struct
 
 UNDATED = "undated"
 DATED_TRADE = struct(*TRADE, trade_date=StringType())
@@ -35,15 +35,16 @@ def read_trades(spark: SparkSession, path: str, symbol: str | None = None) -> Da
 
 def read_datasets(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     """Several named datasets as one table, each read by what it stores; ``dataset`` is its name."""
-    parts = [read_trades(spark, at).withColumn("dataset", F.lit(name)) for name, at in paths.items()]
+    parts = [read_trades(spark, paths[name]).withColumn("dataset", F.lit(name)) for name in paths]
     return reduce(DataFrame.unionByName, parts)
 
 
 def stream_trades(
     spark: SparkSession, path: str, symbol: str | None = None, max_files: int | None = None
 ) -> DataFrame:
-    """``read_trades`` for stored and newly arriving files; an empty folder must get declared names.
+    """``read_trades`` for stored and newly arriving files.
 
+    If the folder is still empty, the files to come must use the declared names and types.
     Files are taken in order of modification time. Limit them per micro-batch with ``max_files``
     only if that is also their order in trade time; otherwise a watermark takes trades for late.
     """
@@ -57,11 +58,11 @@ def stream_trades(
 
 def trade_date(time_ms: Column | str = "time_ms") -> Column:
     """The name of the folder that a trade belongs in."""
-    return F.coalesce(utc_date(time_ms).cast("string"), F.lit(UNDATED))
+    return F.when(in_calendar(time_ms), utc_date(time_ms).cast("string")).otherwise(UNDATED)
 
 
 class DatedLake:
-    """A lake with one folder per UTC date, and one more for trades without a time."""
+    """A lake with one folder per UTC date, and one more for trades without a usable time."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapewick.sources import files, schemas
+from tapewick import schemas
+from tapewick.sources import files
 from tapewick.sources.indexes import FolderIndex
 from tapewick.sources.topics import FolderTopic
 

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tapewick.schemas import MESSAGE
 from tapewick.sources import files
 from tapewick.sources.batches import BatchLog
-from tapewick.sources.schemas import MESSAGE
 
 
 class FolderTopic:
@@ -56,6 +56,8 @@ class FolderTopic:
 class KafkaTopic:
     """A Kafka topic. It needs Spark's Kafka connector, which delivers at least once."""
 
+    FORMAT = "kafka"
+
     def __init__(
         self, spark: SparkSession, servers: str, name: str, options: Mapping[str, str] | None = None
     ):
@@ -71,22 +73,26 @@ class KafkaTopic:
         self.write_options = {"topic": name, **connection}
 
     def read(self) -> DataFrame:
-        return self.from_records(self.spark.read.load(format="kafka", **self.read_options))
+        return self.from_records(self.spark.read.load(format=self.FORMAT, **self.read_options))
 
     def subscribe(self) -> DataFrame:
         """All messages from the earliest offsets on, as a stream."""
-        return self.from_records(self.spark.readStream.load(format="kafka", **self.read_options))
+        records = self.spark.readStream.load(format=self.FORMAT, **self.read_options)
+        return self.from_records(records)
 
     def publish(self, messages: DataFrame, batch: int | None = None) -> None:
         """Add messages. Kafka cannot tell a repeated ``batch`` from a new one."""
-        self.to_records(messages).write.save(format="kafka", **self.write_options)
+        writer = self.to_records(messages).write
+        writer.save(format=self.FORMAT, mode="append", **self.write_options)
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
-        return self.to_records(messages).writeStream.format("kafka").options(**self.write_options)
+        writer = self.to_records(messages).writeStream
+        return writer.format(self.FORMAT).options(**self.write_options)
 
     @staticmethod
     def from_records(records: DataFrame) -> DataFrame:
-        return records.select("partition", "offset", "timestamp", "key", "value").toDF(*MESSAGE.names)
+        fields = records.select("partition", "offset", "timestamp", "key", "value")
+        return fields.toDF(*MESSAGE.names)
 
     @staticmethod
     def to_records(messages: DataFrame) -> DataFrame:

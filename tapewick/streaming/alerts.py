@@ -10,9 +10,9 @@ from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType
 from tapewick.operators.breakouts import Breaks, MovedFromAnchor, map_breakouts
 from tapewick.operators.series import Series
 from tapewick.operators.trades import priced
+from tapewick.schemas import struct
 from tapewick.session import staged
 from tapewick.sources.batches import BatchLog
-from tapewick.sources.schemas import struct
 from tapewick.streaming.runner import start
 
 # Where a symbol stands after its latest trade; the fields sort in the order of progress.
@@ -45,22 +45,22 @@ def raise_alerts(
     alerts = alert_log(spark, target)
     anchors = BatchLog(spark, f"{checkpoint}/anchors", struct(*_PROGRESS, symbol=StringType()))
     direction = F.when(F.col("price") > F.col("anchor_price"), "up").otherwise("down")
+    furthest = F.max(F.struct(*_PROGRESS.names)).alias("at")
 
     def check(arrived: DataFrame, batch: int) -> None:
         known = anchors.read([batch - 1] if batch else []).drop("batch")
-        current = (
-            arrived.join(known.select("symbol", F.col("time_ms").alias("seen_ms")), "symbol", "left")
+        latest = known.selectExpr("symbol", "time_ms AS seen_ms")
+        current = Series.of(arrived, ["symbol"], _ORDER).transform(
+            lambda rows: rows.join(latest, "symbol", "left")
             .where("seen_ms IS NULL OR time_ms >= seen_ms")
             .drop("seen_ms")
         )
         initial = known.selectExpr("symbol", "array(anchor_price) AS state", "alert_no AS breaks")
-        found = map_breakouts(Series.of(current, ["symbol"], _ORDER), rule, _events, _EVENT, initial)
-        with staged(found) as events:
+        with staged(map_breakouts(current, rule, _events, _EVENT, initial)) as events:
             raised = events.where("is_alert").withColumn("direction", direction)
             alerts.write(raised.select(*ALERT.names), batch)
             progress = events.where("NOT is_alert").select(*known.columns).unionByName(known)
-            furthest = progress.groupBy("symbol").agg(F.max(F.struct(*_PROGRESS.names)).alias("at"))
-            anchors.write(furthest.select("symbol", "at.*"), batch)
+            anchors.write(progress.groupBy("symbol").agg(furthest).select("symbol", "at.*"), batch)
 
     writer = priced(trades).select("symbol", *_ORDER).writeStream.foreachBatch(check)
     return start(spark, writer, checkpoint, follow)
@@ -71,11 +71,12 @@ def _events(rows: pa.Table, breaks: Breaks) -> pa.Table:
     time, price = rows["time_ms"].to_numpy(), rows["price"].to_numpy()
     count = len(breaks.positions)
     at, number = np.append(breaks.positions, rows.num_rows - 1), np.arange(1, count + 2)
+    first_anchor = breaks.entry_state or price[:1]
     return pa.table(
         {
             "time_ms": time[at],
             "alert_no": breaks.earlier + np.minimum(number, count),
-            "anchor_price": np.concatenate((breaks.entry_state or price[:1], price[breaks.positions])),
+            "anchor_price": np.concatenate((first_anchor, price[breaks.positions])),
             "price": price[at],
             "is_alert": number <= count,
         }

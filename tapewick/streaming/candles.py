@@ -17,10 +17,10 @@ from tapewick.functions.times import HOUR, MINUTE, SECOND
 from tapewick.jobs.refresh import candle_pieces, candle_table, merge_pieces
 from tapewick.operators.documents import to_documents
 from tapewick.operators.trades import timed
+from tapewick.schemas import TRADE, struct
 from tapewick.session import staged
 from tapewick.sources.batches import BatchLog, Ledger
 from tapewick.sources.indexes import Index
-from tapewick.sources.schemas import TRADE, struct
 from tapewick.streaming.runner import start
 
 LATE_TRADE = struct(*TRADE, minute_ms=LongType(), watermark_ms=LongType())
@@ -44,7 +44,11 @@ def live_candles(trades: DataFrame, lateness_ms: int, extra: Sequence[Column] =
 
 
 def append_candles(
-    trades: DataFrame, index: Index, checkpoint: str, follow: bool = False, lateness_ms: int = MINUTE
+    trades: DataFrame,
+    index: Index,
+    checkpoint: str,
+    follow: bool = False,
+    lateness_ms: int = MINUTE,
 ) -> StreamingQuery:
     """Append each candle once, when the watermark has made it final."""
     documents = to_documents(live_candles(trades, lateness_ms), text_times=False)
@@ -52,7 +56,11 @@ def append_candles(
 
 
 def append_hourly_candles(
-    trades: DataFrame, index: Index, checkpoint: str, follow: bool = False, lateness_ms: int = MINUTE
+    trades: DataFrame,
+    index: Index,
+    checkpoint: str,
+    follow: bool = False,
+    lateness_ms: int = MINUTE,
 ) -> StreamingQuery:
     """Merge final one-minute candles into hourly ones, and append each of those once final."""
     hours = (
@@ -66,16 +74,22 @@ def append_hourly_candles(
 
 
 def log_candles(
-    trades: DataFrame, index: Index, checkpoint: str, follow: bool = False, lateness_ms: int = MINUTE
+    trades: DataFrame,
+    index: Index,
+    checkpoint: str,
+    follow: bool = False,
+    lateness_ms: int = MINUTE,
 ) -> StreamingQuery:
     """Append every revision of every candle, with the ``delivery`` that caused it."""
 
     def append(revisions: DataFrame, batch: int) -> None:
-        index.append(revisions.withColumn("doc_id", F.concat("doc_id", F.lit(f"|{batch:012d}"))), batch)
+        revision_id = F.concat("doc_id", F.lit(f"|{batch:012d}"))
+        index.append(revisions.withColumn("doc_id", revision_id), batch)
 
-    index.create()
     revised = live_candles(trades, lateness_ms, [F.max("delivery").alias("delivery")])
-    writer = to_documents(revised, "delivery", text_times=False).writeStream.foreachBatch(append)
+    documents = to_documents(revised, "delivery", text_times=False)
+    index.create(documents.schema)
+    writer = documents.writeStream.foreachBatch(append)
     return start(trades.sparkSession, writer, checkpoint, follow, "update")
 
 
@@ -88,9 +102,10 @@ def upsert_candles(
     **extra: Column,
 ) -> StreamingQuery:
     """Replace a candle's document whenever it is revised; ``extra`` aggregates become fields."""
-    index.create()
-    revised = live_candles(trades, lateness_ms, [value.alias(name) for name, value in extra.items()])
-    writer = to_documents(revised, *extra, text_times=True).writeStream.foreachBatch(index.upsert)
+    revised = live_candles(trades, lateness_ms, [extra[name].alias(name) for name in extra])
+    documents = to_documents(revised, *extra, text_times=True)
+    index.create(documents.schema)
+    writer = documents.writeStream.foreachBatch(index.upsert)
     return start(trades.sparkSession, writer, checkpoint, follow, "update")
 
 

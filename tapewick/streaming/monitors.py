@@ -9,10 +9,10 @@ from tapewick.functions import ohlc
 from tapewick.functions.times import DAY, MINUTE, SECOND
 from tapewick.operators.candles import priced_candles
 from tapewick.operators.trades import priced
+from tapewick.schemas import TRADE, struct
 from tapewick.session import overridden
 from tapewick.sources import files
 from tapewick.sources.batches import KeyedTable
-from tapewick.sources.schemas import TRADE, struct
 from tapewick.streaming.candles import with_watermark
 from tapewick.streaming.runner import append_to_folder, start
 
@@ -30,7 +30,9 @@ BURST = struct(
 
 # Sessions shuffle by symbol alone. With this setting each task first merges its own trades into
 # bursts, so a busy symbol sends at most one row per task and gap instead of all its trades.
-_MERGE_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+_MERGE_BEFORE_SHUFFLE = {
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
+}
 
 
 def sliding_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -45,7 +47,7 @@ def track_sliding_vwap(
     lateness_ms: int = MINUTE,
     minutes: int = 5,
 ) -> StreamingQuery:
-    """Keep ``sliding_table(target)`` current with windows of ``minutes`` that start every minute."""
+    """Keep ``sliding_table(target)`` current with windows of ``minutes``, one every minute."""
     spark = trades.sparkSession
     windows = (
         with_watermark(priced(trades), lateness_ms)
@@ -71,7 +73,11 @@ def detect_bursts(
     bursts = (
         with_watermark(priced(trades), lateness_ms)
         .groupBy("symbol", F.session_window("event_time", f"{gap_ms} milliseconds"))
-        .agg(F.min("time_ms").alias("first_ms"), F.max("time_ms").alias("last_ms"), *_range_and_size())
+        .agg(
+            F.min("time_ms").alias("first_ms"),
+            F.max("time_ms").alias("last_ms"),
+            *_range_and_size(),
+        )
     )
     with overridden(trades.sparkSession, _MERGE_BEFORE_SHUFFLE):
         return append_to_folder(bursts.select(*BURST.names), target, checkpoint, follow)

@@ -1,6 +1,8 @@
 """Publishing a trade stream to a topic."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,13 +11,19 @@ from tapewick.sources.batches import Ledger
 from tapewick.sources.topics import Topic
 from tapewick.streaming.runner import start
 
+# Turns trades into rows of msg_key and msg_value.
+Encoder = Callable[[DataFrame], DataFrame]
+
 
 def publish_trades(
-    trades: DataFrame, topic: Topic, checkpoint: str, follow: bool = False, key: Column | str = "symbol"
+    trades: DataFrame,
+    topic: Topic,
+    checkpoint: str,
+    follow: bool = False,
+    encode: Encoder = encode_trades,
 ) -> StreamingQuery:
     """Publish every trade as one message."""
-    writer = topic.stream_writer(encode_trades(trades, key))
-    return start(trades.sparkSession, writer, checkpoint, follow)
+    return start(trades.sparkSession, topic.stream_writer(encode(trades)), checkpoint, follow)
 
 
 def publish_capped(
@@ -23,7 +31,7 @@ def publish_capped(
     topic: Topic,
     checkpoint: str,
     follow: bool = False,
-    key: Column | str = "symbol",
+    encode: Encoder = encode_trades,
     *,
     cap: int,
 ) -> StreamingQuery:
@@ -37,7 +45,7 @@ def publish_capped(
         total = ledger.get(batch - 1).get("total", 0)
         if total < cap:
             admitted, count = _take(offered, cap - total)
-            topic.publish(encode_trades(admitted, key), batch)
+            topic.publish(encode(admitted), batch)
             total += count
         ledger.record(batch, total=total)
 

@@ -7,17 +7,20 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tapewick.schemas import TRADE
 from tapewick.session import temporary_folder
 from tapewick.sources import files
 from tapewick.sources.indexes import FolderIndex
-from tapewick.sources.schemas import TRADE
 
 # A streaming job, called as job(trades, target, checkpoint, follow=True).
 Job = Callable[..., StreamingQuery]
 
 
 class Replay:
-    """The lake's deliveries as folders of files, which are dropped one by one into an inbox."""
+    """The lake's deliveries as folders of files, which are dropped one by one into an inbox.
+
+    Like Spark's checkpoints, this wants a file system that renames in one step.
+    """
 
     def __init__(self, trades: DataFrame, folder: str):
         self.spark = trades.sparkSession
@@ -39,13 +42,16 @@ class Replay:
         try:
             query.processAllAvailable()
             for delivery in self.waiting[:deliveries]:
-                name = f"delivery={delivery}"
-                files.move(self.spark, f"{self.folder}/waiting/{name}", f"{self.folder}/inbox/{name}")
-                self.waiting.remove(delivery)
+                self._deliver(delivery)
                 query.processAllAvailable()
         finally:
             query.stop()
 
+    def _deliver(self, delivery: int) -> None:
+        name = f"delivery={delivery}"
+        files.move(self.spark, f"{self.folder}/waiting/{name}", f"{self.folder}/inbox/{name}")
+        self.waiting.remove(delivery)
+
 
 @contextmanager
 def replaying(trades: DataFrame) -> Iterator[Replay]:

@@ -16,16 +16,23 @@ _CURRENT_WATERMARK = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
-# On a local disk Spark's default starts several processes for every checkpoint file it renames.
+# On a local disk Spark's default starts several processes for every checkpoint file it renames,
+# and writes checksums that the local file system already keeps.
 _LOCAL_DISK = {
     "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    )
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
 
 def start(
-    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, follow: bool, mode: str = "append"
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    checkpoint: str,
+    follow: bool,
+    mode: str = "append",
 ) -> StreamingQuery:
     """Start a query. The settings made here go into its own copy of the session only."""
     settings = dict(_CURRENT_WATERMARK) if mode == "update" else {}

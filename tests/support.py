@@ -1,14 +1,22 @@
 """Building small inputs and comparing results."""
 
-import math
 from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from tapewick.functions.times import epoch_ms
+from tapewick.schemas import TRADE
+
+START_MS = epoch_ms("2023-05-01")
 
 TABLES = (
     "trades",
@@ -20,6 +28,43 @@ TABLES = (
     "instruments",
 )
 
+# Differences of larger numbers may be off by 1e-9 of those numbers: a constant, or a column.
+_DIFFERENCES = {
+    "macd": "close",
+    "macd_signal": "close",
+    "correlation": 1,
+    "roll_spread": 1,
+    "price_impact": 1e-9,
+}
+
+
+def trade(trade_id: int | None, price: float | None, offset_ms: int | None, **others) -> dict:
+    """A trade of one coin of ABC, ``offset_ms`` after ``START_MS``."""
+    time_ms = None if offset_ms is None else START_MS + offset_ms
+    usual = {"quantity": 1.0, "symbol": "ABC", "delivery": 0}
+    return {"id": trade_id, "price": price, "time_ms": time_ms} | usual | others
+
+
+def arrow(rows: Iterable[dict], schema: StructType = TRADE) -> pa.Table:
+    return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
+
+
+def frame(spark: SparkSession, rows: Iterable[dict], schema: StructType = TRADE) -> DataFrame:
+    return spark.createDataFrame(arrow(rows, schema), schema)
+
+
+def write_file(path: Path, rows: Iterable[dict], schema: StructType = TRADE) -> str:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow(rows, schema), path)
+    return str(path)
+
+
+def values(rows: DataFrame, *columns: str) -> list:
+    """Some SQL expressions of every row as sorted tuples, or one as sorted values."""
+    chosen = rows.selectExpr(*columns)
+    ordered = chosen.orderBy(*range(1, len(columns) + 1)).collect()
+    return [row[0] if len(columns) == 1 else tuple(row) for row in ordered]
+
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a DuckDB statement over the tables of a data folder."""
@@ -29,15 +74,15 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
                 connection.read_parquet(str(path)).create_view(name)
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
+
 
+def sql_frame(statement: str, data_dir: str) -> pd.DataFrame:
+    return run_sql(statement, data_dir).to_pandas()
 
-def assert_same_table(actual: DataFrame, expected: pa.Table, slack: dict | None = None) -> None:
-    """Equal names, types and rows in any order. Doubles may differ by 1e-9 of their size.
 
-    ``slack`` gives differences of large numbers an absolute tolerance: a number or a column,
-    which is scaled by 1e-9 too.
-    """
+def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+    """Equal names, types and rows in any order. Doubles may differ by 1e-9 of their size."""
     table = actual.toArrow()
     assert [(f.name, f.type) for f in table.schema] == [(f.name, f.type) for f in expected.schema]
     assert table.num_rows == expected.num_rows
@@ -47,10 +92,15 @@ def assert_same_table(actual: DataFrame, expected: pa.Table, slack: dict | None
     for name in table.column_names:
         got, wanted = table[name], expected[name]
         if pa.types.is_floating(got.type):
-            scale = (slack or {}).get(name, 0)
+            scale = _DIFFERENCES.get(name, 0)
             scale = expected[scale].to_numpy() if isinstance(scale, str) else scale
             same = np.isclose(got.to_numpy(), wanted.to_numpy(), 1e-9, 1e-9 * scale, equal_nan=True)
         else:
             same = pc.equal(got, wanted).fill_null(True).to_numpy()
-        wrong = np.flatnonzero(~same | (got.is_null().to_numpy() != wanted.is_null().to_numpy()))[:3]
-        assert not wrong.size, (name, table.take(wrong).to_pylist(), expected.take(wrong).to_pylist())
+        same_nulls = got.is_null().to_numpy() == wanted.is_null().to_numpy()
+        wrong = np.flatnonzero(~(same & same_nulls))[:3]
+        assert not wrong.size, (name, *(rows.take(wrong).to_pylist() for rows in (table, expected)))
+
+
+def assert_same_rows(actual: DataFrame, expected: Iterable[dict]) -> None:
+    assert_same_table(actual, arrow(expected, actual.schema.toNullable()))
