@@ -44,8 +44,9 @@ def _rough_centres(points: DataFrame, clusters: int, seed: int) -> list[Centre]:
     )
     weighted = VectorAssembler(inputCols=_POINT, outputCol="features").transform(cells)
     in_fixed_order = checkpointed(weighted.repartition(1).sortWithinPartitions(*_POINT))
-    model = KMeans(k=clusters, seed=seed, weightCol="weight", maxIter=100).fit(in_fixed_order)
-    return sorted(tuple(centre.tolist()) for centre in model.clusterCenters())
+    # Unlike the block solver, this one copes with fewer cells than clusters.
+    k_means = KMeans(k=clusters, seed=seed, weightCol="weight", maxIter=100, solver="row")
+    return sorted(tuple(centre.tolist()) for centre in k_means.fit(in_fixed_order).clusterCenters())
 
 
 def _refine(points: DataFrame, centres: list[Centre], clusters: int) -> list[Centre]:

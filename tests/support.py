@@ -61,8 +61,8 @@ def write_file(path: Path, rows: Iterable[dict], schema: StructType = TRADE) ->
 
 def values(rows: DataFrame, *columns: str) -> list:
     """Some SQL expressions of every row as sorted tuples, or one as sorted values."""
-    chosen = rows.selectExpr(*columns)
-    ordered = chosen.orderBy(*range(1, len(columns) + 1)).collect()
+    names = [f"value_{place}" for place in range(len(columns))]
+    ordered = rows.selectExpr(*columns).toDF(*names).orderBy(*names).collect()
     return [row[0] if len(columns) == 1 else tuple(row) for row in ordered]
 
 

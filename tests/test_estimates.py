@@ -15,7 +15,7 @@ from tapewick.plans import estimates, sql
 from tapewick.plans.estimates import TRAINING_END_MS
 from tapewick.session import overridden
 from tapewick.sources import tables
-from tests.support import assert_same_table, run_sql, sql_frame
+from tests.support import assert_same_table, run_sql, sql_frame, values
 
 
 def test_size_quantiles_are_within_half_a_percent_in_rank(spark, data_dir):
@@ -94,7 +94,8 @@ def test_garch_recovers_the_parameters_of_a_history_split_over_tasks(spark):
         returns.append(shock * math.sqrt(variance))
         variance = 7e-8 + 0.12 * returns[-1] ** 2 + 0.81 * variance
     closes = np.exp(np.cumsum(returns))
-    candles = pd.DataFrame({"symbol": "A", "minute_ms": np.arange(20_000) * MINUTE, "close": closes})
+    minutes = np.arange(len(closes)) * MINUTE
+    candles = pd.DataFrame({"symbol": "A", "minute_ms": minutes, "close": closes})
     with overridden(spark, {MAX_BLOCK_ROWS: "5000"}):
         (fit,) = garch.fit_garch(spark.createDataFrame(candles)).collect()
     assert_good_garch_fit(fit, closes)
@@ -152,7 +153,8 @@ def test_maker_side_beats_the_tick_rule(spark, sample_dir):
     assert found.probability.between(0, 1).all()
     assert (found.predicted == (found.probability >= 0.5)).all()
     found = found.dropna()
-    assert (found.predicted == found.is_buyer_maker).sum() > (rule.guess == rule.is_buyer_maker).sum()
+    rule_hits = (rule.guess == rule.is_buyer_maker).sum()
+    assert (found.predicted == found.is_buyer_maker).sum() > rule_hits
 
 
 def test_direction_beats_the_base_rate(spark, sample_dir):
@@ -211,7 +213,8 @@ def test_maker_side_reads_no_flag_of_the_scored_period(spark, odd_dir):
 def test_features_do_not_see_the_future(spark, odd_dir, examples, start, label):
     trades = tables.trades(spark, odd_dir)
     now = TRAINING_END_MS + (2 * MINUTE if start == "minute_ms" else 0)
-    surprises = trades.where(F.col("time_ms") >= now).withColumn("price", 1e4 / F.col("price"))
+    inverted = F.try_divide(F.lit(1e4), "price")
+    surprises = trades.where(F.col("time_ms") >= now).withColumn("price", inverted)
     usual, surprised = (
         examples(rows).where(F.col(start) <= now).drop(label)
         for rows in (trades, trades.unionByName(surprises))
@@ -233,6 +236,19 @@ def test_a_model_without_examples_warns(spark, empty_dir, query):
         assert query(spark, empty_dir).count() == 0
 
 
+@pytest.mark.parametrize(
+    "query, is_sound",
+    [
+        (estimates.maker_side_classifier, "probability BETWEEN 0 AND 1"),
+        (estimates.next_candle_direction, "probability > 0 AND probability < 1"),
+        (estimates.trade_activity_forecast, "forecast BETWEEN 0 AND 1e6"),
+        (estimates.candle_shape_clusters, "greatest(centre_open, centre_close) BETWEEN 0 AND 1"),
+    ],
+)
+def test_odd_trades_spoil_no_prediction(spark, odd_dir, query, is_sound):
+    assert set(values(query(spark, odd_dir), is_sound)) == {True}
+
+
 def test_every_candle_gets_a_regime(spark, data_dir):
     result = estimates.volatility_regimes(spark, data_dir)
     candles = run_sql(f"SELECT symbol, minute_ms FROM {sql.PRICED_MINUTES}", data_dir)
