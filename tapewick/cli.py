@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from typing import Literal, get_args, get_origin
 
@@ -12,6 +13,8 @@ from tapewick.session import build_session
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(_parser().parse_args(argv))
     name = arguments.pop("command")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tapewick").setLevel(logging.INFO)
     COMMANDS[name](build_session(f"tapewick {name}"), **arguments)
 
 

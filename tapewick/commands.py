@@ -45,6 +45,12 @@ def partition_lake(spark: SparkSession, lake: str, target: str, symbol: str | No
     DatedLake(spark, target).replace_dates(read_trades(spark, lake, symbol))
 
 
+@_command
+def compact_lake(spark: SparkSession, lake: str, dates: list[str]) -> None:
+    """Rewrite finished dates of a dated lake, like the topic's archive, into few sorted files."""
+    DatedLake(spark, lake).compact(dates)
+
+
 @_command
 def deduplicate(
     spark: SparkSession, lake: str, target: str, set_aside: str, symbol: str | None = None
@@ -233,6 +239,18 @@ def monitor(
     job(trades, target, checkpoint, follow).awaitTermination()
 
 
+@_command
+def repair_candles(
+    spark: SparkSession, late: str, lake: str, index: str, symbol: str | None = None
+) -> None:
+    """Rebuild from the lake the candles whose trades "monitor late" captured, and upsert them.
+
+    Repair a search index in place. If the stream writes to a folder, name another folder.
+    """
+    dropped = candles.late_trade_log(spark, late).read()
+    indexing.repair_candles(dropped, read_trades(spark, lake, symbol), open_index(spark, index))
+
+
 @_command
 def compact_index(spark: SparkSession, log: str, index: str) -> None:
     """Replace an index with the most complete revision of each candle in a revision log."""

@@ -25,11 +25,9 @@ def last_price() -> Column:
     return F.expr(f"max({_POSITION}).price")
 
 
-def from_trades(counted: str = "id") -> list[Column]:
-    """Aggregates that make a candle of trades; ``trade_count`` is ``count(counted)``."""
+def range_and_size(counted: str = "*") -> list[Column]:
+    """The aggregates of a candle that need no order; ``trade_count`` is ``count(counted)``."""
     return [
-        F.expr(f"min({_POSITION}) AS opening"),
-        F.expr(f"max({_POSITION}) AS closing"),
         F.expr("max(price) AS high"),
         F.expr("min(price) AS low"),
         F.expr("sum(quantity) AS volume"),
@@ -37,6 +35,15 @@ def from_trades(counted: str = "id") -> list[Column]:
     ]
 
 
+def from_trades(counted: str = "id") -> list[Column]:
+    """Aggregates that make a candle of trades."""
+    return [
+        F.expr(f"min({_POSITION}) AS opening"),
+        F.expr(f"max({_POSITION}) AS closing"),
+        *range_and_size(counted),
+    ]
+
+
 def from_candles() -> list[Column]:
     """Aggregates that make one candle of several."""
     return [

@@ -1,5 +1,6 @@
 """Publishing stored trades to a topic in bounded runs."""
 
+import logging
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,13 +10,13 @@ from tapewick.functions.columns import floor_to
 from tapewick.functions.times import DAY
 from tapewick.operators.messages import encode_text, encode_trades
 from tapewick.operators.trades import earliest, timed
+from tapewick.session import reading_in_parts
 from tapewick.sources.batches import Ledger
 from tapewick.sources.topics import Topic
 
 MESSAGE_CAP = 500_000
 
-# About what one Parquet split holds. Fewer trades per core than this leave cores idle.
-_TRADES_PER_SPLIT = 4_000_000
+_log = logging.getLogger(__name__)
 
 
 def publish_text(spark: SparkSession, source: str, topic: Topic) -> None:
@@ -25,7 +26,9 @@ def publish_text(spark: SparkSession, source: str, topic: Topic) -> None:
 
 def publish_earliest(trades: DataFrame, topic: Topic, cap: int = MESSAGE_CAP) -> None:
     """Publish the ``cap`` earliest trades, or all if there are fewer."""
-    topic.publish(encode_trades(_over_all_cores(earliest(trades, cap), cap)))
+    # The earliest trades lie in few splits, so they are dealt out before the costly encoding.
+    cores = trades.sparkSession.sparkContext.defaultParallelism
+    topic.publish(encode_trades(earliest(trades, cap).repartition(cores)))
 
 
 def backfill(
@@ -41,22 +44,19 @@ def backfill(
     Every slice is one distributed write. Finished slices are recorded under ``progress``, and a
     later run continues after them; ``max_slices`` ends this run early.
     """
-    ledger = Ledger(trades.sparkSession, progress)
+    spark = trades.sparkSession
+    ledger = Ledger(spark, progress)
     done = ledger.last()
     pending = trades.where(F.col("time_ms") >= done["end_ms"]) if done else timed(trades)
-    slices = sorted(pending.groupBy(floor_to("time_ms", slice_ms)).count().collect())
-    started_at = done.get("started_at", 0.0)
-
-    for slice_no, (start, count) in enumerate(slices[:max_slices], done.get("step", -1) + 1):
-        in_slice = pending.where(F.col("time_ms").between(start, start + slice_ms - 1))
-        messages = encode_trades(_over_all_cores(in_slice, count))
-        time.sleep(min(max(started_at + pace_seconds - time.time(), 0), pace_seconds))
-        started_at = time.time()
-        topic.publish(messages, slice_no)
-        ledger.record(slice_no, end_ms=start + slice_ms, started_at=started_at)
-
-
-def _over_all_cores(trades: DataFrame, count: int) -> DataFrame:
-    """Deal out a short stretch of time, which lies in few splits, before the costly encoding."""
-    cores = trades.sparkSession.sparkContext.defaultParallelism
-    return trades.repartition(cores) if 2 * count <= cores * _TRADES_PER_SPLIT else trades
+    slices = pending.select(floor_to("time_ms", slice_ms)).distinct()
+    starts = sorted(start for (start,) in slices.collect())
+    first_no, started_at = done.get("step", -1) + 1, done.get("started_at", 0.0)
+
+    with reading_in_parts(spark, first_no + len(starts)):
+        for slice_no, start in enumerate(starts[:max_slices], first_no):
+            in_slice = pending.where(F.col("time_ms").between(start, start + slice_ms - 1))
+            time.sleep(min(max(started_at + pace_seconds - time.time(), 0), pace_seconds))
+            started_at = time.time()
+            topic.publish(encode_trades(in_slice), slice_no)
+            ledger.record(slice_no, end_ms=start + slice_ms, started_at=started_at)
+            _log.info("Published slice %d of %d", slice_no + 1, first_no + len(starts))

@@ -1,27 +1,30 @@
 """A stored table of one-minute candles that takes in trades however late they come."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapewick.functions import ohlc
-from tapewick.functions.columns import floor_to
-from tapewick.functions.times import MINUTE
 from tapewick.operators.candles import candles
 from tapewick.schemas import TRADE
+from tapewick.session import staged
 from tapewick.sources import files
 from tapewick.sources.batches import KeyedTable
 
+_log = logging.getLogger(__name__)
+
 
 def candle_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table at ``path``. Its candles keep their first and last trade, so they can be merged."""
-    schema = candle_pieces(files.no_rows(spark, TRADE)).schema
+    schema = candle_pieces(files.no_rows(spark, TRADE)).drop("delivery").schema
     return KeyedTable(spark, path, schema, ["minute_ms", "symbol"])
 
 
 def candle_pieces(trades: DataFrame) -> DataFrame:
-    """The candles of some new trades alone, with the range of deliveries that they came in."""
-    deliveries = ["min(delivery) AS first_delivery", "max(delivery) AS last_delivery"]
-    return candles(trades, extra=[*map(F.expr, deliveries)])
+    """The candles that each delivery of some new trades makes on its own."""
+    pieces = candles(trades, keys=["symbol", "delivery"])
+    return pieces.withColumns(dict.fromkeys(("first_delivery", "last_delivery"), F.col("delivery")))
 
 
 def merge_pieces(
@@ -33,7 +36,7 @@ def merge_pieces(
     """
     stored = table.read(before=version).where(F.col("minute_ms").between(first_ms, last_ms))
     merged = (
-        pieces.withColumn("touched", F.lit(True))
+        pieces.select(*stored.columns, F.lit(True).alias("touched"))
         .unionByName(stored.withColumn("touched", F.lit(False)))
         .groupBy(*table.keys)
         .agg(
@@ -50,12 +53,15 @@ def refresh_candles(trades: DataFrame, table: KeyedTable) -> list[int]:
     """Merge the deliveries that the table lacks, in ascending order, and return their numbers.
 
     A delivery's number is the table's version, so its candles and the record of having applied
-    it appear in the same step.
+    it appear in the same step. However many deliveries are due, their trades are read once.
     """
-    applied, minute = table.version(), floor_to("time_ms", MINUTE)
+    applied = table.version()
     pending = trades if applied is None else trades.where(F.col("delivery") > applied)
-    deliveries = sorted(pending.groupBy("delivery").agg(F.min(minute), F.max(minute)).collect())
-    for delivery, first_ms, last_ms in deliveries:
-        pieces = candle_pieces(trades.where(F.col("delivery") == delivery))
-        merge_pieces(table, pieces, delivery, first_ms, last_ms)
+    with staged(candle_pieces(pending)) as pieces:
+        spans = pieces.groupBy("delivery").agg(F.min("minute_ms"), F.max("minute_ms"))
+        deliveries = sorted(spans.collect())
+        for delivery, first_ms, last_ms in deliveries:
+            own = pieces.where(F.col("delivery") == delivery)
+            merge_pieces(table, own, delivery, first_ms, last_ms)
+            _log.info("Merged delivery %d into %s", delivery, table.path)
     return [row.delivery for row in deliveries]

@@ -38,11 +38,14 @@ def fit_garch(candles: DataFrame, min_returns: int = 100) -> DataFrame:
     )
     width = max(max_block_rows(candles.sparkSession), _WARM_UP)
     stretches = overlapping(returns, "n", width, before=_WARM_UP)
+    # Stretches are small but slow to score; left to itself, Spark would pack them into few tasks.
+    cores = candles.sparkSession.sparkContext.defaultParallelism
 
     def search(starts: DataFrame) -> DataFrame:
         best = F.max(F.struct("log_likelihood", "a", "b", "next_variance")).alias("best")
         return (
             stretches.join(broadcast_if_small(starts), "symbol")
+            .repartition(cores, "symbol", "_stretch")
             .groupBy("symbol", "_stretch")
             .applyInPandas(_score_stretch, _SCORE)
             .groupBy("symbol", "a", "b")

@@ -181,16 +181,16 @@ def label_regimes(sequences: DataFrame, model: RegimeModel) -> DataFrame:
 
 
 def _summed_counts(sequences: DataFrame, model: RegimeModel) -> tuple[np.ndarray, float]:
+    """Expected counts and log likelihood of all sequences. Each task sends one short row."""
+    shape = model.as_counts().shape
+    nothing = np.zeros(np.prod(shape) + 1)
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for _, observed in _in_chunks(batches):
-            values = np.append(*model.expected_counts(observed))
-            yield pd.DataFrame({"place": np.arange(len(values)), "value": values})
+        parts = (np.append(*model.expected_counts(days)) for _, days in _in_chunks(batches))
+        yield pd.DataFrame({"sums": [sum(parts, nothing)]})
 
-    shape = model.as_counts().shape
-    totals = np.zeros(np.prod(shape) + 1)
-    parts = sequences.mapInPandas(count, "place long, value double")
-    for place, value in parts.groupBy("place").sum("value").collect():
-        totals[place] = value
+    tasks = sequences.mapInPandas(count, "sums array<double>").collect()
+    totals = sum((task.sums for task in tasks), nothing)
     return totals[:-1].reshape(shape), totals[-1]
 
 

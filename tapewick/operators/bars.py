@@ -29,7 +29,7 @@ _RANGE_BAR = struct(
 def tick_bars(trades: DataFrame, size: int = 100) -> DataFrame:
     """Cut each symbol's whole tape into bars of ``size`` trades; the last may be shorter."""
     numbered = tape(trades).running(trade_no=running_count()).rows
-    return _bars(numbered, ["symbol"], floor_div(F.col("trade_no") - 1, size))
+    return _bars(numbered, ["symbol"], floor_div(F.col("trade_no") - 1, size), "trade_no")
 
 
 def volume_bars(trades: DataFrame, per_day: int = 50) -> DataFrame:
@@ -51,7 +51,7 @@ def volume_bars(trades: DataFrame, per_day: int = 50) -> DataFrame:
         totals = daily_totals(units)
     rows = days.running(so_far=running_sum(units)).rows.join(totals, SYMBOL_DAY)
     earlier = F.col("so_far") - units
-    return _bars(rows, SYMBOL_DAY, quotient(earlier * per_day, F.col("day_units")))
+    return _bars(rows, SYMBOL_DAY, quotient(earlier * per_day, F.col("day_units")), "so_far")
 
 
 def range_bars(trades: DataFrame, ratio: float = 1.01) -> DataFrame:
@@ -139,17 +139,31 @@ def volume_profile(trades: DataFrame, bins: int = 24) -> DataFrame:
 
 def _units_as_long() -> Column:
     """A quantity in whole units, rounded half up and at least 1; the greatest long if above it."""
-    amount = F.col("quantity") * UNITS_PER_QUANTITY
-    return F.greatest(F.floor(amount) + (amount % 1 >= 0.5).cast("long"), F.lit(1))
+    return F.greatest(_half_up(F.col("quantity") * UNITS_PER_QUANTITY), F.lit(1))
 
 
 def _units_as_decimal() -> Column:
-    return F.greatest((F.col("quantity") * UNITS_PER_QUANTITY).cast("decimal(38, 0)"), F.lit(1))
+    """The same in 38 digits. A plain cast would keep only the digits that a double prints."""
+    amount, limb = F.col("quantity") * UNITS_PER_QUANTITY, 2**56
+    high = F.floor(amount / limb).cast("decimal(19, 0)") * limb
+    return F.greatest(high + _half_up(amount % limb), F.lit(1))
 
 
-def _bars(trades: DataFrame, keys: list[str], bar_no: Column) -> DataFrame:
-    bars = trades.groupBy(bar_no.alias("bar_no"), *keys).agg(*ohlc.from_trades(counted="*"))
-    return bars.withColumns(ohlc.ends()).select(*keys, *BAR)
+def _half_up(amount: Column) -> Column:
+    to_even = F.rint(amount)
+    return F.floor(to_even) + (amount - to_even == 0.5).cast("long")
+
+
+def _bars(trades: DataFrame, keys: list[str], bar_no: Column, progress: str) -> DataFrame:
+    """``progress`` rises with every trade, so bars find their ends without another sort."""
+    bars = trades.groupBy(*keys, bar_no.alias("bar_no")).agg(
+        F.min("time_ms").alias("first_ms"),
+        F.max("time_ms").alias("last_ms"),
+        F.min_by("price", progress).alias("open"),
+        F.max_by("price", progress).alias("close"),
+        *ohlc.range_and_size(),
+    )
+    return bars.select(*keys, *BAR)
 
 
 def _range_bar_pieces(rows: pa.Table, breaks: Breaks) -> pa.Table:

@@ -23,11 +23,16 @@ from tapewick.schemas import struct
 # What a rule remembers between trades; empty before its first trade.
 State = list[float]
 
+# A search skips this many trades at a time while their low and high break nothing.
+_CHUNK = 512
+
 _ENTRY = struct(state=ArrayType(DoubleType()), breaks=LongType())
 _SUMMARY = struct(records=ArrayType(DoubleType()), exits=ArrayType(_ENTRY))
 
 
 class Rule(Protocol):
+    """After a rule's first trade, only the lowest and highest price since may decide a break."""
+
     def first_break(self, state: State, prices: np.ndarray) -> tuple[int | None, State]:
         """The position of the first break and the state after it, or None and the final state."""
 
@@ -91,7 +96,8 @@ def map_breakouts(
 
     def run_block(rows: pa.Table, entry: dict | None = None) -> pa.Table:
         state, earlier = (entry["state"], entry["breaks"]) if entry else ([], 0)
-        found = [at for at, _ in _scan(rule, state, rows["price"].to_numpy()) if at is not None]
+        search = _Search(rule, rows["price"].to_numpy())
+        found = [at for at, _ in search.run(state) if at is not None]
         return report(rows, Breaks(np.array(found, dtype=np.int64), earlier, state))
 
     if trades.split:
@@ -128,10 +134,11 @@ def _summarise(rule: Rule, prices: np.ndarray) -> pa.Table:
     records = np.flatnonzero(is_record).tolist()
 
     # Runs from different records soon break at the same trade, and are one run from there on.
+    search = _Search(rule, prices)
     exits: dict[int, dict] = {}
     for record in reversed(records):
         unseen = [record]
-        for at, state in _scan(rule, rule.after_break(prices[record]), prices, record + 1):
+        for at, state in search.run(rule.after_break(prices[record]), record + 1):
             if at is None or at in exits:
                 end = exits.get(at, {"state": state, "breaks": 0})
                 break
@@ -141,16 +148,33 @@ def _summarise(rule: Rule, prices: np.ndarray) -> pa.Table:
     return pa.table({"records": [prices[records]], "exits": [[exits[at] for at in records]]})
 
 
-def _scan(
-    rule: Rule, state: State, prices: np.ndarray, start: int = 0
-) -> Iterator[tuple[int | None, State]]:
-    """Yield the position of each break with the state after it, then None and the final state."""
-    reach = 64
-    while start < len(prices):
-        hit, state = rule.first_break(state, prices[start : start + reach])
-        if hit is None:
-            start, reach = start + reach, reach * 4
-        else:
-            yield start + hit, state
-            start, reach = start + hit + 1, 64
-    yield None, state
+class _Search:
+    """Follows a rule through one block's prices, from any trade on."""
+
+    def __init__(self, rule: Rule, prices: np.ndarray):
+        self.rule = rule
+        self.prices = prices
+        starts = np.arange(0, len(prices), _CHUNK)
+        self.extremes = np.column_stack(
+            [np.minimum.reduceat(prices, starts), np.maximum.reduceat(prices, starts)]
+        )
+
+    def run(self, state: State, start: int = 0) -> Iterator[tuple[int | None, State]]:
+        """Yield each break's position with the state after it, then None and the final state."""
+        while start < len(self.prices):
+            next_chunk = start // _CHUNK + 1
+            hit, state = self.rule.first_break(state, self.prices[start : next_chunk * _CHUNK])
+            if hit is None:
+                quiet, state = self._pass_quiet(state, self.extremes[next_chunk:])
+                start = (next_chunk + quiet) * _CHUNK
+            else:
+                yield start + hit, state
+                start += hit + 1
+        yield None, state
+
+    def _pass_quiet(self, state: State, chunks: np.ndarray) -> tuple[int, State]:
+        """How many of these chunks pass without a break, and the state after them."""
+        if not len(chunks):
+            return 0, state
+        hit, after = self.rule.first_break(state, chunks.ravel())
+        return (len(chunks), after) if hit is None else self._pass_quiet(state, chunks[: hit // 2])

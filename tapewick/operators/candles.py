@@ -22,6 +22,7 @@ def candles(
     width_ms: int = MINUTE,
     start: str = "minute_ms",
     *,
+    keys: Sequence[str] = ("symbol",),
     counted: str = "id",
     extra: Sequence[Column] = (),
 ) -> DataFrame:
@@ -32,7 +33,7 @@ def candles(
     no more there than quiet ones.
     """
     # Time comes first because Spark sorts by the grouping columns, and longs sort fastest.
-    intervals = timed(trades).groupBy(floor_to("time_ms", width_ms).alias(start), "symbol")
+    intervals = timed(trades).groupBy(floor_to("time_ms", width_ms).alias(start), *keys)
     return intervals.agg(*ohlc.from_trades(counted), *extra).withColumns(ohlc.ends())
 
 

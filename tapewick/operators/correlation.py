@@ -21,6 +21,9 @@ _SYMBOLS_PER_BAND = 256
 _HOURS_PER_SPAN = 2_048
 _MIN_BANDS = 4
 
+# Returns that vary less than this differ only by floating-point error.
+_MIN_VARIANCE = 1e-24
+
 _SIDE_FIGURES = [f"{name}_{side}" for side in "ab" for name in ("mean", "squares", "low", "high")]
 _MOMENTS = struct(
     symbol_a=StringType(),
@@ -107,6 +110,27 @@ def correlated_groups(returns: DataFrame, threshold: float = 0.6, min_hours: int
     return sized.select("symbol", "group_symbol", "group_size", "links")
 
 
+def market_betas(returns: DataFrame, min_hours: int = 10) -> DataFrame:
+    """How each symbol's return follows the mean return of all other symbols in the same hour.
+
+    ``beta`` is the slope, and ``explained`` the share of its variance that the market accounts
+    for; they are null where a series is constant. The work is linear in the number of symbols.
+    """
+    own = F.col("log_return")
+    known = returns.where(own.isNotNull())
+    hours = known.groupBy("hour_ms").agg(F.sum(own).alias("total"), F.count("*").alias("symbols"))
+    market = (F.col("total") - own) / (F.col("symbols") - 1)
+    covariance = F.covar_pop(own, market)
+    beta = F.when(F.var_pop(market) > _MIN_VARIANCE, covariance / F.var_pop(market))
+    explained = F.when(F.var_pop(own) > _MIN_VARIANCE, beta * covariance / F.var_pop(own))
+    return (
+        known.join(hours.where("symbols > 1"), "hour_ms")
+        .groupBy("symbol")
+        .agg(F.count("*").alias("hours"), beta.alias("beta"), explained.alias("explained"))
+        .where(F.col("hours") >= min_hours)
+    )
+
+
 def _tile_moments(tile: pd.DataFrame) -> pd.DataFrame:
     """Centred sums over the shared hours, for each pair with one symbol from either band."""
     table = tile.pivot(index="symbol", columns="hour_ms", values="log_return").sort_index()

@@ -192,8 +192,8 @@ def audit_against(documents: DataFrame, trades: DataFrame) -> DataFrame:
 def coverage_gaps(documents: DataFrame) -> DataFrame:
     """The runs of minutes without any document that lie between two covered minutes."""
     minutes = placed(documents).select("symbol", floor_div("minute_ms", MINUTE).alias("minute"))
-    before, after = F.col("before.minute"), F.col("after.minute")
-    return gaps_between(minutes.distinct(), "symbol", "minute").select(
+    before, after = F.col("before"), F.col("after")
+    return gaps_between(minutes.distinct(), "symbol", "minute", "minute").select(
         "symbol",
         ((before + 1) * MINUTE).alias("gap_start_ms"),
         (after * MINUTE).alias("gap_end_ms"),

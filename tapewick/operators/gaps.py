@@ -7,31 +7,32 @@ from pyspark.sql import functions as F
 _LEVEL_BITS = (12, 30, 47)
 
 
-def gaps_between(rows: DataFrame, key: str, number: str) -> DataFrame:
-    """For each hole in a key's distinct numbers, the rows ``before`` and ``after`` it as structs.
+def gaps_between(runs: DataFrame, key: str, first: str, last: str) -> DataFrame:
+    """The numbers ``before`` and ``after`` each hole between a key's runs, which never overlap.
 
-    Holes are first found within narrow ranges of numbers. Only the two outer rows of each range
+    Holes are first found within narrow ranges of numbers. Only the two outer runs of each range
     go on to meet those of a wider one. Missing numbers are never listed, so a hole of billions
     costs no more than a hole of one.
     """
-    own, outer = F.col("after")[number], F.col("outer")
-    follows_hole = F.col("before")[number] + 1 < own
-    ranges = [*(F.shiftright(own, bits) for bits in _LEVEL_BITS), F.lit(0)]
+    after, outer = F.col("after"), F.col("outer")
+    follows_hole = F.col("before") + 1 < after
+    ranges = [*(F.shiftright(after, bits) for bits in _LEVEL_BITS), F.lit(0)]
 
-    found = rows.select(
+    found = runs.select(
         key,
         F.lit(None).alias("before"),
-        F.struct(*rows.drop(key).columns).alias("after"),
+        F.col(first).alias("after"),
+        F.col(last).alias("end"),
         F.lit(True).alias("outer"),
     )
     for wider in ranges:
         stretch = F.when(outer, wider).otherwise(ranges[0])
-        window = Window.partitionBy(stretch, key, outer).orderBy(own)
-        previous, following = F.lag("after").over(window), F.lead(own).over(window)
-        found = found.select(
-            key,
-            F.coalesce("before", previous).alias("before"),
-            "after",
-            (outer & (previous.isNull() | following.isNull())).alias("outer"),
+        window = Window.partitionBy(stretch, key, outer).orderBy(after)
+        previous, following = F.lag("end").over(window), F.lead(after).over(window)
+        found = found.withColumns(
+            {
+                "before": F.coalesce("before", previous),
+                "outer": outer & (previous.isNull() | following.isNull()),
+            }
         ).where(outer | follows_hole)
-    return found.where(follows_hole).drop("outer")
+    return found.where(follows_hole).select(key, "before", "after")

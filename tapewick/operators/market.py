@@ -12,7 +12,7 @@ from tapewick.operators.bars import taker_side
 from tapewick.operators.candles import priced_candles
 from tapewick.operators.series import Series, running_count, running_max, running_sum, windowed
 from tapewick.operators.trades import SYMBOL_DAY, TRADE_ORDER, priced, tape, with_day
-from tapewick.session import broadcast_if_small, checkpointed
+from tapewick.session import broadcast_if_small, checkpointed, is_small
 
 
 def running_vwap(trades: DataFrame) -> DataFrame:
@@ -27,14 +27,27 @@ def running_vwap(trades: DataFrame) -> DataFrame:
 
 
 def largest_trades(trades: DataFrame, places: int = 10) -> DataFrame:
-    """The trades with the greatest turnover in each symbol's day, and their share of it."""
+    """The trades with the greatest turnover in each symbol's day, and their share of it.
+
+    The pass that sums a day also notes the largest trade of each hour. If ``places`` hours reach
+    some turnover, no smaller trade can be placed, which spares nearly all trades the ranking.
+    """
     valued = with_day(priced(trades)).withColumn("turnover", F.col("price") * F.col("quantity"))
-    totals = valued.groupBy(*SYMBOL_DAY).agg(F.sum("turnover").alias("total"))
-    by_size = [F.desc("turnover"), *map(F.asc_nulls_last, TRADE_ORDER)]
-    share = (F.col("turnover") / F.col("total")).alias("share")
+    turnover, tops = F.col("turnover"), F.sort_array(F.collect_list("top"), asc=False)
+    days = checkpointed(
+        valued.groupBy(*SYMBOL_DAY, floor_to("time_ms", HOUR))
+        .agg(F.sum(turnover).alias("total"), F.max(turnover).alias("top"))
+        .groupBy(*SYMBOL_DAY)
+        .agg(F.sum("total").alias("total"), F.get(tops, places - 1).alias("to_beat"))
+    )
+    if is_small(days):
+        valued = valued.join(F.broadcast(days.drop("total")), SYMBOL_DAY)
+        valued = valued.where(F.isnull("to_beat") | (turnover >= F.col("to_beat")))
+    by_size = [turnover.desc(), *map(F.asc_nulls_last, TRADE_ORDER)]
+    share = (turnover / F.col("total")).alias("share")
     return (
         _leaders(valued, SYMBOL_DAY, by_size, places)
-        .join(totals, SYMBOL_DAY)
+        .join(days.drop("to_beat"), SYMBOL_DAY)
         .select(*SYMBOL_DAY, "place", "id", "time_ms", "price", "quantity", "turnover", share)
     )
 

@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from tapewick.functions.columns import floor_to, is_not_positive, is_positive
+from tapewick.functions.columns import floor_div, floor_to, is_not_positive, is_positive
 from tapewick.functions.times import SECOND
+from tapewick.operators import ids
 from tapewick.operators.gaps import gaps_between
-from tapewick.operators.trades import tape
+from tapewick.operators.trades import TRADE_ORDER, priced, tape, timed
+from tapewick.session import broadcast_if_small, checkpointed, is_small, stored
 
 # What a copy of a trade says, in the order in which it breaks ties between equal deliveries.
 _CONTENT = ("time_ms", "price", "quantity", "base_quantity", "is_buyer_maker", "is_best_match")
@@ -15,19 +17,17 @@ _CONTENT = ("time_ms", "price", "quantity", "base_quantity", "is_buyer_maker", "
 def deduplicate(trades: DataFrame) -> DataFrame:
     """One row per symbol and id, from the latest delivery; rows without id are left out.
 
-    ``copies`` counts the rows, and ``conflicting`` tells whether they differ in content.
+    ``copies`` counts the rows, and ``conflicting`` tells whether they differ in content. While
+    the repeated ids are few enough to broadcast, all other trades pass without a shuffle.
     """
-    content = F.struct(*_CONTENT)
-    return (
-        trades.where(F.isnotnull("id"))
-        .groupBy("id", "symbol")
-        .agg(
-            F.max(F.struct("delivery", *_CONTENT)).alias("latest"),
-            F.count("*").alias("copies"),
-            (~F.min(content).eqNullSafe(F.max(content))).alias("conflicting"),
-        )
-        .select("symbol", "id", "latest.*", "copies", "conflicting")
-    )
+    identified = trades.where(F.isnotnull("id"))
+    repeats = checkpointed(ids.repeated(identified))
+    if not is_small(repeats):
+        return _latest_copies(identified)
+    marked = ids.with_membership(identified, F.broadcast(repeats), "repeated")
+    merged = _latest_copies(marked.where("repeated"))
+    alone = {"copies": F.lit(1).cast("long"), "conflicting": F.lit(False)}
+    return marked.where("NOT repeated").withColumns(alone).select(merged.columns).union(merged)
 
 
 def fault_counts(trades: DataFrame, instruments: DataFrame) -> DataFrame:
@@ -40,15 +40,13 @@ def fault_counts(trades: DataFrame, instruments: DataFrame) -> DataFrame:
         "no_time": F.count_if(F.isnull("time_ms")),
         "bad_price": F.count_if(is_not_positive("price")),
         "bad_quantity": F.count_if(is_not_positive("quantity")),
-        # Ids run consecutively, so one 64-bit mask per 64 ids counts them exactly with a
-        # shuffle that many times smaller than listing them.
-        "repeated_ids": F.expr("count(id) - bit_count(coalesce(bit_or(1L << int(id & 63)), 0))"),
+        "repeated_ids": F.count("id") - F.bit_count(F.coalesce(F.bit_or(ids.bit()), F.lit(0))),
         "off_tick": F.when(F.max(has_tick), F.count_if(F.abs(ticks - F.rint(ticks)) > 0.01)),
     }
     listing = instruments.select("symbol", "tick_size", F.lit(True).alias("listed"))
     return (
         trades.join(listing, "symbol", "left")
-        .groupBy("symbol", F.isnotnull("listed").alias("listed"), F.shiftright("id", 6))
+        .groupBy("symbol", F.isnotnull("listed").alias("listed"), ids.word())
         .agg(*(count.alias(name) for name, count in counts.items()))
         .groupBy("symbol", "listed")
         .agg(*(F.sum(name).alias(name) for name in counts))
@@ -56,19 +54,32 @@ def fault_counts(trades: DataFrame, instruments: DataFrame) -> DataFrame:
 
 
 def id_gaps(trades: DataFrame) -> DataFrame:
-    """The runs of ids missing from each symbol, with the trade times on either side."""
-    ids = (
-        trades.where(F.isnotnull("id"))
+    """The runs of ids missing from each symbol, with the trade times on either side.
+
+    The holes are found in bit masks of the ids. Only the trades beside a hole are looked up.
+    """
+    identified = trades.where(F.isnotnull("id"))
+    holes = checkpointed(ids.holes(identified))
+    beside = holes.select("symbol", F.explode(F.array("before", "after")).alias("id"))
+    times = (
+        ids.with_membership(identified, broadcast_if_small(ids.masks(beside)), "is_beside")
+        .where("is_beside")
         .groupBy("symbol", "id")
-        .agg(F.min("time_ms").alias("first_ms"), F.max("time_ms").alias("last_ms"))
+        .agg(F.max("time_ms").alias("before_ms"), F.min("time_ms").alias("after_ms"))
     )
-    return gaps_between(ids, "symbol", "id").select(
-        "symbol",
-        (F.col("before.id") + 1).alias("first_missing"),
-        (F.col("after.id") - 1).alias("last_missing"),
-        F.try_subtract(F.col("after.id") - 1, F.col("before.id")).alias("missing"),
-        F.col("before.last_ms").alias("before_ms"),
-        F.col("after.first_ms").alias("after_ms"),
+    times = checkpointed(times)
+    before, after = F.col("before"), F.col("after")
+    return (
+        holes.join(times.selectExpr("symbol", "id AS before", "before_ms"), ["symbol", "before"])
+        .join(times.selectExpr("symbol", "id AS after", "after_ms"), ["symbol", "after"])
+        .select(
+            "symbol",
+            (before + 1).alias("first_missing"),
+            (after - 1).alias("last_missing"),
+            F.try_subtract(after - 1, before).alias("missing"),
+            "before_ms",
+            "after_ms",
+        )
     )
 
 
@@ -98,19 +109,62 @@ def reconcile(feed: DataFrame, dump: DataFrame) -> DataFrame:
     )
 
 
+def outages(trades: DataFrame, min_seconds: int = 300) -> DataFrame:
+    """The runs of at least ``min_seconds`` whole seconds in which no symbol has a trade."""
+    seconds = timed(trades).select(floor_div("time_ms", SECOND).alias("second")).distinct()
+    silences = gaps_between(seconds.withColumn("market", F.lit(0)), "market", "second", "second")
+    before, after = F.col("before"), F.col("after")
+    return silences.select(
+        ((before + 1) * SECOND).alias("start_ms"),
+        (after * SECOND).alias("end_ms"),
+        (after - before - 1).alias("silent_seconds"),
+    ).where(F.col("silent_seconds") >= min_seconds)
+
+
 def price_spikes(
     trades: DataFrame, reach: int = 5, high: float = 1.02, low: float = 0.98
 ) -> DataFrame:
     """The trades priced far from the median of themselves and ``reach`` trades on either side."""
+    spikes = _judged(trades, reach, high, low).where("is_spike")
+    return spikes.select("symbol", "trade_no", "id", "time_ms", "price", "median_price", "ratio")
 
-    def median(window: WindowSpec) -> dict[str, Column]:
-        around = [F.lead("price", step).over(window) for step in range(-reach, reach + 1)]
-        surrounded = around[0].isNotNull() & around[-1].isNotNull()
-        return {"median_price": F.when(surrounded, F.sort_array(F.array(*around))[reach])}
 
-    judged = tape(trades).sliding(median, number="trade_no", before=reach, after=reach).rows
+def cleaned(trades: DataFrame, reach: int = 5, high: float = 1.02, low: float = 0.98) -> DataFrame:
+    """The priced trades without repeats and ``price_spikes``. A row without id is no repeat."""
+    columns = ["symbol", *TRADE_ORDER]
+    once = deduplicate(trades).select(columns).union(trades.where(F.isnull("id")).select(columns))
+    return _judged(stored(priced(once)), reach, high, low).where("NOT is_spike").select(columns)
+
+
+def _judged(trades: DataFrame, reach: int, high: float, low: float) -> DataFrame:
+    """The numbered tape with ``is_spike``; every spike also has its median price and ratio."""
+    steps = {f"price{step:+}": step for step in range(-reach, reach + 1) if step}
+    around = [*steps, "price"]
+
+    def neighbours(window: WindowSpec) -> dict[str, Column]:
+        return {name: F.lead("price", step).over(window) for name, step in steps.items()}
+
+    price = F.col("price")
+    surrounded = F.isnotnull(f"price-{reach}") & F.isnotnull(f"price+{reach}")
+    # A trade that is close to all of its neighbours is close to their median, which saves a sort.
+    apart = (price / F.least(*around) > high) | (price / F.greatest(*around) < low)
+    median = F.when(surrounded & apart, F.sort_array(F.array(*around))[reach])
+    nearby = tape(trades).sliding(neighbours, number="trade_no", before=reach, after=reach).rows
     return (
-        judged.select("symbol", "trade_no", "id", "time_ms", "price", "median_price")
-        .withColumn("ratio", F.col("price") / F.col("median_price"))
-        .where(~F.col("ratio").between(low, high))
+        nearby.withColumn("median_price", median)
+        .withColumn("ratio", price / F.col("median_price"))
+        .withColumn("is_spike", F.col("ratio").between(low, high).eqNullSafe(False))
+    )
+
+
+def _latest_copies(trades: DataFrame) -> DataFrame:
+    content = F.struct(*_CONTENT)
+    return (
+        trades.groupBy("id", "symbol")
+        .agg(
+            F.max(F.struct("delivery", *_CONTENT)).alias("latest"),
+            F.count("*").alias("copies"),
+            (~F.min(content).eqNullSafe(F.max(content))).alias("conflicting"),
+        )
+        .select("symbol", "id", "latest.*", "copies", "conflicting")
     )

@@ -124,19 +124,20 @@ class Series:
         """
         keys, order = tuple(keys), tuple(order)
         limit = max_block_rows(rows.sparkSession)
-        sizes = (
+        busy = checkpointed(
             rows.groupBy(*keys, floor_div(order[0], HOUR))
             .count()
             .groupBy(*keys)
-            .agg(F.expr("sum(count) AS _total"), F.expr("max(count) AS _busiest_hour"))
+            .agg(F.sum("count").alias("_total"), F.max("count").alias("_busiest_hour"))
+            .where(F.col("_total") > limit // _HEADROOM)
         )
-        busiest = sizes.where(f"_total > {limit}").orderBy(F.desc("_busiest_hour")).first()
+        busiest = busy.where(F.col("_total") > limit).orderBy(F.desc("_busiest_hour")).first()
         if busiest is None:
             return cls(_sliced(rows, F.lit(0)), keys, order, split=False)
-        if busiest["_busiest_hour"] <= limit:
-            width = HOUR * max(limit // (_HEADROOM * busiest["_busiest_hour"]), 1)
-            return cls(_sliced(rows, floor_div(order[0], width)), keys, order, split=True)
-        return cls(_cut_within_hours(rows, sizes, keys, order, limit), keys, order, split=True)
+        blocks = _cut_by_time(rows, busy, keys, order[0], limit)
+        if busiest["_busiest_hour"] > limit:
+            blocks = _cut_crowded_slices(blocks, keys, order, limit)
+        return cls(blocks, keys, order, split=True)
 
     @property
     def block(self) -> list[str]:
@@ -201,7 +202,7 @@ class Series:
         def run(rows: pa.Table, *entry: dict | None) -> pa.Table:
             if not rows.num_rows:
                 return layout.empty_table()
-            made = kernel(rows.sort_by(order), *entry)
+            made = kernel(rows.drop_columns(block).combine_chunks().sort_by(order), *entry)
             labels = [pa.repeat(rows[name][0], made.num_rows) for name in block]
             return pa.table(labels + made.select(schema.names).columns, schema=layout)
 
@@ -243,15 +244,26 @@ def _sliced(rows: DataFrame, number: Column) -> DataFrame:
     return rows.withColumns({"_slice": number.cast("long"), "_piece": F.expr("0L")})
 
 
-def _cut_within_hours(
-    rows: DataFrame, sizes: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int
+def _cut_by_time(
+    rows: DataFrame, busy: DataFrame, keys: Sequence[str], time: str, limit: int
 ) -> DataFrame:
-    """Slice each key as finely as its busiest hour calls for; sort only what still overflows."""
-    width = F.ceil(HOUR * limit / _HEADROOM / F.col("_busiest_hour")).alias("_width")
-    widths = broadcast_if_small(sizes.where(F.col("_busiest_hour") > limit).select(*keys, width))
-    number = floor_div(order[0], F.coalesce("_width", F.lit(HOUR)))
-    sliced = _sliced(rows.join(widths, list(keys), "left"), number).drop("_width")
+    """Slice each busy key as finely as its busiest hour calls for; leave the others whole.
 
+    A slice is either a run of whole hours or lies within one, so the hourly counts bound it.
+    """
+    hours = limit / _HEADROOM / F.col("_busiest_hour")
+    width = F.when(hours >= 1, F.floor(hours) * HOUR).otherwise(F.ceil(hours * HOUR))
+    widths = broadcast_if_small(busy.select(*keys, width.alias("_width")))
+    into_hours = F.pmod(time, F.greatest("_width", F.lit(HOUR)))
+    start = F.col(time) - into_hours % F.col("_width")
+    whole = F.lit(0)
+    return _sliced(rows.join(widths, list(keys), "left"), F.coalesce(start, whole)).drop("_width")
+
+
+def _cut_crowded_slices(
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int
+) -> DataFrame:
+    """Cut the slices that still overflow, as a burst or a heap of copies may, into pieces."""
     place = [*keys, "_slice"]
     crowded = broadcast_if_small(sliced.groupBy(*place).count().where(F.col("count") > limit))
     if crowded.isEmpty():

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapewick.jobs.indexing import repair_candles
 from tapewick.operators.candles import FIGURES
 from tapewick.operators.documents import to_candles
 from tapewick.plans import sql
@@ -125,6 +126,20 @@ def stream_late_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return late.select(*_LIVE_COLUMNS, "minute_ms", "watermark_ms")
 
 
+REPAIRED_CANDLES_SQL = f"""
+SELECT symbol, {sql.MINUTE_MS} AS minute_ms, {sql.CANDLE},
+    count(*) FILTER ({sql.MINUTE_MS} + 120000 <= latest_ms) AS late_trades
+FROM {sql.LATEST_SO_FAR} GROUP BY 1, 2 HAVING late_trades > 0
+"""
+
+
+def late_candle_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild from the lake each candle that the stream left short of its late trades."""
+    repairs = FolderIndex(spark, work_folder(spark, "repairs"))
+    repair_candles(stream_late_trades(spark, data_dir), tables.trades(spark, data_dir), repairs)
+    return to_candles(repairs.read(), "late_trades")
+
+
 SLIDING_VWAP_SQL = f"""
 SELECT symbol, start_ms, max(price) AS high, min(price) AS low, sum(quantity) AS volume,
     sum(price * quantity) / volume AS vwap, count(*) AS trade_count

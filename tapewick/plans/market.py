@@ -12,6 +12,10 @@ UNIT_OF_ACCOUNT = "QORU"
 _HOURS = f"""(
     SELECT symbol, {sql.HOUR_MS} AS hour_ms, {sql.OHLCV} FROM {sql.PRICED} GROUP BY 1, 2
 )"""
+_HOURLY_CHANGES = f"""hours AS {_HOURS}, changes AS (
+    SELECT h.symbol, h.hour_ms, ln(h.close / p.close) AS r
+    FROM hours h JOIN hours p ON p.symbol = h.symbol AND p.hour_ms = h.hour_ms - 3600000
+)"""
 _LAST_PRICES = f"""(
     SELECT symbol, time_ms, last(price ORDER BY {sql.ORDER}) AS price
     FROM {sql.PRICED} GROUP BY 1, 2
@@ -126,11 +130,26 @@ def daily_liquidity(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.daily_liquidity(tables.trades(spark, data_dir))
 
 
-RETURN_CORRELATION_SQL = f"""
-WITH hours AS {_HOURS}, changes AS (
-    SELECT h.symbol, h.hour_ms, ln(h.close / p.close) AS r
-    FROM hours h JOIN hours p ON p.symbol = h.symbol AND p.hour_ms = h.hour_ms - 3600000
+MARKET_BETAS_SQL = f"""
+WITH {_HOURLY_CHANGES}
+SELECT symbol, count(*) AS hours, if(var_pop(m) > 0, regr_slope(r, m), NULL) AS beta,
+    if(var_pop(m) > 0 AND var_pop(r) > 0, corr(r, m) ** 2, NULL) AS explained
+FROM (
+    SELECT a.symbol, a.r, avg(b.r) AS m
+    FROM changes a JOIN changes b ON a.hour_ms = b.hour_ms AND a.symbol <> b.symbol
+    GROUP BY a.symbol, a.hour_ms, a.r
 )
+GROUP BY symbol HAVING count(*) >= 10
+"""
+
+
+def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each symbol follows the rest of the market, and how much of it that explains."""
+    return correlation.market_betas(correlation.hourly_returns(tables.trades(spark, data_dir)))
+
+
+RETURN_CORRELATION_SQL = f"""
+WITH {_HOURLY_CHANGES}
 SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, count(*) AS shared_hours,
     CASE WHEN min(a.r) < max(a.r) AND min(b.r) < max(b.r) THEN corr(a.r, b.r) END AS correlation
 FROM changes a JOIN changes b ON a.hour_ms = b.hour_ms AND a.symbol < b.symbol

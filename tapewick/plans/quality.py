@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tapewick.operators import lateness, quality
+from tapewick.operators.candles import FIGURES, priced_candles
 from tapewick.operators.lines import sound_lines
 from tapewick.operators.messages import decode_trades
 from tapewick.plans import sql
@@ -42,6 +43,19 @@ def trade_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.id_gaps(tables.trades(spark, data_dir))
 
 
+MARKET_SILENCES_SQL = f"""
+SELECT lag(second_ms) OVER (ORDER BY second_ms) + 1000 AS start_ms, second_ms AS end_ms,
+    (end_ms - start_ms) // 1000 AS silent_seconds
+FROM (SELECT DISTINCT {sql.SECOND_MS} AS second_ms FROM {sql.TIMED})
+QUALIFY silent_seconds >= 300
+"""
+
+
+def exchange_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the times when the whole market fell silent for five minutes, not just one symbol."""
+    return quality.outages(tables.trades(spark, data_dir))
+
+
 DISAGREEING_TRADES_SQL = f"""
 WITH feed AS (
     SELECT symbol, id, count(*) AS n,
@@ -84,6 +98,29 @@ def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.price_spikes(tables.trades(spark, data_dir))
 
 
+CLEANED_CANDLES_SQL = f"""
+WITH once AS (
+    FROM trades
+    QUALIFY id IS NULL OR row_number() OVER (
+        PARTITION BY symbol, id ORDER BY delivery DESC, time_ms DESC NULLS LAST,
+            price DESC NULLS LAST, quantity DESC NULLS LAST) = 1
+), kept AS (
+    FROM once WHERE time_ms IS NOT NULL AND {sql.IS_PRICED}
+    WINDOW around AS (
+        PARTITION BY symbol ORDER BY {sql.ORDER} ROWS BETWEEN 5 PRECEDING AND 5 FOLLOWING)
+    QUALIFY count(*) OVER around < 11
+        OR price / median(price) OVER around BETWEEN 0.98::DOUBLE AND 1.02::DOUBLE
+)
+SELECT symbol, {sql.MINUTE_MS} AS minute_ms, {sql.PRICED_CANDLE} FROM kept GROUP BY 1, 2
+"""
+
+
+def candles_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-minute candles in which no resent trade counts twice and no bad print draws a wick."""
+    minutes = priced_candles(quality.cleaned(tables.trades(spark, data_dir)))
+    return minutes.select("symbol", "minute_ms", *FIGURES)
+
+
 WATERMARK_LOSS_SQL = f"""
 SELECT symbol, delay_minutes, sum(n)::BIGINT AS trade_count, sum(late)::BIGINT AS dropped_trades,
     count(*) AS candles, count(*) FILTER (late BETWEEN 1 AND n - 1) AS damaged_candles,

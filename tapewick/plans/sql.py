@@ -20,9 +20,8 @@ TRADE_DATE = "strftime(epoch_ms(time_ms), '%Y-%m-%d')"
 TRADE_FIELDS = "id, price, quantity, base_quantity, time_ms, is_buyer_maker, is_best_match"
 ORDER = "time_ms, id NULLS LAST, price NULLS LAST, quantity NULLS LAST"
 TIMED = "(FROM trades WHERE time_ms IS NOT NULL)"
-PRICED = f"""(
-    FROM {TIMED} WHERE isfinite(price) AND price > 0 AND isfinite(quantity) AND quantity > 0
-)"""
+IS_PRICED = "isfinite(price) AND price > 0 AND isfinite(quantity) AND quantity > 0"
+PRICED = f"(FROM {TIMED} WHERE {IS_PRICED})"
 LATEST_SO_FAR = f"""(
     FROM {TIMED} JOIN (
         SELECT delivery, max(max(time_ms)) OVER (

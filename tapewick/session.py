@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,10 @@ from tapewick.sources import files
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 MAX_BROADCAST_ROWS = "spark.tapewick.maxBroadcastRows"
 
+# A megabyte of Parquet holds tens of thousands of trades, which is worth a task of its own.
+_SMALL_SPLITS = {"spark.sql.files.openCostInBytes": "512k"}
+_MAX_SPLITS_PER_CORE = 6
+
 _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -20,8 +24,7 @@ _DEFAULT_SETTINGS = {
     "spark.checkpoint.compress": "true",
     # Unlike the default INT96, this type has Parquet statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A megabyte of Parquet holds tens of thousands of trades, which is worth a task of its own.
-    "spark.sql.files.openCostInBytes": "512k",
+    **_SMALL_SPLITS,
     # Micro-batches repeat the same plans: keep their generated code, and skip recording the
     # Python line behind every expression, which takes longer than a small batch runs.
     "spark.sql.codegen.cache.maxEntries": "1000",
@@ -57,6 +60,20 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
+def reading_in_parts(spark: SparkSession, parts: int) -> AbstractContextManager[None]:
+    """Split scans so finely that each of a dataset's ``parts``, read alone, still fills the cores.
+
+    Spark sizes splits by the whole dataset, though a filter may leave work in only one of them.
+    """
+    splits = min(max(parts, 1), _MAX_SPLITS_PER_CORE) * spark.sparkContext.defaultParallelism
+    return overridden(spark, {"spark.sql.files.minPartitionNum": str(splits), **_SMALL_SPLITS})
+
+
+def writing_few_folders(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let tasks keep a file open per partition folder; they sort only if they meet many folders."""
+    return overridden(spark, {"spark.sql.maxConcurrentOutputFileWriters": "10"})
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -111,11 +128,15 @@ def stored(rows: DataFrame) -> DataFrame:
     return files.replace_parquet(rows, work_folder(rows.sparkSession, "stored"))
 
 
+def is_small(side: DataFrame) -> bool:
+    """Whether a narrow, checkpointed join side has few enough rows to be broadcast."""
+    return side.count() <= int(side.sparkSession.conf.get(MAX_BROADCAST_ROWS, "500000"))
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Compute and count a narrow join side; mark it for broadcast only if it is small.
 
     A larger side is returned unmarked and joins by shuffle.
     """
-    limit = int(rows.sparkSession.conf.get(MAX_BROADCAST_ROWS, "500000"))
     side = checkpointed(rows)
-    return F.broadcast(side) if side.count() <= limit else side
+    return F.broadcast(side) if is_small(side) else side

@@ -39,8 +39,8 @@ class BatchLog:
         return files.exists(self.spark, f"{self.folder(batch)}/_SUCCESS")
 
     def write(self, rows: DataFrame, batch: int) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("overwrite").parquet(self.folder(batch))
+        marked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+        files.parquet_writer(rows).save(self.folder(batch), mode="overwrite", **marked)
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default all, with their number in ``batch``."""

@@ -1,13 +1,24 @@
-"""Folder listings and small marker files, on any file system that Spark can reach."""
+"""Parquet datasets, folder listings and marker files, on any file system that Spark can reach."""
 
 import re
 import uuid
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+# Ids and times rise in small steps, and payloads hardly repeat. Without the attempt at a
+# dictionary they are written faster, and the numbers shrink to their differences.
+_UNREPEATED_COLUMNS = ("id", "time_ms", "trade_no", "line_no", "msg_offset", "msg_value")
+PARQUET_OPTIONS = {
+    "parquet.writer.version": "v2",
+    **{f"parquet.enable.dictionary#{name}": "false" for name in _UNREPEATED_COLUMNS},
+    # Small row groups let filters skip more, and let many tasks share what few tasks wrote.
+    "parquet.block.row.count.limit": "250000",
+}
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path object of a location."""
@@ -84,21 +95,29 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).parquet(path)
 
 
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.format("parquet").options(**PARQUET_OPTIONS)
+
+
+def parquet_stream_writer(rows: DataFrame, path: str) -> DataStreamWriter:
+    return rows.writeStream.format("parquet").options(path=path, **PARQUET_OPTIONS)
+
+
 def replace_parquet(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Replace a Parquet dataset with ``rows`` and return it as stored."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
+    writer = parquet_writer(rows).mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*partition_by).save(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
-    """Deal out a scan that has too few splits to keep the cores busy parsing it.
+def spread(rows: DataFrame, *by: str, like: DataFrame | None = None) -> DataFrame:
+    """Deal out, ``by`` some varied columns, a scan with too few splits to keep the cores busy.
 
     A larger scan is left alone. A stream is judged by ``like``, a batch scan of the same files.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     splits = (rows if like is None else like).rdd.getNumPartitions()
-    return rows.repartition(cores) if 2 * splits <= cores else rows
+    return rows.repartition(cores, *by) if 2 * splits <= cores else rows
 
 
 def stream_parquet(

@@ -37,7 +37,7 @@ class FolderIndex:
     def stream_writer(self, documents: DataFrame) -> DataStreamWriter:
         """Append each row of a stream exactly once."""
         self.create(documents.schema)
-        return documents.writeStream.format("parquet").option("path", self.path)
+        return files.parquet_stream_writer(documents, self.path)
 
     def append(self, documents: DataFrame, batch: int) -> None:
         BatchLog(self.spark, self.path, documents.schema).write(documents, batch)

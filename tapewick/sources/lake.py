@@ -3,12 +3,13 @@
 from collections.abc import Collection, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType, TimestampType
 
 from tapewick.functions.times import date_text, in_calendar, utc_date, zoneless_to_ms
 from tapewick.schemas import TRADE, TRADE_FIELDS, struct
+from tapewick.session import writing_few_folders
 from tapewick.sources import files
 
 UNDATED = "undated"
@@ -70,10 +71,19 @@ class DatedLake:
 
     def replace_dates(self, trades: DataFrame) -> None:
         """Replace the dates that occur in ``trades`` and leave all others as they are."""
-        self._writer(trades).option("partitionOverwriteMode", "dynamic").save(mode="overwrite")
+        self._write(trades.withColumn("trade_date", trade_date()), "overwrite")
 
     def append(self, trades: DataFrame) -> None:
-        self._writer(trades).save(mode="append")
+        self._write(trades.withColumn("trade_date", trade_date()), "append")
+
+    def compact(self, dates: Collection[str] | None = None) -> None:
+        """Rewrite dates, by default all, from many appended files into few that are sorted.
+
+        Rebalancing sizes the files, so a busy date is still written by many tasks. No job may
+        append to these dates meanwhile.
+        """
+        gathered = self.read(dates).hint("rebalance", "trade_date")
+        self._write(gathered.sortWithinPartitions("trade_date", "symbol", "time_ms"), "overwrite")
 
     def dates(self) -> list[str]:
         """The names of the stored dates, ascending, with ``UNDATED`` last."""
@@ -94,10 +104,11 @@ class DatedLake:
         trades = self.read([date for date in self.dates() if first <= date <= last])
         return trades.where(F.col("time_ms").between(start_ms, end_ms - 1))
 
-    def _writer(self, trades: DataFrame) -> DataFrameWriter:
+    def _write(self, dated: DataFrame, mode: str) -> None:
         # Trades arrive roughly in time order, so a task meets few dates and needs no shuffle.
-        dated = trades.withColumn("trade_date", trade_date())
-        return dated.write.format("parquet").partitionBy("trade_date").option("path", self.path)
+        writer = files.parquet_writer(dated).partitionBy("trade_date")
+        with writing_few_folders(dated.sparkSession):
+            writer.save(self.path, mode=mode, partitionOverwriteMode="dynamic")
 
 
 def _stored_fields(spark: SparkSession, path: str, symbol: str | None) -> dict[str, StructField]:

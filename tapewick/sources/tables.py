@@ -23,7 +23,8 @@ def trade_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return files.spread(spark.read.schema(schemas.CSV_LINE).parquet(path(data_dir, "csv_lines")))
+    lines = spark.read.schema(schemas.CSV_LINE).parquet(path(data_dir, "csv_lines"))
+    return files.spread(lines, "line_no")
 
 
 def instruments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ class FolderTopic:
         self._log = BatchLog(spark, path, MESSAGE)
 
     def read(self) -> DataFrame:
-        return files.spread(self._stored())
+        return files.spread(self._stored(), "msg_offset", "msg_value")
 
     def read_batches(self) -> DataFrame:
         """The messages sent by ``publish``, with the number of their ``batch``."""
@@ -33,7 +33,7 @@ class FolderTopic:
     def subscribe(self) -> DataFrame:
         """All messages from the earliest on, as a stream."""
         messages = files.stream_parquet(self.spark, self.path, self._log.schema).drop("batch")
-        return files.spread(messages, like=self._stored())
+        return files.spread(messages, "msg_offset", "msg_value", like=self._stored())
 
     def publish(self, messages: DataFrame, batch: int | None = None) -> None:
         """Add messages. A numbered batch that is already in the topic is not sent again."""
@@ -43,7 +43,7 @@ class FolderTopic:
             self._log.write(self._stamped(messages), batch)
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
-        return self._stamped(messages).writeStream.format("parquet").option("path", self.path)
+        return files.parquet_stream_writer(self._stamped(messages), self.path)
 
     def _stored(self) -> DataFrame:
         return self.spark.read.schema(MESSAGE).parquet(self.path).select(*MESSAGE.names)

@@ -1,6 +1,6 @@
 """Live views of the priced trades: a sliding average, trading bursts and a ticker board."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, LongType, StringType
@@ -52,7 +52,7 @@ def track_sliding_vwap(
     windows = (
         with_watermark(priced(trades), lateness_ms)
         .groupBy("symbol", F.window("event_time", f"{minutes} minutes", "1 minute"))
-        .agg(*_range_and_size(), F.sum(F.col("price") * F.col("quantity")).alias("turnover"))
+        .agg(*ohlc.range_and_size(), F.sum(F.col("price") * F.col("quantity")).alias("turnover"))
         .withColumn("start_ms", F.unix_millis("window.start"))
         .withColumn("vwap", F.col("turnover") / F.col("volume"))
         .select(*SLIDING_WINDOW.names)
@@ -76,7 +76,7 @@ def detect_bursts(
         .agg(
             F.min("time_ms").alias("first_ms"),
             F.max("time_ms").alias("last_ms"),
-            *_range_and_size(),
+            *ohlc.range_and_size(),
         )
     )
     with overridden(trades.sparkSession, _MERGE_BEFORE_SHUFFLE):
@@ -108,12 +108,3 @@ def track_tickers(
         board.upsert(days.where("changed AND day_ms = latest_ms").withColumns(ohlc.ends()), batch)
 
     return start(trades.sparkSession, trades.writeStream.foreachBatch(update), checkpoint, follow)
-
-
-def _range_and_size() -> list[Column]:
-    return [
-        F.max("price").alias("high"),
-        F.min("price").alias("low"),
-        F.sum("quantity").alias("volume"),
-        F.count("*").alias("trade_count"),
-    ]

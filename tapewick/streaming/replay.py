@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tapewick.schemas import TRADE
-from tapewick.session import temporary_folder
+from tapewick.session import temporary_folder, writing_few_folders
 from tapewick.sources import files
 from tapewick.sources.indexes import FolderIndex
 
@@ -25,9 +25,8 @@ class Replay:
     def __init__(self, trades: DataFrame, folder: str):
         self.spark = trades.sparkSession
         self.folder = folder
-        # Small row groups let many tasks share a delivery that few tasks wrote.
-        writer = trades.write.option("parquet.block.row.count.limit", 100_000)
-        writer.partitionBy("delivery").parquet(f"{folder}/waiting")
+        with writing_few_folders(self.spark):
+            files.parquet_writer(trades).partitionBy("delivery").save(f"{folder}/waiting")
         files.make_folder(self.spark, f"{folder}/inbox")
         waiting = files.matching(self.spark, f"{folder}/waiting/delivery=*")
         self.waiting = sorted(int(path.rpartition("=")[2]) for path in waiting)

@@ -48,5 +48,4 @@ def start(
 
 def append_to_folder(rows: DataFrame, target: str, checkpoint: str, follow: bool) -> StreamingQuery:
     """Append a stream to a Parquet dataset through Spark's file sink, each row exactly once."""
-    writer = rows.writeStream.format("parquet").option("path", target)
-    return start(rows.sparkSession, writer, checkpoint, follow)
+    return start(rows.sparkSession, files.parquet_stream_writer(rows, target), checkpoint, follow)

@@ -11,7 +11,7 @@ from tapewick.sources.indexes import FolderIndex
 from tapewick.sources.lake import DatedLake
 from tapewick.sources.topics import FolderTopic
 from tapewick.streaming import monitors
-from tests.support import START_MS, trade, values, write_file
+from tests.support import trade, values, write_file
 
 TRADES = [trade(1, 5.0, 0), trade(2, 6.0, 1_500), trade(3, 4.0, 180_000)]
 
@@ -44,8 +44,10 @@ def test_the_streaming_route_carries_on_with_new_files(spark, run, tmp_path):
 
 def test_lake_commands(spark, run, tmp_path):
     run("ingest-dumps @dumps @loaded --quarantine @rejected")
-    assert values(spark.read.parquet(f"{tmp_path}/rejected"), "line_no", "reason") == [(1, "header")]
+    rejected = spark.read.parquet(f"{tmp_path}/rejected")
+    assert values(rejected, "line_no", "reason") == [(1, "header")]
     run("partition-lake @loaded @dated")
+    run("compact-lake @dated 2023-05-01")
     assert DatedLake(spark, f"{tmp_path}/dated").dates() == ["2023-05-01"]
     run("deduplicate @dated @unique @aside")
     run("merge-dumps @dumps @merged --start-from @unique")
@@ -86,6 +88,16 @@ def test_index_and_chart_commands(spark, run, tmp_path):
     assert values(charts.read_responses(spark, f"{tmp_path}/json"), "open") == [4]
 
 
+def test_a_candle_that_lost_a_late_trade_is_repaired(spark, run, tmp_path):
+    run("monitor late @lake @late @capturing")
+    write_file(tmp_path / "lake" / "1.parquet", [trade(4, 7.0, 2_000)])
+    run("monitor late @lake @late @capturing")
+    for _ in range(2):
+        run("repair-candles @late @lake @repairs")
+    repairs = FolderIndex(spark, f"{tmp_path}/repairs").read()
+    assert values(repairs, "close_price", "trade_count", "late_trades") == [(7, 3, 1)]
+
+
 def test_table_commands(spark, run, tmp_path):
     run("store-intervals @lake @intervals")
     assert values(spark.read.parquet(f"{tmp_path}/intervals/interval_minutes=60"), "close") == [4]

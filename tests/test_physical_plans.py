@@ -27,7 +27,8 @@ def test_candles_are_reduced_before_their_only_shuffle(spark, sample_dir, plan_o
 def test_a_dashboard_request_reaches_the_scan_of_every_index(spark, sample_dir, plan_of):
     plan = plan_of(charts.chart_filtered_buckets(spark, sample_dir))
     scans = re.findall(r"PushedFilters: \[(.*?)\]", plan)
-    wanted = ["GreaterThanOrEqual(open_time", "LessThan(open_time", "GreaterThanOrEqual(trade_count"]
+    in_range = ["GreaterThanOrEqual(open_time", "LessThan(open_time"]
+    wanted = [*in_range, "GreaterThanOrEqual(trade_count"]
     assert len(scans) == 3 and all(condition in scan for scan in scans for condition in wanted)
 
 
@@ -36,6 +37,11 @@ def test_largest_trades_are_chosen_before_the_shuffle(spark, sample_dir, plan_of
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan)
 
 
+def test_bars_are_aggregated_without_sorting_the_trades_again(strained, odd_dir, plan_of):
+    for query in (bars.tick_bars, bars.volume_bars):
+        assert "SortAggregate" not in plan_of(query(strained, odd_dir))
+
+
 def test_a_message_is_parsed_into_fields_once(spark, sample_dir, plan_of):
     assert plan_of(feed.topic_decode_trades(spark, sample_dir)).count("StructField(PRICE") == 1
 
@@ -62,6 +68,6 @@ def test_only_a_side_within_the_limit_is_broadcast(strained, plan_of, limit, is_
         quality.trade_id_gaps,
     ],
 )
-def test_ordered_queries_stay_in_the_jvm_and_never_gather_all_rows(strained, odd_dir, plan_of, query):
+def test_ordered_queries_stay_in_the_jvm_and_gather_no_table(strained, odd_dir, plan_of, query):
     plan = plan_of(query(strained, odd_dir))
     assert not re.search("SinglePartition|Cartesian|NestedLoop|Python|InArrow|InPandas", plan)

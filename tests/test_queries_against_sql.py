@@ -44,6 +44,7 @@ STATEMENTS = {
     live.stream_candles_upsert: live.KEPT_CANDLES_SQL,
     live.stream_candles_restart: live.KEPT_CANDLES_WITH_REVISIONS_SQL,
     live.stream_late_trades: live.LATE_TRADES_SQL,
+    live.late_candle_repairs: live.REPAIRED_CANDLES_SQL,
     live.stream_sliding_vwap: live.SLIDING_VWAP_SQL,
     live.stream_trading_bursts: live.ENDED_BURSTS_SQL,
     live.stream_latest_ticker: live.LATEST_DAYS_SQL,
@@ -62,8 +63,10 @@ STATEMENTS = {
     indexes.index_coverage_gaps: indexes.UNCOVERED_MINUTES_SQL,
     quality.trade_quality_report: quality.FAULT_COUNTS_SQL,
     quality.trade_id_gaps: quality.MISSING_IDS_SQL,
+    quality.exchange_outages: quality.MARKET_SILENCES_SQL,
     quality.feed_dump_reconcile: quality.DISAGREEING_TRADES_SQL,
     quality.price_spikes: quality.BAD_PRINTS_SQL,
+    quality.candles_cleaned: quality.CLEANED_CANDLES_SQL,
     quality.watermark_loss: quality.WATERMARK_LOSS_SQL,
     bars.tick_bars: bars.TICK_BARS_SQL,
     bars.volume_bars: bars.VOLUME_BARS_SQL,
@@ -84,6 +87,7 @@ STATEMENTS = {
     market.largest_trades: market.LARGEST_TRADES_SQL,
     market.trade_markouts: market.MARKOUTS_SQL,
     market.daily_liquidity: market.DAILY_LIQUIDITY_SQL,
+    market.market_beta: market.MARKET_BETAS_SQL,
     market.return_correlation: market.RETURN_CORRELATION_SQL,
     market.correlated_symbol_groups: market.CORRELATED_GROUPS_SQL,
     market.turnover_common_quote: market.CONVERTED_TURNOVER_SQL,

@@ -1,5 +1,6 @@
 """The building blocks that spread one busy key over many tasks."""
 
+from collections import Counter
 from itertools import pairwise
 from random import Random
 
@@ -12,18 +13,18 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tapewick.functions.times import HOUR, MINUTE
-from tapewick.operators import bars, correlation, indicators
+from tapewick.operators import bars, correlation, ids, indicators, market, quality
 from tapewick.operators.components import connected_components
 from tapewick.operators.gaps import gaps_between
 from tapewick.operators.series import MAX_BLOCK_ROWS, Series, running_max, running_sum
 from tapewick.operators.smoothing import decaying_sum
 from tapewick.operators.trades import earliest
-from tapewick.plans import sql
 from tapewick.plans.bars import VOLUME_BARS_SQL
-from tapewick.plans.market import RETURN_CORRELATION_SQL
+from tapewick.plans.lake import LATEST_DELIVERY_SQL
+from tapewick.plans.market import LARGEST_TRADES_SQL, RETURN_CORRELATION_SQL
 from tapewick.session import overridden
 from tapewick.sources import tables
-from tests.support import assert_same_table, run_sql, trade, values, write_file
+from tests.support import START_MS, assert_same_table, frame, run_sql, trade, values, write_file
 
 # How the 900 rows of a busy key lie in time.
 SHAPES = {
@@ -66,6 +67,21 @@ def test_range_bars_do_not_depend_on_where_blocks_are_cut(spark, odd_dir, ratio)
         assert_same_table(bars.range_bars(trades, ratio), whole)
 
 
+@pytest.mark.parametrize("block_rows", ["20000", "500000"])
+def test_a_search_that_skips_quiet_stretches_misses_no_break(spark, block_rows):
+    prices = np.exp(np.cumsum(np.random.default_rng(4).normal(0, 1e-4, 30_000))).tolist()
+    ends, low, high = [], np.inf, 0.0
+    for at, price in enumerate(prices):
+        low, high = min(low, price), max(high, price)
+        if high / low >= 1.01:
+            ends.append((START_MS + at, low, high))
+            low, high = np.inf, 0.0
+    trades = frame(spark, [trade(at, price, at) for at, price in enumerate(prices)])
+    with overridden(spark, {MAX_BLOCK_ROWS: block_rows}):
+        found = bars.range_bars(trades).where("complete")
+        assert values(found, "last_ms", "low", "high") == ends
+
+
 @given(st.lists(st.floats(-1e6, 1e6), min_size=1), st.floats(0, 0.99))
 def test_decaying_sum_follows_its_recurrence(terms, decay):
     sums = decaying_sum(np.array(terms), decay)
@@ -86,10 +102,36 @@ def test_gaps_are_found_across_every_border_of_ranges(spark):
     near = {border + step for border in [0, *borders] for step in random.sample(range(-3, 3), 4)}
     numbers = sorted(near | {-(2**63), 2**63 - 1} | set(range(20_000, 30_000)))
     rows = spark.createDataFrame(pd.DataFrame({"key": "A", "n": numbers}))
-    found = values(gaps_between(rows, "key", "n"), "before.n", "after.n")
+    found = values(gaps_between(rows, "key", "n", "n"), "before", "after")
     assert found == [(a, b) for a, b in pairwise(numbers) if a + 1 < b]
 
 
+def test_bit_masks_hold_the_holes_and_repeats_of_any_ids(spark):
+    random = Random(3)
+    limits = [*range(-(2**63), -(2**63) + 70), *range(2**63 - 70, 2**63)]
+    full_words, all_but_the_top_bit = range(640, 768), range(1_024, 1_087)
+    numbers = [*limits, *full_words, *all_but_the_top_bit, *random.sample(range(-200, 200), 300)]
+    numbers += [700, 2**63 - 1, *[1_030] * 2, *[5_000] * 4]
+    rows = spark.createDataFrame(pd.DataFrame({"symbol": "A", "id": numbers}))
+
+    holes = [(a, b) for a, b in pairwise(sorted(numbers)) if a + 1 < b]
+    assert values(ids.holes(rows), "before", "after") == holes
+    marked = ids.with_membership(rows, ids.repeated(rows), "repeated")
+    repeats = {number for number, count in Counter(numbers).items() if count > 1}
+    assert set(values(marked.where("repeated"), "id")) == repeats | set(all_but_the_top_bit)
+
+
+@pytest.mark.parametrize(
+    "operator, statement",
+    [(quality.deduplicate, LATEST_DELIVERY_SQL), (market.largest_trades, LARGEST_TRADES_SQL)],
+    ids=["deduplicate", "largest_trades"],
+)
+def test_a_broadcast_shortcut_loses_no_odd_trade(spark, odd_dir, operator, statement):
+    expected = run_sql(statement, odd_dir)
+    found = operator(tables.trades(spark, odd_dir))
+    assert_same_table(found.select(expected.column_names), expected)
+
+
 def test_components_join_long_chains_stars_and_rings(spark):
     chain = Random(1).sample(range(200), 200)
     star = [(350, node) for node in range(300, 400)]

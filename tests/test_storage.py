@@ -36,7 +36,8 @@ def test_any_spelling_and_time_type_reads_as_the_declared_schema(strained, tmp_p
     row = trade(1, 2.0, 250, base_quantity=2.0, is_buyer_maker=True, is_best_match=False)
     old = frame(strained, [row]).withColumn("time", F.expr(stored_time))
     old = old.drop("time_ms", "symbol", "delivery")
-    old.toDF(*(name.upper().replace("_", " ") for name in old.columns)).write.save(f"{tmp_path}/old")
+    spaced = [name.upper().replace("_", " ") for name in old.columns]
+    old.toDF(*spaced).write.save(f"{tmp_path}/old")
     assert_same_rows(read_trades(strained, f"{tmp_path}/old", symbol="ABC"), [row])
 
 
@@ -67,6 +68,17 @@ def test_a_date_is_replaced_and_read_without_touching_the_others(spark, tmp_path
     assert set(lake.read().inputFiles()) - set(second_day.inputFiles()) == others
 
 
+def test_compacting_a_date_leaves_its_trades_in_one_sorted_file(spark, tmp_path):
+    lake = DatedLake(spark, str(tmp_path))
+    for n in (3, 1, 2, 1):
+        lake.append(frame(spark, [trade(n, 1.0, n), trade(n, 1.0, DAY)]))
+    before, others = lake.read().toArrow(), set(lake.read(["2023-05-02"]).inputFiles())
+    lake.compact(["2023-05-01"])
+    assert_same_table(lake.read(), before)
+    (compacted,) = set(lake.read().inputFiles()) - others
+    assert [row.id for row in spark.read.parquet(compacted).collect()] == [1, 1, 2, 3]
+
+
 def test_a_batch_that_fails_half_way_stays_invisible(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path), PAIR)
     log.write(pairs(spark, range(1), 0), 0)
