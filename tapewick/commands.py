@@ -12,15 +12,20 @@ from tapewick.jobs import charts, indexing, ingest, publish, refresh, routes
 from tapewick.operators.chart import CHART_ZONE, ChartRequest
 from tapewick.operators.messages import encode_trades
 from tapewick.plans.catalog import all_queries
-from tapewick.sources.dumps import read_lines
+from tapewick.schemas import CSV_LINE
+from tapewick.sources import files
+from tapewick.sources.dumps import read_lines, write_dumps
 from tapewick.sources.indexes import FolderIndex, Index, open_index
 from tapewick.sources.lake import DatedLake, read_trades, stream_trades
 from tapewick.sources.topics import open_topic
 from tapewick.streaming import alerts, candles, consume, monitors
 from tapewick.streaming.publish import publish_capped, publish_trades
+from tapewick.streaming.replay import Job, replaying
 
 COMMANDS: dict[str, Callable[..., None]] = {}
 
+CandleMode = Literal["append", "changelog", "upsert", "hourly", "merge"]
+
 
 def _command(function: Callable[..., None]) -> Callable[..., None]:
     COMMANDS[function.__name__.replace("_", "-")] = function
@@ -40,15 +45,20 @@ def ingest_dumps(spark: SparkSession, dumps: str, lake: str, quarantine: str | N
 
 
 @_command
-def partition_lake(spark: SparkSession, lake: str, target: str, symbol: str | None = None) -> None:
-    """Write trades to a lake with one folder per date, replacing only their own dates."""
-    DatedLake(spark, target).replace_dates(read_trades(spark, lake, symbol))
+def restore_dumps(spark: SparkSession, lines: str, dumps: str) -> None:
+    """Write stored lines, such as a quarantine, out as CSV dumps to be mended and loaded again."""
+    write_dumps(spark.read.schema(CSV_LINE).parquet(lines), dumps)
 
 
 @_command
-def compact_lake(spark: SparkSession, lake: str, dates: list[str]) -> None:
-    """Rewrite finished dates of a dated lake, like the topic's archive, into few sorted files."""
-    DatedLake(spark, lake).compact(dates)
+def partition_lake(
+    spark: SparkSession, lake: str, target: str, compact: bool = False, symbol: str | None = None
+) -> None:
+    """Write trades to a lake with one folder per date, replacing only their own dates.
+
+    Compacting gathers many small files, as the topic's archive has, into few sorted ones.
+    """
+    DatedLake(spark, target).replace_dates(read_trades(spark, lake, symbol), compact)
 
 
 @_command
@@ -178,7 +188,7 @@ def refresh_candles(spark: SparkSession, lake: str, table: str) -> None:
 @_command
 def stream_candles(
     spark: SparkSession,
-    mode: Literal["append", "changelog", "upsert", "hourly", "merge"],
+    mode: CandleMode,
     lake: str,
     index: str,
     checkpoint: str,
@@ -195,18 +205,22 @@ def stream_candles(
     hourly     adds each hourly candle once it is final
     merge      is like upsert, but takes in trades however late they are
     """
-    watermark = {"lateness_ms": lateness_seconds * SECOND}
-    job = {
-        "append": partial(candles.append_candles, **watermark),
-        "changelog": partial(candles.log_candles, **watermark),
-        "upsert": partial(candles.upsert_candles, **watermark),
-        "hourly": partial(candles.append_hourly_candles, **watermark),
-        "merge": candles.merge_candles,
-    }[mode]
-    trades = stream_trades(spark, lake, symbol, max_files)
+    trades, job = stream_trades(spark, lake, symbol, max_files), _candle_job(mode, lateness_seconds)
     job(trades, open_index(spark, index), checkpoint, follow).awaitTermination()
 
 
+@_command
+def replay_candles(
+    spark: SparkSession, mode: CandleMode, lake: str, index: str, lateness_seconds: int = 60
+) -> None:
+    """Run a stream-candles mode over a stored lake, one delivery at a time as they once arrived.
+
+    This fills a new index with what the live job would have written, late trades dropped.
+    """
+    with replaying(read_trades(spark, lake)) as replay:
+        replay.run(_candle_job(mode, lateness_seconds), open_index(spark, index))
+
+
 @_command
 def monitor(
     spark: SparkSession,
@@ -338,6 +352,17 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str | None = No
     _deliver(queries[name](spark, data_dir), output)
 
 
+def _candle_job(mode: CandleMode, lateness_seconds: int) -> Job:
+    watermark = {"lateness_ms": lateness_seconds * SECOND}
+    return {
+        "append": partial(candles.append_candles, **watermark),
+        "changelog": partial(candles.log_candles, **watermark),
+        "upsert": partial(candles.upsert_candles, **watermark),
+        "hourly": partial(candles.append_hourly_candles, **watermark),
+        "merge": candles.merge_candles,
+    }[mode]
+
+
 def _open_indexes(spark: SparkSession, locations: list[str]) -> dict[str, Index]:
     return {location: open_index(spark, location) for location in locations}
 
@@ -346,4 +371,4 @@ def _deliver(rows: DataFrame, output: str | None) -> None:
     if output is None:
         rows.show(truncate=False)
     else:
-        rows.write.parquet(output, mode="overwrite")
+        files.replace_parquet(rows, output)

@@ -51,7 +51,7 @@ def priced_candles(
 def history(minute_candles: DataFrame, *columns: str) -> Series:
     """Some columns of each symbol's one-minute candles, computed once and in time order."""
     rows = checkpointed(minute_candles.select("symbol", "minute_ms", *columns))
-    return Series.of(rows, ["symbol"], ["minute_ms"])
+    return Series.regular(rows, ["symbol"], "minute_ms", MINUTE)
 
 
 def at_intervals(trades: DataFrame, intervals_minutes: Sequence[int]) -> DataFrame:

@@ -139,6 +139,14 @@ class Series:
             blocks = _cut_crowded_slices(blocks, keys, order, limit)
         return cls(blocks, keys, order, split=True)
 
+    @classmethod
+    def regular(cls, rows: DataFrame, keys: Sequence[str], time: str, step_ms: int) -> "Series":
+        """``of`` for at most one row per key and step, where the clock alone bounds a block."""
+        reach = max_block_rows(rows.sparkSession) * step_ms
+        split = bool(rows.agg(F.max(time) - reach >= F.min(time)).first()[0])
+        number = floor_div(time, reach) if split else F.lit(0)
+        return cls(_sliced(rows, number), tuple(keys), (time,), split)
+
     @property
     def block(self) -> list[str]:
         """The columns that identify a block, and sort a key's blocks."""

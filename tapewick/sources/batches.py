@@ -117,7 +117,7 @@ class KeyedTable:
         current = current.select(*self.schema.names)
         if not snapshot:
             return current
-        untouched = self._snapshots.read(snapshot).join(changed, self.keys, "left_anti")
+        untouched = self._without_keys_of(self._snapshots.read(snapshot), changed)
         return current.unionByName(untouched.drop("batch"))
 
     def compact(self) -> None:
@@ -126,6 +126,9 @@ class KeyedTable:
         if versions := changes.batches():
             self._snapshots.write(self.read(), versions[-1])
 
+    def _without_keys_of(self, rows: DataFrame, changed: DataFrame) -> DataFrame:
+        return rows.join(changed, self.keys, "left_anti")
+
     def _generation(self, before: float = math.inf) -> tuple[list[int], BatchLog]:
         """The latest snapshot, if there is one, and the log of the upserts after it."""
         snapshot = [version for version in self._snapshots.batches() if version < before][-1:]

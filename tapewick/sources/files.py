@@ -19,6 +19,9 @@ PARQUET_OPTIONS = {
     "parquet.block.row.count.limit": "250000",
 }
 
+# Readers and later runs tell finished output by its _SUCCESS file.
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path object of a location."""
@@ -96,17 +99,30 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
 
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
-    return rows.write.format("parquet").options(**PARQUET_OPTIONS)
+    return rows.write.format("parquet").options(**PARQUET_OPTIONS, **_MARK_SUCCESS)
 
 
 def parquet_stream_writer(rows: DataFrame, path: str) -> DataStreamWriter:
     return rows.writeStream.format("parquet").options(path=path, **PARQUET_OPTIONS)
 
 
+def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier job's output at ``path``, finished or not.
+
+    Anything else there is refused, so that a mistyped target cannot wipe a folder.
+    """
+    spark = rows.sparkSession
+    is_output = exists(spark, f"{path}/_SUCCESS") or exists(spark, f"{path}/_temporary")
+    if not is_output and not _is_vacant(spark, path):
+        raise FileExistsError(f"{path} is not the output of an earlier run; choose another target")
+    options = {"path": path, "partitionOverwriteMode": "static", **_MARK_SUCCESS}
+    return rows.write.mode("overwrite").options(**options)
+
+
 def replace_parquet(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Replace a Parquet dataset with ``rows`` and return it as stored."""
-    writer = parquet_writer(rows).mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).save(path)
+    writer = replacing_writer(rows, path).partitionBy(*partition_by)
+    writer.save(format="parquet", **PARQUET_OPTIONS)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
@@ -131,3 +147,8 @@ def stream_parquet(
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(path)
+
+
+def _is_vacant(spark: SparkSession, path: str) -> bool:
+    filesystem, hadoop_path = locate(spark, path)
+    return not filesystem.exists(hadoop_path) or not filesystem.listStatus(hadoop_path)

@@ -32,7 +32,7 @@ class FolderIndex:
             files.write_text(self.spark, self._schema_file, schema.json())
 
     def replace(self, documents: DataFrame) -> None:
-        documents.write.mode("overwrite").parquet(self.path)
+        files.replace_parquet(documents, self.path)
 
     def stream_writer(self, documents: DataFrame) -> DataStreamWriter:
         """Append each row of a stream exactly once."""

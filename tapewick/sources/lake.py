@@ -69,22 +69,20 @@ class DatedLake:
         self.spark = spark
         self.path = path
 
-    def replace_dates(self, trades: DataFrame) -> None:
-        """Replace the dates that occur in ``trades`` and leave all others as they are."""
-        self._write(trades.withColumn("trade_date", trade_date()), "overwrite")
+    def replace_dates(self, trades: DataFrame, compact: bool = False) -> None:
+        """Replace the dates that occur in ``trades`` and leave all others as they are.
+
+        ``compact`` spends a shuffle on few, sorted files; a busy date still goes to many tasks.
+        """
+        dated = trades.withColumn("trade_date", trade_date())
+        if compact:
+            gathered = dated.hint("rebalance", "trade_date")
+            dated = gathered.sortWithinPartitions("trade_date", "symbol", "time_ms")
+        self._write(dated, "overwrite")
 
     def append(self, trades: DataFrame) -> None:
         self._write(trades.withColumn("trade_date", trade_date()), "append")
 
-    def compact(self, dates: Collection[str] | None = None) -> None:
-        """Rewrite dates, by default all, from many appended files into few that are sorted.
-
-        Rebalancing sizes the files, so a busy date is still written by many tasks. No job may
-        append to these dates meanwhile.
-        """
-        gathered = self.read(dates).hint("rebalance", "trade_date")
-        self._write(gathered.sortWithinPartitions("trade_date", "symbol", "time_ms"), "overwrite")
-
     def dates(self) -> list[str]:
         """The names of the stored dates, ascending, with ``UNDATED`` last."""
         folders = files.matching(self.spark, f"{self.path}/trade_date=*")

@@ -46,8 +46,9 @@ def test_lake_commands(spark, run, tmp_path):
     run("ingest-dumps @dumps @loaded --quarantine @rejected")
     rejected = spark.read.parquet(f"{tmp_path}/rejected")
     assert values(rejected, "line_no", "reason") == [(1, "header")]
-    run("partition-lake @loaded @dated")
-    run("compact-lake @dated 2023-05-01")
+    run("restore-dumps @rejected @mended")
+    assert values(spark.read.text(f"{tmp_path}/mended"), "symbol", "value") == [("ABC", "id,price")]
+    run("partition-lake @loaded @dated --compact")
     assert DatedLake(spark, f"{tmp_path}/dated").dates() == ["2023-05-01"]
     run("deduplicate @dated @unique @aside")
     run("merge-dumps @dumps @merged --start-from @unique")
@@ -98,6 +99,14 @@ def test_a_candle_that_lost_a_late_trade_is_repaired(spark, run, tmp_path):
     assert values(repairs, "close_price", "trade_count", "late_trades") == [(7, 3, 1)]
 
 
+def test_a_replay_drops_what_the_live_job_would_have_dropped(spark, run, tmp_path):
+    write_file(tmp_path / "lake" / "1.parquet", [trade(4, 7.0, 2_000, delivery=1)])
+    run("replay-candles upsert @lake @strict")
+    run("replay-candles upsert @lake @patient --lateness-seconds 600")
+    for name, counts in [("strict", [1, 2]), ("patient", [1, 3])]:
+        assert values(FolderIndex(spark, f"{tmp_path}/{name}").read(), "trade_count") == counts
+
+
 def test_table_commands(spark, run, tmp_path):
     run("store-intervals @lake @intervals")
     assert values(spark.read.parquet(f"{tmp_path}/intervals/interval_minutes=60"), "close") == [4]

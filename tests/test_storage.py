@@ -68,15 +68,27 @@ def test_a_date_is_replaced_and_read_without_touching_the_others(spark, tmp_path
     assert set(lake.read().inputFiles()) - set(second_day.inputFiles()) == others
 
 
-def test_compacting_a_date_leaves_its_trades_in_one_sorted_file(spark, tmp_path):
-    lake = DatedLake(spark, str(tmp_path))
+def test_a_compact_copy_holds_a_date_in_one_sorted_file(spark, tmp_path):
+    archive, copy = (DatedLake(spark, f"{tmp_path}/{name}") for name in ("archive", "copy"))
     for n in (3, 1, 2, 1):
-        lake.append(frame(spark, [trade(n, 1.0, n), trade(n, 1.0, DAY)]))
-    before, others = lake.read().toArrow(), set(lake.read(["2023-05-02"]).inputFiles())
-    lake.compact(["2023-05-01"])
-    assert_same_table(lake.read(), before)
-    (compacted,) = set(lake.read().inputFiles()) - others
-    assert [row.id for row in spark.read.parquet(compacted).collect()] == [1, 1, 2, 3]
+        archive.append(frame(spark, [trade(n, 1.0, n), trade(n, 1.0, DAY)]))
+    copy.replace_dates(archive.read(), compact=True)
+    assert_same_table(copy.read(), archive.read().toArrow())
+    (first_day,) = copy.read(["2023-05-01"]).inputFiles()
+    assert [row.id for row in spark.read.parquet(first_day).collect()] == [1, 1, 2, 3]
+
+
+def test_a_job_replaces_earlier_output_but_no_other_folder(spark, tmp_path):
+    for value in (0, 1):
+        output = files.replace_parquet(pairs(spark, range(1), value), f"{tmp_path}/output")
+    assert values(output, "value") == [1]
+
+    notes = tmp_path / "notes.txt"
+    notes.write_text("kept")
+    for mistaken_target in (tmp_path, notes):
+        with pytest.raises(FileExistsError):
+            files.replace_parquet(output, str(mistaken_target))
+    assert notes.read_text() == "kept"
 
 
 def test_a_batch_that_fails_half_way_stays_invisible(spark, tmp_path):
