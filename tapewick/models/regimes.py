@@ -1,9 +1,10 @@
 """Calm, trending and turbulent markets as the states of a hidden Markov model.
 
-Each candle is described by the size of its move, measured against what is usual for its symbol,
-and by how one-sided the latest moves were. One model is learnt for all symbols by Baum-Welch: a
-symbol's day is one sequence, tasks compute expected counts for their sequences, and Spark adds
-those up.
+A candle's ``move`` is its return, measured against what is usual for its symbol. In the quiet,
+ordinary and turbulent states moves scatter ever more widely around zero; the first two count as
+calm. A rising and a falling state mirror each other, and count as trending. One model is learnt
+for all symbols by Baum-Welch: tasks compute expected counts for their stretches of candles, and
+those counts are added up.
 """
 
 from collections.abc import Iterator
@@ -13,32 +14,45 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType
 
+from tapewick.functions.columns import floor_div
 from tapewick.functions.times import MINUTE
 from tapewick.operators.candles import history
-from tapewick.operators.trades import SYMBOL_DAY, with_day
 from tapewick.schemas import struct
 from tapewick.session import checkpointed
 
 REGIMES = ("calm", "trending", "turbulent")
-FEATURES = ("agitation", "trend")
 
-_TREND_CANDLES = 20
-_MIN_VARIANCE = 1e-3
-_SEQUENCES_AT_ONCE = 256
+# Sign of drift and regime of the states quiet, ordinary, rising, falling and turbulent.
+_DRIFT_SIGNS = np.array([0, 0, 1, -1, 0])
+_STATE_REGIMES = np.array([0, 0, 1, 1, 2])
+STATES = len(_DRIFT_SIGNS)
+
+# Left free, the fit would spend its states on the shape of single returns, or call the ordinary
+# market turbulent. These bounds keep regimes lasting, the turbulent variance a factor above that
+# of all moves, and a trend's drift clear of its noise.
+_MIN_STAY = 0.97
+_MIN_CONTRAST = 1.5
+_MIN_DRIFT_PER_DEVIATION = 0.5
+_MIN_VARIANCE = 1e-2
+
+_SEQUENCE_CANDLES = 500
+_SEQUENCES_AT_ONCE = 512
 
 _LABELLED = struct(
     symbol=StringType(),
     minute_ms=LongType(),
+    move=DoubleType(),
     regime=StringType(),
-    **dict.fromkeys(("probability", *FEATURES), DoubleType()),
+    probability=DoubleType(),
+    trend_sign=IntegerType(),
 )
 
 
 @dataclass(frozen=True)
 class RegimeModel:
-    """Start and transition probabilities, and a Gaussian per state (rows) and feature (columns)."""
+    """Start and transition probabilities, and each state's Gaussian over moves."""
 
     start: np.ndarray
     transitions: np.ndarray
@@ -47,32 +61,30 @@ class RegimeModel:
 
     @classmethod
     def first_guess(cls) -> "RegimeModel":
-        """Lasting states that look like their names, in the order of ``REGIMES``."""
-        means = np.array([[0.4, 0.15], [0.6, 0.5], [0.9, 0.15]])
-        return cls(np.full(3, 1 / 3), 0.01 + 0.97 * np.eye(3), means, np.tile([0.15, 0.03], (3, 1)))
+        """Lasting states that look like their names."""
+        transitions = _MIN_STAY * np.eye(STATES) + (1 - _MIN_STAY) / STATES
+        variances = np.array([0.4, 0.8, 0.7, 0.7, 1.5])
+        return cls(np.full(STATES, 1 / STATES), transitions, 0.5 * _DRIFT_SIGNS, variances)
 
     @classmethod
     def from_counts(cls, counts: np.ndarray) -> "RegimeModel":
-        """The most likely model for the summed result of ``expected_counts``."""
-        start, transitions, weight, sums, squares = np.split(counts, [1, 4, 5, 7], axis=1)
-        means = sums / weight
-        return cls(
-            start[:, 0] / start.sum(),
-            transitions / transitions.sum(axis=1, keepdims=True),
-            means,
-            np.maximum(squares / weight - means**2, _MIN_VARIANCE),
-        )
+        """The most likely model within the bounds, for the summed result of ``expected_counts``."""
+        (starts, visits, sums, squares), changes = counts[:, :4].T, counts[:, 4:]
+        stay = np.maximum(changes.diagonal() / changes.sum(axis=1), _MIN_STAY)
+        leaving = changes * (1 - np.eye(STATES))
+        transitions = np.diag(stay) + leaving * ((1 - stay) / leaving.sum(axis=1))[:, None]
+
+        power, usual = squares / visits, squares.sum() / visits.sum()
+        trend_share = np.abs(_DRIFT_SIGNS) / (visits @ np.abs(_DRIFT_SIGNS))
+        drift, noise = _drift_and_noise((sums * _DRIFT_SIGNS) @ trend_share, squares @ trend_share)
+        calm, turbulent = np.minimum(power, usual), np.maximum(power, usual * _MIN_CONTRAST)
+        means, variances = drift * _DRIFT_SIGNS, np.choose(_STATE_REGIMES, [calm, noise, turbulent])
+        return cls(starts / starts.sum(), transitions, means, np.maximum(variances, _MIN_VARIANCE))
 
     def as_counts(self) -> np.ndarray:
         """This model as one observation per state, which keeps an unvisited state defined."""
         squares = self.variances + self.means**2
-        return np.column_stack([self.start, self.transitions, np.ones(3), self.means, squares])
-
-    def names(self) -> list[str]:
-        """Turbulent is the most agitated state; trending is the more one-sided of the others."""
-        agitation, trend = self.means.T
-        rank = np.where(np.arange(3) == agitation.argmax(), np.inf, trend)
-        return [REGIMES[place] for place in rank.argsort().argsort()]
+        return np.column_stack([self.start, np.ones(STATES), self.means, squares, self.transitions])
 
     def smooth(self, sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, float]:
         """State probabilities of every step, expected transitions and the log likelihood.
@@ -82,11 +94,10 @@ class RegimeModel:
         """
         lengths = np.array([len(sequence) for sequence in sequences])
         real = np.arange(lengths.max()) < lengths[:, None]
-        deviations = np.concatenate(sequences)[:, None, :] - self.means
-        surprise = deviations**2 / self.variances + np.log(2 * np.pi * self.variances)
-        log_density = -surprise.sum(axis=2) / 2
+        deviations = np.concatenate(sequences)[:, None] - self.means
+        log_density = -(deviations**2 / self.variances + np.log(2 * np.pi * self.variances)) / 2
         shift = log_density.max(axis=1, keepdims=True)
-        evidence = np.ones((*real.shape, 3))
+        evidence = np.ones((*real.shape, STATES))
         evidence[real] = np.exp(log_density - shift)
 
         forward, predicted, log_likelihood = np.empty_like(evidence), self.start, shift.sum()
@@ -100,63 +111,59 @@ class RegimeModel:
         for step in range(real.shape[1] - 1, 0, -1):
             backward[:, step - 1] = (evidence[:, step] * backward[:, step]) @ self.transitions.T
 
-        moves = real[:, 1:]
-        arrivals = (evidence * backward)[:, 1:][moves]
-        transitions = self.transitions * (forward[:, :-1][moves].T @ arrivals)
+        followed = real[:, 1:]
+        arrivals = (evidence * backward)[:, 1:][followed]
+        transitions = self.transitions * (forward[:, :-1][followed].T @ arrivals)
         return (forward * backward)[real], transitions, log_likelihood
 
     def expected_counts(self, sequences: list[np.ndarray]) -> tuple[np.ndarray, float]:
-        """Per state: starts, transitions, visits, and sums of features and their squares."""
+        """Per state: starts, visits, the sums of moves and of their squares, and transitions."""
         states, transitions, log_likelihood = self.smooth(sequences)
-        observed = np.concatenate(sequences)
+        moves = np.concatenate(sequences)
         starts = states[np.cumsum([0, *map(len, sequences[:-1])])].sum(axis=0)
-        sums = [states.sum(axis=0), states.T @ observed, states.T @ observed**2]
-        return np.column_stack([starts, transitions, *sums]), log_likelihood
+        sums = [states.sum(axis=0), moves @ states, moves**2 @ states]
+        return np.column_stack([starts, *sums, transitions]), log_likelihood
 
 
-def regime_features(candles: DataFrame) -> DataFrame:
-    """Every candle with its ``agitation`` and ``trend``.
+def candle_moves(candles: DataFrame) -> DataFrame:
+    """Every candle with its number ``n`` in the symbol, and its ``move``.
 
-    Agitation is ln(1 + move / the symbol's mean move), a move being the absolute return per
-    square root of elapsed minutes. Trend is the net of the latest returns over their absolute
-    sum: 1 for a straight line and 0 for going nowhere.
+    That is the return per square root of elapsed minutes, in units of the symbol's mean absolute
+    one. Its inverse hyperbolic sine is taken, so that one bad print does not make a regime.
     """
 
     def change(window: WindowSpec) -> dict[str, Column]:
-        step = F.log(F.col("close") / F.coalesce(F.lag("close").over(window), "open"))
+        step = F.log("close") - F.log(F.coalesce(F.lag("close").over(window), "open"))
         minutes = (F.col("minute_ms") - F.lag("minute_ms").over(window)) / MINUTE
         return {"step": step / F.sqrt(F.coalesce(minutes, F.lit(1.0)))}
 
-    def efficiency(window: WindowSpec) -> dict[str, Column]:
-        latest = window.rowsBetween(1 - _TREND_CANDLES, 0)
-        net = F.try_divide(F.abs(F.sum("step").over(latest)), F.sum(F.abs("step")).over(latest))
-        evidence = F.least(F.col("n") / _TREND_CANDLES, F.lit(1.0))
-        return {"trend": F.coalesce(net, F.lit(0.0)) * evidence}
-
-    steps = history(candles, "open", "close").sliding(change, number="n", before=1).checkpoint()
-    trends = steps.sliding(efficiency, number="n", before=_TREND_CANDLES - 1).rows
-    moves = checkpointed(trends.select("symbol", "minute_ms", F.abs("step").alias("move"), "trend"))
-    usual = moves.groupBy("symbol").agg(F.avg("move").alias("usual"))
-    agitation = F.log1p(F.coalesce(F.try_divide("move", "usual"), F.lit(0.0))).alias("agitation")
-    return moves.join(usual, "symbol").select("symbol", "minute_ms", agitation, "trend")
+    numbered = history(candles, "open", "close").sliding(change, number="n", before=1).rows
+    steps = checkpointed(numbered.select("symbol", "minute_ms", "n", "step"))
+    usual = steps.groupBy("symbol").agg(F.avg(F.abs("step")).alias("usual"))
+    move = F.asinh(F.coalesce(F.try_divide("step", "usual"), F.lit(0.0))).alias("move")
+    return steps.join(usual, "symbol").select("symbol", "minute_ms", "n", move)
 
 
-def daily_sequences(features: DataFrame) -> DataFrame:
-    """One stored row per symbol and day, with its at most 1,440 candles as arrays."""
-    fields = ("minute_ms", *FEATURES)
-    steps = F.sort_array(F.collect_list(F.struct(*fields))).alias("steps")
-    days = with_day(features, "minute_ms").groupBy(*SYMBOL_DAY).agg(steps)
-    return checkpointed(days.select("symbol", *(f"steps.{name}" for name in fields)))
+def to_sequences(moves: DataFrame) -> DataFrame:
+    """One stored row for each stretch of a few hundred of a symbol's candles, as arrays."""
+    cores = moves.sparkSession.sparkContext.defaultParallelism
+    stretches = (
+        moves.withColumn("stretch", floor_div("n", _SEQUENCE_CANDLES))
+        .repartition(cores, "symbol", "stretch")
+        .groupBy("symbol", "stretch")
+        .agg(F.sort_array(F.collect_list(F.struct("minute_ms", "move"))).alias("steps"))
+    )
+    return checkpointed(stretches.select("symbol", "steps.minute_ms", "steps.move"))
 
 
-def fit_regimes(sequences: DataFrame, max_passes: int = 25, tolerance: float = 1e-3) -> RegimeModel:
+def fit_regimes(sequences: DataFrame, max_passes: int = 25, tolerance: float = 1e-4) -> RegimeModel:
     """Improve the model until a pass gains less than ``tolerance`` in log likelihood per candle."""
     model = prior = RegimeModel.first_guess()
     best = -np.inf
     for _ in range(max_passes):
         counts, log_likelihood = _summed_counts(sequences, model)
         counts += prior.as_counts()
-        model, per_candle = RegimeModel.from_counts(counts), log_likelihood / counts[:, 4].sum()
+        model, per_candle = RegimeModel.from_counts(counts), log_likelihood / counts[:, 1].sum()
         if per_candle - best < tolerance:
             break
         best = per_candle
@@ -164,39 +171,56 @@ def fit_regimes(sequences: DataFrame, max_passes: int = 25, tolerance: float = 1
 
 
 def label_regimes(sequences: DataFrame, model: RegimeModel) -> DataFrame:
-    """Every candle's most probable regime given its whole day, so in hindsight, not as a signal."""
-    names = np.array(model.names())
+    """Every candle's most probable regime given its whole stretch: hindsight, not a signal.
+
+    ``trend_sign`` is 1 in a rising trend, -1 in a falling one and otherwise 0.
+    """
+    membership = np.eye(len(REGIMES))[_STATE_REGIMES]
 
     def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for days, observed in _in_chunks(batches):
-            states = model.smooth(observed)[0]
-            yield pd.DataFrame(np.concatenate(observed), columns=FEATURES).assign(
-                symbol=np.repeat(days["symbol"].to_numpy(), [len(day) for day in observed]),
-                minute_ms=np.concatenate(days["minute_ms"].to_list()),
-                regime=names[states.argmax(axis=1)],
-                probability=states.max(axis=1).clip(max=1),
+        for stretches in _in_chunks(batches):
+            moves = stretches["move"].to_list()
+            states = model.smooth(moves)[0]
+            chances = states @ membership
+            regime = np.array(REGIMES)[chances.argmax(axis=1)]
+            sign = np.where(regime == "trending", np.sign(states @ _DRIFT_SIGNS), 0)
+            yield pd.DataFrame(
+                {
+                    "symbol": np.repeat(stretches["symbol"].to_numpy(), list(map(len, moves))),
+                    "minute_ms": np.concatenate(stretches["minute_ms"].to_list()),
+                    "move": np.concatenate(moves),
+                    "regime": regime,
+                    "probability": chances.max(axis=1).clip(max=1),
+                    "trend_sign": sign.astype(np.int32),
+                }
             )
 
     return sequences.mapInPandas(label, _LABELLED)
 
 
+def _drift_and_noise(mean: float, mean_square: float) -> tuple[float, float]:
+    """The most likely drift of a trend within its bound, and the variance around that drift."""
+    pull = _MIN_DRIFT_PER_DEVIATION * mean
+    deviation_at_bound = (np.sqrt(pull**2 + 4 * mean_square) - pull) / 2
+    drift = max(mean, _MIN_DRIFT_PER_DEVIATION * deviation_at_bound)
+    return drift, mean_square - 2 * drift * mean + drift**2
+
+
 def _summed_counts(sequences: DataFrame, model: RegimeModel) -> tuple[np.ndarray, float]:
     """Expected counts and log likelihood of all sequences. Each task sends one short row."""
     shape = model.as_counts().shape
     nothing = np.zeros(np.prod(shape) + 1)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = (np.append(*model.expected_counts(days)) for _, days in _in_chunks(batches))
-        yield pd.DataFrame({"sums": [sum(parts, nothing)]})
+        parts = (model.expected_counts(some["move"].to_list()) for some in _in_chunks(batches))
+        yield pd.DataFrame({"sums": [sum((np.append(*part) for part in parts), nothing)]})
 
-    tasks = sequences.mapInPandas(count, "sums array<double>").collect()
+    tasks = sequences.select("move").mapInPandas(count, "sums array<double>").collect()
     totals = sum((task.sums for task in tasks), nothing)
     return totals[:-1].reshape(shape), totals[-1]
 
 
-def _in_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[np.ndarray]]]:
-    """A few hundred days at a time, each also as a matrix of candles by features."""
+def _in_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for first in range(0, len(batch), _SEQUENCES_AT_ONCE):
-            days = batch.iloc[first : first + _SEQUENCES_AT_ONCE]
-            yield days, [np.column_stack(day) for day in zip(*(days[name] for name in FEATURES))]
+            yield batch.iloc[first : first + _SEQUENCES_AT_ONCE]

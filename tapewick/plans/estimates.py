@@ -42,8 +42,8 @@ def candle_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def volatility_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every candle labelled calm, trending or turbulent by a hidden Markov model."""
-    features = regimes.regime_features(priced_candles(tables.trades(spark, data_dir)))
-    sequences = regimes.daily_sequences(features)
+    moves = regimes.candle_moves(priced_candles(tables.trades(spark, data_dir)))
+    sequences = regimes.to_sequences(moves)
     return regimes.label_regimes(sequences, regimes.fit_regimes(sequences))
 
 

@@ -265,24 +265,37 @@ def test_planted_regimes_are_found_on_days_held_out_from_training(spark):
     minutes = np.arange(len(closes)) * MINUTE
     candles = pd.DataFrame({"symbol": "A", "minute_ms": minutes, "open": closes, "close": closes})
 
-    features = regimes.regime_features(spark.createDataFrame(candles))
+    moves = regimes.candle_moves(spark.createDataFrame(candles))
     earlier = F.col("minute_ms") < 7 * DAY
-    model = regimes.fit_regimes(regimes.daily_sequences(features.where(earlier)))
-    labelled = regimes.label_regimes(regimes.daily_sequences(features.where(~earlier)), model)
+    model = regimes.fit_regimes(regimes.to_sequences(moves.where(earlier)))
+    labelled = regimes.label_regimes(regimes.to_sequences(moves.where(~earlier)), model)
     found = labelled.orderBy("minute_ms").toPandas()
     truth = np.array(regimes.REGIMES)[planted[minutes >= 7 * DAY]]
     assert (found.regime == truth).mean() > 0.9
+    assert found.trend_sign[truth == "trending"].mean() > 0.9
+
+
+def test_the_regimes_of_the_sample_market_deserve_their_names(spark, sample_dir):
+    labelled = estimates.volatility_regimes(spark, sample_dir)
+    found = labelled.orderBy("symbol", "minute_ms").toPandas()
+    assert found.regime.value_counts(normalize=True).reindex(regimes.REGIMES).gt(0.02).all()
+    assert (found.regime == found.regime.shift()).mean() > 0.95
+
+    size = found.move.abs().groupby(found.regime).mean()
+    assert size["turbulent"] > 1.4 * size["calm"]
+    trends = found[found.regime == "trending"]
+    assert (np.sign(trends.move) == trends.trend_sign).mean() > 0.7
 
 
 def test_state_probabilities_equal_a_sum_over_all_paths():
     model, random = regimes.RegimeModel.first_guess(), np.random.default_rng(0)
-    sequences = [random.uniform(size=(length, 2)) for length in (4, 1, 2)]
+    sequences = [random.normal(size=length) for length in (4, 1, 2)]
     expected, total = [], 0.0
     for observed in sequences:
         bell = np.exp(-((observed[:, None] - model.means) ** 2) / model.variances / 2)
-        density = (bell / np.sqrt(2 * np.pi * model.variances)).prod(axis=2)
+        density = bell / np.sqrt(2 * np.pi * model.variances)
         steps, weights = range(len(observed)), np.zeros_like(density)
-        for path in product(range(3), repeat=len(observed)):
+        for path in product(range(regimes.STATES), repeat=len(observed)):
             moves = math.prod(model.transitions[move] for move in zip(path, path[1:]))
             weights[steps, path] += model.start[path[0]] * moves * density[steps, path].prod()
         expected.append(weights / weights[0].sum())
