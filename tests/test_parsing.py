@@ -137,6 +137,12 @@ def test_dumps_are_read_by_position_and_named_by_their_folder(spark, tmp_path):
     assert_same_rows(read_dumps(spark, str(tmp_path)), expected)
 
 
+def test_only_lines_of_nothing_but_spaces_give_no_row(spark, tmp_path):
+    (tmp_path / "ABC").mkdir()
+    (tmp_path / "ABC" / "day.csv").write_text("\n   \n\t\n\x00\n\x1a\n")
+    assert_same_rows(read_dumps(spark, str(tmp_path)), [{"symbol": "ABC"}] * 3)
+
+
 def test_lines_keep_their_numbers_when_many_tasks_share_a_file(spark, tmp_path):
     (tmp_path / "ABC").mkdir()
     for name in ("a.csv", "b.csv"):
