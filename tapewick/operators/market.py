@@ -93,7 +93,8 @@ def markouts(trades: DataFrame, horizons_s: Sequence[int] = (1, 10, 60, 300)) ->
     """Where the price stood some seconds after takers' buys and sells, per symbol.
 
     Later prices are looked up on one closing price per millisecond, so the clock, not the number
-    of trades, bounds a window. A horizon that ends after the symbol's last trade is not measured.
+    of trades, bounds a window. Fills of one side, price and millisecond share their outcome, and
+    are summed before the lookup. A horizon that ends after the symbol's last trade is not measured.
     """
     used = priced(trades)
 
@@ -101,15 +102,18 @@ def markouts(trades: DataFrame, horizons_s: Sequence[int] = (1, 10, 60, 300)) ->
         frames = {h: window.rangeBetween(Window.unboundedPreceding, h * SECOND) for h in horizons_s}
         return {f"after_{h}": F.last("close").over(frame) for h, frame in frames.items()}
 
+    def fills_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("fills")).otherwise(0))
+
     def outcome(horizon: int) -> Column:
         measured = F.col("time_ms") + horizon * SECOND <= F.col("end_ms")
         then, price = F.when(measured, F.col(f"after_{horizon}")), F.col("price")
         weight = F.when(measured, F.col("quantity"))
         return F.struct(
             F.lit(horizon).alias("horizon_s"),
-            F.count(then).alias("trade_count"),
-            F.count_if(then > price).alias("higher"),
-            F.count_if(then < price).alias("lower"),
+            fills_where(measured).alias("trade_count"),
+            fills_where(then > price).alias("higher"),
+            fills_where(then < price).alias("lower"),
             (F.sum(weight * (then / price)) / F.sum(weight)).alias("mean_ratio"),
         )
 
@@ -119,6 +123,8 @@ def markouts(trades: DataFrame, horizons_s: Sequence[int] = (1, 10, 60, 300)) ->
     ends = used.groupBy("symbol").agg(F.max("time_ms").alias("end_ms"))
     return (
         used.where(F.isnotnull("is_buyer_maker"))
+        .groupBy("time_ms", "symbol", "is_buyer_maker", "price")
+        .agg(F.count("*").alias("fills"), F.sum("quantity").alias("quantity"))
         .join(ahead, ["time_ms", "symbol"])
         .join(broadcast_if_small(ends), "symbol")
         .groupBy("symbol", taker_side().alias("side"))

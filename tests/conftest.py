@@ -9,7 +9,8 @@ from tapewick.session import MAX_BROADCAST_ROWS, build_session, overridden
 from tests import odd_market
 
 _SETTINGS = {
-    "spark.master": "local[4]",
+    # Four cores, and a second attempt for a failed task as on a cluster.
+    "spark.master": "local[4,2]",
     "spark.driver.memory": "4g",
     # Inputs are small, so a quick start matters more than peak speed.
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

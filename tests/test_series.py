@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -19,7 +20,7 @@ from tapewick.operators.gaps import gaps_between
 from tapewick.operators.series import MAX_BLOCK_ROWS, Series, running_max, running_sum
 from tapewick.operators.smoothing import decaying_sum
 from tapewick.operators.trades import earliest
-from tapewick.plans.bars import VOLUME_BARS_SQL
+from tapewick.plans.bars import TICK_BARS_SQL, VOLUME_BARS_SQL
 from tapewick.plans.lake import LATEST_DELIVERY_SQL
 from tapewick.plans.market import LARGEST_TRADES_SQL, RETURN_CORRELATION_SQL
 from tapewick.session import overridden
@@ -59,6 +60,17 @@ def test_blocks_are_bounded_and_give_what_one_window_gives(strained, shape):
         assert_same_table(actual.select(columns), expected.select(columns).toArrow())
 
 
+def test_tasks_that_fail_half_way_and_run_again_change_no_bar(strained, odd_dir):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("Planned failure of a task")
+
+    trades = tables.trades(strained, odd_dir)
+    unreliable = trades.mapInArrow(fail_once, trades.schema)
+    assert_same_table(bars.tick_bars(unreliable), run_sql(TICK_BARS_SQL, odd_dir))
+
+
 @pytest.mark.parametrize("ratio", [1.0001, 1.01, 1.5])
 def test_range_bars_do_not_depend_on_where_blocks_are_cut(spark, odd_dir, ratio):
     trades = tables.trades(spark, odd_dir)
