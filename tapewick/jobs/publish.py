@@ -10,7 +10,7 @@ from tapewick.functions.columns import floor_to
 from tapewick.functions.times import DAY
 from tapewick.operators.messages import encode_text, encode_trades
 from tapewick.operators.trades import earliest, timed
-from tapewick.session import reading_in_parts
+from tapewick.session import finer_splits
 from tapewick.sources.batches import Ledger
 from tapewick.sources.topics import Topic
 
@@ -52,7 +52,7 @@ def backfill(
     starts = sorted(start for (start,) in slices.collect())
     first_no, started_at = done.get("step", -1) + 1, done.get("started_at", 0.0)
 
-    with reading_in_parts(spark, first_no + len(starts)):
+    with finer_splits(spark, first_no + len(starts)):
         for slice_no, start in enumerate(starts[:max_slices], first_no):
             in_slice = pending.where(F.col("time_ms").between(start, start + slice_ms - 1))
             time.sleep(min(max(started_at + pace_seconds - time.time(), 0), pace_seconds))

@@ -34,19 +34,19 @@ def merge_pieces(
 
     The merge starts from the table as it stood before ``version``, so repeating it is harmless.
     """
-    stored = table.read(before=version).where(F.col("minute_ms").between(first_ms, last_ms))
+    in_range = F.col("minute_ms").between(first_ms, last_ms)
+    touched = table.read(before=version, among=pieces).where(in_range)
     merged = (
-        pieces.select(*stored.columns, F.lit(True).alias("touched"))
-        .unionByName(stored.withColumn("touched", F.lit(False)))
+        pieces.select(touched.columns)
+        .union(touched)
         .groupBy(*table.keys)
         .agg(
             *ohlc.from_candles(),
             F.min("first_delivery").alias("first_delivery"),
             F.max("last_delivery").alias("last_delivery"),
-            F.max("touched").alias("touched"),
         )
     )
-    table.upsert(merged.where("touched").withColumns(ohlc.ends()), version)
+    table.upsert(merged.withColumns(ohlc.ends()), version)
 
 
 def refresh_candles(trades: DataFrame, table: KeyedTable) -> list[int]:

@@ -10,6 +10,7 @@ from tapewick.functions import ohlc
 from tapewick.functions.columns import floor_div, quotient
 from tapewick.operators.breakouts import Breaks, RangeCovered, map_breakouts
 from tapewick.operators.candles import FIGURES, PRICES
+from tapewick.operators.joins import lookup
 from tapewick.operators.series import BLOCK, running_count, running_sum
 from tapewick.operators.trades import SYMBOL_DAY, priced, tape, with_day
 from tapewick.schemas import struct
@@ -49,7 +50,7 @@ def volume_bars(trades: DataFrame, per_day: int = 50) -> DataFrame:
     if not totals.where(F.isnull(F.try_multiply("day_units", F.lit(2 * per_day)))).isEmpty():
         units = _units_as_decimal()
         totals = daily_totals(units)
-    rows = days.running(so_far=running_sum(units)).rows.join(totals, SYMBOL_DAY)
+    rows = lookup(days.running(so_far=running_sum(units)).rows, totals, SYMBOL_DAY)
     earlier = F.col("so_far") - units
     return _bars(rows, SYMBOL_DAY, quotient(earlier * per_day, F.col("day_units")), "so_far")
 
@@ -112,7 +113,7 @@ def downsample(trades: DataFrame, pixels: int = 500) -> DataFrame:
     ]
     points = [F.struct(t["time_ms"].alias("time_ms"), t["price"].alias("price")) for t in chosen]
     return (
-        used.join(broadcast_if_small(spans), "symbol")
+        lookup(used, broadcast_if_small(spans), ["symbol"])
         .groupBy(pixel.alias("pixel"), "symbol")
         .agg(F.array_distinct(F.array(*points)).alias("points"))
         .select("symbol", "pixel", F.inline("points"))
@@ -130,7 +131,7 @@ def volume_profile(trades: DataFrame, bins: int = 24) -> DataFrame:
     bin_no = F.when(span > 0, step).otherwise(0).cast("int")
     day_volume = F.sum("volume").over(Window.partitionBy(SYMBOL_DAY))
     return (
-        used.join(broadcast_if_small(ranges), SYMBOL_DAY)
+        lookup(used, broadcast_if_small(ranges), SYMBOL_DAY)
         .groupBy(*SYMBOL_DAY, bin_no.alias("bin_no"), (low + bin_no * span / bins).alias("bin_low"))
         .agg(F.count("*").alias("trade_count"), F.sum("quantity").alias("volume"))
         .withColumn("share", F.col("volume") / day_volume)

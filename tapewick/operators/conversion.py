@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tapewick.functions import ohlc
 from tapewick.functions.times import HOUR
+from tapewick.operators.joins import lookup
 from tapewick.operators.series import Series, running_max
 from tapewick.operators.trades import SYMBOL_DAY, priced, with_day
 from tapewick.session import checkpointed
@@ -27,8 +28,7 @@ def turnover_in_unit(
     direct = F.col("quote_asset").eqNullSafe(unit)
     asset = F.when(direct, F.col("base_asset")).otherwise(F.coalesce("quote_asset", "symbol"))
     events = (
-        priced(trades)
-        .join(instruments, "symbol", "left")
+        lookup(priced(trades), instruments, ["symbol"], "left")
         .withColumns({"asset": asset, "converted": ~direct, "listed": F.isnotnull("quote_asset")})
         .select("asset", "converted", "listed", "symbol", "time_ms", "id", "price", "quantity")
     )

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapewick.operators.gaps import gaps_between
+from tapewick.operators.joins import lookup
 
 _WORD_BITS = 6
 _WORD_SIZE = 1 << _WORD_BITS
@@ -30,7 +31,7 @@ def masks(rows: DataFrame) -> DataFrame:
 def with_membership(rows: DataFrame, id_set: DataFrame, name: str) -> DataFrame:
     """Add a column that tells whether a row's id is in a set."""
     is_member = F.coalesce("mask", F.lit(0)).bitwiseAND(bit()) != 0
-    joined = rows.select("*", word()).join(id_set, ["word", "symbol"], "left")
+    joined = lookup(rows.select("*", word()), id_set, ["word", "symbol"], "left")
     return joined.select(*rows.columns, is_member.alias(name))
 
 

@@ -10,6 +10,7 @@ from tapewick.functions.columns import floor_to
 from tapewick.functions.times import HOUR, SECOND
 from tapewick.operators.bars import taker_side
 from tapewick.operators.candles import priced_candles
+from tapewick.operators.joins import lookup
 from tapewick.operators.series import Series, running_count, running_max, running_sum, windowed
 from tapewick.operators.trades import SYMBOL_DAY, TRADE_ORDER, priced, tape, with_day
 from tapewick.session import broadcast_if_small, checkpointed, is_small
@@ -41,7 +42,7 @@ def largest_trades(trades: DataFrame, places: int = 10) -> DataFrame:
         .agg(F.sum("total").alias("total"), F.get(tops, places - 1).alias("to_beat"))
     )
     if is_small(days):
-        valued = valued.join(F.broadcast(days.drop("total")), SYMBOL_DAY)
+        valued = lookup(valued, F.broadcast(days.drop("total")), SYMBOL_DAY)
         valued = valued.where(F.isnull("to_beat") | (turnover >= F.col("to_beat")))
     by_size = [turnover.desc(), *map(F.asc_nulls_last, TRADE_ORDER)]
     share = (turnover / F.col("total")).alias("share")
@@ -76,7 +77,7 @@ def max_drawdown(trades: DataFrame) -> DataFrame:
     has_copy = F.count_if(position == trough) > 1
     figures = ("peak_price", "trough_ms", "trough_price")
     return (
-        used.join(broadcast_if_small(_troughs(used)), "symbol")
+        lookup(used, broadcast_if_small(_troughs(used)), ["symbol"])
         .where(F.col("price") >= peak)
         .withColumns({"trough_ms": trough["time_ms"], "trough_price": trough["price"]})
         .groupBy("symbol", *figures)
@@ -126,7 +127,7 @@ def markouts(trades: DataFrame, horizons_s: Sequence[int] = (1, 10, 60, 300)) ->
         .groupBy("time_ms", "symbol", "is_buyer_maker", "price")
         .agg(F.count("*").alias("fills"), F.sum("quantity").alias("quantity"))
         .join(ahead, ["time_ms", "symbol"])
-        .join(broadcast_if_small(ends), "symbol")
+        .transform(lookup, broadcast_if_small(ends), ["symbol"])
         .groupBy("symbol", taker_side().alias("side"))
         .agg(F.array(*map(outcome, horizons_s)).alias("outcomes"))
         .select("symbol", "side", F.inline("outcomes"))
@@ -194,7 +195,7 @@ def _troughs(trades: DataFrame) -> DataFrame:
         .where(F.struct(at_worst.alias("depth"), "hour_ms") <= F.col("reached"))
         .select("symbol", "hour_ms", "earlier_peak")
     )
-    contenders = checkpointed(hourly.join(broadcast_if_small(suspects), ["symbol", "hour_ms"]))
+    contenders = checkpointed(lookup(hourly, broadcast_if_small(suspects), ["symbol", "hour_ms"]))
     peaks = Series.of(contenders, ["symbol", "hour_ms"], TRADE_ORDER).running(
         peak_price=running_max(F.greatest("earlier_peak", "price"))
     )

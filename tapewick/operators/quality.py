@@ -7,6 +7,7 @@ from tapewick.functions.columns import floor_div, floor_to, is_not_positive, is_
 from tapewick.functions.times import SECOND
 from tapewick.operators import ids
 from tapewick.operators.gaps import gaps_between
+from tapewick.operators.joins import lookup
 from tapewick.operators.trades import TRADE_ORDER, priced, tape, timed
 from tapewick.session import broadcast_if_small, checkpointed, is_small, stored
 
@@ -45,7 +46,7 @@ def fault_counts(trades: DataFrame, instruments: DataFrame) -> DataFrame:
     }
     listing = instruments.select("symbol", "tick_size", F.lit(True).alias("listed"))
     return (
-        trades.join(listing, "symbol", "left")
+        lookup(trades, listing, ["symbol"], "left")
         .groupBy("symbol", F.isnotnull("listed").alias("listed"), ids.word())
         .agg(*(count.alias(name) for name, count in counts.items()))
         .groupBy("symbol", "listed")

@@ -18,7 +18,8 @@ from pyspark.sql.types import StructType
 
 from tapewick.functions.columns import column, floor_div
 from tapewick.functions.times import HOUR
-from tapewick.session import broadcast_if_small, checkpointed, stored
+from tapewick.operators.joins import lookup
+from tapewick.session import broadcast_if_small, checkpointed, is_small, stored
 
 MAX_BLOCK_ROWS = "spark.tapewick.maxBlockRows"
 
@@ -261,11 +262,10 @@ def _cut_by_time(
     """
     hours = limit / _HEADROOM / F.col("_busiest_hour")
     width = F.when(hours >= 1, F.floor(hours) * HOUR).otherwise(F.ceil(hours * HOUR))
-    widths = broadcast_if_small(busy.select(*keys, width.alias("_width")))
-    into_hours = F.pmod(time, F.greatest("_width", F.lit(HOUR)))
-    start = F.col(time) - into_hours % F.col("_width")
-    whole = F.lit(0)
-    return _sliced(rows.join(widths, list(keys), "left"), F.coalesce(start, whole)).drop("_width")
+    widths = busy.select(*keys, width.alias("_width"))
+    measured = lookup(rows, F.broadcast(widths) if is_small(busy) else widths, keys, "left")
+    start = F.col(time) - F.pmod(time, F.greatest("_width", F.lit(HOUR))) % F.col("_width")
+    return _sliced(measured, F.coalesce(start, F.lit(0))).drop("_width")
 
 
 def _cut_crowded_slices(
@@ -276,8 +276,8 @@ def _cut_crowded_slices(
     crowded = broadcast_if_small(sliced.groupBy(*place).count().where(F.col("count") > limit))
     if crowded.isEmpty():
         return sliced
-    pieces = _cut_by_rank(sliced.join(crowded, place, "semi"), [*keys, *order], limit)
-    return sliced.join(crowded, place, "anti").unionByName(pieces)
+    pieces = _cut_by_rank(lookup(sliced, crowded, place, "semi"), [*keys, *order], limit)
+    return lookup(sliced, crowded, place, "anti").unionByName(pieces)
 
 
 def _cut_by_rank(rows: DataFrame, order: Sequence[str], limit: int) -> DataFrame:

@@ -7,7 +7,7 @@ from tapewick.functions.times import DAY, epoch_ms
 from tapewick.jobs import ingest
 from tapewick.plans import sql
 from tapewick.schemas import TRADE_FIELDS
-from tapewick.session import reading_in_parts, temporary_folder, work_folder
+from tapewick.session import finer_splits, temporary_folder, work_folder
 from tapewick.sources import tables
 from tapewick.sources.dumps import write_dumps
 from tapewick.sources.lake import DatedLake
@@ -64,7 +64,7 @@ def lake_partition_and_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = DatedLake(spark, work_folder(spark, "lake"))
     lake.replace_dates(trades)
     reloaded = F.col("time_ms").between(RELOADED_DAY_MS, RELOADED_DAY_MS + DAY - 1)
-    with reading_in_parts(spark, len(lake.dates())):
+    with finer_splits(spark, len(lake.dates())):
         lake.replace_dates(trades.where(reloaded))
     in_range = lake.read_range(SCAN_START_MS, SCAN_END_MS)
     return in_range.select("trade_date", "symbol", *TRADE_FIELDS.names)

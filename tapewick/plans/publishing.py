@@ -9,7 +9,7 @@ from tapewick.jobs.publish import MESSAGE_CAP, backfill, publish_earliest
 from tapewick.operators.messages import published_trades, unpack_published
 from tapewick.operators.trades import with_day
 from tapewick.plans import sql
-from tapewick.session import work_folder
+from tapewick.session import checkpointed, finer_splits, work_folder
 from tapewick.sources import tables
 from tapewick.sources.topics import FolderTopic
 from tapewick.streaming.publish import publish_capped, publish_trades
@@ -61,7 +61,7 @@ def paced_topic_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     trades, topic = tables.trades(spark, data_dir), FolderTopic(spark, f"{folder}/topic")
     backfill(trades, topic, f"{folder}/progress", max_slices=2)
     backfill(trades, topic, f"{folder}/progress")
-    return (
+    slices = (
         with_day(published_trades(topic.read_batches(), ["id"]))
         .groupBy(F.col("batch").cast("int").alias("slice_no"), "symbol", "day_ms")
         .agg(
@@ -72,6 +72,8 @@ def paced_topic_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("id").alias("max_id"),
         )
     )
+    with finer_splits(spark, 3):
+        return checkpointed(slices)
 
 
 CAPPED_DELIVERIES_SQL = f"""

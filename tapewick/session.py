@@ -60,12 +60,13 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
-def reading_in_parts(spark: SparkSession, parts: int) -> AbstractContextManager[None]:
-    """Split scans so finely that each of a dataset's ``parts``, read alone, still fills the cores.
+def finer_splits(spark: SparkSession, per_core: int = 1) -> AbstractContextManager[None]:
+    """Cut scans into ``per_core`` splits for each core, or a few at most; large ones have more.
 
-    Spark sizes splits by the whole dataset, though a filter may leave work in only one of them.
+    Spark's own sizing leaves cores idle where a filter keeps only one stretch of a dataset, or
+    where files are small or differ widely in size.
     """
-    splits = min(max(parts, 1), _MAX_SPLITS_PER_CORE) * spark.sparkContext.defaultParallelism
+    splits = min(max(per_core, 1), _MAX_SPLITS_PER_CORE) * spark.sparkContext.defaultParallelism
     return overridden(spark, {"spark.sql.files.minPartitionNum": str(splits), **_SMALL_SPLITS})
 
 

@@ -103,13 +103,20 @@ class KeyedTable:
         _, changes = self._generation(before=version)
         return changes.read([version]).drop("batch")
 
-    def read(self, before: float = math.inf) -> DataFrame:
-        """The current rows, or the rows as they stood before a version."""
+    def read(self, before: float = math.inf, among: DataFrame | None = None) -> DataFrame:
+        """The current rows, or the rows as they stood before a version.
+
+        With ``among``, only the keys that occur in those rows are resolved.
+        """
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if among is None else rows.join(among.select(self.keys), self.keys, "semi")
+
         snapshot, changes = self._generation(before)
         versions = [version for version in changes.batches() if version < before]
         if not versions:
-            return self._snapshots.read(snapshot).drop("batch")
-        changed = current = changes.read(versions)
+            return wanted(self._snapshots.read(snapshot)).select(*self.schema.names)
+        changed = current = wanted(changes.read(versions))
         if len(versions) > 1:
             values = F.struct(*(name for name in self.schema.names if name not in self.keys))
             newest = changed.groupBy(*self.keys).agg(F.max_by(values, "batch").alias("row"))
@@ -117,7 +124,7 @@ class KeyedTable:
         current = current.select(*self.schema.names)
         if not snapshot:
             return current
-        untouched = self._without_keys_of(self._snapshots.read(snapshot), changed)
+        untouched = self._without_keys_of(wanted(self._snapshots.read(snapshot)), changed)
         return current.unionByName(untouched.drop("batch"))
 
     def compact(self) -> None:

@@ -16,7 +16,7 @@ PARQUET_OPTIONS = {
     "parquet.writer.version": "v2",
     **{f"parquet.enable.dictionary#{name}": "false" for name in _UNREPEATED_COLUMNS},
     # Small row groups let filters skip more, and let many tasks share what few tasks wrote.
-    "parquet.block.row.count.limit": "250000",
+    "parquet.block.row.count.limit": "100000",
 }
 
 # Readers and later runs tell finished output by its _SUCCESS file.

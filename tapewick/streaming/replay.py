@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tapewick.schemas import TRADE
-from tapewick.session import temporary_folder, writing_few_folders
+from tapewick.session import finer_splits, temporary_folder, writing_few_folders
 from tapewick.sources import files
 from tapewick.sources.indexes import FolderIndex
 
@@ -37,14 +37,15 @@ class Replay:
         Each delivery is one micro-batch of many files, dropped when the one before is done.
         """
         trades = files.stream_parquet(self.spark, f"{self.folder}/inbox", TRADE)
-        query = job(trades, target, f"{self.folder}/checkpoint", follow=True)
-        try:
-            query.processAllAvailable()
-            for delivery in self.waiting[:deliveries]:
-                self._deliver(delivery)
+        with finer_splits(self.spark):
+            query = job(trades, target, f"{self.folder}/checkpoint", follow=True)
+            try:
                 query.processAllAvailable()
-        finally:
-            query.stop()
+                for delivery in self.waiting[:deliveries]:
+                    self._deliver(delivery)
+                    query.processAllAvailable()
+            finally:
+                query.stop()
 
     def _deliver(self, delivery: int) -> None:
         name = f"delivery={delivery}"

@@ -17,6 +17,7 @@ from tapewick.functions.times import HOUR, MINUTE
 from tapewick.operators import bars, correlation, ids, indicators, market, quality
 from tapewick.operators.components import connected_components
 from tapewick.operators.gaps import gaps_between
+from tapewick.operators.joins import lookup
 from tapewick.operators.series import MAX_BLOCK_ROWS, Series, running_max, running_sum
 from tapewick.operators.smoothing import decaying_sum
 from tapewick.operators.trades import earliest
@@ -144,6 +145,15 @@ def test_a_broadcast_shortcut_loses_no_odd_trade(spark, odd_dir, operator, state
     assert_same_table(found.select(expected.column_names), expected)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_lookup_equals_a_join_even_where_hashes_agree(spark, how):
+    # The hash skips nulls, so it is the same for (1, null) and (null, 1).
+    rows = spark.createDataFrame([(1, 2), (1, 2), (2, 1), (1, None)], "a long, b long")
+    side = spark.createDataFrame([(1, 2, 7), (1, 2, 8), (None, 1, 9)], "a long, b long, c long")
+    keys = rows.columns
+    assert_same_table(lookup(rows, side, keys, how), rows.join(side, keys, how).toArrow())
+
+
 def test_components_join_long_chains_stars_and_rings(spark):
     chain = Random(1).sample(range(200), 200)
     star = [(350, node) for node in range(300, 400)]

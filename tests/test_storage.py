@@ -107,6 +107,8 @@ def test_a_keyed_table_keeps_the_latest_rows_across_compactions(spark, tmp_path)
         table.upsert(pairs(spark, range(version, version + 2), version), version)
     assert values(table.read(), "key", "value") == [*zip(range(5), range(5)), (5, 4)]
     assert values(table.read(before=3), "value") == [0, 1, 2, 2]
+    some = table.read(among=pairs(spark, range(0, 9, 4), 0))
+    assert values(some, "key", "value") == [(0, 0), (4, 4)]
     assert values(table.changed_by(3), "key") == [3, 4]
     assert all("batch=3" in name or "batch=4" in name for name in table.read().inputFiles())
 
