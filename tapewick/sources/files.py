@@ -123,7 +123,8 @@ def replace_parquet(rows: DataFrame, path: str, *partition_by: str) -> DataFrame
     """Replace a Parquet dataset with ``rows`` and return it as stored."""
     writer = replacing_writer(rows, path).partitionBy(*partition_by)
     writer.save(format="parquet", **PARQUET_OPTIONS)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    in_order = ["`" + name.replace("`", "``") + "`" for name in rows.columns]
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(in_order)
 
 
 def spread(rows: DataFrame, *by: str, like: DataFrame | None = None) -> DataFrame:
