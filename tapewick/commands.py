@@ -16,6 +16,7 @@ from tapewick.schemas import CSV_LINE
 from tapewick.sources import files
 from tapewick.sources.dumps import read_lines, write_dumps
 from tapewick.sources.indexes import FolderIndex, Index, open_index
+from tapewick.sources.keyed import KeyedTable
 from tapewick.sources.lake import DatedLake, read_trades, stream_trades
 from tapewick.sources.topics import open_topic
 from tapewick.streaming import alerts, candles, consume, monitors
@@ -33,11 +34,22 @@ def _command(function: Callable[..., None]) -> Callable[..., None]:
 
 
 @_command
-def ingest_dumps(spark: SparkSession, dumps: str, lake: str, quarantine: str | None = None) -> None:
+def ingest_dumps(
+    spark: SparkSession,
+    dumps: str,
+    lake: str,
+    quarantine: str | None = None,
+    delivery: int | None = None,
+) -> None:
     """Replace a Parquet trade dataset with CSV dumps, kept in one folder per symbol.
 
     Unparsable fields become null. With a quarantine, faulty lines go there instead.
+    With a delivery number, the dumps replace only that delivery of a lake that is kept so.
     """
+    if delivery is not None:
+        if files.any_matching(spark, f"{lake}/part-*"):
+            raise SystemExit(f"{lake} holds trades of no delivery; start a new lake")
+        lake = f"{lake}/delivery={delivery}"
     if quarantine is None:
         ingest.ingest_dumps(spark, dumps, lake)
     else:
@@ -181,8 +193,12 @@ def store_intervals(spark: SparkSession, lake: str, target: str, symbol: str | N
 
 @_command
 def refresh_candles(spark: SparkSession, lake: str, table: str) -> None:
-    """Merge the deliveries that a stored candle table lacks, however late their trades are."""
-    refresh.refresh_candles(read_trades(spark, lake), refresh.candle_table(spark, table))
+    """Merge the deliveries that a stored candle table lacks, however late their trades are.
+
+    The lake must number its deliveries, as "ingest-dumps --delivery" does.
+    """
+    trades = read_trades(spark, lake, numbered=True)
+    refresh.refresh_candles(trades, refresh.candle_table(spark, table))
 
 
 @_command
@@ -290,6 +306,16 @@ def backfill_index(
     indexing.backfill_index(read_trades(spark, lake, symbol), index)
 
 
+@_command
+def list_expired(spark: SparkSession, folder: str) -> None:
+    """Print the folders that earlier runs left in a keyed index or table and no reader needs."""
+    schema = KeyedTable.stored_schema(spark, folder)
+    if schema is None:
+        raise SystemExit(f"{folder} is not a keyed index or table")
+    for path in KeyedTable(spark, folder, schema, keys=()).expired():
+        print(path)
+
+
 @_command
 def validate_indexes(spark: SparkSession, quarantine: str, indexes: list[str]) -> None:
     """Store every faulty candle of some indexes once per rule that it breaks."""
@@ -308,13 +334,16 @@ def chart(
     unit: str = "minute",
     zone: str = CHART_ZONE,
     min_docs: int = 1,
+    true_candles: bool = False,
 ) -> None:
     """Store the candlestick chart's data, as Parquet rows or as nested JSON responses.
 
     Start (inclusive) and end (exclusive) are ISO dates or times in the zone. The condition is
     SQL on the documents, such as "trade_count >= 2". Units run from minute to year.
+    A bucket shows the extremes of its documents. A true candle counts each minute once, from its
+    most complete document or the index named last, and has the earliest open and latest close.
     """
-    request = ChartRequest(start, end, where, unit, zone, min_docs)
+    request = ChartRequest(start, end, where, unit, zone, min_docs, true_candles)
     if form == "responses":
         charts.export_responses(_open_indexes(spark, indexes), target, request)
     else:

@@ -40,12 +40,13 @@ def quotient(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)
 
 
-def floor_to(value: Column | str, step: Column | int) -> Column:
-    """The greatest multiple of ``step`` that is not above an integer."""
-    return column(value) - F.pmod(value, F.lit(step))
+def floor_to(value: Column | str, step: int) -> Column:
+    """The greatest multiple of ``step`` that is not above a long; failing that, the least one."""
+    value, least = column(value), -(2**63 // step * step)
+    return F.when(value < least, least).otherwise(value - F.pmod(value, F.lit(step)))
 
 
-def floor_div(value: Column | str, step: Column | int) -> Column:
+def floor_div(value: Column | str, step: int) -> Column:
     """Exact integer division, towards minus infinity."""
     return quotient(floor_to(value, step), F.lit(step))
 

@@ -66,6 +66,11 @@ def ends() -> dict[str, Column]:
     }
 
 
+def body() -> list[Column]:
+    """The two ends of a drawn candle's body."""
+    return [F.expr("least(open, close) AS body_low"), F.expr("greatest(open, close) AS body_high")]
+
+
 def color() -> Column:
     """Green for a rising candle; red for a falling, flat or unpriced one."""
     return F.when(F.col("open") < F.col("close"), RISING_COLOR).otherwise(FALLING_COLOR)

@@ -7,6 +7,7 @@ from pyspark.sql.types import BooleanType, DataType, DoubleType, LongType
 from tapewick.functions.columns import column
 
 MESSAGE_CHARSET = "iso-8859-1"
+_ESCAPE_MARK = "UTF-8''"
 
 # What a dump may hold. Spark's own casts also take "NaN", "1d", "0x1p3" and the like.
 _NUMBER_FORMATS = {
@@ -47,6 +48,21 @@ def from_latin1(value: Column | str) -> Column:
     return F.decode(value, MESSAGE_CHARSET)
 
 
+def escaped(text: Column | str) -> Column:
+    """Text that survives Latin-1: as it is if it fits, else percent-encoded as in RFC 8187."""
+    text = column(text)
+    fits = (F.length(text) == F.octet_length(text)) | ~text.rlike(r"[^\x00-\xFF]")
+    encoded = F.concat(F.lit(_ESCAPE_MARK), F.replace(F.url_encode(text), F.lit("+"), F.lit("%20")))
+    return F.when(fits & ~text.startswith(_ESCAPE_MARK), text).otherwise(encoded)
+
+
+def unescaped(text: Column | str) -> Column:
+    """The inverse of ``escaped``."""
+    text = column(text)
+    decoded = F.try_url_decode(F.substr(text, F.lit(len(_ESCAPE_MARK) + 1)))
+    return F.coalesce(F.when(text.startswith(_ESCAPE_MARK), decoded), text)
+
+
 def from_utf8(value: Column | str) -> Column:
     """The text of UTF-8 bytes; null if they are not valid UTF-8."""
     return F.try_validate_utf8(column(value).cast("string"))

@@ -1,12 +1,17 @@
-"""Time arithmetic on epoch milliseconds. Nothing here depends on the session's time zone."""
+"""Time arithmetic on epoch milliseconds. Nothing here depends on the session's time zone.
 
+A time in the wrong unit lies millions of years away, beyond what a timestamp holds. Such times
+are moved into range by whole calendar cycles and back again, so no 64-bit time raises an error.
+"""
+
+from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tapewick.functions.columns import column, floor_div
+from tapewick.functions.columns import column, floor_div, floor_to, quotient
 
 SECOND = 1_000
 MINUTE = 60 * SECOND
@@ -16,12 +21,16 @@ WEEK = 7 * DAY
 
 CALENDAR_UNITS = ("minute", "hour", "day", "week", "month", "quarter", "year")
 
+# Dates and weekdays repeat after this long.
+_CYCLE_YEARS, _CYCLE = 400, 146_097 * DAY
+
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _ZONELESS_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 # Instants as messages carry them (ISO 8601 with an offset or Z) and as documents store them.
 _ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
 _DOCUMENT_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}[+-]\d{4}\z"
+_SIGNED_YEAR = r"\A[+-]\d+"
 
 
 def epoch_ms(text: str, zone: str = "UTC") -> int:
@@ -47,18 +56,39 @@ def in_calendar(time_ms: Column | str) -> Column:
     return column(time_ms).between(epoch_ms("0001-01-01"), epoch_ms("9999-12-31") + DAY - 1)
 
 
+def calendar_timestamp(time_ms: Column | str) -> Column:
+    """The timestamp of an instant; null unless it is ``in_calendar``."""
+    return F.timestamp_millis(F.when(in_calendar(time_ms), column(time_ms)))
+
+
 def utc_date(time_ms: Column | str) -> Column:
-    return F.date_from_unix_date(floor_div(time_ms, DAY).cast("int"))
+    """Text like ``2023-11-02``; ISO 8601 gives years outside 1 to 9999 a sign."""
+    return _as_text(time_ms, lambda near: _date(near).cast("string"))
 
 
 def local_date(time_ms: Column | str, zone: str) -> Column:
-    return utc_date(_wall_clock_ms(time_ms, zone))
+    return _as_text(time_ms, lambda near: _date(_wall_clock_ms(near, zone)).cast("string"))
+
+
+def message_time(time_ms: Column | str) -> Column:
+    """Whole seconds in UTC, like ``2023-11-02T08:15:07.000Z``."""
+    return F.concat(_as_text(time_ms, _whole_seconds), F.lit(".000Z"))
 
 
 def document_time(time_ms: Column | str) -> Column:
     """Whole seconds in UTC, like ``2023-11-02T08:15:07.000+0000``."""
-    moment = F.timestamp_add("SECOND", floor_div(time_ms, SECOND), F.expr(_ZONELESS_EPOCH))
-    return F.concat(F.replace(moment.cast("string"), F.lit(" "), F.lit("T")), F.lit(".000+0000"))
+    return F.concat(_as_text(time_ms, _whole_seconds), F.lit(".000+0000"))
+
+
+def message_time_to_ms(text: Column) -> Column:
+    """The inverse of ``message_time``, whatever the year."""
+    year = F.regexp_extract(text, _SIGNED_YEAR, 0).try_cast("long")
+    cycles = quotient(year - _EPOCH.year, F.lit(_CYCLE_YEARS))
+    near = F.regexp_replace(text, _SIGNED_YEAR, (year - cycles * _CYCLE_YEARS).cast("string"))
+    near_ms = F.unix_millis(near.try_cast("timestamp"))
+    far_ms = F.try_add(near_ms, F.try_multiply(cycles, F.lit(_CYCLE)))
+    # Both signs sort before the digits.
+    return F.when(text < "0", far_ms).otherwise(F.unix_millis(text.try_cast("timestamp")))
 
 
 def parse_message_time(text: Column) -> Column:
@@ -82,13 +112,34 @@ def calendar_floor(time_ms: Column | str, unit: str, zone: str) -> Column:
     """
     if unit not in CALENDAR_UNITS:
         raise ValueError(f"Unknown calendar unit {unit!r}; use one of {CALENDAR_UNITS}")
-    wall_clock = _wall_clock_ms(time_ms, zone)
+    near = F.when(in_calendar(time_ms), column(time_ms)).otherwise(column(time_ms) % _CYCLE)
+    wall_clock = _wall_clock_ms(near, zone)
     if unit in ("minute", "hour"):
-        return column(time_ms) - F.pmod(wall_clock, F.lit(MINUTE if unit == "minute" else HOUR))
-    date = utc_date(wall_clock)
-    first_date = date if unit == "day" else F.trunc(date, unit)
-    midnight = F.timestamp_millis(F.unix_date(first_date).cast("long") * DAY)
-    return F.unix_millis(F.to_utc_timestamp(midnight, zone))
+        elapsed = F.pmod(wall_clock, F.lit(MINUTE if unit == "minute" else HOUR))
+    else:
+        first_date = _date(wall_clock) if unit == "day" else F.trunc(_date(wall_clock), unit)
+        midnight = F.timestamp_millis(F.unix_date(first_date).cast("long") * DAY)
+        elapsed = near - F.unix_millis(F.to_utc_timestamp(midnight, zone))
+    return F.coalesce(F.try_subtract(time_ms, elapsed), floor_to(time_ms, MINUTE))
+
+
+def _as_text(time_ms: Column | str, write: Callable[[Column], Column]) -> Column:
+    """Extend ``write``, whose texts begin with a four-digit year, to all years."""
+    time_ms = column(time_ms)
+    second = floor_to(time_ms, SECOND)
+    near = second % _CYCLE
+    year = F.year(_date(near)) + quotient(second, F.lit(_CYCLE)) * _CYCLE_YEARS
+    far = F.overlay(write(near), F.format_string("%+05d", year), 1, 4)
+    return F.when(in_calendar(time_ms), write(time_ms)).otherwise(far)
+
+
+def _whole_seconds(time_ms: Column) -> Column:
+    moment = F.timestamp_add("SECOND", floor_div(time_ms, SECOND), F.expr(_ZONELESS_EPOCH))
+    return F.replace(moment.cast("string"), F.lit(" "), F.lit("T"))
+
+
+def _date(time_ms: Column) -> Column:
+    return F.date_from_unix_date(floor_div(time_ms, DAY).cast("int"))
 
 
 def _wall_clock_ms(time_ms: Column | str, zone: str) -> Column:

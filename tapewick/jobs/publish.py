@@ -1,21 +1,27 @@
 """Publishing stored trades to a topic in bounded runs."""
 
 import logging
+import math
 import time
+from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapewick.functions.columns import floor_to
 from tapewick.functions.times import DAY
-from tapewick.operators.messages import encode_text, encode_trades
+from tapewick.operators.messages import encode_reversibly, encode_text, encode_trades
 from tapewick.operators.trades import earliest, timed
-from tapewick.session import finer_splits
-from tapewick.sources.batches import Ledger
+from tapewick.session import finer_splits, temporary_folder, writing_few_folders
+from tapewick.sources import files
+from tapewick.sources.batches import Ledger, job_identity
 from tapewick.sources.topics import Topic
 
 MESSAGE_CAP = 500_000
 
+_PAGE_SLICES = 1_000
+
 _log = logging.getLogger(__name__)
 
 
@@ -45,18 +51,41 @@ def backfill(
     later run continues after them; ``max_slices`` ends this run early.
     """
     spark = trades.sparkSession
-    ledger = Ledger(spark, progress)
+    ledger, publisher = Ledger(spark, progress), job_identity(spark, progress)
     done = ledger.last()
-    pending = trades.where(F.col("time_ms") >= done["end_ms"]) if done else timed(trades)
-    slices = pending.select(floor_to("time_ms", slice_ms)).distinct()
-    starts = sorted(start for (start,) in slices.collect())
     first_no, started_at = done.get("step", -1) + 1, done.get("started_at", 0.0)
-
-    with finer_splits(spark, first_no + len(starts)):
-        for slice_no, start in enumerate(starts[:max_slices], first_no):
-            in_slice = pending.where(F.col("time_ms").between(start, start + slice_ms - 1))
+    slices = _slices(trades, done.get("end_ms"), slice_ms, max_slices)
+    with closing(slices), finer_splits(spark):
+        for slice_no, (start, in_slice) in enumerate(slices, first_no):
             time.sleep(min(max(started_at + pace_seconds - time.time(), 0), pace_seconds))
             started_at = time.time()
-            topic.publish(encode_trades(in_slice), slice_no)
+            topic.publish(encode_reversibly(in_slice), slice_no, publisher)
             ledger.record(slice_no, end_ms=start + slice_ms, started_at=started_at)
-            _log.info("Published slice %d of %d", slice_no + 1, first_no + len(starts))
+            _log.info("Published slice %d", slice_no)
+
+
+def _slices(
+    trades: DataFrame, from_ms: int | None, slice_ms: int, limit: int | None
+) -> Iterator[tuple[int, DataFrame]]:
+    """The start and the trades of each non-empty slice, in order.
+
+    The lake is scanned once for a whole page of slices, which are laid out in a folder each.
+    """
+    spark, time_ms = trades.sparkSession, F.col("time_ms")
+    sliced = timed(trades).withColumn("slice_ms", floor_to(time_ms, slice_ms))
+    left = math.inf if limit is None else limit
+    while left > 0 and (from_ms is None or from_ms < 2**63):
+        pending = sliced if from_ms is None else sliced.where(time_ms >= from_ms)
+        wanted = min(left, _PAGE_SLICES)
+        page = pending.select("slice_ms").distinct().orderBy("slice_ms").take(wanted)
+        if not page:
+            return
+        from_ms = page[-1].slice_ms + slice_ms
+        with temporary_folder(spark, "slices") as folder:
+            with writing_few_folders(spark):
+                in_page = pending.where(time_ms <= min(from_ms, 2**63) - 1)
+                files.parquet_writer(in_page).partitionBy("slice_ms").save(f"{folder}/page")
+            reader = spark.read.schema(trades.schema)
+            for (start,) in page:
+                yield start, reader.parquet(f"{folder}/page/slice_ms={start}")
+        left = left - wanted if len(page) == wanted else 0

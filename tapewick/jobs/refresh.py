@@ -10,7 +10,9 @@ from tapewick.operators.candles import candles
 from tapewick.schemas import TRADE
 from tapewick.session import staged
 from tapewick.sources import files
-from tapewick.sources.batches import KeyedTable
+from tapewick.sources.batches import Ledger
+from tapewick.sources.keyed import KeyedTable
+from tapewick.sources.lake import trade_date
 
 _log = logging.getLogger(__name__)
 
@@ -18,7 +20,7 @@ _log = logging.getLogger(__name__)
 def candle_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table at ``path``. Its candles keep their first and last trade, so they can be merged."""
     schema = candle_pieces(files.no_rows(spark, TRADE)).drop("delivery").schema
-    return KeyedTable(spark, path, schema, ["minute_ms", "symbol"])
+    return KeyedTable(spark, path, schema, ["minute_ms", "symbol"], trade_date("minute_ms"))
 
 
 def candle_pieces(trades: DataFrame) -> DataFrame:
@@ -27,15 +29,12 @@ def candle_pieces(trades: DataFrame) -> DataFrame:
     return pieces.withColumns(dict.fromkeys(("first_delivery", "last_delivery"), F.col("delivery")))
 
 
-def merge_pieces(
-    table: KeyedTable, pieces: DataFrame, version: int, first_ms: int | None, last_ms: int | None
-) -> None:
-    """Add pieces of the minutes ``first_ms`` to ``last_ms`` to their candles; read no old trade.
+def merge_pieces(table: KeyedTable, pieces: DataFrame, version: int) -> None:
+    """Add pieces to their candles, reading only the dates that they touch and no old trade.
 
     The merge starts from the table as it stood before ``version``, so repeating it is harmless.
     """
-    in_range = F.col("minute_ms").between(first_ms, last_ms)
-    touched = table.read(before=version, among=pieces).where(in_range)
+    touched = table.read(before=version, among=pieces)
     merged = (
         pieces.select(touched.columns)
         .union(touched)
@@ -54,14 +53,20 @@ def refresh_candles(trades: DataFrame, table: KeyedTable) -> list[int]:
 
     A delivery's number is the table's version, so its candles and the record of having applied
     it appear in the same step. However many deliveries are due, their trades are read once.
+    If the last applied delivery is offered again with other trades, those would never count, so
+    the run is refused.
     """
-    applied = table.version()
-    pending = trades if applied is None else trades.where(F.col("delivery") > applied)
+    applied, checksums = table.version(), Ledger(trades.sparkSession, f"{table.path}/checksums")
+    pending = trades if applied is None else trades.where(F.col("delivery") >= applied)
+    content = F.bit_xor(F.xxhash64("symbol", "opening", "closing", "high", "low", "trade_count"))
+    merged = []
     with staged(candle_pieces(pending)) as pieces:
-        spans = pieces.groupBy("delivery").agg(F.min("minute_ms"), F.max("minute_ms"))
-        deliveries = sorted(spans.collect())
-        for delivery, first_ms, last_ms in deliveries:
-            own = pieces.where(F.col("delivery") == delivery)
-            merge_pieces(table, own, delivery, first_ms, last_ms)
-            _log.info("Merged delivery %d into %s", delivery, table.path)
-    return [row.delivery for row in deliveries]
+        for delivery, checksum in sorted(pieces.groupBy("delivery").agg(content).collect()):
+            if delivery != applied:
+                merge_pieces(table, pieces.where(F.col("delivery") == delivery), delivery)
+                merged.append(delivery)
+                _log.info("Merged delivery %d into %s", delivery, table.path)
+            elif checksums.get(delivery).get("checksum", checksum) != checksum:
+                raise ValueError(f"Delivery {delivery} has changed since {table.path} took it in")
+            checksums.record(delivery, checksum=checksum)
+    return merged

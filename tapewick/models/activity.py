@@ -45,7 +45,7 @@ def activity_examples(trades: DataFrame) -> DataFrame:
         "hour_ms": coming,
         "day_sin": F.sin(angle),
         "day_cos": F.cos(angle),
-        "weekend": (F.weekday(utc_date(coming)) >= 5).cast("int"),
+        "weekend": (F.weekday(utc_date(F.pmod(coming, F.lit(WEEK)))) >= 5).cast("int"),
     }
     reach = max(_SPANS_HOURS) * HOUR
     return (

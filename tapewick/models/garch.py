@@ -1,27 +1,33 @@
 """GARCH(1,1) volatility of each symbol's candle returns, with the variance targeted.
 
-The likelihood is a sum over returns, so it is searched on a grid with every stretch of a long
-history in a task of its own. Stretches overlap by so many returns that the variance which a
-stretch starts from has decayed far below double precision when its own returns begin.
+The likelihood is a sum over returns, so it is searched on a grid with every block of a long
+history in a task of its own. The variance exceeds its target by ``alpha`` times a sum of earlier
+squares that decays with ``beta``, and that sum is carried from block to block exactly.
 """
 
+from collections.abc import Iterator
+from functools import partial
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, LongType
 
 from tapewick.operators.candles import history
-from tapewick.operators.series import max_block_rows, overlapping
+from tapewick.operators.series import BLOCK, Series
 from tapewick.operators.smoothing import decaying_sum
-from tapewick.session import broadcast_if_small, checkpointed
+from tapewick.schemas import struct
+from tapewick.session import checkpointed
 
-# Parameters are searched in thousandths: everywhere at the coarse step, then finely near the best.
-_SCALE = 1_000
-_COARSE_STEP, _FINE_STEP = 50, 10
-_MAX_BETA, _MAX_PERSISTENCE = 990, 999
-_WARM_UP = 8_000
+# Parameters are searched in thousandths: first everywhere, with more points where volatility is
+# very persistent, then ever more finely around the best so far.
+_SCALE, _MAX_PERSISTENCE = 1_000, 999
+_FIRST_GRID = np.union1d(np.arange(0, _SCALE, 50), [2, 5, 10, 20, 970, 980, 990, 994, 997])
+_REFINEMENTS = np.arange(-50, 51, 10), np.arange(-6, 7)
 
-_SCORE = "symbol string, stretch long, a long, b long, log_likelihood double, next_variance double"
+_SCORE = struct(a=LongType(), b=LongType(), log_likelihood=DoubleType(), next_variance=DoubleType())
+_EXCESS = struct(excess=ArrayType(DoubleType()))
 
 
 def fit_garch(candles: DataFrame, min_returns: int = 100) -> DataFrame:
@@ -30,36 +36,38 @@ def fit_garch(candles: DataFrame, min_returns: int = 100) -> DataFrame:
         lambda window: {"previous": F.lag("close").over(window)}, number="n", before=1
     )
     square = (F.log(F.col("close") / F.col("previous")) ** 2).alias("square")
-    returns = checkpointed(closes.rows.where("n > 1").select("symbol", "n", square))
+    squares = checkpointed(closes.rows.where("n > 1").select("symbol", "n", square))
     symbols = (
-        returns.groupBy("symbol")
+        squares.groupBy("symbol")
         .agg(F.count("*").alias("return_count"), F.avg("square").alias("mean_square"))
         .where((F.col("return_count") >= min_returns) & (F.col("mean_square") > 0))
     )
-    width = max(max_block_rows(candles.sparkSession), _WARM_UP)
-    stretches = overlapping(returns, "n", width, before=_WARM_UP)
-    # Stretches are small but slow to score; left to itself, Spark would pack them into few tasks.
+    returns = Series.regular(squares, ["symbol"], "n", 1)
+    blocks = checkpointed(returns.rows.select(returns.block).distinct().join(symbols, "symbol"))
+    # Blocks are small but slow to score; left to itself, Spark would pack them into few tasks.
     cores = candles.sparkSession.sparkContext.defaultParallelism
+    returns = returns.transform(lambda rows: rows.repartition(cores, "symbol", *BLOCK))
+    if returns.split:
+        blocks = checkpointed(blocks.join(_entering_excess(returns, blocks), returns.block))
 
-    def search(starts: DataFrame) -> DataFrame:
+    def search(entries: DataFrame, offsets: np.ndarray) -> DataFrame:
         best = F.max(F.struct("log_likelihood", "a", "b", "next_variance")).alias("best")
-        return (
-            stretches.join(broadcast_if_small(starts), "symbol")
-            .repartition(cores, "symbol", "_stretch")
-            .groupBy("symbol", "_stretch")
-            .applyInPandas(_score_stretch, _SCORE)
+        return checkpointed(
+            returns.map_blocks(partial(_score_block, offsets), _SCORE, entries)
             .groupBy("symbol", "a", "b")
             .agg(
                 F.sum("log_likelihood").alias("log_likelihood"),
-                F.max_by("next_variance", "stretch").alias("next_variance"),
+                F.max_by("next_variance", F.struct(*BLOCK)).alias("next_variance"),
             )
             .groupBy("symbol")
             .agg(best)
             .select("symbol", "best.*")
-            .join(symbols, "symbol")
         )
 
-    return search(search(symbols)).select(
+    found = search(blocks, _FIRST_GRID)
+    for offsets in _REFINEMENTS:
+        found = search(blocks.join(found, "symbol"), offsets)
+    return found.join(symbols, "symbol").select(
         *symbols.columns,
         (F.col("a") / _SCALE).alias("alpha"),
         (F.col("b") / _SCALE).alias("beta"),
@@ -68,26 +76,37 @@ def fit_garch(candles: DataFrame, min_returns: int = 100) -> DataFrame:
     )
 
 
-def _score_stretch(rows: pd.DataFrame) -> pd.DataFrame:
-    """One stretch's share of the likelihood: on the coarse grid, or near its rows' ``a``, ``b``."""
-    rows = rows.sort_values("n")
-    head, squares, own = rows.iloc[0], rows["square"].to_numpy(), rows["_own"].to_numpy()
-    target = head["mean_square"]
+def _entering_excess(returns: Series, blocks: DataFrame) -> DataFrame:
+    """For each block and every beta, the decayed ``excess`` of all earlier squares over target."""
+    betas = np.arange(_SCALE) / _SCALE
+
+    def summarise(rows: pa.Table, entry: dict | None) -> pa.Table:
+        terms = rows["square"].to_numpy() - entry["mean_square"] if entry else np.zeros(1)
+        return pa.table({"excess": [np.polyval(terms, betas)], "steps": [rows.num_rows]})
+
+    def walk(summaries: Iterator[dict]) -> Iterator[dict]:
+        excess = np.zeros(_SCALE)
+        for summary in summaries:
+            yield summary | {"excess": excess}
+            excess = excess * betas ** summary["steps"] + summary["excess"]
+
+    summaries = returns.map_blocks(summarise, struct(*_EXCESS, steps=LongType()), blocks)
+    return returns.carry(summaries, walk, _EXCESS)
+
+
+def _score_block(offsets: np.ndarray, rows: pa.Table, entry: dict | None) -> pa.Table:
+    """One block's share of the likelihood, at ``offsets`` from the entry's ``a`` and ``b`` or 0."""
 
-    def grid(name: str, greatest: int) -> np.ndarray:
-        values = np.arange(0, _SCALE, _COARSE_STEP)
-        if name in head:
-            values = head[name] + np.arange(-_COARSE_STEP, _COARSE_STEP + 1, _FINE_STEP)
-        return values[(values >= 0) & (values <= greatest)]
+    def grid(name: str, greatest: int) -> list[int]:
+        values = entry.get(name, 0) + offsets
+        return values[(values >= 0) & (values <= greatest)].tolist()
 
-    scores = []
-    for b in grid("b", _MAX_BETA):
-        # variance - target = alpha * (the decaying sum of earlier squares' excess over target)
-        excess = decaying_sum(squares - target, b / _SCALE)
-        before = np.concatenate(([0.0], excess[:-1]))[own]
+    squares, scores = rows["square"].to_numpy(), []
+    for b in grid("b", _MAX_PERSISTENCE) if entry else ():
+        target, entering = entry["mean_square"], entry["excess"][b] if "excess" in entry else 0.0
+        excess = decaying_sum(np.append(entering, squares - target), b / _SCALE)
         for a in grid("a", _MAX_PERSISTENCE - b):
-            variance = target + a / _SCALE * before
-            likelihood = -(np.log(2 * np.pi * variance) + squares[own] / variance).sum() / 2
-            after = target + a / _SCALE * excess[-1]
-            scores.append((head["symbol"], head["_stretch"], a, b, likelihood, after))
-    return pd.DataFrame(scores)
+            variance = target + a / _SCALE * excess
+            likelihood = -(np.log(2 * np.pi * variance[:-1]) + squares / variance[:-1]).sum() / 2
+            scores.append((a, b, likelihood, variance[-1]))
+    return pa.table({name: [score[at] for score in scores] for at, name in enumerate(_SCORE.names)})

@@ -5,20 +5,27 @@ ordinary and turbulent states moves scatter ever more widely around zero; the fi
 calm. A rising and a falling state mirror each other, and count as trending. One model is learnt
 for all symbols by Baum-Welch: tasks compute expected counts for their stretches of candles, and
 those counts are added up.
+
+Cutting a history into stretches changes no result. Each stretch is summarised by a matrix from
+the states at its start to those after its end, and a walk over a symbol's matrices tells every
+stretch what all earlier and all later candles imply for it.
 """
 
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StringType
 
 from tapewick.functions.columns import floor_div
 from tapewick.functions.times import MINUTE
 from tapewick.operators.candles import history
+from tapewick.operators.joins import attach
 from tapewick.schemas import struct
 from tapewick.session import checkpointed
 
@@ -37,7 +44,6 @@ _MIN_CONTRAST = 1.5
 _MIN_DRIFT_PER_DEVIATION = 0.5
 _MIN_VARIANCE = 1e-2
 
-_SEQUENCE_CANDLES = 500
 _SEQUENCES_AT_ONCE = 512
 
 _LABELLED = struct(
@@ -48,6 +54,10 @@ _LABELLED = struct(
     probability=DoubleType(),
     trend_sign=IntegerType(),
 )
+_STRETCH = struct(symbol=StringType(), stretch=LongType())
+
+# For each stretch, a weight per state from the candles on one side of it; None if there are none.
+Messages = list[np.ndarray | None]
 
 
 @dataclass(frozen=True)
@@ -86,44 +96,70 @@ class RegimeModel:
         squares = self.variances + self.means**2
         return np.column_stack([self.start, np.ones(STATES), self.means, squares, self.transitions])
 
-    def smooth(self, sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, float]:
+    def transfers(self, sequences: list[np.ndarray]) -> np.ndarray:
+        """Per sequence, up to a factor: how likely it is from each state and into each next one."""
+        evidence, real, _ = self._evidence(sequences)
+        matrices = np.tile(np.eye(STATES), (len(sequences), 1, 1))
+        for step in range(real.shape[1] - 1):
+            going = real[:, step]
+            moved = (matrices[going] * evidence[going, step, None]) @ self.transitions
+            matrices[going] = moved / moved.sum(axis=(1, 2), keepdims=True)
+        return matrices
+
+    def smooth(
+        self, sequences: list[np.ndarray], past: Messages = (), future: Messages = ()
+    ) -> tuple[np.ndarray, np.ndarray, float]:
         """State probabilities of every step, expected transitions and the log likelihood.
 
         Forward-backward runs over all sequences side by side, the shorter ones padded with
-        steps that carry no evidence.
+        steps that carry no evidence. ``past`` takes the place of the start probabilities, and
+        ``future`` is the evidence of the step after the last.
         """
-        lengths = np.array([len(sequence) for sequence in sequences])
-        real = np.arange(lengths.max()) < lengths[:, None]
-        deviations = np.concatenate(sequences)[:, None] - self.means
-        log_density = -(deviations**2 / self.variances + np.log(2 * np.pi * self.variances)) / 2
-        shift = log_density.max(axis=1, keepdims=True)
-        evidence = np.ones((*real.shape, STATES))
-        evidence[real] = np.exp(log_density - shift)
-
-        forward, predicted, log_likelihood = np.empty_like(evidence), self.start, shift.sum()
+        evidence, real, log_likelihood = self._evidence(sequences)
+        predicted, followed = np.tile(self.start, (len(sequences), 1)), real[:, 1:].copy()
+        for row, (before, after) in enumerate(zip(past, future)):
+            if before is not None:
+                predicted[row] = before
+            if after is not None:
+                evidence[row, len(sequences[row])] = after
+                followed[row, len(sequences[row]) - 1] = True
+
+        forward = np.empty_like(evidence)
         for step in range(real.shape[1]):
             scale = (predicted * evidence[:, step]).sum(axis=1, keepdims=True)
             evidence[:, step] /= scale
             forward[:, step] = predicted * evidence[:, step]
             predicted = forward[:, step] @ self.transitions
-            log_likelihood += np.log(scale).sum()
+            log_likelihood += np.log(scale[real[:, step]]).sum()
         backward = np.ones_like(evidence)
         for step in range(real.shape[1] - 1, 0, -1):
             backward[:, step - 1] = (evidence[:, step] * backward[:, step]) @ self.transitions.T
 
-        followed = real[:, 1:]
         arrivals = (evidence * backward)[:, 1:][followed]
         transitions = self.transitions * (forward[:, :-1][followed].T @ arrivals)
         return (forward * backward)[real], transitions, log_likelihood
 
-    def expected_counts(self, sequences: list[np.ndarray]) -> tuple[np.ndarray, float]:
+    def expected_counts(
+        self, sequences: list[np.ndarray], past: Messages, future: Messages
+    ) -> tuple[np.ndarray, float]:
         """Per state: starts, visits, the sums of moves and of their squares, and transitions."""
-        states, transitions, log_likelihood = self.smooth(sequences)
-        moves = np.concatenate(sequences)
-        starts = states[np.cumsum([0, *map(len, sequences[:-1])])].sum(axis=0)
+        states, transitions, log_likelihood = self.smooth(sequences, past, future)
+        moves, firsts = np.concatenate(sequences), np.cumsum([0, *map(len, sequences[:-1])])
+        starts = states[firsts[[before is None for before in past]]].sum(axis=0)
         sums = [states.sum(axis=0), moves @ states, moves**2 @ states]
         return np.column_stack([starts, *sums, transitions]), log_likelihood
 
+    def _evidence(self, sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, float]:
+        """Scaled densities with at least one padding step, which steps are real, and the scale."""
+        lengths = np.array([len(sequence) for sequence in sequences])
+        real = np.arange(lengths.max() + 1) < lengths[:, None]
+        deviations = np.concatenate(sequences)[:, None] - self.means
+        log_density = -(deviations**2 / self.variances + np.log(2 * np.pi * self.variances)) / 2
+        shift = log_density.max(axis=1, keepdims=True)
+        evidence = np.ones((*real.shape, STATES))
+        evidence[real] = np.exp(log_density - shift)
+        return evidence, real, shift.sum()
+
 
 def candle_moves(candles: DataFrame) -> DataFrame:
     """Every candle with its number ``n`` in the symbol, and its ``move``.
@@ -141,19 +177,20 @@ def candle_moves(candles: DataFrame) -> DataFrame:
     steps = checkpointed(numbered.select("symbol", "minute_ms", "n", "step"))
     usual = steps.groupBy("symbol").agg(F.avg(F.abs("step")).alias("usual"))
     move = F.asinh(F.coalesce(F.try_divide("step", "usual"), F.lit(0.0))).alias("move")
-    return steps.join(usual, "symbol").select("symbol", "minute_ms", "n", move)
+    measured = attach(steps, usual, ["symbol"], time="minute_ms")
+    return measured.select("symbol", "minute_ms", "n", move)
 
 
-def to_sequences(moves: DataFrame) -> DataFrame:
+def to_sequences(moves: DataFrame, stretch_candles: int = 500) -> DataFrame:
     """One stored row for each stretch of a few hundred of a symbol's candles, as arrays."""
     cores = moves.sparkSession.sparkContext.defaultParallelism
     stretches = (
-        moves.withColumn("stretch", floor_div("n", _SEQUENCE_CANDLES))
+        moves.withColumn("stretch", floor_div("n", stretch_candles))
         .repartition(cores, "symbol", "stretch")
         .groupBy("symbol", "stretch")
         .agg(F.sort_array(F.collect_list(F.struct("minute_ms", "move"))).alias("steps"))
     )
-    return checkpointed(stretches.select("symbol", "steps.minute_ms", "steps.move"))
+    return checkpointed(stretches.select("symbol", "stretch", "steps.minute_ms", "steps.move"))
 
 
 def fit_regimes(sequences: DataFrame, max_passes: int = 25, tolerance: float = 1e-4) -> RegimeModel:
@@ -165,13 +202,14 @@ def fit_regimes(sequences: DataFrame, max_passes: int = 25, tolerance: float = 1
         counts += prior.as_counts()
         model, per_candle = RegimeModel.from_counts(counts), log_likelihood / counts[:, 1].sum()
         if per_candle - best < tolerance:
-            break
+            return model
         best = per_candle
+    warnings.warn(f"The regime model did not converge in {max_passes} passes")
     return model
 
 
 def label_regimes(sequences: DataFrame, model: RegimeModel) -> DataFrame:
-    """Every candle's most probable regime given its whole stretch: hindsight, not a signal.
+    """Every candle's most probable regime given its whole history: hindsight, not a signal.
 
     ``trend_sign`` is 1 in a rising trend, -1 in a falling one and otherwise 0.
     """
@@ -179,8 +217,8 @@ def label_regimes(sequences: DataFrame, model: RegimeModel) -> DataFrame:
 
     def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for stretches in _in_chunks(batches):
-            moves = stretches["move"].to_list()
-            states = model.smooth(moves)[0]
+            moves, past, future = _with_context(stretches)
+            states = model.smooth(moves, past, future)[0]
             chances = states @ membership
             regime = np.array(REGIMES)[chances.argmax(axis=1)]
             sign = np.where(regime == "trending", np.sign(states @ _DRIFT_SIGNS), 0)
@@ -195,7 +233,42 @@ def label_regimes(sequences: DataFrame, model: RegimeModel) -> DataFrame:
                 }
             )
 
-    return sequences.mapInPandas(label, _LABELLED)
+    return _with_messages(sequences, model).mapInPandas(label, _LABELLED)
+
+
+def _with_messages(sequences: DataFrame, model: RegimeModel) -> DataFrame:
+    """Add what the ``past`` and the ``future`` of its symbol imply for each stretch."""
+    numbers = ArrayType(DoubleType())
+
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for stretches in _in_chunks(batches):
+            matrices = model.transfers(stretches["move"].to_list())
+            yield stretches[_STRETCH.names].assign(transfer=list(map(np.ravel, matrices)))
+
+    def walk(stretches: pd.DataFrame) -> pd.DataFrame:
+        stretches = stretches.sort_values("stretch")
+        matrices = np.stack(stretches["transfer"]).reshape(-1, STATES, STATES)
+
+        def passed(through: np.ndarray, first: np.ndarray) -> Messages:
+            steps = accumulate(through, lambda at, m: at @ m / (at @ m).sum(), initial=first)
+            return [None, *list(steps)[1:]]
+
+        past = passed(matrices[:-1], model.start)
+        future = passed(matrices[:0:-1].swapaxes(1, 2), np.ones(STATES))[::-1]
+        return stretches[_STRETCH.names].assign(past=past, future=future)
+
+    messages = (
+        sequences.drop("minute_ms")
+        .mapInPandas(summarise, struct(*_STRETCH, transfer=numbers))
+        .groupBy("symbol")
+        .applyInPandas(walk, struct(*_STRETCH, past=numbers, future=numbers))
+    )
+    cores = sequences.sparkSession.sparkContext.defaultParallelism
+    return sequences.repartition(cores, *_STRETCH.names).join(messages, _STRETCH.names)
+
+
+def _with_context(stretches: pd.DataFrame) -> tuple[list[np.ndarray], Messages, Messages]:
+    return tuple(stretches[name].to_list() for name in ("move", "past", "future"))
 
 
 def _drift_and_noise(mean: float, mean_square: float) -> tuple[float, float]:
@@ -212,10 +285,11 @@ def _summed_counts(sequences: DataFrame, model: RegimeModel) -> tuple[np.ndarray
     nothing = np.zeros(np.prod(shape) + 1)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = (model.expected_counts(some["move"].to_list()) for some in _in_chunks(batches))
+        parts = (model.expected_counts(*_with_context(some)) for some in _in_chunks(batches))
         yield pd.DataFrame({"sums": [sum((np.append(*part) for part in parts), nothing)]})
 
-    tasks = sequences.select("move").mapInPandas(count, "sums array<double>").collect()
+    informed = _with_messages(sequences, model).select("move", "past", "future")
+    tasks = informed.mapInPandas(count, "sums array<double>").collect()
     totals = sum((task.sums for task in tasks), nothing)
     return totals[:-1].reshape(shape), totals[-1]
 

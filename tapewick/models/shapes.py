@@ -1,6 +1,7 @@
 """Typical candle shapes, by where open and close lie between low and high."""
 
 import math
+import warnings
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -66,6 +67,7 @@ def _refine(points: DataFrame, centres: list[Centre], clusters: int) -> list[Cen
         if not spare and moved <= _TOLERANCE:
             return [centres[number] for number in sorted(means)]
         centres = sorted([*means.values(), *spare])
+    warnings.warn(f"The candle shapes did not converge in {_MAX_REFINEMENTS} steps")
     return centres
 
 

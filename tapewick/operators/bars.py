@@ -10,11 +10,11 @@ from tapewick.functions import ohlc
 from tapewick.functions.columns import floor_div, quotient
 from tapewick.operators.breakouts import Breaks, RangeCovered, map_breakouts
 from tapewick.operators.candles import FIGURES, PRICES
-from tapewick.operators.joins import lookup
+from tapewick.operators.joins import attach
 from tapewick.operators.series import BLOCK, running_count, running_sum
 from tapewick.operators.trades import SYMBOL_DAY, priced, tape, with_day
 from tapewick.schemas import struct
-from tapewick.session import broadcast_if_small
+from tapewick.session import checkpointed
 
 BAR = ("bar_no", "first_ms", "last_ms", *FIGURES)
 
@@ -40,17 +40,19 @@ def volume_bars(trades: DataFrame, per_day: int = 50) -> DataFrame:
     """
     days = tape(trades, SYMBOL_DAY)
 
-    def daily_totals(units: Column) -> DataFrame:
-        totals = days.rows.groupBy(*SYMBOL_DAY).agg(F.try_sum(units).alias("day_units"))
-        return broadcast_if_small(totals)
+    def block_totals(units: Column) -> DataFrame:
+        day_units = F.try_sum(F.coalesce(F.try_sum(units), F.lit(2**63 - 1)))
+        day = Window.partitionBy(*SYMBOL_DAY)
+        blocks = days.rows.groupBy(*days.block).agg(day_units.over(day).alias("day_units"))
+        return checkpointed(blocks)
 
     # Longs are several times faster than decimals, which only days of billions of coins need.
     units = _units_as_long()
-    totals = daily_totals(units)
+    totals = block_totals(units)
     if not totals.where(F.isnull(F.try_multiply("day_units", F.lit(2 * per_day)))).isEmpty():
         units = _units_as_decimal()
-        totals = daily_totals(units)
-    rows = lookup(days.running(so_far=running_sum(units)).rows, totals, SYMBOL_DAY)
+        totals = block_totals(units)
+    rows = days.running(so_far=running_sum(units)).rows.join(totals, days.block)
     earlier = F.col("so_far") - units
     return _bars(rows, SYMBOL_DAY, quotient(earlier * per_day, F.col("day_units")), "so_far")
 
@@ -102,9 +104,16 @@ def downsample(trades: DataFrame, pixels: int = 500) -> DataFrame:
     """
     used = priced(trades)
     spans = used.groupBy("symbol").agg(
-        F.min("time_ms").alias("start"), (F.max("time_ms") - F.min("time_ms") + 1).alias("length")
+        F.min("time_ms").alias("start"), F.max("time_ms").alias("end")
     )
-    pixel = quotient((F.col("time_ms") - F.col("start")) * pixels, F.col("length")).cast("int")
+
+    def pixel_in(number_type: str) -> Column:
+        at, start, end = (F.col(name).cast(number_type) for name in ("time_ms", "start", "end"))
+        return quotient((at - start) * pixels, end - start + 1).cast("int")
+
+    # Only a time in a wrong unit stretches a line beyond what longs can divide.
+    fits = F.try_subtract("end", "start") < 2**62 // pixels
+    pixel = F.when(fits, pixel_in("long")).otherwise(pixel_in("decimal(20, 0)"))
     chosen = [
         F.min(ohlc.trade_position()),
         F.max(ohlc.trade_position()),
@@ -113,7 +122,7 @@ def downsample(trades: DataFrame, pixels: int = 500) -> DataFrame:
     ]
     points = [F.struct(t["time_ms"].alias("time_ms"), t["price"].alias("price")) for t in chosen]
     return (
-        lookup(used, broadcast_if_small(spans), ["symbol"])
+        attach(used, spans, ["symbol"])
         .groupBy(pixel.alias("pixel"), "symbol")
         .agg(F.array_distinct(F.array(*points)).alias("points"))
         .select("symbol", "pixel", F.inline("points"))
@@ -131,7 +140,7 @@ def volume_profile(trades: DataFrame, bins: int = 24) -> DataFrame:
     bin_no = F.when(span > 0, step).otherwise(0).cast("int")
     day_volume = F.sum("volume").over(Window.partitionBy(SYMBOL_DAY))
     return (
-        lookup(used, broadcast_if_small(ranges), SYMBOL_DAY)
+        attach(used, ranges, SYMBOL_DAY)
         .groupBy(*SYMBOL_DAY, bin_no.alias("bin_no"), (low + bin_no * span / bins).alias("bin_low"))
         .agg(F.count("*").alias("trade_count"), F.sum("quantity").alias("volume"))
         .withColumn("share", F.col("volume") / day_volume)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapewick.functions import ohlc
-from tapewick.functions.columns import each, floor_to
+from tapewick.functions.columns import floor_to
 from tapewick.functions.times import MINUTE, WEEK
 from tapewick.operators.series import Series, running_sum, windowed
 from tapewick.operators.trades import priced, timed
@@ -57,10 +57,12 @@ def history(minute_candles: DataFrame, *columns: str) -> Series:
 def at_intervals(trades: DataFrame, intervals_minutes: Sequence[int]) -> DataFrame:
     """Candles of several lengths from one pass over the trades."""
     finest = candles(trades, math.gcd(*intervals_minutes) * MINUTE, "start_ms")
-    copies = finest.withColumn("interval_minutes", each(sorted(set(intervals_minutes))))
-    width = F.col("interval_minutes").cast("long") * MINUTE
+    lengths = sorted(set(intervals_minutes))
+    starts = F.array(*(floor_to("start_ms", minutes * MINUTE) for minutes in lengths))
+    places = F.explode(F.map_from_arrays(F.lit(lengths), starts)).alias("interval_minutes", "at")
     return (
-        copies.groupBy(floor_to("start_ms", width).alias("start_ms"), "symbol", "interval_minutes")
+        finest.select("*", places)
+        .groupBy(F.col("at").alias("start_ms"), "symbol", "interval_minutes")
         .agg(*ohlc.from_candles())
         .withColumns(ohlc.ends())
         .select("symbol", "interval_minutes", "start_ms", *FIGURES)

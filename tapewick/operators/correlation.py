@@ -52,11 +52,15 @@ def correlations(
     """The Pearson correlation of every two symbols over the hours in which both have a return.
 
     Joining returns on the hour would make a row for every pair and hour. Instead the matrix is
-    cut into tiles that tasks work out with NumPy, and only each pair's moments are merged.
+    cut into tiles that tasks work out with NumPy. A history of one span is finished there, so a
+    filter on the result drops pairs before any shuffle; a longer one merges each pair's moments.
     The correlation is null where either symbol's return is constant.
     """
     returns = returns.where(F.isnotnull("log_return"))
-    symbols = returns.agg(F.approx_count_distinct("symbol")).first()[0]
+    extent = F.approx_count_distinct("symbol"), F.min("hour_ms"), F.max("hour_ms")
+    symbols, first_ms, last_ms = (value or 0 for value in returns.agg(*extent).first())
+    is_one_span = last_ms - first_ms < hours_per_span * HOUR
+    span = F.lit("all") if is_one_span else floor_div("hour_ms", hours_per_span * HOUR)
     bands = max(_MIN_BANDS, math.ceil(symbols / _SYMBOLS_PER_BAND))
     moments = (
         returns.withColumn("band", F.pmod(F.hash("symbol"), F.lit(bands)))
@@ -64,12 +68,20 @@ def correlations(
         .groupBy(
             F.least("band", "other").alias("band_1"),
             F.greatest("band", "other").alias("band_2"),
-            floor_div("hour_ms", hours_per_span * HOUR).alias("span"),
+            span.alias("span"),
         )
         .applyInPandas(_tile_moments, _MOMENTS)
     )
 
     pair, hours = Window.partitionBy("symbol_a", "symbol_b"), F.col("hours")
+    if is_one_span:
+        return moments.where(hours >= min_hours).selectExpr(
+            "symbol_a",
+            "symbol_b",
+            "hours AS shared_hours",
+            "if(low_a < high_a AND low_b < high_b,"
+            " try_divide(products, sqrt(squares_a) * sqrt(squares_b)), NULL) AS correlation",
+        )
 
     def shift(side: str) -> Column:
         mean = F.col(f"mean_{side}")

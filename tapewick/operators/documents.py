@@ -19,7 +19,9 @@ from tapewick.functions.columns import (
 from tapewick.functions.times import (
     MINUTE,
     SECOND,
+    calendar_timestamp,
     document_time,
+    in_calendar,
     parse_document_time,
     zoneless_to_ms,
 )
@@ -30,6 +32,12 @@ from tapewick.schemas import DASHBOARD_NAMES, DOCUMENT
 PRICE_FIELDS = ("open_price", "high_price", "low_price", "close_price")
 FIGURE_FIELDS = (*PRICE_FIELDS, "volume", "trade_count")
 
+_TIME_FIELDS = {
+    "minute_ms": "time_window.start_time",
+    "open_ms": "open_time",
+    "close_ms": "close_time",
+}
+
 
 def to_documents(
     candles: DataFrame, *extra: Column | str, text_times: bool, width_ms: int = MINUTE
@@ -40,25 +48,25 @@ def to_documents(
     an earlier trade arrives late, and leave a stale document behind.
     """
     start = F.col("minute_ms")
-
-    def trade_time(name: str) -> Column:
-        return document_time(name) if text_times else F.timestamp_millis(floor_to(name, SECOND))
-
+    opened, closed = floor_to("first_ms", SECOND), floor_to("last_ms", SECOND)
+    trade_time = document_time if text_times else calendar_timestamp
+    numbers = F.struct(start, opened.alias("open_ms"), closed.alias("close_ms"))
     return candles.select(
         F.concat_ws("|", "symbol", document_time(start)).alias("doc_id"),
         "symbol",
         F.struct(
-            F.timestamp_millis(start).alias("start_time"),
-            F.timestamp_millis(start + width_ms).alias("end_time"),
+            calendar_timestamp(start).alias("start_time"),
+            calendar_timestamp(F.try_add(start, F.lit(width_ms))).alias("end_time"),
         ).alias("time_window"),
         F.col("open").alias("open_price"),
-        trade_time("first_ms").alias("open_time"),
+        trade_time(opened).alias("open_time"),
         F.col("high").alias("high_price"),
         F.col("low").alias("low_price"),
         F.col("close").alias("close_price"),
         "volume",
-        trade_time("last_ms").alias("close_time"),
+        trade_time(closed).alias("close_time"),
         "trade_count",
+        F.when(~in_calendar(start), numbers).alias("far_times"),
         *extra,
     )
 
@@ -69,9 +77,15 @@ def to_candles(documents: DataFrame, *extra: Column | str) -> DataFrame:
     return placed(documents).select("symbol", "minute_ms", *prices, "volume", "trade_count", *extra)
 
 
+def time_of(documents: DataFrame, name: str) -> Column:
+    """A document's ``minute_ms``, ``open_ms`` or ``close_ms``, in or outside the calendar."""
+    far = [f"far_times.{name}"] if "far_times" in documents.columns else []
+    return F.coalesce(F.unix_millis(_TIME_FIELDS[name]), *far)
+
+
 def placed(documents: DataFrame) -> DataFrame:
     """The documents that name a symbol and a minute, with that minute as ``minute_ms``."""
-    minutes = documents.withColumn("minute_ms", F.unix_millis("time_window.start_time"))
+    minutes = documents.withColumn("minute_ms", time_of(documents, "minute_ms"))
     return minutes.where(F.isnotnull("symbol") & F.isnotnull("minute_ms"))
 
 
@@ -206,4 +220,4 @@ def _instant(value: Column, stored: DataType) -> Column:
         return parse_document_time(value)
     if stored == TimestampNTZType():
         return F.timestamp_millis(zoneless_to_ms(value))
-    return F.timestamp_millis(value) if stored == LongType() else value
+    return calendar_timestamp(value) if stored == LongType() else value

@@ -5,6 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapewick.functions.columns import floor_div
+from tapewick.functions.times import HOUR
+from tapewick.session import checkpointed, is_small
+
 
 def lookup(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """``rows.join(side, keys, how)`` for a small ``side`` whose keys have the same types.
@@ -17,3 +21,19 @@ def lookup(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "in
     same_keys = [F.col(own).between(F.col(other), F.col(other)) for own, other in theirs.items()]
     joined = rows.join(side.withColumnsRenamed(theirs), [same_hash, *same_keys], how)
     return joined.drop(*theirs.values())
+
+
+def attach(
+    rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "inner", time: str = "time_ms"
+) -> DataFrame:
+    """``lookup`` for a ``side`` of unknown size, where one key may hold a large share of ``rows``.
+
+    The side is counted, and broadcast if it is small. Otherwise its rows are copied for every hour
+    in which their key occurs, so that a busy key is shuffled to many tasks.
+    """
+    side = checkpointed(side)
+    if is_small(side):
+        return lookup(rows, F.broadcast(side), keys, how)
+    hourly = rows.withColumn("_hour", floor_div(time, HOUR))
+    copies = checkpointed(hourly.select(*keys, "_hour").distinct().join(side, list(keys)))
+    return lookup(hourly, copies, [*keys, "_hour"], how).drop("_hour")

@@ -27,7 +27,7 @@ def watermark_loss(
     clocks = used.groupBy("delivery").agg(F.max(F.max("time_ms")).over(earlier).alias("latest_ms"))
 
     def outcome(delay: int) -> Column:
-        too_late = minute + (1 + delay) * MINUTE <= F.col("latest_ms")
+        too_late = F.try_add(minute, F.lit((1 + delay) * MINUTE)) <= F.col("latest_ms")
         return F.struct(F.lit(delay).alias("delay_minutes"), F.count_if(too_late).alias("dropped"))
 
     return (
@@ -47,12 +47,15 @@ def watermark_loss(
 
 
 def delivery_lag(messages: DataFrame) -> DataFrame:
-    """Per topic partition and hour of sending, how long after their trades messages went out."""
+    """Per topic partition and hour of sending, how long after their trades messages went out.
+
+    A trade timed outside the calendar has no lag; such messages are counted as ``mistimed``.
+    """
     sent = F.unix_millis("sent_at")
-    lag = sent - F.col("time_ms")
+    lag = sent - F.when(in_calendar("time_ms"), F.col("time_ms"))
     return (
         check_messages(messages)
-        .where(F.isnull("reason") & in_calendar("time_ms"))
+        .where(F.isnull("reason"))
         .groupBy("partition_no", floor_to(sent, HOUR).alias("hour_ms"))
         .agg(
             F.count("*").alias("messages"),
@@ -60,5 +63,6 @@ def delivery_lag(messages: DataFrame) -> DataFrame:
             F.max(lag).alias("max_lag_ms"),
             F.count_if(lag > MINUTE).alias("over_a_minute"),
             F.count_if(lag > HOUR).alias("over_an_hour"),
+            F.count_if(lag.isNull()).alias("mistimed"),
         )
     )

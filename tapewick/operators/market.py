@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tapewick.functions import ohlc
-from tapewick.functions.columns import floor_to
+from tapewick.functions.columns import floor_div, floor_to
 from tapewick.functions.times import HOUR, SECOND
 from tapewick.operators.bars import taker_side
 from tapewick.operators.candles import priced_candles
-from tapewick.operators.joins import lookup
-from tapewick.operators.series import Series, running_count, running_max, running_sum, windowed
+from tapewick.operators.joins import attach, lookup
+from tapewick.operators.series import Series, overlapping, running_count, running_max, running_sum
 from tapewick.operators.trades import SYMBOL_DAY, TRADE_ORDER, priced, tape, with_day
 from tapewick.session import broadcast_if_small, checkpointed, is_small
 
@@ -77,7 +77,7 @@ def max_drawdown(trades: DataFrame) -> DataFrame:
     has_copy = F.count_if(position == trough) > 1
     figures = ("peak_price", "trough_ms", "trough_price")
     return (
-        lookup(used, broadcast_if_small(_troughs(used)), ["symbol"])
+        attach(used, _troughs(used), ["symbol"])
         .where(F.col("price") >= peak)
         .withColumns({"trough_ms": trough["time_ms"], "trough_price": trough["price"]})
         .groupBy("symbol", *figures)
@@ -93,15 +93,15 @@ def max_drawdown(trades: DataFrame) -> DataFrame:
 def markouts(trades: DataFrame, horizons_s: Sequence[int] = (1, 10, 60, 300)) -> DataFrame:
     """Where the price stood some seconds after takers' buys and sells, per symbol.
 
-    Later prices are looked up on one closing price per millisecond, so the clock, not the number
-    of trades, bounds a window. Fills of one side, price and millisecond share their outcome, and
-    are summed before the lookup. A horizon that ends after the symbol's last trade is not measured.
+    Fills of one side, price and millisecond share their outcome and are summed first, so the clock
+    and the price levels, not the number of trades, bound a window. The same rows supply the later
+    prices, without a join. A horizon that ends after the symbol's last trade is not measured.
     """
     used = priced(trades)
 
     def later(window: WindowSpec) -> dict[str, Column]:
         frames = {h: window.rangeBetween(Window.unboundedPreceding, h * SECOND) for h in horizons_s}
-        return {f"after_{h}": F.last("close").over(frame) for h, frame in frames.items()}
+        return {f"after_{h}": F.last("close", True).over(frame) for h, frame in frames.items()}
 
     def fills_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("fills")).otherwise(0))
@@ -118,16 +118,24 @@ def markouts(trades: DataFrame, horizons_s: Sequence[int] = (1, 10, 60, 300)) ->
             (F.sum(weight * (then / price)) / F.sum(weight)).alias("mean_ratio"),
         )
 
-    closes = used.groupBy("time_ms", "symbol").agg(ohlc.last_price().alias("close"))
-    reach = max(horizons_s) * SECOND
-    ahead = windowed(closes, ["symbol"], "time_ms", later, width=max(HOUR, reach), after=reach)
-    ends = used.groupBy("symbol").agg(F.max("time_ms").alias("end_ms"))
+    levels = used.groupBy("time_ms", "symbol", "is_buyer_maker", "price").agg(
+        F.count("*").alias("fills"),
+        F.sum("quantity").alias("quantity"),
+        F.max(F.isnull("id")).alias("no_id"),
+        F.max("id").alias("last_id"),
+    )
+    reach, stretch = max(horizons_s) * SECOND, Window.partitionBy("symbol", "_stretch")
+    in_order = stretch.orderBy("time_ms", "no_id", F.expr("if(no_id, 0, last_id)"), "price")
+    is_last = ~F.lead("time_ms").over(in_order).eqNullSafe(F.col("time_ms"))
+    ends = used.groupBy("symbol", floor_div("time_ms", max(HOUR, reach)).alias("_stretch")).agg(
+        F.max(F.max("time_ms")).over(Window.partitionBy("symbol")).alias("end_ms")
+    )
     return (
-        used.where(F.isnotnull("is_buyer_maker"))
-        .groupBy("time_ms", "symbol", "is_buyer_maker", "price")
-        .agg(F.count("*").alias("fills"), F.sum("quantity").alias("quantity"))
-        .join(ahead, ["time_ms", "symbol"])
-        .transform(lookup, broadcast_if_small(ends), ["symbol"])
+        overlapping(levels, "time_ms", max(HOUR, reach), after=reach)
+        .withColumn("close", F.when(is_last, F.col("price")))
+        .withColumns(later(stretch.orderBy("time_ms")))
+        .where("_own AND is_buyer_maker IS NOT NULL")
+        .join(ends, ["symbol", "_stretch"])
         .groupBy("symbol", taker_side().alias("side"))
         .agg(F.array(*map(outcome, horizons_s)).alias("outcomes"))
         .select("symbol", "side", F.inline("outcomes"))

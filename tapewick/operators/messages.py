@@ -6,16 +6,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from tapewick.functions.columns import evaluated_once, floor_to
+from tapewick.functions.columns import evaluated_once
 from tapewick.functions.text import (
+    escaped,
     from_latin1,
     from_utf8,
     is_json_object,
     parse_field,
     parse_json,
     to_latin1,
+    unescaped,
 )
-from tapewick.functions.times import SECOND, parse_message_time
+from tapewick.functions.times import message_time, message_time_to_ms, parse_message_time
 from tapewick.schemas import MESSAGE, TRADE_FIELDS
 
 # The payload's field for each trade column. Other publishers write the spaces as underscores.
@@ -29,11 +31,6 @@ WIRE_NAMES = {
     "is_best_match": "IS BEST MATCH",
 }
 _UNDERSCORED_NAMES = {name: wire.replace(" ", "_") for name, wire in WIRE_NAMES.items()}
-_WIRE_OPTIONS = {
-    "ignoreNullFields": "true",
-    "timeZone": "UTC",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss'.000Z'",
-}
 
 POSITION = ("partition_no", "msg_offset")
 
@@ -51,14 +48,19 @@ def encode_trades(
     """
     values = {name: F.col(name) for name in WIRE_NAMES}
     if not exact_times:
-        values["time_ms"] = F.timestamp_millis(floor_to("time_ms", SECOND))
+        values["time_ms"] = message_time("time_ms")
     names = _UNDERSCORED_NAMES if exact_times else WIRE_NAMES
     record = F.struct(*(value.alias(names[name]) for name, value in values.items()))
     # Numbers, flags and times are all ASCII, so the payload's bytes are Latin-1 as they stand.
-    payload = F.to_json(record, _WIRE_OPTIONS).cast("binary")
+    payload = F.to_json(record, {"ignoreNullFields": "true"}).cast("binary")
     return trades.select(to_latin1(key).alias("msg_key"), payload.alias("msg_value"))
 
 
+def encode_reversibly(trades: DataFrame) -> DataFrame:
+    """``encode_trades`` with keys in which symbols beyond Latin-1 are escaped, not made ``?``."""
+    return encode_trades(trades, escaped("symbol"))
+
+
 def encode_text(rows: DataFrame, text: str = "value") -> DataFrame:
     """One UTF-8 message without key per row, as ``as_text`` reads it back."""
     no_key = F.lit(None).cast("binary")
@@ -83,8 +85,8 @@ def published_trades(messages: DataFrame, fields: Sequence[str] = _PLAIN_FIELDS)
 
     Symbol and time are always read; naming only the other ``fields`` needed saves parsing.
     """
-    time_ms = F.unix_millis(F.col("time_text").try_cast("timestamp"))
-    trades = unpack_published(messages, fields).withColumn("time_ms", time_ms)
+    restored = {"msg_key": unescaped("msg_key"), "time_ms": message_time_to_ms(F.col("time_text"))}
+    trades = unpack_published(messages, fields).withColumns(restored)
     return trades.withColumnRenamed("msg_key", "symbol").drop("payload", "time_text")
 
 

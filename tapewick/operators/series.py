@@ -18,8 +18,8 @@ from pyspark.sql.types import StructType
 
 from tapewick.functions.columns import column, floor_div
 from tapewick.functions.times import HOUR
-from tapewick.operators.joins import lookup
-from tapewick.session import broadcast_if_small, checkpointed, is_small, stored
+from tapewick.operators.joins import attach, lookup
+from tapewick.session import broadcast_if_small, checkpointed, stored
 
 MAX_BLOCK_ROWS = "spark.tapewick.maxBlockRows"
 
@@ -218,6 +218,8 @@ class Series:
         blocks = self.rows.groupBy(*block)
         if entries is None:
             return blocks.applyInArrow(lambda rows: run(rows), result)
+        # Fresh names let ``entries`` derive from the same rows without being taken for them.
+        entries = entries.toDF(*entries.columns)
         return blocks.cogroup(entries.groupBy(*block)).applyInArrow(
             lambda rows, entry: run(rows, next(iter(entry.to_pylist()), None)), result
         )
@@ -263,7 +265,7 @@ def _cut_by_time(
     hours = limit / _HEADROOM / F.col("_busiest_hour")
     width = F.when(hours >= 1, F.floor(hours) * HOUR).otherwise(F.ceil(hours * HOUR))
     widths = busy.select(*keys, width.alias("_width"))
-    measured = lookup(rows, F.broadcast(widths) if is_small(busy) else widths, keys, "left")
+    measured = attach(rows, widths, keys, "left", time)
     start = F.col(time) - F.pmod(time, F.greatest("_width", F.lit(HOUR))) % F.col("_width")
     return _sliced(measured, F.coalesce(start, F.lit(0))).drop("_width")
 

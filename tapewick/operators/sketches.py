@@ -47,16 +47,17 @@ def daily_summaries(trades: DataFrame, precision_bits: int = 16) -> DataFrame:
     """
     sketch = F.hll_sketch_agg(F.xxhash64("symbol", "id"), precision_bits)
     return (
-        timed(trades)
+        with_day(timed(trades))
         .where(F.isnotnull("id"))
-        .groupBy(utc_date("time_ms").alias("trade_date"))
+        .groupBy("day_ms")
         .agg(F.count("*").alias("row_count"), sketch.alias("sketch"))
+        .select(utc_date("day_ms").alias("trade_date"), "row_count", "sketch")
     )
 
 
 def distinct_trades(summaries: DataFrame) -> DataFrame:
     """Rows and estimated distinct trades for each date and for ``all``, from summaries alone."""
-    periods = F.explode(F.array(F.col("trade_date").cast("string"), F.lit("all")))
+    periods = F.explode(F.array("trade_date", F.lit("all")))
     return (
         summaries.withColumn("period", periods)
         .groupBy("period")

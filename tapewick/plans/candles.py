@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapewick.functions.times import MINUTE
 from tapewick.jobs import indexing, refresh
 from tapewick.operators import candles
 from tapewick.operators.candles import FIGURES
@@ -38,8 +39,8 @@ def batch_candles_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
     index = FolderIndex(spark, work_folder(spark, "index"))
     indexing.index_candles(tables.trades(spark, data_dir), index)
     fields = ("idx", "open_time", "close_time")
-    end = F.unix_millis("time_window.end_time").alias("end_ms")
-    stored = to_candles(index.read(), end, *fields)
+    end = F.coalesce(F.unix_millis("time_window.end_time"), F.try_add("minute_ms", F.lit(MINUTE)))
+    stored = to_candles(index.read(), end.alias("end_ms"), *fields)
     return stored.select("symbol", "minute_ms", "end_ms", *FIGURES, *fields)
 
 
@@ -51,9 +52,11 @@ FROM {sql.TIMED} GROUP BY 1, 2
 
 
 def candles_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build a stored candle table delivery by delivery, repairing what late trades touch."""
+    """Build a stored candle table in one run per delivery, repairing what late trades touch."""
     table = refresh.candle_table(spark, work_folder(spark, "candles"))
-    refresh.refresh_candles(tables.trades(spark, data_dir), table)
+    trades = tables.trades(spark, data_dir)
+    for (delivery,) in trades.select("delivery").distinct().orderBy("delivery").toLocalIterator():
+        refresh.refresh_candles(trades.where(F.col("delivery") == delivery), table)
     return table.read().select("symbol", "minute_ms", *FIGURES, "first_delivery", "last_delivery")
 
 

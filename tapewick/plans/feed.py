@@ -106,8 +106,13 @@ DELIVERY_LAG_SQL = f"""
 SELECT partition_no, {sql.floor("epoch_ms(sent_at)", 3_600_000)} AS hour_ms, count(*) AS messages,
     avg(lag_ms) AS mean_lag_ms, max(lag_ms) AS max_lag_ms,
     count(*) FILTER (lag_ms > 60000) AS over_a_minute,
-    count(*) FILTER (lag_ms > 3600000) AS over_an_hour
-FROM (SELECT *, epoch_ms(sent_at) - time_ms AS lag_ms FROM {sql.FEED_TRADES}) GROUP BY 1, 2
+    count(*) FILTER (lag_ms > 3600000) AS over_an_hour, messages - count(lag_ms) AS mistimed
+FROM (
+    SELECT *, epoch_ms(sent_at)
+        - if(time_ms BETWEEN -62135596800000 AND 253402300799999, time_ms, NULL) AS lag_ms
+    FROM {sql.FEED_TRADES}
+)
+GROUP BY 1, 2
 """
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tapewick.jobs.indexing import repair_candles
 from tapewick.operators.candles import FIGURES
-from tapewick.operators.documents import to_candles
+from tapewick.operators.documents import time_of, to_candles
 from tapewick.plans import sql
 from tapewick.session import work_folder
 from tapewick.sources import files, tables
@@ -28,7 +28,7 @@ def _deliveries(spark: SparkSession, data_dir: str) -> AbstractContextManager[Re
 
 
 def _with_trade_times(documents: DataFrame, *extra: str) -> DataFrame:
-    times = [F.unix_millis(f"{end}_time").alias(f"{end}_ms") for end in ("open", "close")]
+    times = [time_of(documents, name).alias(name) for name in ("open_ms", "close_ms")]
     return to_candles(documents, *times, *extra)
 
 

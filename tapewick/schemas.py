@@ -50,6 +50,7 @@ INSTRUMENT = struct(
 )
 
 # A candle as an index document. Some indexes lack idx or hold the two trade times as text.
+# A candle outside the years 1 to 9999 has no timestamps, and holds its times in far_times instead.
 DOCUMENT = struct(
     doc_id=StringType(),
     symbol=StringType(),
@@ -63,6 +64,7 @@ DOCUMENT = struct(
     close_time=TimestampType(),
     trade_count=LongType(),
     idx=LongType(),
+    far_times=struct(minute_ms=LongType(), open_ms=LongType(), close_ms=LongType()),
 )
 
 # What dashboards call these fields in a search index.

@@ -7,12 +7,11 @@ these sinks belongs to one job.
 """
 
 import json
-import math
 import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from tapewick.schemas import struct
@@ -39,8 +38,7 @@ class BatchLog:
         return files.exists(self.spark, f"{self.folder(batch)}/_SUCCESS")
 
     def write(self, rows: DataFrame, batch: int) -> None:
-        marked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-        files.parquet_writer(rows).save(self.folder(batch), mode="overwrite", **marked)
+        files.parquet_writer(rows).save(self.folder(batch), mode="overwrite")
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default all, with their number in ``batch``."""
@@ -50,97 +48,12 @@ class BatchLog:
         return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
 
 
-class KeyedTable:
-    """A table in which a written row replaces all earlier rows with its key.
-
-    An upsert writes only the changed rows; readers lay them over the latest snapshot. After
-    ``compact_after`` upserts a new snapshot is taken, so reads never face a long history.
-    Nothing is deleted; all but the last two snapshots and their changes may be cleared away.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        keys: Sequence[str],
-        compact_after: int = 100,
-    ):
-        self.spark = spark
-        self.path = path
-        self.schema = schema
-        self.keys = list(keys)
-        self.compact_after = compact_after
-        self._snapshots = BatchLog(spark, f"{path}/snapshots", schema)
-
-    def version(self) -> int | None:
-        """The number of the last complete write, or None if there was none."""
-        snapshot, changes = self._generation()
-        return max(snapshot + changes.batches(), default=None)
-
-    def next_version(self) -> int:
-        version = self.version()
-        return 0 if version is None else version + 1
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the table."""
-        self._snapshots.write(rows.select(*self.schema.names), self.next_version())
-
-    def upsert(self, rows: DataFrame, version: int) -> None:
-        """Write at most one row per key as ``version``; only the last version may be repeated."""
-        latest = self.version()
-        if latest is not None and version < latest:
-            raise ValueError(f"{self.path} is past version {version}; is this another job's table?")
-        _, changes = self._generation(before=version)
-        if version == latest and not changes.has(version):
-            raise ValueError(f"{self.path} was replaced as version {version}; use a later one")
-        changes.write(rows.select(*self.schema.names), version)
-        if len(changes.batches()) >= self.compact_after:
-            self.compact()
-
-    def changed_by(self, version: int) -> DataFrame:
-        """The rows that one upsert wrote."""
-        _, changes = self._generation(before=version)
-        return changes.read([version]).drop("batch")
-
-    def read(self, before: float = math.inf, among: DataFrame | None = None) -> DataFrame:
-        """The current rows, or the rows as they stood before a version.
-
-        With ``among``, only the keys that occur in those rows are resolved.
-        """
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if among is None else rows.join(among.select(self.keys), self.keys, "semi")
-
-        snapshot, changes = self._generation(before)
-        versions = [version for version in changes.batches() if version < before]
-        if not versions:
-            return wanted(self._snapshots.read(snapshot)).select(*self.schema.names)
-        changed = current = wanted(changes.read(versions))
-        if len(versions) > 1:
-            values = F.struct(*(name for name in self.schema.names if name not in self.keys))
-            newest = changed.groupBy(*self.keys).agg(F.max_by(values, "batch").alias("row"))
-            current = newest.select(*self.keys, "row.*")
-        current = current.select(*self.schema.names)
-        if not snapshot:
-            return current
-        untouched = self._without_keys_of(wanted(self._snapshots.read(snapshot)), changed)
-        return current.unionByName(untouched.drop("batch"))
-
-    def compact(self) -> None:
-        """Fold the upserts since the last snapshot into a new one."""
-        _, changes = self._generation()
-        if versions := changes.batches():
-            self._snapshots.write(self.read(), versions[-1])
-
-    def _without_keys_of(self, rows: DataFrame, changed: DataFrame) -> DataFrame:
-        return rows.join(changed, self.keys, "left_anti")
-
-    def _generation(self, before: float = math.inf) -> tuple[list[int], BatchLog]:
-        """The latest snapshot, if there is one, and the log of the upserts after it."""
-        snapshot = [version for version in self._snapshots.batches() if version < before][-1:]
-        folder = f"{self.path}/changes/after-{snapshot[0] if snapshot else 'start'}"
-        return snapshot, BatchLog(self.spark, folder, self.schema)
+def job_identity(spark: SparkSession, checkpoint: str) -> str:
+    """A name for the job that keeps its progress in ``checkpoint``, the same in all its runs."""
+    path = f"{checkpoint}/identity"
+    if not files.exists(spark, path):
+        files.write_text(spark, path, uuid.uuid4().hex)
+    return files.read_text(spark, path)
 
 
 class Ledger:
@@ -150,7 +63,7 @@ class Ledger:
         self.spark = spark
         self.path = path
 
-    def record(self, step: int, **figures: float | None) -> None:
+    def record(self, step: int, **figures: object) -> None:
         if not files.exists(self.spark, self._file(step)):
             files.write_text(self.spark, self._file(step), json.dumps({"step": step, **figures}))
 
@@ -162,8 +75,8 @@ class Ledger:
 
     def last(self) -> dict:
         """What the last finished step recorded; empty if there is none."""
-        records = files.matching(self.spark, f"{self.path}/*.json")
-        return json.loads(files.read_text(self.spark, max(records))) if records else {}
+        record = files.last_matching(self.spark, f"{self.path}/*.json")
+        return json.loads(files.read_text(self.spark, record)) if record else {}
 
     def _file(self, step: int) -> str:
         return f"{self.path}/{step:012d}.json"

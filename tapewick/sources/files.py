@@ -4,7 +4,7 @@ import re
 import uuid
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -39,6 +39,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return filesystem.isFile(hadoop_path)
 
 
+def is_empty_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a folder exists and holds nothing but markers."""
+    filesystem, hadoop_path = locate(spark, path)
+    return filesystem.isDirectory(hadoop_path) and not any_matching(spark, f"{path}/[^_.]*")
+
+
 def is_on_local_disk(spark: SparkSession, path: str) -> bool:
     return locate(spark, path)[0].getUri().getScheme() == "file"
 
@@ -54,6 +60,13 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in filesystem.globStatus(hadoop_path) or ()]
 
 
+def last_matching(spark: SparkSession, pattern: str) -> str | None:
+    """The last of the matching paths in the order of their names."""
+    filesystem, hadoop_path = locate(spark, pattern)
+    found = filesystem.globStatus(hadoop_path)
+    return found[len(found) - 1].getPath().toString() if found else None
+
+
 def any_matching(spark: SparkSession, pattern: str) -> bool:
     filesystem, hadoop_path = locate(spark, pattern)
     return bool(filesystem.globStatus(hadoop_path))
@@ -86,6 +99,11 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def file_name() -> Column:
+    """The path of the file that a scanned row comes from."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """What a dataset that has not been written yet reads as."""
     return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
@@ -138,13 +156,13 @@ def spread(rows: DataFrame, *by: str, like: DataFrame | None = None) -> DataFram
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType, max_files: int | None = None
+    spark: SparkSession, path: str, schema: StructType, max_files: int | None = None, **options
 ) -> DataFrame:
     """Stored and newly arriving Parquet files as a stream; ``path`` may be a single file."""
     if is_file(spark, path):
         # A file stream takes a folder or a pattern, so name the file by a pattern of one choice.
         path = re.sub(r"([^/]+)$", r"{\1}", path)
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).options(**options)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(path)

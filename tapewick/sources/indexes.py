@@ -5,14 +5,17 @@ from collections.abc import Mapping
 from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from tapewick.operators.documents import time_of
 from tapewick.schemas import DASHBOARD_NAMES, DOCUMENT
 from tapewick.sources import files
-from tapewick.sources.batches import BatchLog, KeyedTable
+from tapewick.sources.batches import BatchLog
+from tapewick.sources.keyed import KeyedTable
+from tapewick.sources.lake import trade_date
 
 
 class FolderIndex:
@@ -25,6 +28,7 @@ class FolderIndex:
         self.spark = spark
         self.path = path
         self._schema_file = f"{path}/_schema.json"
+        self._table: KeyedTable | None = None
 
     def create(self, schema: StructType = DOCUMENT) -> None:
         """Make the index if it is missing. Until it has documents, it reads as ``schema``."""
@@ -47,19 +51,25 @@ class FolderIndex:
         keyed = self._with_minute(documents)
         self._keyed_table(keyed.schema).replace(keyed)
 
-    def upsert(self, documents: DataFrame, batch: int | None = None) -> None:
-        """Let each document replace all stored ones of its symbol and minute."""
+    def upsert(
+        self, documents: DataFrame, batch: int | None = None, removed: Column | None = None
+    ) -> None:
+        """Let each document replace all stored ones of its symbol and minute.
+
+        Where ``removed`` holds, that symbol and minute are left without a document.
+        """
         if files.any_matching(self.spark, f"{self.path}/{{part-,batch=}}*"):
             raise ValueError(f"{self.path} is not keyed; load its documents into a new index first")
         keyed = self._with_minute(documents)
         table = self._keyed_table(keyed.schema)
-        table.upsert(keyed, table.next_version() if batch is None else batch)
+        table.upsert(keyed, table.next_version() if batch is None else batch, removed)
 
     def read(self) -> DataFrame:
         """The documents, with the columns and types that they were stored with."""
-        if schema := self._batch_schema("changes/*/") or self._batch_schema("snapshots/"):
+        if schema := KeyedTable.stored_schema(self.spark, self.path):
             return self._keyed_table(schema).read().drop("minute_ms")
-        if schema := self._batch_schema(""):
+        if marker := files.last_matching(self.spark, f"{self.path}/batch=*/_SUCCESS"):
+            schema = self.spark.read.parquet(marker.removesuffix("/_SUCCESS")).schema
             return BatchLog(self.spark, self.path, schema).read()
         try:
             return self.spark.read.parquet(self.path)
@@ -73,18 +83,17 @@ class FolderIndex:
             return DOCUMENT
         return StructType.fromJson(json.loads(files.read_text(self.spark, self._schema_file)))
 
-    def _batch_schema(self, prefix: str) -> StructType | None:
-        markers = files.matching(self.spark, f"{self.path}/{prefix}batch=*/_SUCCESS")
-        if not markers:
-            return None
-        return self.spark.read.parquet(markers[-1].removesuffix("/_SUCCESS")).schema
-
     def _keyed_table(self, schema: StructType) -> KeyedTable:
-        return KeyedTable(self.spark, self.path, schema, ["minute_ms", "symbol"])
+        """One table object for all writes, so that it knows which folders are its own."""
+        if self._table is None:
+            keys = ["minute_ms", "symbol"]
+            self._table = KeyedTable(self.spark, self.path, schema, keys, trade_date("minute_ms"))
+        self._table.schema = schema
+        return self._table
 
     @staticmethod
     def _with_minute(documents: DataFrame) -> DataFrame:
-        return documents.withColumn("minute_ms", F.unix_millis("time_window.start_time"))
+        return documents.withColumn("minute_ms", time_of(documents, "minute_ms"))
 
 
 class SearchIndex:

@@ -1,20 +1,33 @@
 """The Parquet trade lake: reading any of its historical layouts, and keeping it by date."""
 
+import re
+from collections import defaultdict
 from collections.abc import Collection, Mapping
 from functools import reduce
+from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import StringType, StructType, TimestampNTZType, TimestampType
 
-from tapewick.functions.times import date_text, in_calendar, utc_date, zoneless_to_ms
+from tapewick.functions.columns import any_of, floor_to
+from tapewick.functions.times import HOUR, MINUTE, date_text, in_calendar, utc_date, zoneless_to_ms
+from tapewick.operators import ids
+from tapewick.operators.joins import lookup
 from tapewick.schemas import TRADE, TRADE_FIELDS, struct
-from tapewick.session import writing_few_folders
+from tapewick.session import broadcast_if_small, writing_few_folders
 from tapewick.sources import files
+from tapewick.sources.keyed import KeyedTable
 
 UNDATED = "undated"
 DATED_TRADE = struct(*TRADE, trade_date=StringType())
 
+# A symbol's recent ids share a range. Ranges wrap around, so scattered ids make few folders.
+_ID_RANGE_BITS, _ID_PARTITIONS = 28, 256
+
+_MAX_RANGES = 32
+
 _TIME_READERS = {TimestampType(): F.unix_millis, TimestampNTZType(): zoneless_to_ms}
 
 
@@ -22,16 +35,38 @@ class TradeSchemaError(ValueError):
     """A dataset lacks a trade column, holds one twice, or holds one with the wrong type."""
 
 
-def read_trades(spark: SparkSession, path: str, symbol: str | None = None) -> DataFrame:
-    """Read a trade dataset under the declared schema, whichever way it spells its columns.
+def read_trades(
+    spark: SparkSession, path: str, symbol: str | None = None, numbered: bool = False
+) -> DataFrame:
+    """Read a trade dataset under the declared schema, whichever way its files spell their columns.
 
     Names may be in any case with spaces or underscores, and the time may be epoch milliseconds
-    or a timestamp. ``symbol`` names the instrument of a dataset that has no such column. Any
-    other missing column is refused, because Parquet would quietly read it as null.
+    or a timestamp. Files without a symbol column lie in one folder per instrument, or are all of
+    ``symbol``. A merged lake reads as it now stands. Without a ``delivery`` column all trades are
+    delivery 0, unless they must be ``numbered``. Any other missing column is refused, because
+    Parquet would quietly read it as null.
     """
-    stored = _stored_fields(spark, path, symbol)
-    rows = spark.read.schema(StructType(list(stored.values()))).parquet(path)
-    return rows.select(*_declared_columns(stored, symbol))
+    if KeyedTable.stored_schema(spark, f"{path}/trades"):
+        rows = MergedTrades(spark, path).read()
+        return rows.select(_declared_columns(path, rows.schema, None, numbered))
+    stored, options, default_symbol = _inspect(spark, path, symbol)
+    rows = spark.read.schema(stored).parquet(path, **options)
+    return rows.select(_declared_columns(path, stored, default_symbol, numbered))
+
+
+def check_every_file(spark: SparkSession, path: str) -> None:
+    """Refuse a dataset in which some files lack a trade column that others have.
+
+    That takes a scan: only a file in which a whole column is null can lack it.
+    """
+    stored, options, _ = _inspect(spark, path, None)
+    rows = spark.read.schema(stored).parquet(path, **options)
+    rows = rows.select("_metadata.file_path", *_declared_columns(path, stored, F.lit("")))
+    emptiest = F.least(*map(F.count, TRADE_FIELDS.names))
+    counts = rows.groupBy("file_path").agg(emptiest.alias("least"))
+    for location, _ in counts.where("least = 0").toLocalIterator():
+        literal = re.sub(r"([\\{}\[\]*?])", r"\\\1", unquote(location))
+        _declared_columns(unquote(location), spark.read.parquet(literal).schema, F.lit(""))
 
 
 def read_datasets(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
@@ -49,17 +84,34 @@ def stream_trades(
     Files are taken in order of modification time. Limit them per micro-batch with ``max_files``
     only if that is also their order in trade time; otherwise a watermark takes trades for late.
     """
-    if files.any_matching(spark, f"{path}/[^_.]*") or files.is_file(spark, path):
-        stored = _stored_fields(spark, path, symbol)
-    else:
-        stored = {field.name: field for field in TRADE}
-    rows = files.stream_parquet(spark, path, StructType(list(stored.values())), max_files)
-    return rows.select(*_declared_columns(stored, symbol))
+    stored, options, default_symbol = _inspect(spark, path, symbol)
+    rows = files.stream_parquet(spark, path, stored, max_files, **options)
+    return rows.select(_declared_columns(path, stored, default_symbol))
 
 
 def trade_date(time_ms: Column | str = "time_ms") -> Column:
     """The name of the folder that a trade belongs in."""
-    return F.when(in_calendar(time_ms), utc_date(time_ms).cast("string")).otherwise(UNDATED)
+    return F.when(in_calendar(time_ms), utc_date(time_ms)).otherwise(UNDATED)
+
+
+class MergedTrades(KeyedTable):
+    """The table of a merged lake: one row per symbol and id, partitioned by ranges of ids."""
+
+    def __init__(self, spark: SparkSession, lake: str):
+        schema = struct(*TRADE_FIELDS, symbol=StringType(), action=StringType())
+        id_range = F.pmod(F.shiftright("id", _ID_RANGE_BITS), F.lit(_ID_PARTITIONS))
+        super().__init__(spark, f"{lake}/trades", schema, ["id", "symbol"], id_range)
+
+    def _without_keys_of(self, rows: DataFrame, changed: DataFrame) -> DataFrame:
+        return self._meeting(rows, changed).where("NOT met").drop("met")
+
+    def _with_keys_of(self, rows: DataFrame, wanted: DataFrame) -> DataFrame:
+        return self._meeting(rows, wanted).where("met").drop("met")
+
+    @staticmethod
+    def _meeting(rows: DataFrame, others: DataFrame) -> DataFrame:
+        """As bit masks even millions of ids can be broadcast, and then the lake is not shuffled."""
+        return ids.with_membership(rows, broadcast_if_small(ids.masks(others)), "met")
 
 
 class DatedLake:
@@ -102,6 +154,25 @@ class DatedLake:
         trades = self.read([date for date in self.dates() if first <= date <= last])
         return trades.where(F.col("time_ms").between(start_ms, end_ms - 1))
 
+    def read_minutes_of(self, trades: DataFrame) -> DataFrame:
+        """The stored trades that share a symbol and a minute with any of ``trades``.
+
+        The scan is given a few ranges of time that leave out the widest gaps between ``trades``,
+        so one that is hours late adds its own minute and not the hours since.
+        """
+        if not self.dates():
+            return self.read()
+        minute = floor_to("time_ms", MINUTE)
+        touched = broadcast_if_small(
+            trades.select("symbol", minute.alias("minute_ms")).dropna().distinct()
+        )
+        hour = F.when(in_calendar("minute_ms"), floor_to("minute_ms", HOUR))
+        spans = touched.groupBy(hour).agg(F.min("minute_ms"), F.max("minute_ms")).collect()
+        stored = self.read({UNDATED if at is None else date_text(at) for at, _, _ in spans})
+        nearby = stored.where(_in_minutes([span[1:] for span in spans]))
+        placed = nearby.withColumn("minute_ms", minute)
+        return lookup(placed, touched, touched.columns, "semi").drop("minute_ms")
+
     def _write(self, dated: DataFrame, mode: str) -> None:
         # Trades arrive roughly in time order, so a task meets few dates and needs no shuffle.
         writer = files.parquet_writer(dated).partitionBy("trade_date")
@@ -109,31 +180,68 @@ class DatedLake:
             writer.save(self.path, mode=mode, partitionOverwriteMode="dynamic")
 
 
-def _stored_fields(spark: SparkSession, path: str, symbol: str | None) -> dict[str, StructField]:
-    """The stored field behind each declared name, after checking names and types."""
-    stored: dict[str, StructField] = {}
-    for field in spark.read.parquet(path).schema:
-        name = field.name.strip().lower().replace(" ", "_")
-        name = "time_ms" if name == "time" else name
+def _in_minutes(spans: list[tuple[int, int]]) -> Column:
+    """At most ``_MAX_RANGES`` ranges of time that cover some spans of first and last minutes."""
+    firsts, lasts = sorted(first for first, _ in spans), sorted(last for _, last in spans)
+    gaps = [(last, first) for last, first in zip(lasts, firsts[1:]) if first - last > MINUTE]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_RANGES - 1]
+    ends = sorted([*firsts[:1], *lasts[-1:], *(end for gap in widest for end in gap)])
+    ranges = [
+        F.col("time_ms").between(
+            first if first - MINUTE >= -(2**63) else -(2**63), min(last + MINUTE, 2**63) - 1
+        )
+        for first, last in zip(ends[::2], ends[1::2])
+    ]
+    return any_of([F.lit(False), *ranges])
+
+
+def _inspect(
+    spark: SparkSession, path: str, symbol: str | None
+) -> tuple[StructType, dict[str, bool], Column | None]:
+    """The fields of all files together, the options to read them, and the default symbol."""
+    if files.is_empty_folder(spark, path):
+        return TRADE, {}, F.lit(symbol)
+    has_symbol_partitions = files.any_matching(spark, f"{path}/symbol=*")
+    is_partitioned = has_symbol_partitions or files.any_matching(spark, f"{path}/*=*")
+    has_folders = not is_partitioned and files.any_matching(spark, f"{path}/[^_.]*/[^_.]*")
+    options = {"recursiveFileLookup": has_folders}
+    try:
+        stored = spark.read.parquet(path, mergeSchema=True, **options).schema
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+        raise TradeSchemaError(f"{path} stores a column with different types") from error
+    if has_symbol_partitions:
+        # Spark takes a folder like symbol=007 for a number, and the empty symbol's for null.
+        fields = [TRADE["symbol"] if field.name == "symbol" else field for field in stored]
+        return StructType(fields), options, F.lit("")
+    if has_folders:
+        return stored, options, F.regexp_extract(files.file_name(), "([^/]*)/[^/]*$", 1)
+    return stored, options, None if symbol is None else F.lit(symbol)
+
+
+def _declared_columns(
+    path: str, stored: StructType, default_symbol: Column | None, numbered: bool = False
+) -> list[Column]:
+    """Each declared column from whichever of its spellings a file has, after checking them."""
+    values, spellings = defaultdict(list), {}
+    for field in stored:
+        spelled = field.name.strip().lower().replace(" ", "_")
+        name = "time_ms" if spelled == "time" else spelled
         if name not in TRADE.names:
             continue
-        if name in stored:
-            raise TradeSchemaError(f"{path} has both {stored[name].name} and {field.name}")
-        is_timestamp = name == "time_ms" and field.dataType in _TIME_READERS
-        if field.dataType != TRADE[name].dataType and not is_timestamp:
+        if spellings.setdefault(name, spelled) != spelled:
+            raise TradeSchemaError(f"{path} has both {spellings[name]} and {field.name}")
+        value = F.col(f"`{field.name}`")
+        if name == "time_ms" and field.dataType in _TIME_READERS:
+            value = _TIME_READERS[field.dataType](value)
+        elif field.dataType != TRADE[name].dataType:
             raise TradeSchemaError(f"{path} stores {field.name} as {field.dataType.simpleString()}")
-        stored[name] = field
-    required = TRADE_FIELDS.names + (["symbol"] if symbol is None else [])
-    if missing := [name for name in required if name not in stored]:
+        values[name].append(value)
+    if default_symbol is not None:
+        values["symbol"].append(default_symbol)
+    if not numbered:
+        values.setdefault("delivery", [F.lit(0)])
+    if missing := [name for name in TRADE.names if name not in values]:
         raise TradeSchemaError(f"{path} lacks the trade columns {', '.join(missing)}")
-    return stored
-
-
-def _declared_columns(stored: dict[str, StructField], symbol: str | None) -> list[Column]:
-    values = {name: F.col(f"`{field.name}`") for name, field in stored.items()}
-    if to_ms := _TIME_READERS.get(stored["time_ms"].dataType):
-        values["time_ms"] = to_ms(values["time_ms"])
-    if symbol is not None:
-        values["symbol"] = F.coalesce(values.get("symbol", F.lit(None)), F.lit(symbol))
-    values.setdefault("delivery", F.lit(0))
-    return [values[name].alias(name) for name in TRADE.names]
+    return [F.coalesce(*values[name]).alias(name) for name in TRADE.names]

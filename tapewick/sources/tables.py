@@ -1,9 +1,11 @@
 """A data folder: the named Parquet tables that the ready-made queries read."""
 
+from pathlib import PurePosixPath
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tapewick import schemas
-from tapewick.sources import files
+from tapewick.sources import files, lake
 from tapewick.sources.indexes import FolderIndex
 from tapewick.sources.topics import FolderTopic
 
@@ -15,11 +17,12 @@ def path(data_dir: str, table: str) -> str:
 
 
 def trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.schema(schemas.TRADE).parquet(path(data_dir, "trades"))
+    """The lake, in any layout; trades that name no instrument take the data folder's name."""
+    return lake.read_trades(spark, path(data_dir, "trades"), PurePosixPath(data_dir).name)
 
 
 def trade_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return files.stream_parquet(spark, path(data_dir, "trades"), schemas.TRADE)
+    return lake.stream_trades(spark, path(data_dir, "trades"), PurePosixPath(data_dir).name)
 
 
 def csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,54 +3,57 @@
 Both read as the ``MESSAGE`` schema, and both publish rows of ``msg_key`` and ``msg_value``.
 """
 
+import uuid
 from collections.abc import Mapping
+from functools import partial
 from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import LongType, StringType
 
-from tapewick.schemas import MESSAGE
+from tapewick.schemas import MESSAGE, struct
 from tapewick.sources import files
-from tapewick.sources.batches import BatchLog
 
 
 class FolderTopic:
-    """A folder of messages with a single publisher. It assigns no partitions or offsets."""
+    """A folder of messages, with one folder per publisher. It assigns no partitions or offsets."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._log = BatchLog(spark, path, MESSAGE)
 
     def read(self) -> DataFrame:
         return files.spread(self._stored(), "msg_offset", "msg_value")
 
     def read_batches(self) -> DataFrame:
-        """The messages sent by ``publish``, with the number of their ``batch``."""
-        return self._log.read()
+        """The messages sent by ``publish``, with their ``publisher`` and its ``batch`` number."""
+        schema = struct(*MESSAGE, publisher=StringType(), batch=LongType())
+        return files.read_parquet(self.spark, self.path, schema)
 
     def subscribe(self) -> DataFrame:
         """All messages from the earliest on, as a stream."""
-        messages = files.stream_parquet(self.spark, self.path, self._log.schema).drop("batch")
+        messages = files.stream_parquet(self.spark, self.path, MESSAGE, recursiveFileLookup=True)
         return files.spread(messages, "msg_offset", "msg_value", like=self._stored())
 
-    def publish(self, messages: DataFrame, batch: int | None = None) -> None:
-        """Add messages. A numbered batch that is already in the topic is not sent again."""
-        if batch is None:
-            batch = max(self._log.batches(), default=-1) + 1
-        if not self._log.has(batch):
-            self._log.write(self._stamped(messages), batch)
-
-    def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
-        return files.parquet_stream_writer(self._stamped(messages), self.path)
+    def publish(self, messages: DataFrame, batch: int = 0, publisher: str | None = None) -> None:
+        """Add messages, all at once. A named publisher's ``batch`` is never added twice."""
+        if files.exists(self.spark, f"{self.path}/_spark_metadata"):
+            raise ValueError(f"{self.path} belongs to a file stream, which hides any other files")
+        folder = f"{self.path}/publisher={publisher or uuid.uuid4().hex}"
+        if not files.exists(self.spark, f"{folder}/batch={batch}"):
+            draft = f"{folder}/_draft-{uuid.uuid4().hex}"
+            sent_at = F.current_timestamp().alias("sent_at")
+            files.parquet_writer(messages.select(sent_at, "msg_key", "msg_value")).save(draft)
+            files.move(self.spark, draft, f"{folder}/batch={batch}")
+
+    def stream_writer(self, messages: DataFrame, publisher: str) -> DataStreamWriter:
+        files.make_folder(self.spark, self.path)
+        return messages.writeStream.foreachBatch(partial(self.publish, publisher=publisher))
 
     def _stored(self) -> DataFrame:
-        return self.spark.read.schema(MESSAGE).parquet(self.path).select(*MESSAGE.names)
-
-    @staticmethod
-    def _stamped(messages: DataFrame) -> DataFrame:
-        return messages.select(F.current_timestamp().alias("sent_at"), "msg_key", "msg_value")
+        return self.spark.read.schema(MESSAGE).parquet(self.path, recursiveFileLookup=True)
 
 
 class KafkaTopic:
@@ -80,12 +83,12 @@ class KafkaTopic:
         records = self.spark.readStream.load(format=self.FORMAT, **self.read_options)
         return self.from_records(records)
 
-    def publish(self, messages: DataFrame, batch: int | None = None) -> None:
+    def publish(self, messages: DataFrame, batch: int = 0, publisher: str | None = None) -> None:
         """Add messages. Kafka cannot tell a repeated ``batch`` from a new one."""
         writer = self.to_records(messages).write
         writer.save(format=self.FORMAT, mode="append", **self.write_options)
 
-    def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
+    def stream_writer(self, messages: DataFrame, publisher: str) -> DataStreamWriter:
         writer = self.to_records(messages).writeStream
         return writer.format(self.FORMAT).options(**self.write_options)
 

@@ -12,8 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType
 
 from tapewick.functions import ohlc
-from tapewick.functions.columns import floor_to
-from tapewick.functions.times import HOUR, MINUTE, SECOND
+from tapewick.functions.columns import floor_to, quotient
+from tapewick.functions.times import DAY, HOUR, MINUTE, SECOND
 from tapewick.jobs.refresh import candle_pieces, candle_table, merge_pieces
 from tapewick.operators.documents import to_documents
 from tapewick.operators.trades import timed
@@ -25,10 +25,28 @@ from tapewick.streaming.runner import start
 
 LATE_TRADE = struct(*TRADE, minute_ms=LongType(), watermark_ms=LongType())
 
+# Spark's watermark runs from 1970 to the last timestamp. Trade times are moved into the middle of
+# that range by whole days. They keep their distances for 60,000 years either way; beyond, where
+# only times in a wrong unit lie, their hours keep their order but are packed closer together.
+_SHIFT_MS, _EXACT_MS, _PACKING = 50_000_000 * DAY, 23_000_000 * DAY, 4_096
+
 
 def with_watermark(trades: DataFrame, lateness_ms: int) -> DataFrame:
-    """The timed trades with an ``event_time`` column that moves the watermark."""
-    events = timed(trades).withColumn("event_time", F.timestamp_millis("time_ms"))
+    """The timed trades with an ``event_time`` for the watermark, which is not their real time.
+
+    ``packed_minute`` tells apart the minutes that share an event time, and is otherwise 0.
+    """
+    time_ms = F.col("time_ms")
+    is_exact = time_ms.between(-_EXACT_MS, _EXACT_MS - 1)
+    edge = F.when(time_ms < 0, -_EXACT_MS).otherwise(_EXACT_MS)
+    packed = edge + quotient(floor_to(time_ms, HOUR), F.lit(_PACKING))
+    clock = F.when(is_exact, time_ms).otherwise(packed) + _SHIFT_MS
+    events = timed(trades).withColumns(
+        {
+            "event_time": F.timestamp_millis(clock),
+            "packed_minute": F.when(is_exact, 0).otherwise(floor_to(time_ms, MINUTE)),
+        }
+    )
     return events.withWatermark("event_time", f"{lateness_ms} milliseconds")
 
 
@@ -63,11 +81,12 @@ def append_hourly_candles(
     lateness_ms: int = MINUTE,
 ) -> StreamingQuery:
     """Merge final one-minute candles into hourly ones, and append each of those once final."""
+    hour = floor_to("minute_ms", HOUR).alias("minute_ms")
     hours = (
         live_candles(trades, lateness_ms)
-        .groupBy("symbol", F.window("window", "1 hour").alias("hour"))
+        .groupBy(hour, "symbol", F.window("window", "1 hour"))
         .agg(*ohlc.from_candles(), F.count("*").alias("candles"))
-        .withColumns(ohlc.ends() | {"minute_ms": F.unix_millis("hour.start")})
+        .withColumns(ohlc.ends())
     )
     documents = to_documents(hours, "candles", text_times=False, width_ms=HOUR)
     return start(trades.sparkSession, index.stream_writer(documents), checkpoint, follow)
@@ -121,8 +140,7 @@ def merge_candles(
 
     def merge(arrived: DataFrame, batch: int) -> None:
         with staged(candle_pieces(arrived.withColumn("delivery", F.lit(batch)))) as pieces:
-            first_ms, last_ms = pieces.agg(F.min("minute_ms"), F.max("minute_ms")).first()
-            merge_pieces(table, pieces, batch, first_ms, last_ms)
+            merge_pieces(table, pieces, batch)
         index.upsert(to_documents(table.changed_by(batch), text_times=True), batch)
 
     index.create()
@@ -148,10 +166,10 @@ def capture_late_trades(
         judged = arrived.withColumns(
             {
                 "minute_ms": floor_to("time_ms", MINUTE),
-                "watermark_ms": floor_to(latest, SECOND) - lateness_ms,
+                "watermark_ms": F.try_subtract(floor_to(latest, SECOND), F.lit(lateness_ms)),
             }
         )
-        log.write(judged.where(F.col("minute_ms") + MINUTE <= F.col("watermark_ms")), batch)
+        log.write(judged.where(f"try_add(minute_ms, {MINUTE}) <= watermark_ms"), batch)
         ledger.record(batch, latest_ms=arrived.agg(F.greatest(F.max("time_ms"), latest)).first()[0])
 
     return start(spark, trades.writeStream.foreachBatch(capture), checkpoint, follow)

@@ -4,15 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tapewick.functions.columns import floor_to
-from tapewick.functions.times import MINUTE, in_calendar
 from tapewick.operators import messages
 from tapewick.operators.candles import candles
 from tapewick.operators.documents import to_documents
 from tapewick.schemas import TRADE_FIELDS
 from tapewick.session import staged
 from tapewick.sources.indexes import Index
-from tapewick.sources.lake import DatedLake, trade_date
+from tapewick.sources.lake import DatedLake
 from tapewick.streaming.runner import append_to_folder, start
 
 # Messages that agree in these columns carry the same trade.
@@ -55,16 +53,14 @@ def index_feed(
     """Keep one-minute candles current from the topic, counting resent and late trades once.
 
     Distinct trades are archived beside the checkpoint, and the minutes that a micro-batch
-    touches are rebuilt from that archive. A time outside the calendar belongs to no minute.
+    touches are rebuilt from that archive.
     """
     seen = DatedLake(feed.sparkSession, f"{checkpoint}/seen")
-    minute = floor_to("time_ms", MINUTE).alias("minute_ms")
 
     def refresh(arrived: DataFrame, batch: int) -> None:
-        with staged(_distinct_trades(arrived).where(in_calendar("time_ms"))) as trades:
-            touched = trades.select(minute, "symbol").distinct()
-            nearby = _append_unseen(trades, seen, margin_ms=MINUTE)
-            rebuilt = candles(nearby).join(touched, touched.columns, "semi")
+        with staged(_distinct_trades(arrived)) as trades:
+            _append_unseen(trades, seen)
+            rebuilt = candles(seen.read_minutes_of(trades))
             index.upsert(to_documents(rebuilt, text_times=True), batch)
 
     index.create()
@@ -76,11 +72,5 @@ def _distinct_trades(arrived: DataFrame) -> DataFrame:
     return messages.decode_trades(arrived).groupBy(*IDENTITY).agg(*others)
 
 
-def _append_unseen(trades: DataFrame, lake: DatedLake, margin_ms: int = 0) -> DataFrame:
-    """Append the trades that the lake lacks; return the stretch of the lake around them all."""
-    dates, first, last = trades.agg(
-        F.collect_set(trade_date()), F.min("time_ms") - margin_ms, F.max("time_ms") + margin_ms
-    ).first()
-    in_stretch = F.col("time_ms").between(first, last)
-    lake.append(trades.join(lake.read(dates).where(in_stretch), IDENTITY, "anti"))
-    return lake.read(dates).where(in_stretch)
+def _append_unseen(trades: DataFrame, lake: DatedLake) -> None:
+    lake.append(trades.join(lake.read_minutes_of(trades), IDENTITY, "anti"))

@@ -1,18 +1,20 @@
 """Live views of the priced trades: a sliding average, trading bursts and a ticker board."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, LongType, StringType
 
 from tapewick.functions import ohlc
+from tapewick.functions.columns import floor_to
 from tapewick.functions.times import DAY, MINUTE, SECOND
 from tapewick.operators.candles import priced_candles
 from tapewick.operators.trades import priced
 from tapewick.schemas import TRADE, struct
 from tapewick.session import overridden
 from tapewick.sources import files
-from tapewick.sources.batches import KeyedTable
+from tapewick.sources.keyed import KeyedTable
+from tapewick.sources.lake import trade_date
 from tapewick.streaming.candles import with_watermark
 from tapewick.streaming.runner import append_to_folder, start
 
@@ -36,7 +38,7 @@ _MERGE_BEFORE_SHUFFLE = {
 
 
 def sliding_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, SLIDING_WINDOW, ["start_ms", "symbol"])
+    return KeyedTable(spark, path, SLIDING_WINDOW, ["start_ms", "symbol"], trade_date("start_ms"))
 
 
 def track_sliding_vwap(
@@ -47,18 +49,46 @@ def track_sliding_vwap(
     lateness_ms: int = MINUTE,
     minutes: int = 5,
 ) -> StreamingQuery:
-    """Keep ``sliding_table(target)`` current with windows of ``minutes``, one every minute."""
-    spark = trades.sparkSession
-    windows = (
+    """Keep ``sliding_table(target)`` current with windows of ``minutes``, one every minute.
+
+    The stream reduces trades to minutes, which are kept beside the checkpoint. Only those, and
+    not the trades, are copied into the windows that a micro-batch revises.
+    """
+    spark, minute = trades.sparkSession, F.col("minute_ms")
+    sums = (
         with_watermark(priced(trades), lateness_ms)
-        .groupBy("symbol", F.window("event_time", f"{minutes} minutes", "1 minute"))
-        .agg(*ohlc.range_and_size(), F.sum(F.col("price") * F.col("quantity")).alias("turnover"))
-        .withColumn("start_ms", F.unix_millis("window.start"))
-        .withColumn("vwap", F.col("turnover") / F.col("volume"))
-        .select(*SLIDING_WINDOW.names)
+        .withColumn("minute_ms", floor_to("time_ms", MINUTE))
+        .groupBy(minute, "symbol", F.window("event_time", "1 minute"))
+        .agg(*ohlc.range_and_size(), F.expr("sum(price * quantity) AS turnover"))
+        .drop("window")
     )
-    writer = windows.writeStream.foreachBatch(sliding_table(spark, target).upsert)
-    return start(spark, writer, checkpoint, follow, "update")
+    windows, keys = sliding_table(spark, target), ["minute_ms", "symbol"]
+    known = KeyedTable(spark, f"{checkpoint}/minutes", sums.schema, keys, trade_date(minute))
+
+    def moved(first: int, last: int) -> Column:
+        steps = (F.try_add(minute, F.lit(step * MINUTE)) for step in range(first, last + 1))
+        return F.explode(F.array_compact(F.array(*steps)))
+
+    def revise(arrived: DataFrame, batch: int) -> None:
+        known.upsert(arrived, batch)
+        fresh = known.changed_by(batch)
+        around = fresh.select("symbol", moved(1 - minutes, minutes - 1).alias("minute_ms"))
+        older = known.read(before=batch, among=around).join(fresh, keys, "left_anti")
+        revised = (
+            fresh.withColumn("is_fresh", F.lit(True))
+            .unionByName(older, allowMissingColumns=True)
+            .withColumn("start_ms", moved(1 - minutes, 0))
+            .groupBy("start_ms", "symbol")
+            .agg(
+                *(F.max(name).alias(name) for name in ("high", "is_fresh")),
+                *(F.sum(name).alias(name) for name in ("volume", "trade_count")),
+                F.min("low").alias("low"),
+                (F.sum("turnover") / F.sum("volume")).alias("vwap"),
+            )
+        )
+        windows.upsert(revised.where("is_fresh"), batch)
+
+    return start(spark, sums.writeStream.foreachBatch(revise), checkpoint, follow, "update")
 
 
 def detect_bursts(
@@ -70,9 +100,10 @@ def detect_bursts(
     gap_ms: int = 30 * SECOND,
 ) -> StreamingQuery:
     """Append a summary of each run of trades at most ``gap_ms`` apart, once it has ended."""
+    session = F.session_window("event_time", f"{gap_ms} milliseconds")
     bursts = (
         with_watermark(priced(trades), lateness_ms)
-        .groupBy("symbol", F.session_window("event_time", f"{gap_ms} milliseconds"))
+        .groupBy("symbol", "packed_minute", session)
         .agg(
             F.min("time_ms").alias("first_ms"),
             F.max("time_ms").alias("last_ms"),

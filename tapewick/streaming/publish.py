@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tapewick.operators.messages import encode_trades
-from tapewick.sources.batches import Ledger
+from tapewick.sources.batches import Ledger, job_identity
 from tapewick.sources.topics import Topic
 from tapewick.streaming.runner import start
 
@@ -23,7 +23,9 @@ def publish_trades(
     encode: Encoder = encode_trades,
 ) -> StreamingQuery:
     """Publish every trade as one message."""
-    return start(trades.sparkSession, topic.stream_writer(encode(trades)), checkpoint, follow)
+    spark = trades.sparkSession
+    writer = topic.stream_writer(encode(trades), job_identity(spark, checkpoint))
+    return start(spark, writer, checkpoint, follow)
 
 
 def publish_capped(
@@ -40,12 +42,13 @@ def publish_capped(
     Spark's own streaming limit would pass every message through one task.
     """
     ledger = Ledger(trades.sparkSession, f"{checkpoint}/published")
+    publisher = job_identity(trades.sparkSession, checkpoint)
 
     def publish(offered: DataFrame, batch: int) -> None:
         total = ledger.get(batch - 1).get("total", 0)
         if total < cap:
             admitted, count = _take(offered, cap - total)
-            topic.publish(encode(admitted), batch)
+            topic.publish(encode(admitted), batch, publisher)
             total += count
         ledger.record(batch, total=total)
 

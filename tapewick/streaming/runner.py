@@ -16,7 +16,16 @@ _CURRENT_WATERMARK = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
-# On a local disk Spark's default starts several processes for every checkpoint file it renames,
+# The first micro-batch over a lake opens all of its candles at once, so state must be able to
+# spill to disk. These apply unless the caller has chosen otherwise.
+_OFF_HEAP = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# On one machine, Spark's default starts several processes for every checkpoint file it renames,
 # and writes checksums that the local file system already keeps.
 _LOCAL_DISK = {
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -39,7 +48,8 @@ def start(
     if is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
         # State partitions are never coalesced, and the default of 200 would swamp one machine.
         settings[_SHUFFLE_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
-    if files.is_on_local_disk(spark, checkpoint):
+    settings |= {key: value for key, value in _OFF_HEAP.items() if not spark.conf.get(key, None)}
+    if is_local(spark) and files.is_on_local_disk(spark, checkpoint):
         settings |= _LOCAL_DISK
     writer = writer.outputMode(mode).option("checkpointLocation", checkpoint)
     with overridden(spark, settings):

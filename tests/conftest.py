@@ -41,6 +41,8 @@ def strained(spark) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample tables")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -82,11 +82,18 @@ def test_a_refresh_resumes_and_rewrites_only_the_candles_that_it_touches(spark,
     assert values(table.changed_by(4), MINUTE_NO) == [0]
 
     again = refresh.candle_pieces(trades.where("delivery = 4"))
-    refresh.merge_pieces(table, again, 4, START_MS, START_MS)
+    refresh.merge_pieces(table, again, 4)
     at_once = candles(trades).select("minute_ms", *FIGURES)
     assert_same_table(table.read().select(at_once.columns), at_once.toArrow())
 
 
+def test_a_refresh_refuses_a_delivery_that_has_changed_since_it_was_applied(spark, tmp_path):
+    table = refresh.candle_table(spark, str(tmp_path))
+    refresh.refresh_candles(frame(spark, TRADES[:1]), table)
+    with pytest.raises(ValueError, match="Delivery 0 has changed"):
+        refresh.refresh_candles(frame(spark, TRADES[:2]), table)
+
+
 def test_dashboard_buckets_take_extremes_and_the_rollup_takes_true_ends(spark):
     stored, drawn = as_documents(spark, TRADES), ("open", "high", "low", "close", "color")
     extremes = chart.buckets(stored, ChartRequest(unit="hour"))

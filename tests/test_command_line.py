@@ -6,11 +6,13 @@ import pytest
 
 from tapewick import cli
 from tapewick.jobs import charts, ingest, refresh
+from tapewick.operators.candles import PRICES
 from tapewick.operators.messages import published_trades
 from tapewick.sources.indexes import FolderIndex
-from tapewick.sources.lake import DatedLake
+from tapewick.sources.lake import DatedLake, TradeSchemaError
 from tapewick.sources.topics import FolderTopic
 from tapewick.streaming import monitors
+from tests import test_candles
 from tests.support import trade, values, write_file
 
 TRADES = [trade(1, 5.0, 0), trade(2, 6.0, 1_500), trade(3, 4.0, 180_000)]
@@ -116,6 +118,40 @@ def test_table_commands(spark, run, tmp_path):
     assert values(monitors.ticker_board(spark, f"{tmp_path}/board").read(), "close") == [4]
 
 
+def write_dump(folder: Path, row: dict) -> None:
+    (folder / "ABC").mkdir(parents=True)
+    (folder / "ABC" / "day.csv").write_text(f"{row['id']},{row['price']},1,1,{row['time_ms']},true,true")
+
+
+def test_a_refresh_follows_numbered_ingests_and_refuses_others(spark, run, tmp_path):
+    write_dump(tmp_path / "more", trade(4, 7.0, 2_000))
+    for delivery, dumps in enumerate(["dumps", "more"]):
+        run(f"ingest-dumps @{dumps} @numbered --delivery {delivery}")
+        run("refresh-candles @numbered @table")
+    found = refresh.candle_table(spark, f"{tmp_path}/table").read()
+    assert values(found, "close", "trade_count") == [(4, 1), (7, 3)]
+    run("ingest-dumps @dumps @plain")
+    with pytest.raises(TradeSchemaError, match="delivery"):
+        run("refresh-candles @plain @other")
+
+
+def test_a_corrected_price_reaches_its_candle(spark, run, tmp_path):
+    write_dump(tmp_path / "corrections", TRADES[1] | {"price": 6.5})
+    run("merge-dumps @corrections @merged --start-from @lake")
+    run("index-candles @merged @index")
+    assert values(FolderIndex(spark, f"{tmp_path}/index").read(), "close_price") == [4, 6.5]
+
+
+def test_the_chart_gives_true_candles_under_a_range_and_a_filter(spark, run, tmp_path):
+    outside = [trade(20, 500.0, 300_000), *[trade(21, 0.5, 900_000)] * 2]
+    write_file(tmp_path / "hour" / "0.parquet", test_candles.TRADES + outside)
+    run("index-candles @hour @index")
+    request = "--unit hour --start 2023-05-01T02:00 --end 2023-05-01T02:10 --where trade_count>1"
+    for option, drawn in [("", (105, 105, 1, 99)), ("--true-candles", (100, 105, 1, 105))]:
+        run(f"chart rows @chart @index {request} {option}")
+        assert values(spark.read.parquet(f"{tmp_path}/chart"), *PRICES) == [drawn]
+
+
 def test_a_query_is_run_by_name(run, odd_dir, capsys):
     run(f"query trade_quality_report {odd_dir}")
     assert "HOTQORU" in capsys.readouterr().out

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tapewick.functions.times import DAY, HOUR, MINUTE
 from tapewick.models import activity, direction, garch, maker_side, regimes, shapes
+from tapewick.operators.candles import priced_candles
 from tapewick.operators.series import MAX_BLOCK_ROWS
 from tapewick.plans import estimates, sql
 from tapewick.plans.estimates import TRAINING_END_MS
@@ -88,18 +89,21 @@ def test_garch_fits_no_worse_than_any_grid_point(spark, data_dir):
         assert_good_garch_fit(fit, histories[fit.symbol])
 
 
-def test_garch_recovers_the_parameters_of_a_history_split_over_tasks(spark):
+@pytest.mark.parametrize(
+    "alpha, beta, count, slack", [(0.12, 0.81, 20_000, 0.025), (0.004, 0.995, 150_000, 0.002)]
+)
+def test_garch_recovers_the_parameters_of_a_split_history(spark, alpha, beta, count, slack):
     variance, returns = 1e-6, []
-    for shock in np.random.default_rng(1).standard_normal(20_000):
+    for shock in np.random.default_rng(1).standard_normal(count):
         returns.append(shock * math.sqrt(variance))
-        variance = 7e-8 + 0.12 * returns[-1] ** 2 + 0.81 * variance
+        variance = 1e-6 * (1 - alpha - beta) + alpha * returns[-1] ** 2 + beta * variance
     closes = np.exp(np.cumsum(returns))
     minutes = np.arange(len(closes)) * MINUTE
     candles = pd.DataFrame({"symbol": "A", "minute_ms": minutes, "close": closes})
     with overridden(spark, {MAX_BLOCK_ROWS: "5000"}):
         (fit,) = garch.fit_garch(spark.createDataFrame(candles)).collect()
     assert_good_garch_fit(fit, closes)
-    assert (fit.alpha, fit.beta) == pytest.approx((0.12, 0.81), abs=0.025)
+    assert (fit.alpha, fit.beta) == pytest.approx((alpha, beta), abs=slack)
 
 
 def test_shape_clusters_are_a_good_k_means_solution(spark, sample_dir):
@@ -275,6 +279,24 @@ def test_planted_regimes_are_found_on_days_held_out_from_training(spark):
     assert found.trend_sign[truth == "trending"].mean() > 0.9
 
 
+def test_regimes_do_not_depend_on_where_histories_are_cut(spark, odd_dir):
+    moves = regimes.candle_moves(priced_candles(tables.trades(spark, odd_dir)))
+
+    def labelled(stretch_candles: int):
+        sequences = regimes.to_sequences(moves, stretch_candles)
+        with pytest.warns(UserWarning, match="did not converge in 2 passes"):
+            model = regimes.fit_regimes(sequences, max_passes=2, tolerance=0)
+        return regimes.label_regimes(sequences, model)
+
+    assert_same_table(labelled(40), labelled(10**9).toArrow())
+
+
+def test_unconverged_shapes_warn(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(shapes, "_MAX_REFINEMENTS", 0)
+    with pytest.warns(UserWarning, match="did not converge"):
+        estimates.candle_shape_clusters(spark, odd_dir)
+
+
 def test_the_regimes_of_the_sample_market_deserve_their_names(spark, sample_dir):
     labelled = estimates.volatility_regimes(spark, sample_dir)
     found = labelled.orderBy("symbol", "minute_ms").toPandas()

@@ -1,11 +1,16 @@
 """The properties of the plans that large data depends on."""
 
+import math
 import re
+from collections.abc import Iterator
 
 import pytest
 
+from tapewick.functions.times import HOUR, MINUTE
 from tapewick.plans import bars, candles, charts, feed, indexes, indicators, market, quality
 from tapewick.session import MAX_BROADCAST_ROWS, broadcast_if_small, overridden
+from tapewick.sources.lake import DatedLake
+from tests.support import START_MS, frame, trade, values
 
 
 @pytest.fixture
@@ -42,6 +47,49 @@ def test_bars_are_aggregated_without_sorting_the_trades_again(strained, odd_dir,
         assert "SortAggregate" not in plan_of(query(strained, odd_dir))
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        bars.chart_downsample,
+        bars.volume_bars,
+        bars.volume_profile,
+        market.max_drawdown,
+        market.trade_markouts,
+    ],
+)
+def test_without_broadcasts_no_symbol_or_day_of_trades_meets_in_a_task(
+    strained, odd_dir, plan_of, query
+):
+    lines = plan_of(query(strained, odd_dir)).splitlines()
+    scans = [at for at, line in enumerate(lines) if "FileScan" in line and "trades.parquet" in line]
+    assert scans
+    for at in scans:
+        first = next(filter(re.compile("Exchange|partial_").search, steps_above(lines, at)))
+        assert "partial_" in first or re.search("_hour|_slice|_stretch|time_ms", first), first
+
+
+def steps_above(lines: list[str], at: int) -> Iterator[str]:
+    """The steps of a printed plan that the rows of one step pass through, in order."""
+    depth = math.inf
+    for line in reversed(lines[: at + 1]):
+        if (indent := len(line) - len(line.lstrip(" :+-"))) < depth:
+            depth = indent
+            yield line
+
+
+def test_pairs_of_one_span_are_finished_without_a_shuffle(spark, odd_dir, plan_of):
+    above_tiles, _ = plan_of(market.return_correlation(spark, odd_dir)).split("InPandas")
+    assert "Exchange" not in above_tiles
+
+
+def test_a_late_trade_is_looked_up_in_its_own_minute(spark, tmp_path, plan_of):
+    lake, arrived = DatedLake(spark, str(tmp_path)), [trade(1, 1.0, 5), trade(2, 1.0, 9 * HOUR)]
+    lake.append(frame(spark, [*arrived, trade(3, 1.0, HOUR), trade(4, 1.0, 5, symbol="XYZ")]))
+    nearby = lake.read_minutes_of(frame(spark, arrived))
+    assert values(nearby, "id") == [1, 2]
+    assert f"LessThanOrEqual(time_ms,{START_MS + MINUTE - 1})" in plan_of(nearby)
+
+
 def test_a_message_is_parsed_into_fields_once(spark, sample_dir, plan_of):
     assert plan_of(feed.topic_decode_trades(spark, sample_dir)).count("StructField(PRICE") == 1
 

@@ -13,11 +13,20 @@ from tapewick.jobs import indexing, ingest, publish
 from tapewick.operators.candles import FIGURES
 from tapewick.operators.documents import normalised, to_candles
 from tapewick.operators.messages import encode_trades, published_trades
+from tapewick.plans.candles import candles_1m
 from tapewick.schemas import MESSAGE, struct
 from tapewick.sources import files, tables
-from tapewick.sources.batches import BatchLog, KeyedTable
+from tapewick.sources.batches import BatchLog
 from tapewick.sources.indexes import FolderIndex, SearchIndex, open_index
-from tapewick.sources.lake import UNDATED, DatedLake, TradeSchemaError, read_trades
+from tapewick.sources.keyed import KeyedTable
+from tapewick.sources.lake import (
+    UNDATED,
+    DatedLake,
+    TradeSchemaError,
+    check_every_file,
+    read_trades,
+    stream_trades,
+)
 from tapewick.sources.topics import FolderTopic, KafkaTopic, open_topic
 from tests.support import START_MS, assert_same_rows, assert_same_table, frame, trade, values
 
@@ -56,6 +65,42 @@ def test_a_dataset_that_would_read_as_nulls_is_refused(spark, tmp_path, spoil, c
         read_trades(spark, f"{tmp_path}/lake")
 
 
+def write_unnamed(spark, rows: list[dict], path: str, separator: str, *dropped: str) -> None:
+    """Add one file with upper-case names and without symbol and delivery."""
+    old = frame(spark, rows).drop("symbol", "delivery", *dropped)
+    names = [name.upper().removesuffix("_MS").replace("_", separator) for name in old.columns]
+    old.toDF(*names).coalesce(1).write.save(path, mode="append")
+
+
+@pytest.mark.parametrize("folder, symbol", [("A+B", "A+B"), ("symbol=007", "007")])
+def test_an_instrument_folder_of_mixed_spellings_reads_whole(spark, tmp_path, folder, symbol):
+    rows = [trade(n, 2.0, n, base_quantity=2.0, is_buyer_maker=True, symbol=symbol) for n in (1, 2)]
+    for row, separator in zip(rows, "_ "):
+        write_unnamed(spark, [row], f"{tmp_path}/{folder}", separator)
+    check_every_file(spark, str(tmp_path))
+    assert_same_rows(read_trades(spark, str(tmp_path)), rows)
+    writer = stream_trades(spark, str(tmp_path)).writeStream.trigger(availableNow=True)
+    writer.start(format="memory", queryName="mixed_spellings").awaitTermination()
+    assert_same_rows(spark.table("mixed_spellings"), rows)
+
+    write_unnamed(spark, rows, f"{tmp_path}/{folder}x", "_", "quantity")
+    with pytest.raises(TradeSchemaError, match="lacks the trade columns quantity"):
+        check_every_file(spark, str(tmp_path))
+
+
+def test_files_that_disagree_on_a_type_are_refused(spark, tmp_path):
+    rows = frame(spark, [trade(1, 2.0, 0)])
+    for version in (rows, rows.withColumn("time_ms", F.timestamp_millis("time_ms"))):
+        version.write.save(str(tmp_path), mode="append")
+    with pytest.raises(TradeSchemaError, match="different types"):
+        read_trades(spark, str(tmp_path))
+
+
+def test_ready_made_queries_read_a_lake_without_symbols(spark, tmp_path):
+    write_unnamed(spark, [trade(1, 2.0, 0)], f"{tmp_path}/XYZ/trades.parquet", "_")
+    assert values(candles_1m(spark, f"{tmp_path}/XYZ"), "symbol", "close") == [("XYZ", 2)]
+
+
 def test_a_date_is_replaced_and_read_without_touching_the_others(spark, tmp_path):
     lake = DatedLake(spark, str(tmp_path))
     lake.replace_dates(frame(spark, [trade(1, 1.0, 0), trade(2, 1.0, DAY), trade(3, 1.0, None)]))
@@ -113,6 +158,41 @@ def test_a_keyed_table_keeps_the_latest_rows_across_compactions(spark, tmp_path)
     assert all("batch=3" in name or "batch=4" in name for name in table.read().inputFiles())
 
 
+def test_upserts_and_compactions_of_one_day_leave_the_others_alone(spark, tmp_path):
+    def open_table() -> KeyedTable:
+        day = F.expr("key div 10")
+        return KeyedTable(spark, str(tmp_path), PAIR, ["key"], day, compact_after=2, kept_writes=2)
+
+    table = open_table()
+    table.replace(pairs(spark, range(30), 0))
+    others = {path: path.read_bytes() for path in tmp_path.glob("*/*/part=[02]/*.parquet")}
+    for path in others:
+        # Made-up damage, so that any read of another day fails.
+        path.write_bytes(b"unreadable")
+    for version in range(1, 8):
+        changes = pairs(spark, range(10, 12), version)
+        assert values(table.read(among=changes), "value") == [version - 1] * 2
+        table.upsert(changes, version)
+    for path, content in others.items():
+        path.write_bytes(content)
+    assert values(table.read(), "value") == [0] * 28 + [7] * 2
+    assert len(list(tmp_path.glob("snapshots/*/part=1"))) <= 2
+
+    earlier_files, later_run = set(tmp_path.rglob("*.parquet")), open_table()
+    for _ in range(2):
+        later_run.replace(pairs(spark, range(1), 8))
+    assert earlier_files <= set(tmp_path.rglob("*.parquet"))
+    assert set(later_run.expired()) == {f"file:{path.parent}" for path in earlier_files}
+
+
+def test_a_removed_key_stays_away_through_a_compaction(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIR, ["key"], compact_after=2)
+    table.replace(pairs(spark, range(3), 0))
+    for version, left in [(1, [0, 2]), (2, [0])]:
+        table.upsert(pairs(spark, range(version, version + 1), 0), version, removed=F.lit(True))
+        assert values(table.read(), "key") == left
+
+
 def test_a_keyed_table_refuses_another_jobs_versions(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIR, ["key"])
     table.upsert(pairs(spark, range(1), 0), 0)
@@ -164,6 +244,24 @@ def test_a_backfill_keeps_its_pace_across_a_restart(spark, tmp_path):
     assert values(published_trades(topic.read_batches()), "batch", "id") == [(0, 0), (1, 1), (2, 2)]
 
 
+def test_a_second_backfill_into_the_same_topic_loses_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(publish, "_PAGE_SLICES", 2)
+    topic = FolderTopic(spark, f"{tmp_path}/topic")
+    for name, ids in [("first", (1, 2)), ("second", (11, 12, 13))]:
+        trades = frame(spark, [trade(n, 1.0, n * DAY) for n in ids])
+        publish.backfill(trades, topic, f"{tmp_path}/{name}", pace_seconds=0)
+    assert values(published_trades(topic.read()), "id") == [1, 2, 11, 12, 13]
+
+
+def test_a_backfill_slice_opens_only_its_own_files(spark, tmp_path, monkeypatch):
+    topic, opened = FolderTopic(spark, f"{tmp_path}/topic"), []
+    monkeypatch.setattr(topic, "publish", lambda rows, *_: opened.append(rows.inputFiles()))
+    trades = frame(spark, [trade(n, 1.0, n * DAY) for n in range(2)])
+    publish.backfill(trades, topic, f"{tmp_path}/progress", pace_seconds=0)
+    folders = [{name.split("/")[-2] for name in names} for names in opened]
+    assert folders == [{f"slice_ms={START_MS + n * DAY}"} for n in range(2)]
+
+
 # The next two tests put Parquet in the connector's place, to see what a connector is handed.
 def test_a_search_index_stores_the_field_names_that_dashboards_query(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(SearchIndex, "FORMAT", "parquet")

@@ -10,10 +10,11 @@ from tapewick.functions.times import DAY, MINUTE
 from tapewick.operators.candles import FIGURES
 from tapewick.operators.documents import to_candles
 from tapewick.operators.messages import encode_trades, published_trades
+from tapewick.session import overridden
 from tapewick.sources.indexes import FolderIndex
 from tapewick.sources.lake import UNDATED, DatedLake, stream_trades
 from tapewick.sources.topics import FolderTopic
-from tapewick.streaming import alerts, candles, consume, monitors, publish
+from tapewick.streaming import alerts, candles, consume, monitors, publish, runner
 from tests.support import START_MS, frame, trade, values, write_file
 
 MINUTE_NO = f"(minute_ms - {START_MS}) div {MINUTE}"
@@ -168,7 +169,32 @@ def test_the_archive_stores_each_trade_once(spark, tmp_path):
 def test_feed_candles_count_each_trade_once(spark, tmp_path):
     index = FolderIndex(spark, str(tmp_path / "index"))
     run_consumer(spark, tmp_path, consume.index_feed, index)
-    assert values(to_candles(index.read()), *FIGURES) == [(4, 5, 4, 5, 2, 2), (6, 6, 6, 6, 1, 1)]
+    found = values(to_candles(index.read()), *FIGURES)
+    assert found == [(1, 1, 1, 1, 1, 1), (4, 5, 4, 5, 2, 2), (6, 6, 6, 6, 1, 1)]
+
+
+@pytest.mark.parametrize("job", [publish.publish_trades, partial(publish.publish_capped, cap=9)])
+def test_a_stream_into_a_used_topic_loses_nothing(spark, tmp_path, job):
+    topic = FolderTopic(spark, f"{tmp_path}/topic")
+    for name, rows in zip("ab", DROPS):
+        Inbox(spark, tmp_path / name).run(job, topic, rows)
+    assert values(published_trades(topic.read()), "id") == [1, 2, 3, 4, 5, 6]
+
+
+@pytest.mark.parametrize("chosen", [None, "HDFSBacked"])
+def test_state_is_off_the_heap_unless_the_caller_chose_a_store(spark, inbox, chosen):
+    provider = f"org.apache.spark.sql.execution.streaming.state.{chosen}StateStoreProvider"
+    settings = {"spark.sql.streaming.stateStore.providerClass": provider} if chosen else {}
+    with overridden(spark, settings):
+        query = inbox.run(candles.append_candles, inbox.index, DROPS[0])
+    metrics = query.lastProgress["stateOperators"][0]["customMetrics"]
+    assert any(name.startswith("rocksdb") for name in metrics) == (chosen is None)
+
+
+def test_a_cluster_keeps_checksums_even_on_a_mounted_disk(inbox, monkeypatch):
+    monkeypatch.setattr(runner, "is_local", lambda spark: False)
+    inbox.run(candles.append_candles, inbox.index, DROPS[0])
+    assert list(inbox.checkpoint.glob("state/**/[!.]*.crc"))
 
 
 def test_a_job_leaves_the_callers_settings_alone(spark, inbox):
