@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapewick.functions.times import DAY, SECOND
-from tapewick.jobs import charts, indexing, ingest, publish, refresh, routes
+from tapewick.jobs import charts, indexing, ingest, publish, refresh, retention, routes
 from tapewick.operators.chart import CHART_ZONE, ChartRequest
 from tapewick.operators.messages import encode_trades
 from tapewick.plans.catalog import all_queries
@@ -95,6 +95,15 @@ def merge_dumps(
     merged.merge(read_lines(spark, dumps))
 
 
+@_command
+def retire_dates(spark: SparkSession, lake: str, archive: str, cutoff: str, retained: str) -> None:
+    """Archive a dated lake's dates before a cutoff as candles, and compact the others.
+
+    The retained lake then takes the place of the given one, which is left for you to clear away.
+    """
+    retention.retire_dates(DatedLake(spark, lake), DatedLake(spark, retained), archive, cutoff)
+
+
 @_command
 def publish_stream(
     spark: SparkSession,
@@ -185,6 +194,12 @@ def index_candles(spark: SparkSession, lake: str, index: str, symbol: str | None
     indexing.index_candles(read_trades(spark, lake, symbol), open_index(spark, index))
 
 
+@_command
+def index_folders(spark: SparkSession, root: str, index: str) -> None:
+    """Check every file of a lake with one folder per instrument, and index its candles."""
+    indexing.index_instrument_folders(spark, root, open_index(spark, index))
+
+
 @_command
 def store_intervals(spark: SparkSession, lake: str, target: str, symbol: str | None = None) -> None:
     """Store candles at every chart interval from five minutes to one day."""
@@ -372,6 +387,24 @@ def streaming_route(
     _deliver(routes.streaming_route(spark, lake, *stages, checkpoints), output)
 
 
+@_command
+def correction_route(
+    spark: SparkSession,
+    dumps: str,
+    merged_lake: str,
+    folder: str,
+    start_from: str | None = None,
+    output: str | None = None,
+) -> None:
+    """Merge dumps into a lake, restate a keyed index in a folder, and list the altered minutes.
+
+    The first run may start from a copy of a plain trade dataset.
+    """
+    first_trades = None if start_from is None else read_trades(spark, start_from)
+    stages = ingest.MergedLake(spark, merged_lake), FolderIndex(spark, folder)
+    _deliver(routes.correction_route(read_lines(spark, dumps), *stages, first_trades), output)
+
+
 @_command
 def query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> None:
     """Run a ready-made query over a data folder; store its result, or show the first rows."""

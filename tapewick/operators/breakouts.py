@@ -96,7 +96,7 @@ def map_breakouts(
 
     def run_block(rows: pa.Table, entry: dict | None = None) -> pa.Table:
         state, earlier = (entry["state"], entry["breaks"]) if entry else ([], 0)
-        search = _Search(rule, rows["price"].to_numpy())
+        search = Search(rule, rows["price"].to_numpy())
         found = [at for at, _ in search.run(state) if at is not None]
         return report(rows, Breaks(np.array(found, dtype=np.int64), earlier, state))
 
@@ -109,6 +109,13 @@ def map_breakouts(
     return trades.map_blocks(run_block, schema, entries)
 
 
+def record_positions(prices: np.ndarray) -> list[int]:
+    """Where the first price is, and each that is above or below all earlier ones."""
+    highs, lows = np.maximum.accumulate(prices), np.minimum.accumulate(prices)
+    is_record = np.concatenate(([True], (highs[1:] > highs[:-1]) | (lows[1:] < lows[:-1])))
+    return np.flatnonzero(is_record).tolist()
+
+
 def _entry_states(trades: Series, rule: Rule, initial: DataFrame | None) -> DataFrame:
     def walk(blocks: Iterator[dict]) -> Iterator[dict]:
         state = breaks = None
@@ -129,12 +136,10 @@ def _entry_states(trades: Series, rule: Rule, initial: DataFrame | None) -> Data
 
 def _summarise(rule: Rule, prices: np.ndarray) -> pa.Table:
     """A block's record prices, and how the block ends if its first break is at each of them."""
-    highs, lows = np.maximum.accumulate(prices), np.minimum.accumulate(prices)
-    is_record = np.concatenate(([True], (highs[1:] > highs[:-1]) | (lows[1:] < lows[:-1])))
-    records = np.flatnonzero(is_record).tolist()
+    records = record_positions(prices)
 
     # Runs from different records soon break at the same trade, and are one run from there on.
-    search = _Search(rule, prices)
+    search = Search(rule, prices)
     exits: dict[int, dict] = {}
     for record in reversed(records):
         unseen = [record]
@@ -148,7 +153,7 @@ def _summarise(rule: Rule, prices: np.ndarray) -> pa.Table:
     return pa.table({"records": [prices[records]], "exits": [[exits[at] for at in records]]})
 
 
-class _Search:
+class Search:
     """Follows a rule through one block's prices, from any trade on."""
 
     def __init__(self, rule: Rule, prices: np.ndarray):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tapewick.functions import ohlc
 from tapewick.functions.columns import floor_div, floor_to
-from tapewick.functions.times import HOUR, SECOND
+from tapewick.functions.times import DAY, HOUR, SECOND
 from tapewick.operators.bars import taker_side
 from tapewick.operators.candles import priced_candles
 from tapewick.operators.joins import attach, lookup
@@ -174,6 +174,46 @@ def daily_liquidity(trades: DataFrame) -> DataFrame:
     )
 
 
+def market_index(
+    trades: DataFrame, instruments: DataFrame, quote: str, first_level: float = 1000.0
+) -> DataFrame:
+    """A price index of the symbols quoted in ``quote``, weighted by the day before's turnover.
+
+    Each candle contributes the step by which it moves its member's term, so no minute needs the
+    price of every member. Windows hold at most the minutes of a day, or one row per day.
+    """
+    listed = instruments.where(F.col("quote_asset") == quote).select("symbol")
+    turnover = F.expr("sum(price * quantity) AS turnover")
+    minutes = with_day(priced_candles(trades, extra=[turnover]), "minute_ms")
+    minutes = checkpointed(
+        minutes.join(listed, "symbol", "semi").select(*SYMBOL_DAY, "minute_ms", "close", "turnover")
+    )
+    next_day = F.try_add("day_ms", F.lit(DAY)).alias("day_ms")
+    members = minutes.groupBy("symbol", next_day).agg(
+        F.sum("turnover").alias("weight"), F.max_by("close", "minute_ms").alias("base")
+    )
+    days = members.groupBy("day_ms").agg(
+        F.count("*").alias("members"), F.sum("weight").alias("all")
+    )
+    previous = F.lag("close").over(Window.partitionBy(SYMBOL_DAY).orderBy("minute_ms"))
+    step = F.col("weight") * ((F.col("close") - F.coalesce(previous, "base")) / F.col("base"))
+    moved = F.sum("steps").over(Window.partitionBy("day_ms").orderBy("minute_ms"))
+    growths = checkpointed(
+        minutes.join(members, SYMBOL_DAY)
+        .withColumn("step", step)
+        .groupBy("day_ms", "minute_ms")
+        .agg(F.count("*").alias("traded"), F.sum("step").alias("steps"))
+        .join(days, "day_ms")
+        .withColumn("growth", 1 + moved / F.col("all"))
+    )
+    earlier = Window.orderBy("day_ms").rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.coalesce(F.product(F.max_by("growth", "minute_ms")).over(earlier), F.lit(1.0))
+    starts = growths.groupBy("day_ms").agg((first_level * carried).alias("start"))
+    return growths.join(starts, "day_ms").selectExpr(
+        "minute_ms", "members", "traded", "start * growth AS index_level"
+    )
+
+
 def _leaders(rows: DataFrame, keys: list[str], order: list[Column], places: int) -> DataFrame:
     """The first rows of each group. Spark cuts every task's share to these before it shuffles."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))

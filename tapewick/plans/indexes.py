@@ -112,10 +112,15 @@ def index_cross_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.cross_check(stored, tables.INDEX_NAMES)
 
 
-INDEX_AGAINST_LAKE_SQL = f"""
+_AGAINST_LAKE = f"""
 WITH lake AS (
     SELECT symbol, {sql.MINUTE_MS} AS minute_ms, {sql.CANDLE} FROM {sql.TIMED} GROUP BY 1, 2
-), keyed AS (FROM {sql.BEST_DOCUMENTS} WHERE source = 'keyed')
+), keyed AS (
+    SELECT *, epoch_ms(time_window.start_time) AS minute_ms FROM {{documents}}
+    WHERE symbol IS NOT NULL AND minute_ms IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY symbol, minute_ms ORDER BY trade_count DESC NULLS LAST, doc_id DESC) = 1
+)
 SELECT symbol, minute_ms, l.trade_count AS lake_trades, k.trade_count AS index_trades,
     CASE WHEN k.symbol IS NULL THEN 'not_indexed' WHEN l.symbol IS NULL THEN 'not_in_lake'
         WHEN (open, high, low, close, round(l.volume, 7), l.trade_count) IS NOT DISTINCT FROM
@@ -125,6 +130,8 @@ FROM lake l FULL JOIN keyed k USING (symbol, minute_ms)
 WHERE minute_ms BETWEEN (SELECT min(minute_ms) FROM lake) AND (SELECT max(minute_ms) FROM lake)
     AND minute_ms BETWEEN (SELECT min(minute_ms) FROM keyed) AND (SELECT max(minute_ms) FROM keyed)
 """
+INDEX_AGAINST_LAKE_SQL = _AGAINST_LAKE.format(documents="candle_keyed_docs")
+LIVE_INDEX_AGAINST_LAKE_SQL = _AGAINST_LAKE.format(documents="candle_live_docs")
 
 
 def index_lake_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,6 +140,12 @@ def index_lake_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.audit_against(stored, tables.trades(spark, data_dir))
 
 
+def live_index_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the minutes in which the lake and the live index of the same feed have drifted apart."""
+    stored = tables.index(spark, data_dir, "live").read()
+    return documents.audit_against(stored, tables.trades(spark, data_dir))
+
+
 UNCOVERED_MINUTES_SQL = f"""
 SELECT symbol, lag(minute_ms) OVER (PARTITION BY symbol ORDER BY minute_ms) + 60000 AS gap_start_ms,
     minute_ms AS gap_end_ms, (gap_end_ms - gap_start_ms) // 60000 AS missing_minutes

@@ -4,17 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapewick.functions.times import DAY, epoch_ms
-from tapewick.jobs import ingest
+from tapewick.jobs import ingest, retention, routes
+from tapewick.operators.candles import FIGURES
+from tapewick.operators.documents import to_candles
 from tapewick.plans import sql
 from tapewick.schemas import TRADE_FIELDS
 from tapewick.session import finer_splits, temporary_folder, work_folder
 from tapewick.sources import tables
 from tapewick.sources.dumps import write_dumps
+from tapewick.sources.indexes import FolderIndex
 from tapewick.sources.lake import DatedLake
 
 SCAN_START_MS = epoch_ms("2023-11-04T12:00")
 SCAN_END_MS = epoch_ms("2023-11-07T06:00")
 RELOADED_DAY_MS = epoch_ms("2023-11-05")
+RETENTION_CUTOFF = "2023-11-06"
 
 INGESTED_TRADES_SQL = f"""
 SELECT symbol, {sql.TRADE_FIELDS} FROM {sql.PARSED_LINES} WHERE trim(raw_line, ' ') <> ''
@@ -117,3 +121,53 @@ def trade_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     trades = tables.trades(spark, data_dir)
     unique = ingest.deduplicate_lake(trades, f"{folder}/trades", f"{folder}/without_id")
     return unique.select("symbol", *TRADE_FIELDS.names, "delivery", "copies", "conflicting")
+
+
+RESTATED_CANDLES_SQL = f"""
+WITH old AS (
+    SELECT symbol, {sql.MINUTE_MS} AS minute_ms,
+        list((id, time_ms, price, quantity) ORDER BY id) AS trades
+    FROM ({LATEST_DELIVERY_SQL}) WHERE time_ms IS NOT NULL GROUP BY 1, 2
+), merged AS (
+    SELECT symbol, {sql.MINUTE_MS} AS minute_ms,
+        list((id, time_ms, price, quantity) ORDER BY id) AS trades, {sql.CANDLE}
+    FROM ({MERGED_LAKE_SQL}) WHERE time_ms IS NOT NULL GROUP BY 1, 2
+)
+SELECT symbol, minute_ms,
+    CASE WHEN old.trades IS NULL THEN 'inserted' WHEN merged.trades IS NULL THEN 'deleted'
+        WHEN old.trades IS NOT DISTINCT FROM merged.trades THEN 'kept'
+        ELSE 'restated' END AS action,
+    open, high, low, close, volume, coalesce(trade_count, 0) AS trade_count
+FROM old FULL JOIN merged USING (symbol, minute_ms)
+"""
+
+
+def dump_corrections_to_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the dumps into a copy of the lake, and restate the indexed candles that they alter."""
+    folder = work_folder(spark, "corrections")
+    lake, index = ingest.MergedLake(spark, f"{folder}/lake"), FolderIndex(spark, f"{folder}/index")
+    lines, trades = tables.csv_lines(spark, data_dir), tables.trades(spark, data_dir)
+    changes = routes.correction_route(lines, lake, index, trades)
+    minutes = to_candles(index.read()).join(changes, ["symbol", "minute_ms"], "full")
+    complete = minutes.fillna({"action": "kept", "trade_count": 0})
+    return complete.select("symbol", "minute_ms", "action", *FIGURES)
+
+
+RETAINED_HISTORY_SQL = f"""
+SELECT symbol, {sql.HOUR_MS} AS hour_ms,
+    if(hour_ms < {epoch_ms(RETENTION_CUTOFF)}, 'archive', 'lake') AS tier,
+    if(tier = 'lake', count(*), count(DISTINCT {sql.MINUTE_MS})) AS stored_rows, {sql.CANDLE}
+FROM {sql.TIMED} GROUP BY 1, 2
+"""
+
+
+def lake_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retire a copied lake's old dates to candles, compact the rest, and read both as hours."""
+    folder, trades = work_folder(spark, "retention"), tables.trades(spark, data_dir)
+    retained, archive = DatedLake(spark, f"{folder}/lake"), f"{folder}/archive"
+    with temporary_folder(spark, "lake") as working:
+        lake = DatedLake(spark, working)
+        for (delivery,) in trades.select("delivery").distinct().toLocalIterator():
+            lake.append(trades.where(F.col("delivery") == delivery))
+        retention.retire_dates(lake, retained, archive, RETENTION_CUTOFF)
+    return retention.read_history(retained, archive).withColumnRenamed("start_ms", "hour_ms")

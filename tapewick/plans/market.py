@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapewick.operators import conversion, correlation, market
+from tapewick.operators import analogues, backtest, conversion, correlation, market
 from tapewick.operators.candles import priced_candles
 from tapewick.plans import sql
 from tapewick.sources import tables
@@ -227,3 +227,46 @@ def triangular_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each instrument's price against the price implied through a third asset."""
     minutes = priced_candles(tables.trades(spark, data_dir))
     return conversion.triangular_spread(minutes, tables.instruments(spark, data_dir))
+
+
+MARKET_INDEX_SQL = f"""
+WITH minutes AS (
+    SELECT symbol, {sql.DAY_MS} AS day_ms, {sql.MINUTE_MS} AS minute_ms, {sql.OHLCV},
+        sum(price * quantity) AS turnover
+    FROM {sql.PRICED} JOIN instruments USING (symbol)
+    WHERE quote_asset = '{UNIT_OF_ACCOUNT}' GROUP BY 1, 2, 3
+), members AS (
+    SELECT symbol, day_ms + 86400000 AS day_ms, sum(turnover) AS weight,
+        arg_max(close, minute_ms) AS base
+    FROM minutes GROUP BY 1, 2
+), growths AS (
+    SELECT g.day_ms, g.minute_ms, count(*) AS members,
+        count(*) FILTER (m.minute_ms = g.minute_ms) AS traded,
+        sum(weight * close / base) / sum(weight) AS growth
+    FROM (FROM (SELECT DISTINCT day_ms, minute_ms FROM minutes) JOIN members USING (day_ms)) g
+    ASOF JOIN minutes m ON g.symbol = m.symbol AND g.minute_ms >= m.minute_ms
+    GROUP BY 1, 2 HAVING traded > 0
+), starts AS (
+    SELECT day_ms, 1000 * coalesce(product(arg_max(growth, minute_ms)) OVER (
+        ORDER BY day_ms ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 1) AS level
+    FROM growths GROUP BY 1
+)
+SELECT minute_ms, members, traded, level * growth AS index_level
+FROM growths JOIN starts USING (day_ms)
+"""
+
+
+def market_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A price index of the whole market by the minute, rebalanced to turnover every day."""
+    trades, instruments = tables.trades(spark, data_dir), tables.instruments(spark, data_dir)
+    return market.market_index(trades, instruments, UNIT_OF_ACCOUNT)
+
+
+def similar_chart_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five earlier charts most like each symbol's latest, and what their price did next."""
+    return analogues.similar_windows(priced_candles(tables.trades(spark, data_dir)))
+
+
+def breakout_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every position of a breakout rule with target, stop and fees, for three lookbacks."""
+    return backtest.breakout_positions(tables.trades(spark, data_dir))

@@ -64,6 +64,10 @@ class FolderIndex:
         table = self._keyed_table(keyed.schema)
         table.upsert(keyed, table.next_version() if batch is None else batch, removed)
 
+    def version(self) -> int | None:
+        """The ``batch`` of the last upsert, or None if there was none."""
+        return self._keyed_table(DOCUMENT).version()
+
     def read(self) -> DataFrame:
         """The documents, with the columns and types that they were stored with."""
         if schema := KeyedTable.stored_schema(self.spark, self.path):

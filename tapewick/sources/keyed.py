@@ -92,6 +92,8 @@ class KeyedTable:
     def changed_by(self, version: int) -> DataFrame:
         """The rows that one of the recent upserts wrote."""
         changes = self._manifest(self._manifests.last(), before=version + 1)["changes"]
+        if changes is None:
+            raise ValueError(f"{self.path} was replaced as a whole in version {version}")
         return self._resolved(list(changes.values()))
 
     def read(self, before: float = math.inf, among: DataFrame | None = None) -> DataFrame:

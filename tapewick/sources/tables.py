@@ -38,6 +38,10 @@ def topic(spark: SparkSession, data_dir: str) -> FolderTopic:
     return FolderTopic(spark, path(data_dir, "topic_messages"))
 
 
+def index(spark: SparkSession, data_dir: str, name: str) -> FolderIndex:
+    return FolderIndex(spark, path(data_dir, f"candle_{name}_docs"))
+
+
 def indexes(spark: SparkSession, data_dir: str) -> dict[str, FolderIndex]:
     """The three candle indexes by name, from the least to the most trusted."""
-    return {name: FolderIndex(spark, path(data_dir, f"candle_{name}_docs")) for name in INDEX_NAMES}
+    return {name: index(spark, data_dir, name) for name in INDEX_NAMES}

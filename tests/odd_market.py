@@ -40,7 +40,7 @@ def write(folder: Path, empty: bool = False) -> str:
         "topic_messages": (messages(random, lake), schemas.MESSAGE),
         "instruments": (listing, schemas.INSTRUMENT),
     }
-    for index in ("log", "batch", "keyed"):
+    for index in ("log", "batch", "keyed", "live"):
         tables[f"candle_{index}_docs"] = documents(random, index), _document_schema(index)
     for name, (rows, schema) in tables.items():
         write_file(folder / f"{name}.parquet", [] if empty else rows, schema)

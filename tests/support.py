@@ -25,6 +25,7 @@ TABLES = (
     "candle_log_docs",
     "candle_batch_docs",
     "candle_keyed_docs",
+    "candle_live_docs",
     "instruments",
 )
 

@@ -5,7 +5,8 @@ from pathlib import Path
 import pytest
 
 from tapewick import cli
-from tapewick.jobs import charts, ingest, refresh
+from tapewick.functions.times import DAY
+from tapewick.jobs import charts, ingest, refresh, retention
 from tapewick.operators.candles import PRICES
 from tapewick.operators.messages import published_trades
 from tapewick.sources.indexes import FolderIndex
@@ -120,7 +121,7 @@ def test_table_commands(spark, run, tmp_path):
 
 def write_dump(folder: Path, row: dict) -> None:
     (folder / "ABC").mkdir(parents=True)
-    (folder / "ABC" / "day.csv").write_text(f"{row['id']},{row['price']},1,1,{row['time_ms']},true,true")
+    (folder / "ABC" / "day.csv").write_text("{id},{price},1,1,{time_ms},true,true".format(**row))
 
 
 def test_a_refresh_follows_numbered_ingests_and_refuses_others(spark, run, tmp_path):
@@ -142,6 +143,28 @@ def test_a_corrected_price_reaches_its_candle(spark, run, tmp_path):
     assert values(FolderIndex(spark, f"{tmp_path}/index").read(), "close_price") == [4, 6.5]
 
 
+def test_corrections_restate_candles_once_even_after_an_interruption(spark, run, tmp_path):
+    write_dump(tmp_path / "moved", trade(3, 4.5, 60_000))
+    run("correction-route @dumps @merged @index --start-from @lake")
+    run("merge-dumps @moved @merged")
+    run("correction-route @moved @merged @index --output @altered")
+    stored = FolderIndex(spark, f"{tmp_path}/index").read()
+    closes = values(stored, "substr(open_time, 12, 5)", "close_price")
+    assert closes == [("00:00", 6), ("00:01", 4.5)]
+    assert spark.read.parquet(f"{tmp_path}/altered").isEmpty()
+
+
+def test_retiring_dates_again_changes_nothing(spark, run, tmp_path):
+    write_file(tmp_path / "lake" / "1.parquet", [trade(4, 7.0, DAY), trade(5, 1.0, None)])
+    run("partition-lake @lake @dated")
+    for _ in range(2):
+        run("retire-dates @dated @archive 2023-05-02 @retained")
+    retained = DatedLake(spark, f"{tmp_path}/retained")
+    history = retention.read_history(retained, f"{tmp_path}/archive")
+    assert values(history, "tier", "stored_rows", "close") == [("archive", 2, 4), ("lake", 1, 7)]
+    assert values(retained.read(), "id") == [4, 5]
+
+
 def test_the_chart_gives_true_candles_under_a_range_and_a_filter(spark, run, tmp_path):
     outside = [trade(20, 500.0, 300_000), *[trade(21, 0.5, 900_000)] * 2]
     write_file(tmp_path / "hour" / "0.parquet", test_candles.TRADES + outside)

@@ -1,8 +1,14 @@
 """The queries that SQL cannot state give what a plain loop over all trades gives."""
 
-from itertools import groupby
+from itertools import groupby, product
 from operator import itemgetter
 
+import numpy as np
+import pytest
+from numpy.lib.stride_tricks import sliding_window_view
+
+from tapewick.functions.times import MINUTE
+from tapewick.operators import analogues
 from tapewick.plans import bars, live, market, sql
 from tests.support import assert_same_rows, run_sql
 
@@ -63,3 +69,57 @@ def test_conversion_rates(spark, data_dir):
             if base in nearer:
                 found.setdefault(quote, link | {"asset": quote, "rate": nearer[base] / price})
     assert_same_rows(market.asset_conversion_rates(spark, data_dir), found.values())
+
+
+def test_breakout_backtest(spark, data_dir):
+    expected = []
+    for (_, tape), lookback in product(priced_trades(data_dir, "symbol").items(), (20, 60, 240)):
+        highs, minute, state, number, equity = [], None, None, 0, 1.0
+        for trade, following in zip(tape, [*tape[1:], {"day_ms": None}]):
+            price, ends_day = trade["price"], trade["day_ms"] != following["day_ms"]
+            if minute != (minute := trade["time_ms"] // MINUTE):
+                to_beat = max(highs[-lookback:]) if len(highs) >= lookback else np.inf
+                highs.append(price)
+            highs[-1] = max(highs[-1], price)
+            if state is None:
+                state = "signalled" if price > to_beat and not ends_day else None
+                continue
+            if state == "signalled":
+                state = {"entry_ms": trade["time_ms"], "entry_price": price, "lookback": lookback}
+            ratio = price / state["entry_price"]
+            if ends_day or not 0.99 < ratio < 1.02:
+                number, equity = number + 1, equity * 0.998 * ratio
+                reason = "target" if ratio >= 1.02 else "stop" if ratio <= 0.99 else "day_end"
+                sold = {"exit_ms": trade["time_ms"], "exit_price": price, "reason": reason}
+                result = {"position_no": number, "net_ratio": 0.998 * ratio, "equity": equity}
+                expected.append(trade | state | sold | result)
+                state = None
+    assert_same_rows(market.breakout_backtest(spark, data_dir), expected)
+
+
+def test_similar_chart_windows(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(analogues, "_STRETCH_CANDLES", 70)
+    monkeypatch.setattr(analogues, "_PATTERNS_PER_BAND", 50)
+    statement = f"""
+    SELECT symbol, list(minute_ms ORDER BY minute_ms), list(close ORDER BY minute_ms)
+    FROM {sql.PRICED_MINUTES} GROUP BY 1 HAVING count(*) >= 30
+    """
+    histories = run_sql(statement, data_dir).to_pandas().to_numpy()
+    found = sorted(market.similar_chart_windows(spark, data_dir).collect())
+    for symbol, own_minutes, own in histories:
+        candidates, best = {}, []
+        for other, minutes, closes in histories if np.ptp(own[-30:]) else ():
+            windows = sliding_window_view(closes, 30)[: sum(minutes[39:] < own_minutes[-30])]
+            if (firsts := np.flatnonzero(np.ptp(windows, axis=1))).size:
+                moves = windows[firsts] - windows[firsts].mean(axis=1, keepdims=True)
+                pattern = own[-30:] - own[-30:].mean()
+                scores = moves @ pattern / 30 / moves.std(axis=1) / pattern.std()
+                ratios = closes[firsts + 39] / closes[firsts + 29]
+                candidates[other] = dict(zip(minutes[firsts], zip(scores, ratios)))
+                best.append(scores.max())
+        rows = [row for row in found if row.symbol == symbol]
+        assert [row.correlation for row in rows] == pytest.approx(sorted(best)[::-1][:5], abs=1e-7)
+        for row in rows:
+            assert (row.correlation, row.next_ratio, row.pattern_ms) == pytest.approx(
+                (*candidates.pop(row.match_symbol)[row.match_ms], own_minutes[-30]), abs=1e-7
+            )

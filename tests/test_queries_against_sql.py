@@ -23,6 +23,8 @@ STATEMENTS = {
     lake.lake_partition_and_scan: lake.TRADES_IN_RANGE_SQL,
     lake.lake_merge_dump: lake.MERGED_LAKE_SQL,
     lake.trade_dedup: lake.LATEST_DELIVERY_SQL,
+    lake.dump_corrections_to_candles: lake.RESTATED_CANDLES_SQL,
+    lake.lake_retention: lake.RETAINED_HISTORY_SQL,
     publishing.paced_topic_backfill: publishing.DAILY_SLICES_SQL,
     publishing.stream_publish_capped: publishing.CAPPED_DELIVERIES_SQL,
     feed.topic_consume_text: feed.MESSAGE_TEXTS_SQL,
@@ -51,6 +53,7 @@ STATEMENTS = {
     charts.candlestick_chart: charts.CANDLESTICKS_SQL,
     charts.chart_filtered_buckets: charts.BUSY_HOURS_SQL,
     charts.chart_calendar_rollup: charts.CALENDAR_CANDLES_SQL,
+    charts.chart_request_candles: charts.REQUESTED_CANDLES_SQL,
     charts.chart_response_export: charts.RESPONSE_BUCKETS_SQL,
     charts.csv_to_chart: charts.CHART_OF_DUMPS_SQL,
     charts.lake_to_topic_to_chart: charts.CHART_OF_MESSAGES_SQL,
@@ -60,6 +63,7 @@ STATEMENTS = {
     indexes.index_validate: indexes.BROKEN_RULES_SQL,
     indexes.index_cross_check: indexes.INDEX_AGREEMENT_SQL,
     indexes.index_lake_audit: indexes.INDEX_AGAINST_LAKE_SQL,
+    indexes.live_index_audit: indexes.LIVE_INDEX_AGAINST_LAKE_SQL,
     indexes.index_coverage_gaps: indexes.UNCOVERED_MINUTES_SQL,
     quality.trade_quality_report: quality.FAULT_COUNTS_SQL,
     quality.trade_id_gaps: quality.MISSING_IDS_SQL,
@@ -92,6 +96,7 @@ STATEMENTS = {
     market.correlated_symbol_groups: market.CORRELATED_GROUPS_SQL,
     market.turnover_common_quote: market.CONVERTED_TURNOVER_SQL,
     market.triangular_spread: market.IMPLIED_PRICES_SQL,
+    market.market_index: market.MARKET_INDEX_SQL,
 }
 MESSAGE_STATEMENTS = {
     publishing.stream_publish_trades: publishing.ALL_MESSAGE_FIELDS_SQL,
