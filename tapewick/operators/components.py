@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapewick.operators.joins import join_back
 from tapewick.session import checkpointed
 
 
@@ -27,14 +28,14 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge's lesser end on to that node's own least neighbour."""
     onward = _lowest_neighbours(edges).toDF("least", "lowest")
-    return edges.join(onward, "least", "left").select(
+    return join_back(edges, onward, "least", "left").select(
         "node", F.coalesce("lowest", "least").alias("least")
     )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node, and all of its lesser neighbours, to the least of them."""
-    tied = edges.join(_lowest_neighbours(edges), "node").select(
+    tied = join_back(edges, _lowest_neighbours(edges), "node").select(
         F.explode(F.array("node", "least")), "lowest"
     )
     return tied.toDF("node", "least").where("node <> least").distinct()

@@ -23,6 +23,17 @@ def lookup(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "in
     return joined.drop(*theirs.values())
 
 
+def join_back(
+    rows: DataFrame, figures: DataFrame, on: str | list[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``figures`` that were aggregated by the join key, so that a hot key can be split.
+
+    Spark would finish the aggregate inside the join's tasks, and adaptive execution cannot split
+    a skewed partition of such a join. One more shuffle of the few figures sets the two apart.
+    """
+    return rows.join(figures.hint("rebalance"), on, how)
+
+
 def attach(
     rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "inner", time: str = "time_ms"
 ) -> DataFrame:
