@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapewick.operators.joins import join_back
+
 # The automaton: a state is the role of the latest turn, and lists the roles that may follow.
 _FOLLOWERS = {
     "start": ("user", "system"),
@@ -100,7 +102,8 @@ def render_conversations(
     @F.arrow_udf(_PART)
     def render(parts: pa.Array, first: pa.Array, last: pa.Array, is_final: pa.Array) -> pa.Array:
         rows = zip(parts, first.to_pylist(), last.to_pylist(), is_final.to_pylist())
-        return pa.array([_render(part.as_py(), *ends, moves, costs, template) for part, *ends in rows])
+        settings = moves, costs, template
+        return pa.array([_render(part.as_py(), *ends, *settings) for part, *ends in rows])
 
     parts = _parts(turns, part_turns)
     summary = F.struct("place", summarise("turns.role").alias("costs"))
@@ -151,7 +154,7 @@ def _parts(turns: DataFrame, part_turns: int) -> DataFrame:
     )
     ordered = F.sort_array(F.collect_set(F.struct(*order, draw.alias("draw"), "text", "role")))
     return (
-        rows.join(layouts, "conversation")
+        join_back(rows, layouts, "conversation")
         .groupBy("conversation", place.alias("place"))
         .agg(ordered.alias("turns"))
         .withColumn("turns", F.arrays_zip("turns.role", "turns.text"))
@@ -210,7 +213,8 @@ def _summary(steps: Sequence[_Step]) -> list[float]:
 def _states_between(summaries: list[list[float]], costs: Costs) -> list[str]:
     steps = (dict(zip(_STATE_PAIRS, map(_Move, summary))) for summary in summaries)
     totals, trail = _cheapest(steps, _FIRST_STATE)
-    return _path(trail, min(totals, key=lambda last: totals[last] + costs.insert * len(_ending(last))))
+    finished = {last: total + costs.insert * len(_ending(last)) for last, total in totals.items()}
+    return _path(trail, min(finished, key=finished.get))
 
 
 def _render(

@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 
 from tapewick import session
 
-# Once a step's table is written, nothing reads the shuffles behind it again.
+_SALTS = 64
+
 _STEP_SETTINGS = {
+    # A hot key is split even where that costs the next aggregate its own shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Once a step's table is written, nothing reads the shuffles behind it again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
 }
@@ -82,3 +86,18 @@ def attach(rows: DataFrame, side: DataFrame, **keys: Column) -> tuple[DataFrame,
     side = side.select(F.struct("*").alias(name))
     matches = [value.eqNullSafe(F.col(name)[key]) for key, value in keys.items()]
     return rows.join(side, matches, "left"), name
+
+
+def attach_to_groups(
+    rows: DataFrame, side: DataFrame, spread_by: Column, **keys: Column
+) -> tuple[DataFrame, str]:
+    """``attach`` for one row per group, where one group may hold a large share of ``rows``.
+
+    The side is counted, and broadcast if it is small. Otherwise it is copied for every salt, and
+    the varied value ``spread_by`` chooses each row's salt.
+    """
+    side = session.checkpointed(side)
+    if session.is_small(side):
+        return attach(rows, F.broadcast(side), **keys)
+    copies = side.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    return attach(rows, copies, salt=F.pmod(F.hash(spread_by), F.lit(_SALTS)), **keys)

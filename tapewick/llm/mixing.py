@@ -10,8 +10,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapewick.llm.frames import attach, flat_map, packed, staged, stored, text_or_empty, whole_row
-from tapewick.session import broadcast_if_small
+from tapewick.llm.frames import (
+    attach,
+    attach_to_groups,
+    flat_map,
+    packed,
+    staged,
+    stored,
+    text_or_empty,
+    whole_row,
+)
 
 _WORD = r"[^\x20\x09-\x0D]+"
 
@@ -34,9 +42,16 @@ class Recipe:
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """A ``weight`` for each ``source``: ``cycle`` repeated in code point order, null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.lit([float(value) for value in cycle])[place % len(cycle)]
-    return docs.select("source").distinct().withColumn("weight", weight)
+    order = F.asc_nulls_last("source")
+    sources = docs.select("source").distinct().repartitionByRange(order).sortWithinPartitions(order)
+    serials = {"task": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    numbered = stored(sources.withColumns(serials))
+    # However many sources there are, this window holds one row per task.
+    so_far = F.sum(F.count("*")).over(Window.orderBy("task"))
+    shifts = numbered.groupBy("task").agg((so_far - 1 - F.max("serial")).alias("shift"))
+    place = F.pmod(F.col("serial") + F.col("shift"), F.lit(len(cycle))).cast("int")
+    weight = F.lit([float(value) for value in cycle])[place]
+    return numbered.join(shifts, "task").select("source", weight.alias("weight"))
 
 
 def with_repetitions(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
@@ -55,8 +70,8 @@ def with_repetitions(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recip
     draw = F.xxhash64(F.lit(recipe.seed), "doc_id", "text")
     with staged(docs.select("source", size.alias("size"), draw.alias("draw"))) as draws:
         targets = fill_targets(_weighed_sources(draws, weights), recipe)
-        plans = broadcast_if_small(_with_cutoffs(targets, draws))
-    joined, name = attach(docs, plans, source=F.col("source"))
+        plans = _with_cutoffs(targets, draws)
+        joined, name = attach_to_groups(docs, plans, draw, source=F.col("source"))
     plan = F.col(name)
     is_drawn = (_lot(draw) < plan["last_lot"]) | (draw <= plan["last_draw"])
     columns = {
@@ -121,9 +136,8 @@ def _with_cutoffs(targets: DataFrame, draws: DataFrame) -> DataFrame:
     targets = targets.withColumn("epochs", epochs)
     wanted = targets.selectExpr("source", "target - epochs * source_size AS words")
 
-    def missing_before(rows: DataFrame, goals: DataFrame, order: str, **keys: Column) -> DataFrame:
+    def missing_before(rows: DataFrame, goal: str, order: str) -> DataFrame:
         """Per ``order``: its size, and the words of the goal still missing at its start."""
-        rows, goal = attach(rows, goals, source=source, **keys)
         sums = (
             rows.withColumn("words", F.col(goal)["words"])
             .where("words > 0")
@@ -131,12 +145,15 @@ def _with_cutoffs(targets: DataFrame, draws: DataFrame) -> DataFrame:
             .agg(F.sum("size").alias("size"))
         )
         so_far = F.sum("size").over(Window.partitionBy("source").orderBy(order))
-        return sums.withColumn("words", F.col("words") - so_far + F.col("size"))
+        return sums.withColumn("words", F.col("words") - (so_far - F.col("size")))
 
     draws = draws.withColumn("lot", _lot(F.col("draw")))
-    last_lots = missing_before(draws, wanted, "lot").where("words > 0 AND words <= size")
+    lots = draws.groupBy("source", "lot").agg(F.sum("size").alias("size"))
+    last_lots = missing_before(*attach(lots, wanted, source=source), "lot")
+    last_lots = last_lots.where("words > 0 AND words <= size")
+    in_last_lot = attach_to_groups(draws, last_lots, F.col("draw"), source=source, lot=F.col("lot"))
     cutoffs = (
-        missing_before(draws, broadcast_if_small(last_lots), "draw", lot=F.col("lot"))
+        missing_before(*in_last_lot, "draw")
         .groupBy("source")
         .agg(
             _lot(F.max("draw")).alias("last_lot"),

@@ -17,8 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapewick.llm import arrays
-from tapewick.llm.frames import attach, flat_map, packed, stored, whole_row, with_fields
-from tapewick.session import broadcast_if_small
+from tapewick.llm.frames import attach_to_groups, flat_map, packed, stored, whole_row, with_fields
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _MORE_COUNTS = ("n_dup_line_words", "n_upper_words")
@@ -122,8 +121,9 @@ def with_verdicts(counted: DataFrame, rules: Rules = Rules()) -> DataFrame:
     group like any other, repeated rows each count, and a value on a fence passes. Columns with
     the new names are replaced, and an empty table stays empty.
     """
-    limits = broadcast_if_small(thresholds(sketches(counted, rules), rules))
-    joined, name = attach(counted, limits, lang=F.col("lang"), source=F.col("source"))
+    limits = thresholds(sketches(counted, rules), rules)
+    origin = {"lang": F.col("lang"), "source": F.col("source")}
+    joined, name = attach_to_groups(counted, limits, F.col("word_chars"), **origin)
     outside = [
         F.when(~_value(signal).between(F.col(name)[key]["low"], F.col(name)[key]["high"]), key)
         for key, signal in SIGNALS.items()

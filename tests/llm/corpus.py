@@ -20,9 +20,9 @@ DOCUMENT = pa.schema(
 
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING = (
-    "_work", "row", "doc", "node", "content", "size", "draw", "pos", "count", "spans", "kept",
-    "score", "matches", "n_words", "class_id", "weight", "a.b",
-)
+    "_work row doc node content size draw pos count spans kept score matches n_words class_id "
+    "weight salt a.b"
+).split()
 
 _SYLLABLES = "ba de fi go hu ja ke li mo nu pa re si to vu wa xe yi zo ün".split()
 
@@ -42,8 +42,8 @@ def edited(text: str, seed: int, edits: int) -> str:
 
 
 def document(doc_id: int | None, text: str | None, **others) -> dict:
-    n_chars = None if text is None else len(text)
-    return {"doc_id": doc_id, "text": text, "lang": "en", "source": "web", "n_chars": n_chars} | others
+    usual = {"lang": "en", "source": "web", "n_chars": None if text is None else len(text)}
+    return {"doc_id": doc_id, "text": text} | usual | others
 
 
 def numbered(texts: Iterable[str | None], first: int = 0, **others) -> list[dict]:

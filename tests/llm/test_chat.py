@@ -11,7 +11,9 @@ from tapewick.llm import queries
 from tapewick.llm.chat import ROLES, Costs, render_conversations
 from tests.llm.corpus import frame, prose, sample
 
-TURN = pa.schema({"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()})
+TURN = pa.schema(
+    {"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()}
+)
 
 
 def least_cost(roles: tuple[str | None, ...], costs: Costs = Costs()) -> float:
@@ -53,7 +55,11 @@ def rendered(spark, rows: list[tuple], **options):
 @pytest.mark.parametrize("part_turns", [512, 2])
 def test_every_short_sequence_gets_a_cheapest_repair(spark, part_turns):
     sequences = [roles for size in range(1, 6) for roles in product((*ROLES, None), repeat=size)]
-    rows = [(key, at, role, str(at)) for key, roles in enumerate(sequences) for at, role in enumerate(roles)]
+    rows = [
+        (key, at, role, str(at))
+        for key, roles in enumerate(sequences)
+        for at, role in enumerate(roles)
+    ]
     found = transcripts(rendered(spark, rows, part_turns=part_turns))
     for key, roles in enumerate(sequences):
         turns, cost = found[key]
@@ -93,6 +99,6 @@ def test_the_query_keeps_every_turn_of_the_sample(spark, sample_dir):
     for row in sorted(sample(sample_dir, "conversations"), key=lambda row: row["turn"]):
         said[row["conv_id"]] += " " + row["text"]
     found = transcripts(queries.chat_transcripts(spark, sample_dir))
-    assert {key: " ".join(text for _, text in turns).split() for key, (turns, _) in found.items()} == {
-        key: text.split() for key, text in said.items()
-    }
+    assert found.keys() == said.keys()
+    for key, (turns, _) in found.items():
+        assert " ".join(text for _, text in turns).split() == said[key].split()

@@ -18,7 +18,7 @@ def by_bisection(sizes: dict, weights: dict, budget: float, epochs: float) -> di
 
 
 def assert_is_the_usual_mix(rows: list[dict]) -> None:
-    """Checks rows of ``source``, ``text``, ``size``, ``source_size``, ``target`` and repetitions."""
+    """Checks documents that have the columns of ``with_repetitions``."""
     sources = defaultdict(list)
     for row in rows:
         assert row["size"] == len((row["text"] or "").encode().split())

@@ -13,7 +13,8 @@ def by_loops(row: dict) -> dict:
     words, lines = text.split(), [line for line in text.split(b"\n") if line.split()]
     triples = list(zip(words, words[1:], words[2:]))
     seen = Counter(triples)
-    repeated = {at + step for at, triple in enumerate(triples) if seen[triple] > 1 for step in range(3)}
+    starts = [at for at, triple in enumerate(triples) if seen[triple] > 1]
+    repeated = {at + step for at in starts for step in range(3)}
     return {
         "doc_id": row["doc_id"],
         "n_words": len(words),
@@ -32,7 +33,8 @@ def starred(seed: int, every: int) -> str:
 
 def test_counts_of_odd_rows(spark):
     half = f"{prose(1, 15)} {prose(2, 30)} {prose(1, 15)}"
-    texts = ["a a a", "a a a a", "x\nx\n\n\n \n \nx\r\nx y\nx y", "a b", "c a b c", half, half[7:] + " q"]
+    texts = ["a a a", "a a a a", "x\nx\n\n\n \n \nx\r\nx y\nx y", "a b", "c a b c"]
+    texts += [half, half[7:] + " q"]
     rows = numbered(texts) + odd_documents()
     judged = quality_rules.with_verdicts(quality_rules.with_counts(frame(spark, rows)))
     columns = "doc_id", *COUNTS, "base_failed"
