@@ -16,21 +16,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapewick.llm import arrays
-from tapewick.llm.frames import staged, with_fields
-from tapewick.session import broadcast_if_small
+from tapewick.llm.frames import (
+    attach,
+    attach_to_groups,
+    digest,
+    staged,
+    stored,
+    text_or_empty,
+    with_fields,
+)
+from tapewick.operators.joins import join_back
 
 UNDETERMINED = "und"
 
 # Whole words are filed as the n-grams of this order.
 _WORD_ORDER = 0
 
+_VERDICT = "lang_pred string, score double"
+
 
 class LanguageModel(NamedTuple):
-    """Entries sorted by hashed ``feature``: its ``language``, and its log frequency over a floor.
+    """Stored rows of a hashed ``feature``, a ``lang`` and the ``gain`` of the feature in it.
 
-    A language without an entry for a feature scores the floor, which is its penalty.
+    The gain is the log frequency over a floor. A language without a row for a feature scores the
+    floor, which is its penalty.
     """
 
+    entries: DataFrame
+    max_order: int
+
+
+class _Lexicon(NamedTuple):
+    """A model as arrays sorted by feature."""
+
     languages: list[str]
     max_order: int
     feature: np.ndarray
@@ -38,14 +56,11 @@ class LanguageModel(NamedTuple):
     gain: np.ndarray
 
 
-def fit(
-    docs: DataFrame, max_order: int = 5, min_frequency: float = 2e-6, max_entries: int = 2_000_000
-) -> LanguageModel:
-    """Count the words and n-grams of every row whose ``lang`` is not null.
+def fit(docs: DataFrame, max_order: int = 5, min_frequency: float = 2e-6) -> LanguageModel:
+    """Count the words and n-grams of every row whose ``lang`` is not null, repeated rows too.
 
-    All rows count, repeated ones too. A feature is known to a language if its share among that
-    language's features of the same order exceeds ``min_frequency``; rarer words back off. The
-    model keeps the ``max_entries`` greatest shares, which bounds it at 16 bytes an entry.
+    ``min_frequency`` is the floor: a feature is known to a language if its share among that
+    language's features of the same order exceeds it.
     """
     labelled = docs.where("lang IS NOT NULL").select(F.col("lang").cast("string"), "text")
     counts = (
@@ -60,41 +75,100 @@ def fit(
     )
     with staged(counts) as table:
         totals = table.groupBy("lang", "order").agg(F.sum("count").alias("total"))
-        entries = (
-            table.join(broadcast_if_small(totals), ["lang", "order"])
-            .selectExpr("feature", "lang", "count / total AS share")
-            .where(F.col("share") > min_frequency)
-        )
-        if entries.count() > max_entries:
-            entries = entries.orderBy(F.desc("share"), "feature", "lang").limit(max_entries)
-        entries = entries.toArrow().sort_by("feature")
-    languages = entries["lang"].unique().sort()
-    return LanguageModel(
-        languages.to_pylist(),
-        max_order,
-        entries["feature"].to_numpy(),
-        pc.index_in(entries["lang"], languages).to_numpy(),
-        np.log(entries["share"].to_numpy() / min_frequency).astype(np.float32),
-    )
+        keys = {"lang": F.col("lang"), "order": F.col("order")}
+        joined, name = attach_to_groups(table, totals, F.col("feature"), **keys)
+        gain = F.log(F.col("count") / F.col(name)["total"] / min_frequency).cast("float")
+        entries = joined.select("feature", "lang", gain.alias("gain")).where("gain > 0")
+        return LanguageModel(stored(entries), max_order)
 
 
-def with_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def with_languages(
+    docs: DataFrame, model: LanguageModel, max_broadcast_entries: int = 2_000_000
+) -> DataFrame:
     """Add ``lang_pred`` and its posterior ``score``, which depend on the text alone.
 
+    The model is counted, and sent to the tasks at 16 bytes an entry if it is small. A larger one
+    is joined with the texts' words, to the same result.
+
     A text that is null or has no letter is ``und`` with score 0, as is any text under a model
     that learned nothing. Ties go to the first language by code point. Every row is judged,
     columns with the new names are replaced, and an empty table stays empty.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
-    predict = arrays.in_slices(
-        lambda texts: _predict(LanguageModel(*shared.value), texts), "lang_pred string, score double"
-    )
+    if model.entries.count() > max_broadcast_entries:
+        return _joined_with(docs, model)
+    entries = model.entries.toArrow().sort_by("feature")
+    languages = entries["lang"].unique().sort()
+    columns = entries["feature"], pc.index_in(entries["lang"], languages), entries["gain"]
+    lexicon = languages.to_pylist(), model.max_order, *(column.to_numpy() for column in columns)
+    shared = docs.sparkSession.sparkContext.broadcast(lexicon)
+    predict = arrays.in_slices(lambda texts: _predict(_Lexicon(*shared.value), texts), _VERDICT)
     return with_fields(docs, predict("text"))
 
 
-def _letter_words(tokens: pa.Array) -> arrays.Pieces:
-    """The words inside each distinct token that white space sets apart."""
-    runs = arrays.pieces(pc.split_pattern_regex(pc.utf8_lower(tokens), r"[^\pL\pM]+"))
+def _joined_with(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``with_languages`` by shuffles alone: each distinct word and text is scored once."""
+    content = digest(text_or_empty())
+    split = arrays.in_slices(_word_lists, "array<string>")
+    look_up = arrays.in_slices(
+        partial(_feature_lists, model.max_order), "array<struct<step: long, feature: long>>"
+    )
+    texts = docs.select(content.alias("content"), "text").dropDuplicates(["content"])
+    uses = texts.select("content", F.explode(split("text")).alias("word"))
+    uses = stored(uses.groupBy("content", "word").count())
+    features = uses.select("word").distinct().select("word", F.posexplode(look_up("word")))
+    known = stored(features.select("word", "pos", "col.*").join(model.entries, "feature"))
+    steps = known.groupBy("word", "step").agg(F.count_distinct("pos").alias("features"))
+    first_steps = steps.groupBy("word").agg(F.min(F.struct("step", "features")).alias("first"))
+    gains = (
+        known.join(first_steps.select("word", "first.*"), ["word", "step"])
+        .groupBy("word", "lang")
+        .agg(F.expr("sum(gain / features) AS gain"))
+    )
+    sums = (
+        join_back(uses, gains, "word", "left")
+        .groupBy("content", "lang")
+        .agg(F.expr("-sum(count * gain) AS loss"))
+        .groupBy("content")
+        .agg(F.expr("sort_array(collect_list(if(loss < 0, struct(loss, lang), NULL))) AS ranked"))
+    )
+    # A language that knows none of a text's words has a loss of 0.
+    count, first = model.entries.agg(F.count_distinct("lang"), F.min("lang")).first()
+    best = F.get("ranked", 0)
+    least = F.coalesce(best["loss"], F.lit(0.0))
+    others = (count - F.size("ranked")) * F.exp(least)
+    odds = F.aggregate("ranked", others, lambda total, at: total + F.exp(least - at["loss"]))
+    verdicts = sums.select("content", F.coalesce(best["lang"], F.lit(first)), 1 / odds)
+    joined, name = attach(docs, verdicts.toDF("content", "lang", "score"), content=content)
+    columns = {
+        "lang_pred": F.coalesce(F.col(name)["lang"], F.lit(UNDETERMINED)),
+        "score": F.coalesce(F.col(name)["score"], F.lit(0.0)),
+    }
+    return joined.withColumns(columns).drop(name)
+
+
+def _backoff(max_order: int) -> tuple[int, ...]:
+    return _WORD_ORDER, *range(max_order, 0, -1)
+
+
+def _word_lists(texts: pa.Array) -> pa.Array:
+    words = _letter_words(texts)
+    spelled = words.distinct.cast(pa.string()).take(words.ids)
+    return arrays.as_lists(spelled, words.owner, len(texts))
+
+
+def _feature_lists(max_order: int, words: pa.Array) -> pa.Array:
+    """All features of each word, with the ``step`` of the backoff at which they are tried."""
+    found = [_features(words, order) for order in _backoff(max_order)]
+    steps, _ = arrays.expand(np.array([len(owner) for owner, _ in found]))
+    owner, features = map(np.concatenate, zip(*found))
+    by_word = np.argsort(owner)
+    fields = pa.StructArray.from_arrays([steps[by_word], features[by_word]], ["step", "feature"])
+    return arrays.as_lists(fields, owner[by_word], len(words))
+
+
+def _letter_words(texts: pa.Array) -> arrays.Pieces:
+    """The words of each text. Being slow, this is mostly given a batch's distinct tokens."""
+    runs = arrays.pieces(pc.split_pattern_regex(pc.utf8_lower(texts), r"[^\pL\pM]+"))
     has_letter = pc.match_substring_regex(runs.distinct, r"\pL").to_numpy(zero_copy_only=False)
     is_word = has_letter[runs.ids]
     return arrays.Pieces(runs.owner[is_word], runs.ids[is_word], runs.distinct)
@@ -150,10 +224,10 @@ def _feature_counts(max_order: int, batches: Iterator[pa.RecordBatch]) -> Iterat
                 yield from _summed(uses, "feature", lang=lang, order=pa.scalar(order, pa.int32()))
 
 
-def _word_gains(model: LanguageModel, words: pa.Array) -> np.ndarray:
+def _word_gains(model: _Lexicon, words: pa.Array) -> np.ndarray:
     """The score of each word (columns) in each language (rows)."""
     gains, unknown = np.zeros((len(model.languages), len(words)), np.float32), np.arange(len(words))
-    for order in (_WORD_ORDER, *range(model.max_order, 0, -1)):
+    for order in _backoff(model.max_order):
         owner, features = _features(words.take(unknown), order)
         ascending = np.argsort(features)
         owner, features = owner[ascending], features[ascending]
@@ -168,7 +242,7 @@ def _word_gains(model: LanguageModel, words: pa.Array) -> np.ndarray:
     return gains
 
 
-def _predict(model: LanguageModel, texts: pa.Array) -> pa.Array:
+def _predict(model: _Lexicon, texts: pa.Array) -> pa.Array:
     tokens = arrays.words(texts)
     words = _letter_words(tokens.distinct)
 
@@ -179,7 +253,7 @@ def _predict(model: LanguageModel, texts: pa.Array) -> pa.Array:
     best, scores = np.full(len(texts), len(model.languages)), np.zeros(len(texts))
     if model.languages:
         has_words = per_text(np.ones(len(words.distinct))) > 0
-        sums = np.array([per_text(gains)[has_words] for gains in _word_gains(model, words.distinct)])
+        sums = np.array([*map(per_text, _word_gains(model, words.distinct))])[:, has_words]
         best[has_words] = sums.argmax(axis=0)
         scores[has_words] = 1 / np.exp(sums - sums.max(axis=0)).sum(axis=0)
     names = pa.array([*model.languages, UNDETERMINED])

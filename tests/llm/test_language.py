@@ -38,15 +38,17 @@ def by_loops(text: str | None, counts: dict[int, list[Counter]]) -> tuple[str, f
     return best if words_of(text) else ("und", 0.0)
 
 
-def test_known_words_and_backoff_equal_a_loop(spark):
+@pytest.mark.parametrize("max_broadcast_entries", [10_000, 0])
+def test_known_words_and_backoff_equal_a_loop(spark, max_broadcast_entries):
     lessons = [document(0, text, lang=lang) for lang, text in LESSONS.items()]
-    ignored = [document(1, "die die die", lang=None), document(2, None), document(3, "1 2", lang="xx")]
+    ignored = [document(1, "die die", lang=None), document(2, None), document(3, "1", lang="xx")]
     model = language.fit(frame(spark, lessons + ignored))
     texts = ["die", "THE", "Schönheit", "thinking", "собаками", "ü", "q", "漢字", "4 + 4", "́"]
     rows = numbered(texts) + odd_documents()
-    found = language.with_languages(frame(spark, rows), model).collect()
+    found = language.with_languages(frame(spark, rows), model, max_broadcast_entries).collect()
+    taught = [words_of(text) for text in LESSONS.values()]
     counts = {
-        order: [Counter(f for w in words_of(t) for f in features(w, order)) for t in LESSONS.values()]
+        order: [Counter(f for word in words for f in features(word, order)) for words in taught]
         for order in range(6)
     }
     assert len(found) == len(rows)
@@ -56,13 +58,14 @@ def test_known_words_and_backoff_equal_a_loop(spark):
     assert [guesses[text] for text in texts[:5]] == ["de", "en", "de", "en", "ru"]
 
 
-def test_the_model_keeps_its_commonest_entries(spark):
-    model = language.fit(frame(spark, numbered(["a a a b"])), max_order=1, max_entries=2)
-    assert model.gain.tolist() == pytest.approx([math.log(0.75 / 2e-6)] * 2)
+def test_a_feature_is_known_only_above_the_floor(strained):
+    model = language.fit(frame(strained, numbered(["a a a b"])), max_order=1, min_frequency=0.25)
+    assert [row.gain for row in model.entries.collect()] == pytest.approx([math.log(3)] * 2)
 
 
 def test_a_model_that_learned_nothing_determines_nothing(spark):
-    judged = language.with_languages(frame(spark, numbered(["word"])), language.fit(frame(spark, [])))
+    model = language.fit(frame(spark, []))
+    judged = language.with_languages(frame(spark, numbered(["word"])), model)
     assert tuple(judged.select("lang_pred", "score").first()) == ("und", 0)
 
 
