@@ -115,7 +115,7 @@ class _Page(HTMLParser):
         if tag in _BLOCKS:
             self._end_run()
             ended = ("p", *_ENDED_BY.get(tag, ()))
-            while self._open[-1][1].tag in ended and not self._is_hidden_inline():
+            while self._open[-1][1].tag in ended and self._open[-1][0] not in _UNSEEN:
                 self.handle_endtag(self._open[-1][1].tag)
         elif tag == "a" and self._open[-1][0] == "a":
             self.handle_endtag("a")
@@ -135,6 +135,8 @@ class _Page(HTMLParser):
             self._depth[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
+        if tag in _BLOCKS:
+            self._end_run()
         while self._depth[tag]:
             innermost = self._open[-1][0]
             if innermost in _BLOCKS:
@@ -153,9 +155,6 @@ class _Page(HTMLParser):
         super().close()
         self._end_run()
 
-    def _is_hidden_inline(self) -> bool:
-        return self._open[-1][0] in _UNSEEN
-
     def _is_furniture(self, tag: str, values: dict[str, str]) -> bool:
         names = " ".join(values.get(name, "") for name in ("class", "id", "role")) if values else ""
         if tag == "header" or _HEADER_NAME.search(names):
@@ -208,17 +207,30 @@ def _score(nodes: list[_Node], link_share: float) -> None:
             parent.density_sum += node.density
 
 
+def _candidates(nodes: list[_Node]) -> list[_Node]:
+    """The containers that may be the article: all, unless the page has a ``main`` element."""
+    within = {}
+    for node in nodes:
+        if (node.tag == "main" and node.chars) or node.parent in within:
+            within[node] = None
+    return [node for node in within or nodes if node.tag not in _PROSE]
+
+
 def _select(nodes: list[_Node]) -> None:
     """Mark the article, its further parts and its headline, less the lists of links in them."""
-    best = max((node for node in nodes if node.tag not in _PROSE), key=lambda n: n.density_sum)
+    best = max(_candidates(nodes), key=lambda node: node.density_sum)
     path = [best]
     while path[-1].parent:
         path.append(path[-1].parent)
     threshold = min(node.density for node in path)
     article = next((node for node in path if node.tag == "article"), best)
     article.is_content = True
-    on_path, dense = set(path), set(path)
+    # An article or main element states how far the text reaches.
+    limit = next((node for node in path if node.tag in ("article", "main")), path[-1])
+    on_path, dense, open_to_parts = set(path), set(path), {limit}
     for node in nodes:
+        if node.parent in open_to_parts:
+            open_to_parts.add(node)
         if node in on_path:
             node.is_content |= bool(node.parent and node.parent.is_content)
             continue
@@ -232,6 +244,5 @@ def _select(nodes: list[_Node]) -> None:
             and node.link_chars > _LINK_LIST_SHARE * node.chars
             and (node.tag or node.parent.tag) not in _PROSE
         )
-        # An article element states its own extent.
-        is_added = is_headline or (is_part or is_beside) and article.tag != "article"
+        is_added = is_headline or ((is_part or is_beside) and node.parent in open_to_parts)
         node.is_content = (node.parent.is_content or is_added) and not is_link_list

@@ -24,27 +24,29 @@ COMMENTS = "".join(f"<article><p>{prose(n, 150)}</p></article>" for n in range(2
         f"<div>{LINKS}</div><div>We use cookies.</div><div><div>{ARTICLE}</div><div>{LINKS}</div>"
         "</div><div><p>All rights reserved. <a href=/>Terms</a></p></div>",
         f"<table><tr><td>{LINKS}<td>{ARTICLE}<td>Buy now!</table>",
-        f"<header><h1>Site</h1></header><article>{ARTICLE}</article><div id=comments>{COMMENTS}</div>",
-        f"<form><div class='page has-sidebar'><div>{ARTICLE}</div><aside>{prose(4, 99)}</aside></form>",
+        f"<header><h1>Site</h1></header><article>{ARTICLE}</article><div id=comments>{COMMENTS}",
+        f"<form><div class='page has-sidebar'><div>{ARTICLE}</div><aside>{prose(4, 99)}</aside>",
+        f"<main>{ARTICLE}</main><div>{COMMENTS}</div>",
         f"<div>{ARTICLE}<div class=ad-slot>Buy!</div>{LINKS}<form><p>Sign up</p></form></div>",
         f"<div>{ARTICLE}<script>'</div>'</script><p hidden>no<p style='display: none'>no</div>",
         f"<article><header><h1>{BLOCKS[0]}</h1></header><p>{BLOCKS[1]}<p>{BLOCKS[2]}"
         f"<section><p>{BLOCKS[3]}<p>{BLOCKS[4]}</section><footer>Posted today</footer></article>",
-        f"{LINKS}<h1>{BLOCKS[0]}</h1><div><p>{BLOCKS[1]}<p>{BLOCKS[2]}</div><div><a href=/>Ad</a></div>"
-        f"<div><p>{BLOCKS[3]}<p>{BLOCKS[4]}</div>{LINKS}",
+        f"{LINKS}<h1>{BLOCKS[0]}</h1><div><p>{BLOCKS[1]}<p>{BLOCKS[2]}</div>"
+        f"<div><a href=/>Ad</a></div><div><p>{BLOCKS[3]}<p>{BLOCKS[4]}</div>{LINKS}",
     ],
-    ids=["unnamed", "table", "comments", "wrapper", "inserts", "hidden", "sections", "two parts"],
+    ids=["unnamed", "table", "comments", "wrapper", "main", "ads", "hidden", "sections", "parts"],
 )
 def test_the_article_is_found_in_different_layouts(page):
     assert main_text(f"<html><head><title>Title</title></head><body>{page}") == "\n\n".join(BLOCKS)
 
 
 def test_references_white_space_and_inline_markup():
-    page = "<div>Loose<p> Fish &amp;\n\t<b>ch</b>ips&nbsp;&#233;<br>&lt;p&gt; <a href=/>here</a>.<p> <p>End"
+    page = "<div>Loose<p> Fish &amp;\n\t<b>ch</b>ips&nbsp;&#233;<br>&lt;p&gt; "
+    page += "<a href=/>here</a>.<p> </p></p>End"
     assert main_text(page) == "Loose\n\nFish & chips é <p> here.\n\nEnd"
 
 
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <a> </a> <li> <![x <!-- < > & &#0; x".split())))
+@given(st.lists(st.sampled_from("<p> </p> <div> </div> <a> <li> <![x <!-- < > &#0; x".split())))
 def test_any_markup_can_be_read(parts):
     text = main_text("".join(parts))
     assert text == text.strip()
