@@ -1,9 +1,10 @@
 """A quality classifier of naive Bayes features and support vectors (Wang and Manning, 2012).
 
 A text is the set of its word unigrams and bigrams, and of those of its word *shapes*: capitals,
-digits, punctuation, and whether the word repeats a phrase. Each indicator is scaled by its class
-log-count ratio, and a linear model with hinge loss is fitted by dual coordinate descent (Hsieh et
-al., 2008). A sigmoid fitted to cross-validated margins turns margins into probabilities.
+digits, punctuation, and whether the word repeats its neighbour or a phrase. Each indicator is
+scaled by its class log-count ratio, and a linear model with hinge loss is fitted by dual
+coordinate descent (Hsieh et al., 2008). A sigmoid fitted to cross-validated margins turns margins
+into probabilities.
 """
 
 import warnings
@@ -190,8 +191,9 @@ def _indicators(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct hashed features of each text, sorted by text."""
     words = arrays.words(texts)
     spellings = arrays.hashes(pc.utf8_lower(words.distinct))[words.ids]
-    shapes = _shape_hashes(words.distinct)[words.ids] + arrays.in_repeated_triple(words)
     owner, follows = words.owner << _FEATURE_BITS, np.diff(words.owner) == 0
+    shapes = _shape_hashes(words.distinct)[words.ids] + arrays.in_repeated_triple(words)
+    shapes[1:][follows & (np.diff(words.ids) == 0)] += 2
     keys = []
     for tokens in (spellings, shapes):
         bigrams = (tokens[:-1] * arrays.STEP + tokens[1:])[follows]

@@ -25,10 +25,11 @@ def noisy_examples() -> tuple[list[np.ndarray], np.ndarray]:
 
 def test_coordinate_descent_reaches_the_least_hinge_loss():
     features, signs = noisy_examples()
-    model = classifier.fit_support_vectors(features, signs, Training(tolerance=1e-4, max_passes=9999))
+    thorough = Training(tolerance=1e-4, max_passes=9999)
+    ratios, weights, bias = classifier.fit_support_vectors(features, signs, thorough)
 
     def loss(change: np.ndarray) -> float:
-        moved = model._replace(weights=model.weights[:12] + change[:12], bias=model.bias + change[12])
+        moved = classifier.QualityModel(ratios, weights[:12] + change[:12], bias + change[12])
         hinges = [max(0, 1 - sign * moved.margin(row)) for row, sign in zip(features, signs)]
         return (moved.weights @ moved.weights + moved.bias**2) / 2 + sum(hinges)
 
