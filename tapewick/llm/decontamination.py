@@ -1,10 +1,12 @@
 """Finding benchmark text in training documents through the positional index of ``postings``."""
 
+from contextlib import nullcontext
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapewick.llm import postings
-from tapewick.llm.frames import packed, stored, whole_row
+from tapewick.llm.frames import packed, staged, whole_row
 
 
 def benchmark_windows(benchmark: DataFrame, window_words: int = 13) -> DataFrame:
@@ -67,9 +69,9 @@ def _judged(
     """Each input ``row`` as a struct, beside its verdict."""
     if window_words < 1:
         raise ValueError("A window needs at least one word")
-    index = stored(postings.postings(docs)) if index is None else index
     windows = benchmark_windows(benchmark, window_words)
-    matched = postings.with_matches(packed(docs, "doc_id"), index, windows, slop)
+    with staged(postings.postings(docs)) if index is None else nullcontext(index) as index:
+        matched = postings.with_matches(packed(docs, "doc_id"), index, windows, slop)
 
     def positions(match: Column) -> Column:
         return F.sequence(match["start"], match["start"] + F.size(match["phrase"]["words"]) - 1)

@@ -26,7 +26,7 @@ _MAX_KNOWN_LENGTH = 32
 _SPACE_FIRST_BYTES = (0xC2, 0xE1, 0xE2, 0xE3)
 _SPACE_MARK_LAST_BYTE = 0x81
 
-_PROBE = "It's one of the best, in a way.\n\n Don't  stop: 12 345 e.g. (naïve) Ω я 漢字 <|endoftext|> x"
+_PROBE = "It's one of the best, too.\n\n Don't  stop: 12 345 e.g. (naïve) Ω я 漢字 <|endoftext|> x"
 
 
 class Encoder(NamedTuple):

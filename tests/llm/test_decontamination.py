@@ -87,20 +87,25 @@ def test_phrase_and_proximity_matches_equal_a_scan(strained, slop):
     docs = frame(strained, numbered(map(" ".join, texts)))
     asked = strained.createDataFrame([(list(words),) for words in phrases], "words array<string>")
     found = postings.with_matches(docs, stored(postings.postings(docs)), asked, slop).collect()
-    assert sorted(
-        (row.doc_id, match.start, tuple(match.phrase.words)) for row in found for match in row.matches
-    ) == sorted(
-        (doc_id, start, phrase)
-        for doc_id, text in enumerate(texts)
-        for phrase in phrases
-        for start in range(len(text) + slop)
-        if all(word in text[max(at - slop, 0) : at + slop + 1] for at, word in enumerate(phrase, start))
-    )
+
+    def is_near(word: str, text: list[str], place: int) -> bool:
+        return word in text[max(place - slop, 0) : place + slop + 1]
+
+    for row in found:
+        text = texts[row.doc_id]
+        assert sorted((match.start, tuple(match.phrase.words)) for match in row.matches) == [
+            (start, phrase)
+            for start in range(len(text) + slop)
+            for phrase in sorted(phrases)
+            if all(is_near(word, text, place) for place, word in enumerate(phrase, start))
+        ]
+    assert len(found) == len(texts)
 
 
 def test_slop_catches_a_passage_with_an_inserted_word(spark):
     words = prose(4, 13).split()
-    rows, items = numbered([" ".join(words[:6] + ["well"] + words[6:])]), [{"item_id": 1, "text": prose(4, 13)}]
+    rows = numbered([" ".join(words[:6] + ["well"] + words[6:])])
+    items = [{"item_id": 1, "text": prose(4, 13)}]
     assert judged(spark, rows, items, slop=1) == {(0, 14, 14, ("1",), True): 1}
 
 

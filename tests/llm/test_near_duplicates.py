@@ -19,12 +19,14 @@ def by_all_pairs(rows: list[dict]) -> Counter:
         for shingle in bags[text]:
             holders[shingle].append(text)
     classes = {text: {text} for text in bags}
-    for a, b in {pair for texts in set(map(tuple, holders.values())) for pair in combinations(texts, 2)}:
+    groups = set(map(tuple, holders.values()))
+    for a, b in {pair for texts in groups for pair in combinations(texts, 2)}:
         if 5 * (bags[a] & bags[b]).total() >= 4 * (bags[a] | bags[b]).total():
             classes.update(dict.fromkeys(joined := classes[a] | classes[b], joined))
     results = Counter()
     for row in rows:
-        ids = [other["doc_id"] for other in rows if (other["text"] or "") in classes[row["text"] or ""]]
+        texts = classes[row["text"] or ""]
+        ids = [other["doc_id"] for other in rows if (other["text"] or "") in texts]
         results[row["doc_id"], min(set(ids) - {None}, default=None), len(ids)] += 1
     return results
 
@@ -36,7 +38,12 @@ def classes_of(spark, docs: list[dict], **options) -> Counter:
 
 @pytest.mark.parametrize(
     ("left", "right"),
-    [([1] * 40, [1] * 30 + [0] * 10), ([5, 1, 300], [2, 1, 200]), ([0.3, 2.5], [0.6, 1.0]), ([1], [2])],
+    [
+        ([1] * 40, [1] * 30 + [0] * 10),
+        ([5, 1, 300], [2, 1, 200]),
+        ([0.3, 2.5], [0.6, 1.0]),
+        ([1], [2]),
+    ],
 )
 def test_signatures_agree_as_often_as_the_weighted_similarity(left, right):
     weights, size = np.array([left, right], float), len(left)
@@ -56,7 +63,8 @@ def test_odd_rows_chains_and_the_threshold(spark):
     reweighed = [f"{prose(4, 20)} " * 2, f"{prose(4, 20)} " * 9]
     rows = numbered(chain + at_limit + respelled + reweighed) + odd_documents()
     expected = by_all_pairs(rows)
-    assert (len(chain) + 1, len(chain), 2) in expected and (len(chain) - 1, 0, len(chain)) in expected
+    assert (len(chain) + 1, len(chain), 2) in expected
+    assert (len(chain) - 1, 0, len(chain)) in expected
     assert classes_of(spark, rows) == expected
 
 
