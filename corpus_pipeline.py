@@ -8,11 +8,12 @@ columns pass through every stage unchanged, and an empty table stays empty.
 """
 
 import argparse
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tapewick.llm import decontamination, mixing, near_duplicates, quality_rules, repeats
-from tapewick.llm.frames import stored
+from tapewick.llm.frames import staged, stored
 from tapewick.llm.queries import SOURCE_WEIGHTS, read_table
 from tapewick.session import build_session
 from tapewick.sources.files import replace_parquet
@@ -54,10 +55,15 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``, each written to the shared folder and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    docs, previous = read_table(spark, sf_dir, "documents"), ExitStack()
+    *earlier, last = (stage for _, stage in STAGES)
+    for stage in earlier:
+        # A stage's table is removed as soon as the next one has been written.
+        with previous:
+            previous = ExitStack()
+            docs = previous.enter_context(staged(stage(spark, docs, sf_dir)))
+    with previous:
+        return stored(last(spark, docs, sf_dir))
 
 
 if __name__ == "__main__":
