@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from tapewick.llm.frames import attach, stored, text_or_empty
 from tapewick.session import broadcast_if_small
 
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Java looks listed characters up in a table, many times faster than it tests a chain of ranges.
+_SEPARATORS = "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+_WORD = f"[^{_SEPARATORS}]+"
 
 
 def words() -> Column:
@@ -52,9 +54,8 @@ def with_matches(
     """
     if slop < 0 or not 1 <= probes <= 30:
         raise ValueError("slop cannot be negative, and probes must lie between 1 and 30")
-    numbered = stored(
-        phrases.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("phrase"))
-    )
+    number = F.monotonically_increasing_id().alias("number")
+    numbered = stored(phrases.select(number, F.struct("*").alias("phrase")))
     candidates = (
         _intersection(index, _rarest_terms(index, numbered, probes), slop)
         .join(broadcast_if_small(numbered), "number")
@@ -89,7 +90,7 @@ def _rarest_terms(index: DataFrame, phrases: DataFrame, probes: int) -> DataFram
     frequencies = index.join(wanted, "term", "left_semi").groupBy("term").count()
     rarest_first = Window.partitionBy("number").orderBy(F.asc_nulls_first("count"), "offset")
     return (
-        terms.join(frequencies, "term", "left")
+        terms.join(broadcast_if_small(frequencies), "term", "left")
         .withColumn("rank", F.row_number().over(rarest_first))
         .where("rank <= probes")
         .selectExpr(
