@@ -33,6 +33,7 @@ from tapewick.llm.frames import (
     whole_row,
 )
 from tapewick.llm.run_index import build_index, matching_statistics
+from tapewick.operators.joins import join_back
 
 # A rare anchor goes to the shard of one block of text that holds it. Its neighbours mostly
 # choose the same block, so a copied passage travels in one piece, not in overlapping ones.
@@ -132,7 +133,7 @@ def _routes(anchors: DataFrame, max_occurrences: int) -> DataFrame:
     shard = F.when(is_rare, F.col("block")).otherwise(own_shard)
     route = F.struct("start", "windows", shard.alias("shard"), (salts > 1).alias("salted"))
     return (
-        anchors.join(recurring, "anchor")
+        join_back(anchors, recurring, "anchor")
         .groupBy("doc", "origin")
         .agg(F.sort_array(F.collect_set(route)).alias("routes"))
     )
@@ -213,7 +214,7 @@ def _stretches(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         places = bounds[rows] + start - batch["origin"].to_numpy()[rows]
         for part in arrays.balanced(sizes, arrays.SLICE_BYTES):
             chosen = heads[part]
-            texts = [data[at : at + size].tobytes() for at, size in zip(places[chosen], sizes[part])]
+            texts = [data[at : at + n].tobytes() for at, n in zip(places[chosen], sizes[part])]
             yield pa.record_batch(
                 {
                     "shard": shard[chosen],
@@ -266,7 +267,8 @@ def _search(places: dict[bytes, list[tuple]], window: int) -> Iterator[pa.Record
     if is_salted.any():
         window_stops = np.repeat(np.where(is_salted, index.starts + sizes - window, 0), sizes)
         # Of all copies of a window, only the first in suffix order has no match before it.
-        for number, first, end in ranges((np.arange(len(before)) < window_stops) & (before < window)):
+        is_first_copy = (np.arange(len(before)) < window_stops) & (before < window)
+        for number, first, end in ranges(is_first_copy):
             _, doc, start = places[texts[number]][0]
             findings.append((doc, start + first, start + end, texts[number][first:end]))
     if findings:
