@@ -4,6 +4,7 @@ The folder holds ``documents``, ``pages``, ``labels``, ``benchmark`` and ``conve
 """
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -130,6 +131,13 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    filters = page_texts, document_languages, quality_verdicts, quality_scores
+    overlaps = near_duplicate_classes, repeated_passages, benchmark_overlap
+    outputs = source_mix, token_lengths, chat_transcripts
+    return {query.__name__: query for query in filters + overlaps + outputs}
+
+
 def _text_bytes() -> Column:
     return F.octet_length(text_or_empty()).cast("long")
 

@@ -1,19 +1,14 @@
-import inspect
-
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 
 import corpus_pipeline
 from tapewick.llm import queries
+from tapewick.llm.__main__ import main
 from tapewick.llm.frames import stored
-from tests.llm.corpus import CLASHING, DOCUMENT, edited, frame, numbered, odd_documents, prose
+from tests.llm.corpus import CLASHING, DOCUMENT, bag, edited, frame, numbered, odd_documents, prose
 
-QUERIES = [
-    function
-    for name, function in inspect.getmembers(queries, inspect.isfunction)
-    if function.__module__ == queries.__name__ and function.__doc__ and not name.startswith("_")
-]
 QUESTION = prose(100, 20)
 
 
@@ -52,7 +47,26 @@ def test_odd_rows_and_further_columns_pass_through_each_stage(spark, folder, nam
     assert {prose(seed, 70) for seed in range(9009, 9014)} <= set(result["text"].to_pylist())
 
 
-@pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run])
+@pytest.mark.parametrize("name", ["near_duplicates", "source_mix"])
+def test_stages_that_number_rows_survive_failing_tasks(spark, folder, name):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("Planned failure of a task")
+
+    texts = [edited(prose(seed % 10, 100), seed, 1) for seed in range(30)]
+    docs = frame(spark, numbered(texts) + numbered(texts[:20], 30, source="books")).drop("a.b")
+    stage, unreliable = dict(corpus_pipeline.STAGES)[name], docs.mapInArrow(fail_once, docs.schema)
+    expected = bag(stage(spark, docs, folder), "doc_id")
+    assert bag(stage(spark, unreliable, folder), "doc_id") == expected
+
+
+def test_a_query_is_run_by_name(spark, sample_dir, tmp_path):
+    main(["page_texts", sample_dir, "--output", str(tmp_path)])
+    assert spark.read.parquet(str(tmp_path)).columns == ["page_id", "url", "text", "n_chars"]
+
+
+@pytest.mark.parametrize("query", [*queries.all_queries().values(), corpus_pipeline.run])
 def test_empty_tables_give_empty_results(spark, sample_dir, tmp_path, query):
     for table in ("documents", "pages", "labels", "benchmark", "conversations"):
         schema = pq.read_schema(f"{sample_dir}/{table}.parquet")

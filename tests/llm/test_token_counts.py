@@ -10,6 +10,8 @@ from tapewick.llm import queries
 from tapewick.llm.token_counts import with_token_counts
 from tests.llm.corpus import bag, frame, numbered, odd_documents, sample
 
+pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no tokenizer files")
+
 FRAGMENTS = [
     *"    \n\t  　́▁Σ'.,1aZсé漢🙂",
     *("'s", "the", "<|endoftext|>", "<s>", "\r\n"),
