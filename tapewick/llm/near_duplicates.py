@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tapewick.llm import arrays, darts
 from tapewick.llm.frames import attach, digest, staged, stored, text_or_empty
 from tapewick.operators.components import connected_components
+from tapewick.operators.joins import join_back
 
 # What a text costs besides its length: bytes of a slice for its darts, shingles of a tile.
 _DART_BYTES = 16_384
@@ -72,7 +73,8 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     """
     chosen = _classes(docs, likeness).where("is_chosen").select("content")
     rows = docs.select(_content().alias("content"), F.struct("*").alias("row"))
-    order = F.struct(F.isnull("row.doc_id"), "row.doc_id", F.to_json(F.col("row").dropFields("text")))
+    rest = F.to_json(F.col("row").dropFields("text"))
+    order = F.struct(F.isnull("row.doc_id"), "row.doc_id", rest)
     firsts = rows.groupBy("content").agg(F.min_by("row", order).alias("row"))
     return firsts.join(chosen, "content").select("row.*")
 
@@ -105,7 +107,7 @@ def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
             F.min(order).alias("chosen"), F.sum("copies").alias("class_size")
         )
         return stored(
-            members.join(classes, "root").selectExpr(
+            join_back(members, classes, "root").selectExpr(
                 "content",
                 "chosen.doc_id AS class_id",
                 "class_size",
@@ -118,7 +120,7 @@ def _spokes(nodes: DataFrame) -> DataFrame:
     """Each ``node`` with the ``hub`` of each of its buckets: the member with most bucket mates."""
     banded = nodes.select("node", F.explode("buckets").alias("bucket"))
     shared = banded.groupBy("bucket").count().where("count > 1")
-    with staged(banded.join(shared, "bucket")) as members:
+    with staged(join_back(banded, shared, "bucket")) as members:
         mates = members.groupBy("node").agg(F.sum(F.col("count") - 1).alias("mates"))
         ranks = mates.join(nodes.select("node", F.xxhash64("content").alias("lot")), "node")
         hubs = (
@@ -126,7 +128,7 @@ def _spokes(nodes: DataFrame) -> DataFrame:
             .groupBy("bucket")
             .agg(F.max_by("node", F.struct("mates", "lot")).alias("hub"))
         )
-        pairs = members.join(hubs, "bucket").where("node <> hub").select("hub", "node")
+        pairs = join_back(members, hubs, "bucket").where("node <> hub").select("hub", "node")
         return stored(pairs.distinct())
 
 
@@ -163,7 +165,7 @@ def _mixed(members: DataFrame) -> DataFrame:
     """The members of those hubs whose members lie in more than one class."""
     members = stored(members)
     hubs = members.groupBy("hub").agg((F.min("root") < F.max("root")).alias("is_mixed"))
-    return stored(members.join(hubs.where("is_mixed"), "hub", "left_semi"))
+    return stored(join_back(members, hubs.where("is_mixed"), "hub", "left_semi"))
 
 
 def _within_reach(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -172,9 +174,8 @@ def _within_reach(members: DataFrame, texts: DataFrame, likeness: Likeness) -> D
     A shingle found in one class only is *private*. Across classes, the private weight of both
     texts counts in the union and never in the intersection, which bounds their similarity.
     """
-    split = arrays.in_slices(
-        partial(_shingle_lists, likeness.shingle_words), "array<struct<shingle: long, weight: long>>"
-    )
+    kernel = partial(_shingle_lists, likeness.shingle_words)
+    split = arrays.in_slices(kernel, "array<struct<shingle: long, weight: long>>")
     classed = members.select("node", "root").distinct().join(texts, "node")
     with staged(classed.select("node", "root", F.inline(split("text")))) as held:
         shared = (
@@ -182,7 +183,7 @@ def _within_reach(members: DataFrame, texts: DataFrame, likeness: Likeness) -> D
             .agg((F.min("root") < F.max("root")).alias("is_shared"))
             .where("is_shared")
         )
-        private = held.join(shared, "shingle", "left_anti").selectExpr("node", "weight AS private")
+        private = join_back(held, shared, "shingle", "anti").selectExpr("node", "weight AS private")
         weights = stored(
             held.unionByName(private, allowMissingColumns=True)
             .groupBy("node")
@@ -191,7 +192,7 @@ def _within_reach(members: DataFrame, texts: DataFrame, likeness: Likeness) -> D
     members = members.join(weights, "node")
     least = members.groupBy("hub").agg(F.min("private").alias("least_private"))
     bound = F.expr("(size - private) / (size + least_private)")
-    reachable = members.join(least, "hub").where(bound >= likeness.threshold - _SLACK)
+    reachable = join_back(members, least, "hub").where(bound >= likeness.threshold - _SLACK)
     return reachable.select("hub", "node", "root", "size")
 
 
@@ -213,7 +214,7 @@ def _tiles(members: DataFrame, block_shingles: int) -> DataFrame:
     block = F.when(is_inner, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))
     partners = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
     return (
-        members.join(stored(layout), "hub")
+        join_back(members, layout, "hub")
         .select("hub", "node", "root", block.alias("block"), F.explode(partners).alias("partner"))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
         .drop("block", "partner")
