@@ -61,6 +61,11 @@ def calendar_timestamp(time_ms: Column | str) -> Column:
     return F.timestamp_millis(F.when(in_calendar(time_ms), column(time_ms)))
 
 
+def calendar_date(time_ms: Column | str) -> Column:
+    """The UTC date of an instant; null unless it is ``in_calendar``."""
+    return F.when(in_calendar(time_ms), _date(time_ms))
+
+
 def utc_date(time_ms: Column | str) -> Column:
     """Text like ``2023-11-02``; ISO 8601 gives years outside 1 to 9999 a sign."""
     return _as_text(time_ms, lambda near: _date(near).cast("string"))
@@ -138,7 +143,7 @@ def _whole_seconds(time_ms: Column) -> Column:
     return F.replace(moment.cast("string"), F.lit(" "), F.lit("T"))
 
 
-def _date(time_ms: Column) -> Column:
+def _date(time_ms: Column | str) -> Column:
     return F.date_from_unix_date(floor_div(time_ms, DAY).cast("int"))
 
 

@@ -1,6 +1,7 @@
 """A stored table of one-minute candles that takes in trades however late they come."""
 
 import logging
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,12 +30,14 @@ def candle_pieces(trades: DataFrame) -> DataFrame:
     return pieces.withColumns(dict.fromkeys(("first_delivery", "last_delivery"), F.col("delivery")))
 
 
-def merge_pieces(table: KeyedTable, pieces: DataFrame, version: int) -> None:
-    """Add pieces to their candles, reading only the dates that they touch and no old trade.
+def merge_pieces(
+    table: KeyedTable, pieces: DataFrame, version: int, dates: Collection[str] | None = None
+) -> None:
+    """Add pieces to their candles, reading only the ``dates`` that they touch and no old trade.
 
     The merge starts from the table as it stood before ``version``, so repeating it is harmless.
     """
-    touched = table.read(before=version, among=pieces)
+    touched = table.read(before=version, among=pieces, partitions=dates)
     merged = (
         pieces.select(touched.columns)
         .union(touched)
@@ -61,9 +64,10 @@ def refresh_candles(trades: DataFrame, table: KeyedTable) -> list[int]:
     content = F.bit_xor(F.xxhash64("symbol", "opening", "closing", "high", "low", "trade_count"))
     merged = []
     with staged(candle_pieces(pending)) as pieces:
-        for delivery, checksum in sorted(pieces.groupBy("delivery").agg(content).collect()):
+        due = pieces.groupBy("delivery").agg(content, F.collect_set(table.partition))
+        for delivery, checksum, dates in sorted(due.collect()):
             if delivery != applied:
-                merge_pieces(table, pieces.where(F.col("delivery") == delivery), delivery)
+                merge_pieces(table, pieces.where(F.col("delivery") == delivery), delivery, dates)
                 merged.append(delivery)
                 _log.info("Merged delivery %d into %s", delivery, table.path)
             elif checksums.get(delivery).get("checksum", checksum) != checksum:

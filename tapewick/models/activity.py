@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tapewick.functions.columns import floor_to
-from tapewick.functions.times import DAY, HOUR, MINUTE, WEEK, utc_date
+from tapewick.functions.times import DAY, HOUR, MINUTE, WEEK, calendar_date
 from tapewick.models.linear import fit_least_squares
 from tapewick.operators.series import trailing_sum, windowed
 from tapewick.operators.trades import priced
@@ -45,7 +45,7 @@ def activity_examples(trades: DataFrame) -> DataFrame:
         "hour_ms": coming,
         "day_sin": F.sin(angle),
         "day_cos": F.cos(angle),
-        "weekend": (F.weekday(utc_date(F.pmod(coming, F.lit(WEEK)))) >= 5).cast("int"),
+        "weekend": (F.weekday(calendar_date(F.pmod(coming, F.lit(WEEK)))) >= 5).cast("int"),
     }
     reach = max(_SPANS_HOURS) * HOUR
     return (

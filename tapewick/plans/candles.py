@@ -55,7 +55,7 @@ def candles_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     """Build a stored candle table in one run per delivery, repairing what late trades touch."""
     table = refresh.candle_table(spark, work_folder(spark, "candles"))
     trades = tables.trades(spark, data_dir)
-    for (delivery,) in trades.select("delivery").distinct().orderBy("delivery").toLocalIterator():
+    for (delivery,) in sorted(trades.select("delivery").distinct().collect()):
         refresh.refresh_candles(trades.where(F.col("delivery") == delivery), table)
     return table.read().select("symbol", "minute_ms", *FIGURES, "first_delivery", "last_delivery")
 

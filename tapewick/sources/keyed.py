@@ -3,6 +3,7 @@
 import math
 import uuid
 from collections.abc import Collection, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,16 +97,22 @@ class KeyedTable:
             raise ValueError(f"{self.path} was replaced as a whole in version {version}")
         return self._resolved(list(changes.values()))
 
-    def read(self, before: float = math.inf, among: DataFrame | None = None) -> DataFrame:
+    def read(
+        self,
+        before: float = math.inf,
+        among: DataFrame | None = None,
+        partitions: Collection[str] | None = None,
+    ) -> DataFrame:
         """The current rows, or the rows as they stood before a recent version.
 
         With ``among``, only the keys of those rows are resolved, and only their partitions read.
+        A caller that already knows those ``partitions`` saves the pass that finds them.
         """
         layers = self._manifest(self._manifests.last(), before).get("layers", {})
-        if among is not None and len(layers) > 1:
-            names = {name for (name,) in among.select(self.partition).distinct().collect()}
-            layers = {name: layers[name] for name in names & layers.keys()}
-        return self._resolved(list(layers.values()), among)
+        if partitions is None and among is not None and len(layers) > 1:
+            partitions = {name for (name,) in among.select(self.partition).distinct().collect()}
+        wanted = [name for name in layers if partitions is None or name in partitions]
+        return self._resolved([layers[name] for name in wanted], among)
 
     def expired(self) -> list[str]:
         """The folders that no recent manifest names, which may be cleared while no job writes."""
@@ -126,19 +133,17 @@ class KeyedTable:
             rows = self.spark.read.schema(schema).parquet(*(f"{self.path}/{f}" for f in folders))
             return rows if among is None else self._with_keys_of(rows, among)
 
-        def present(rows: DataFrame) -> DataFrame:
-            return rows.where("NOT _removed").select(*names)
-
-        found = present(scan([layers[0] for layers in partitions if len(layers) == 1]))
+        single = [layers[0] for layers in partitions if len(layers) == 1]
         layered = [folder for layers in partitions if len(layers) > 1 for folder in layers]
+        found = [scan(single)] if single or not layered else []
         if layered:
             changed = scan([folder for folder in layered if folder.startswith("changes")])
             values = F.struct("_removed", *(name for name in names if name not in self.keys))
             newest = changed.groupBy(*self.keys).agg(F.max_by(values, "_version").alias("row"))
-            found = found.union(present(newest.select(*self.keys, "row.*")))
+            found.append(newest.select(*self.keys, "row.*"))
             if snapshots := [folder for folder in layered if folder.startswith("snapshots")]:
-                found = found.union(present(self._without_keys_of(scan(snapshots), changed)))
-        return found
+                found.append(self._without_keys_of(scan(snapshots), changed))
+        return reduce(DataFrame.unionByName, found).where("NOT _removed").select(*names)
 
     def _without_keys_of(self, rows: DataFrame, changed: DataFrame) -> DataFrame:
         return rows.join(changed, self.keys, "left_anti")

@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType, TimestampNTZType, TimestampType
 
 from tapewick.functions.columns import any_of, floor_to
-from tapewick.functions.times import HOUR, MINUTE, date_text, in_calendar, utc_date, zoneless_to_ms
+from tapewick.functions.times import (
+    HOUR,
+    MINUTE,
+    calendar_date,
+    date_text,
+    in_calendar,
+    zoneless_to_ms,
+)
 from tapewick.operators import ids
 from tapewick.operators.joins import lookup
 from tapewick.schemas import TRADE, TRADE_FIELDS, struct
@@ -91,7 +98,7 @@ def stream_trades(
 
 def trade_date(time_ms: Column | str = "time_ms") -> Column:
     """The name of the folder that a trade belongs in."""
-    return F.when(in_calendar(time_ms), utc_date(time_ms)).otherwise(UNDATED)
+    return F.coalesce(calendar_date(time_ms).cast("string"), F.lit(UNDATED))
 
 
 class MergedTrades(KeyedTable):
