@@ -74,7 +74,9 @@ def _judged(
         matched = postings.with_matches(packed(docs, "doc_id"), index, windows, slop)
 
     def positions(match: Column) -> Column:
-        return F.sequence(match["start"], match["start"] + F.size(match["phrase"]["words"]) - 1)
+        reach = F.size(match["phrase"]["words"]) - 1
+        covered = F.transform(match["starts"], lambda start: F.sequence(start, start + reach))
+        return F.array_distinct(F.flatten(covered))
 
     def count_within(length: Column) -> Column:
         hits = F.array_distinct(F.flatten(F.transform("matches", positions)))

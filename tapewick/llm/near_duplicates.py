@@ -264,8 +264,8 @@ def _tile_forest(tile: pa.Table, likeness: Likeness) -> pa.Table:
     is_shared = holders[unit] > 1
     owner, column = sets.owner[entry][is_shared], np.cumsum(holders > 1)[unit[is_shared]] - 1
     part, column = np.divmod(column, _SHINGLES_PER_PRODUCT)
-    common = np.zeros((count, count))
-    for chosen in (part == number for number in np.unique(part)):
+    common, by_part = np.zeros((count, count)), np.argsort(part)
+    for chosen in np.split(by_part, arrays.run_starts(part[by_part]))[1:]:
         held = np.zeros((count, column[chosen].max() + 1), np.float32)
         held[owner[chosen], column[chosen]] = 1
         common += held @ held.T

@@ -6,6 +6,7 @@ into a segment sorted by term. Building it shuffles nothing, however common a wo
 """
 
 import string
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,7 +44,7 @@ def postings(docs: DataFrame) -> DataFrame:
 def with_matches(
     docs: DataFrame, index: DataFrame, phrases: DataFrame, slop: int = 0, probes: int = 2
 ) -> DataFrame:
-    """Add ``matches``: each ``start`` (in words, from 0) and ``phrase`` found in the row's text.
+    """Add ``matches``: each ``phrase`` found in the text, with its ``starts`` in words from 0.
 
     ``index`` holds the stored ``postings`` of ``docs``. ``phrases`` has an array of ``words``,
     and a match carries its whole row. With ``slop``, each word may lie that many places from
@@ -58,15 +59,21 @@ def with_matches(
     numbered = stored(phrases.select(number, F.struct("*").alias("phrase")))
     candidates = (
         _intersection(index, _rarest_terms(index, numbered, probes), slop)
+        .groupBy("doc", "number")
+        .agg(F.sort_array(F.collect_list("start")).alias("starts"))
         .join(broadcast_if_small(numbered), "number")
         .groupBy("doc")
-        .agg(F.collect_list(F.struct("start", "phrase")).alias("places"))
+        .agg(F.collect_list(F.struct("starts", "phrase")).alias("places"))
     )
     joined, name = attach(docs, stored(candidates), doc=_doc())
     places = F.col(name)["places"]
 
     def confirmed(text: Column) -> Column:
-        return F.filter(places, lambda place: _occurs(text, place, slop))
+        def checked(place: Column) -> Column:
+            occurs = partial(_occurs, text, place["phrase"]["words"], slop)
+            return place.withField("starts", F.filter(place["starts"], occurs))
+
+        return F.filter(F.transform(places, checked), lambda place: F.size(place["starts"]) > 0)
 
     # Passing the words through a one-element array splits the text once for all its candidates.
     matches = F.when(places.isNotNull(), F.transform(F.array(words()), confirmed)[0])
@@ -114,10 +121,10 @@ def _intersection(index: DataFrame, terms: DataFrame, slop: int) -> DataFrame:
     )
 
 
-def _occurs(text: Column, place: Column, slop: int) -> Column:
+def _occurs(text: Column, phrase: Column, slop: int, start: Column) -> Column:
     def is_near(word: Column, offset: Column) -> Column:
-        expected = place["start"] + offset
+        expected = start + offset
         first = F.greatest(expected - slop, F.lit(0))
         return F.array_contains(F.slice(text, first + 1, expected + slop + 1 - first), word)
 
-    return F.array_min(F.transform(place["phrase"]["words"], is_near))
+    return F.array_min(F.transform(phrase, is_near))

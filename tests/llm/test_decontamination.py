@@ -93,7 +93,8 @@ def test_phrase_and_proximity_matches_equal_a_scan(strained, slop):
 
     for row in found:
         text = texts[row.doc_id]
-        assert sorted((match.start, tuple(match.phrase.words)) for match in row.matches) == [
+        places = [(at, tuple(match.phrase.words)) for match in row.matches for at in match.starts]
+        assert sorted(places) == [
             (start, phrase)
             for start in range(len(text) + slop)
             for phrase in sorted(phrases)
