@@ -8,22 +8,26 @@ from tapewick.functions.columns import floor_to
 from tapewick.functions.times import HOUR, epoch_ms
 from tapewick.operators.candles import FIGURES, candles
 from tapewick.sources import files
+from tapewick.sources.batches import job_identity
 from tapewick.sources.lake import UNDATED, DatedLake, trade_date
 
 
 def retire_dates(lake: DatedLake, retained: DatedLake, archive: str, cutoff: str) -> None:
     """Archive the candles of the UTC dates before ``cutoff``; compact the rest into ``retained``.
 
-    ``lake`` is only read: once this has finished, ``retained`` takes its place and it may be
-    cleared away. Each step replaces whole dates, so an interrupted run is simply run again.
-    Archived candles keep their first and last trade, and merge exactly into longer ones.
+    No trade leaves ``lake``: once this has finished, ``retained`` takes its place and it may be
+    cleared away. An interrupted run is simply run again. Each retired lake has its own part of
+    the archive, whose candles keep their first and last trade, so trades that arrive after their
+    date was archived merge exactly when the next lake is retired.
     """
-    cutoff_ms = epoch_ms(f"{cutoff}T00:00")
-    is_expired = F.coalesce(F.col("time_ms") < cutoff_ms, F.lit(False))
+    if any(date < cutoff for date in retained.dates()):
+        raise ValueError(f"{retained.path} holds dates before {cutoff}; choose a new folder")
+    is_expired = F.coalesce(F.col("time_ms") < epoch_ms(f"{cutoff}T00:00"), F.lit(False))
     earlier = lake.read([date for date in lake.dates() if date < cutoff or date == UNDATED])
     minutes = candles(earlier.where(is_expired)).withColumn("trade_date", trade_date("minute_ms"))
-    writer = files.parquet_writer(minutes.hint("rebalance", "trade_date")).partitionBy("trade_date")
-    writer.save(archive, mode="overwrite", partitionOverwriteMode="dynamic")
+    origin = job_identity(lake.spark, f"{lake.path}/_retirement")
+    gathered = minutes.hint("rebalance", "trade_date")
+    files.replace_parquet(gathered, f"{archive}/lake={origin}", "trade_date")
     later = lake.read([date for date in lake.dates() if date >= cutoff])
     retained.replace_dates(later.where(~is_expired), compact=True)
 

@@ -25,7 +25,7 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, Stri
 from tapewick.functions.columns import floor_div
 from tapewick.functions.times import MINUTE
 from tapewick.operators.candles import history
-from tapewick.operators.joins import attach
+from tapewick.operators.joins import counted_lookup
 from tapewick.schemas import struct
 from tapewick.session import checkpointed
 
@@ -177,7 +177,7 @@ def candle_moves(candles: DataFrame) -> DataFrame:
     steps = checkpointed(numbered.select("symbol", "minute_ms", "n", "step"))
     usual = steps.groupBy("symbol").agg(F.avg(F.abs("step")).alias("usual"))
     move = F.asinh(F.coalesce(F.try_divide("step", "usual"), F.lit(0.0))).alias("move")
-    measured = attach(steps, usual, ["symbol"], time="minute_ms")
+    measured = counted_lookup(steps, usual, ["symbol"], time="minute_ms")
     return measured.select("symbol", "minute_ms", "n", move)
 
 

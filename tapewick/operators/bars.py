@@ -10,7 +10,7 @@ from tapewick.functions import ohlc
 from tapewick.functions.columns import floor_div, quotient
 from tapewick.operators.breakouts import Breaks, RangeCovered, map_breakouts
 from tapewick.operators.candles import FIGURES, PRICES
-from tapewick.operators.joins import attach
+from tapewick.operators.joins import counted_lookup
 from tapewick.operators.series import BLOCK, running_count, running_sum
 from tapewick.operators.trades import SYMBOL_DAY, priced, tape, with_day
 from tapewick.schemas import struct
@@ -122,7 +122,7 @@ def downsample(trades: DataFrame, pixels: int = 500) -> DataFrame:
     ]
     points = [F.struct(t["time_ms"].alias("time_ms"), t["price"].alias("price")) for t in chosen]
     return (
-        attach(used, spans, ["symbol"])
+        counted_lookup(used, spans, ["symbol"])
         .groupBy(pixel.alias("pixel"), "symbol")
         .agg(F.array_distinct(F.array(*points)).alias("points"))
         .select("symbol", "pixel", F.inline("points"))
@@ -140,7 +140,7 @@ def volume_profile(trades: DataFrame, bins: int = 24) -> DataFrame:
     bin_no = F.when(span > 0, step).otherwise(0).cast("int")
     day_volume = F.sum("volume").over(Window.partitionBy(SYMBOL_DAY))
     return (
-        attach(used, ranges, SYMBOL_DAY)
+        counted_lookup(used, ranges, SYMBOL_DAY)
         .groupBy(*SYMBOL_DAY, bin_no.alias("bin_no"), (low + bin_no * span / bins).alias("bin_low"))
         .agg(F.count("*").alias("trade_count"), F.sum("quantity").alias("volume"))
         .withColumn("share", F.col("volume") / day_volume)

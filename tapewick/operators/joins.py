@@ -34,7 +34,7 @@ def join_back(
     return rows.join(figures.hint("rebalance"), on, how)
 
 
-def attach(
+def counted_lookup(
     rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "inner", time: str = "time_ms"
 ) -> DataFrame:
     """``lookup`` for a ``side`` of unknown size, where one key may hold a large share of ``rows``.

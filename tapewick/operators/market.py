@@ -10,7 +10,7 @@ from tapewick.functions.columns import floor_div, floor_to
 from tapewick.functions.times import DAY, HOUR, SECOND
 from tapewick.operators.bars import taker_side
 from tapewick.operators.candles import priced_candles
-from tapewick.operators.joins import attach, lookup
+from tapewick.operators.joins import counted_lookup, lookup
 from tapewick.operators.series import Series, overlapping, running_count, running_max, running_sum
 from tapewick.operators.trades import SYMBOL_DAY, TRADE_ORDER, priced, tape, with_day
 from tapewick.session import broadcast_if_small, checkpointed, is_small
@@ -77,7 +77,7 @@ def max_drawdown(trades: DataFrame) -> DataFrame:
     has_copy = F.count_if(position == trough) > 1
     figures = ("peak_price", "trough_ms", "trough_price")
     return (
-        attach(used, _troughs(used), ["symbol"])
+        counted_lookup(used, _troughs(used), ["symbol"])
         .where(F.col("price") >= peak)
         .withColumns({"trough_ms": trough["time_ms"], "trough_price": trough["price"]})
         .groupBy("symbol", *figures)

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from tapewick.functions.columns import column, floor_div
 from tapewick.functions.times import HOUR
-from tapewick.operators.joins import attach, lookup
+from tapewick.operators.joins import counted_lookup, lookup
 from tapewick.session import broadcast_if_small, checkpointed, stored
 
 MAX_BLOCK_ROWS = "spark.tapewick.maxBlockRows"
@@ -265,7 +265,7 @@ def _cut_by_time(
     hours = limit / _HEADROOM / F.col("_busiest_hour")
     width = F.when(hours >= 1, F.floor(hours) * HOUR).otherwise(F.ceil(hours * HOUR))
     widths = busy.select(*keys, width.alias("_width"))
-    measured = attach(rows, widths, keys, "left", time)
+    measured = counted_lookup(rows, widths, keys, "left", time)
     start = F.col(time) - F.pmod(time, F.greatest("_width", F.lit(HOUR))) % F.col("_width")
     return _sliced(measured, F.coalesce(start, F.lit(0))).drop("_width")
 

@@ -64,19 +64,19 @@ class Ledger:
         self.path = path
 
     def record(self, step: int, **figures: object) -> None:
-        if not files.exists(self.spark, self._file(step)):
-            files.write_text(self.spark, self._file(step), json.dumps({"step": step, **figures}))
+        if not files.exists(self.spark, self.file(step)):
+            files.write_text(self.spark, self.file(step), json.dumps({"step": step, **figures}))
 
     def get(self, step: int) -> dict:
         """What a step recorded; empty if it has not finished."""
-        if not files.exists(self.spark, self._file(step)):
+        if not files.exists(self.spark, self.file(step)):
             return {}
-        return json.loads(files.read_text(self.spark, self._file(step)))
+        return json.loads(files.read_text(self.spark, self.file(step)))
 
     def last(self) -> dict:
         """What the last finished step recorded; empty if there is none."""
         record = files.last_matching(self.spark, f"{self.path}/*.json")
         return json.loads(files.read_text(self.spark, record)) if record else {}
 
-    def _file(self, step: int) -> str:
+    def file(self, step: int) -> str:
         return f"{self.path}/{step:012d}.json"

@@ -45,6 +45,11 @@ def is_empty_folder(spark: SparkSession, path: str) -> bool:
     return filesystem.isDirectory(hadoop_path) and not any_matching(spark, f"{path}/[^_.]*")
 
 
+def has_plain_folders(spark: SparkSession, path: str) -> bool:
+    """Whether a dataset's files lie in subfolders that are not named like ``key=value``."""
+    return not any_matching(spark, f"{path}/*=*") and any_matching(spark, f"{path}/[^_.]*/[^_.]*")
+
+
 def is_on_local_disk(spark: SparkSession, path: str) -> bool:
     return locate(spark, path)[0].getUri().getScheme() == "file"
 

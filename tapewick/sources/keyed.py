@@ -48,7 +48,8 @@ class KeyedTable:
         self.compact_after = compact_after
         self.kept_writes = max(kept_writes, 2)
         self._manifests = Ledger(spark, f"{path}/manifests")
-        self._own_folders: dict[str, int] = {}
+        # What this object has written, each with the last step that needed it.
+        self._own_paths: dict[str, int] = {}
 
     @staticmethod
     def stored_schema(spark: SparkSession, path: str) -> StructType | None:
@@ -124,7 +125,6 @@ class KeyedTable:
 
     def _resolved(self, partitions: list[list[str]], among: DataFrame | None = None) -> DataFrame:
         """The rows of some partitions. One of a single layer is read without any shuffle."""
-        names = self.schema.names
 
         def scan(folders: Collection[str]) -> DataFrame:
             schema = struct(*self.schema, _version=LongType(), _removed=BooleanType())
@@ -138,12 +138,12 @@ class KeyedTable:
         found = [scan(single)] if single or not layered else []
         if layered:
             changed = scan([folder for folder in layered if folder.startswith("changes")])
-            values = F.struct("_removed", *(name for name in names if name not in self.keys))
+            values = F.struct(*(name for name in changed.columns if name not in self.keys))
             newest = changed.groupBy(*self.keys).agg(F.max_by(values, "_version").alias("row"))
             found.append(newest.select(*self.keys, "row.*"))
             if snapshots := [folder for folder in layered if folder.startswith("snapshots")]:
                 found.append(self._without_keys_of(scan(snapshots), changed))
-        return reduce(DataFrame.unionByName, found).where("NOT _removed").select(*names)
+        return reduce(DataFrame.unionByName, found).where("NOT _removed").select(self.schema.names)
 
     def _without_keys_of(self, rows: DataFrame, changed: DataFrame) -> DataFrame:
         return rows.join(changed, self.keys, "left_anti")
@@ -165,7 +165,7 @@ class KeyedTable:
             files.parquet_writer(marked).partitionBy("part").save(f"{self.path}/{folder}")
         written = files.matching(self.spark, f"{self.path}/{folder}/part=*")
         names = [path.rpartition("=")[2] for path in written]
-        self._own_folders |= dict.fromkeys([folder, *(f"{folder}/part={n}" for n in names)], -1)
+        self._own_paths |= dict.fromkeys([folder, *(f"{folder}/part={n}" for n in names)], -1)
         return {name: [f"{folder}/part={name}"] for name in names}
 
     def _commit(self, last: dict, version: int, layers: _Layers, changes: _Layers | None) -> None:
@@ -175,17 +175,20 @@ class KeyedTable:
         # The version before stays whole, however often this one is repeated.
         named = _folders(manifest) | _folders(self._manifest(last, before=version))
         named |= {folder.rpartition("/")[0] for folder in named}
-        self._own_folders |= dict.fromkeys(named & self._own_folders.keys(), step)
-        for folder, last_named in list(self._own_folders.items()):
+        self._own_paths |= dict.fromkeys(named & self._own_paths.keys(), step)
+        self._own_paths[self._manifests.file(step).removeprefix(f"{self.path}/")] = step
+        for folder, last_named in list(self._own_paths.items()):
             if last_named <= step - self.kept_writes:
                 filesystem, path = files.locate(self.spark, f"{self.path}/{folder}")
                 filesystem.delete(path, True)
-                del self._own_folders[folder]
+                del self._own_paths[folder]
 
     def _manifest(self, manifest: dict, before: float) -> dict:
         """The latest manifest, from the given one back, of a version below ``before``."""
         while manifest and manifest["version"] >= before:
-            manifest = self._manifests.get(manifest["step"] - 1)
+            step = manifest["step"] - 1
+            if not (manifest := self._manifests.get(step)) and step >= 0:
+                raise ValueError(f"{self.path} no longer holds the versions before {before}")
         return manifest
 
 

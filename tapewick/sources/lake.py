@@ -208,9 +208,7 @@ def _inspect(
     """The fields of all files together, the options to read them, and the default symbol."""
     if files.is_empty_folder(spark, path):
         return TRADE, {}, F.lit(symbol)
-    has_symbol_partitions = files.any_matching(spark, f"{path}/symbol=*")
-    is_partitioned = has_symbol_partitions or files.any_matching(spark, f"{path}/*=*")
-    has_folders = not is_partitioned and files.any_matching(spark, f"{path}/[^_.]*/[^_.]*")
+    has_folders = files.has_plain_folders(spark, path)
     options = {"recursiveFileLookup": has_folders}
     try:
         stored = spark.read.parquet(path, mergeSchema=True, **options).schema
@@ -218,11 +216,11 @@ def _inspect(
         if "CANNOT_MERGE_SCHEMAS" not in str(error):
             raise
         raise TradeSchemaError(f"{path} stores a column with different types") from error
-    if has_symbol_partitions:
+    if files.any_matching(spark, f"{path}/symbol=*"):
         # Spark takes a folder like symbol=007 for a number, and the empty symbol's for null.
         fields = [TRADE["symbol"] if field.name == "symbol" else field for field in stored]
         return StructType(fields), options, F.lit("")
-    if has_folders:
+    if has_folders and symbol is None:
         return stored, options, F.regexp_extract(files.file_name(), "([^/]*)/[^/]*$", 1)
     return stored, options, None if symbol is None else F.lit(symbol)
 

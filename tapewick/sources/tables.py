@@ -17,12 +17,11 @@ def path(data_dir: str, table: str) -> str:
 
 
 def trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lake, in any layout; trades that name no instrument take the data folder's name."""
-    return lake.read_trades(spark, path(data_dir, "trades"), PurePosixPath(data_dir).name)
+    return lake.read_trades(spark, *_lake(spark, data_dir))
 
 
 def trade_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lake.stream_trades(spark, path(data_dir, "trades"), PurePosixPath(data_dir).name)
+    return lake.stream_trades(spark, *_lake(spark, data_dir))
 
 
 def csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,3 +44,10 @@ def index(spark: SparkSession, data_dir: str, name: str) -> FolderIndex:
 def indexes(spark: SparkSession, data_dir: str) -> dict[str, FolderIndex]:
     """The three candle indexes by name, from the least to the most trusted."""
     return {name: index(spark, data_dir, name) for name in INDEX_NAMES}
+
+
+def _lake(spark: SparkSession, data_dir: str) -> tuple[str, str | None]:
+    """The lake's path, and the data folder's name as the symbol of trades that have no other."""
+    location = path(data_dir, "trades")
+    is_by_instrument = files.has_plain_folders(spark, location)
+    return location, None if is_by_instrument else PurePosixPath(data_dir).name

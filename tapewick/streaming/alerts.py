@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType
 
 from tapewick.operators.breakouts import Breaks, MovedFromAnchor, map_breakouts
-from tapewick.operators.joins import attach
+from tapewick.operators.joins import counted_lookup
 from tapewick.operators.series import Series
 from tapewick.operators.trades import priced
 from tapewick.schemas import struct
@@ -52,7 +52,7 @@ def raise_alerts(
         known = anchors.read([batch - 1] if batch else []).drop("batch")
         latest = known.selectExpr("symbol", "time_ms AS seen_ms")
         current = Series.of(arrived, ["symbol"], _ORDER).transform(
-            lambda rows: attach(rows, latest, ["symbol"], "left")
+            lambda rows: counted_lookup(rows, latest, ["symbol"], "left")
             .where("seen_ms IS NULL OR time_ms >= seen_ms")
             .drop("seen_ms")
         )

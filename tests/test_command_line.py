@@ -14,7 +14,7 @@ from tapewick.sources.lake import DatedLake, TradeSchemaError
 from tapewick.sources.topics import FolderTopic
 from tapewick.streaming import monitors
 from tests import test_candles
-from tests.support import trade, values, write_file
+from tests.support import frame, trade, values, write_file
 
 TRADES = [trade(1, 5.0, 0), trade(2, 6.0, 1_500), trade(3, 4.0, 180_000)]
 
@@ -154,7 +154,7 @@ def test_corrections_restate_candles_once_even_after_an_interruption(spark, run,
     assert spark.read.parquet(f"{tmp_path}/altered").isEmpty()
 
 
-def test_retiring_dates_again_changes_nothing(spark, run, tmp_path):
+def test_retiring_dates_again_doubles_nothing_and_loses_no_late_trade(spark, run, tmp_path):
     write_file(tmp_path / "lake" / "1.parquet", [trade(4, 7.0, DAY), trade(5, 1.0, None)])
     run("partition-lake @lake @dated")
     for _ in range(2):
@@ -164,6 +164,11 @@ def test_retiring_dates_again_changes_nothing(spark, run, tmp_path):
     assert values(history, "tier", "stored_rows", "close") == [("archive", 2, 4), ("lake", 1, 7)]
     assert values(retained.read(), "id") == [4, 5]
 
+    retained.append(frame(spark, [trade(6, 9.0, 190_000)]))
+    run("retire-dates @retained @archive 2023-05-02 @next")
+    history = retention.read_history(DatedLake(spark, f"{tmp_path}/next"), f"{tmp_path}/archive")
+    assert values(history, "tier", "trade_count", "close") == [("archive", 4, 9), ("lake", 1, 7)]
+
 
 def test_the_chart_gives_true_candles_under_a_range_and_a_filter(spark, run, tmp_path):
     outside = [trade(20, 500.0, 300_000), *[trade(21, 0.5, 900_000)] * 2]

@@ -78,6 +78,8 @@ def test_an_instrument_folder_of_mixed_spellings_reads_whole(spark, tmp_path, fo
     for row, separator in zip(rows, "_ "):
         write_unnamed(spark, [row], f"{tmp_path}/{folder}", separator)
     check_every_file(spark, str(tmp_path))
+    named = read_trades(spark, str(tmp_path), symbol="GIVEN")
+    assert set(values(named, "symbol")) == {symbol if "=" in folder else "GIVEN"}
     assert_same_rows(read_trades(spark, str(tmp_path)), rows)
     writer = stream_trades(spark, str(tmp_path)).writeStream.trigger(availableNow=True)
     writer.start(format="memory", queryName="mixed_spellings").awaitTermination()
@@ -177,6 +179,8 @@ def test_upserts_and_compactions_of_one_day_leave_the_others_alone(spark, tmp_pa
         path.write_bytes(content)
     assert values(table.read(), "value") == [0] * 28 + [7] * 2
     assert len(list(tmp_path.glob("snapshots/*/part=1"))) <= 2
+    with pytest.raises(ValueError, match="no longer holds"):
+        table.read(before=3)
 
     earlier_files, later_run = set(tmp_path.rglob("*.parquet")), open_table()
     for _ in range(2):
