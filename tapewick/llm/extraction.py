@@ -9,7 +9,7 @@ import math
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -40,6 +40,21 @@ _ENDED_BY = {
     "tr": ("td", "th", "tr"),
 }
 
+# A comment, a tag or a declaration. One that is never closed runs to the end of the page, as in a
+# browser, so no input makes the scan go back.
+_MARKUP = re.compile(
+    r"""<!--.*?(?:-->|\Z)
+    | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<rest>(?:=\s*+(?:"[^"]*+"?|'[^']*+'?)?|[^>=]++)*+)>?
+    | <[!?/][^>]*+>?""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
+_RAW_TEXT_ENDS = {
+    tag: re.compile(rf"</{tag}\b|\Z", re.IGNORECASE)
+    for tag in ("script", "style", "textarea", "title")
+}
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,}+;?")
+
 # Words in a class, id or role that name page furniture.
 _FURNITURE_NAME = re.compile(
     r"(?<![a-z])(ads?|advert[a-z]*|banner|breadcrumbs?|comments?|complementary|consent|"
@@ -72,10 +87,7 @@ def main_text(html: str) -> str:
     Character references are decoded and white space inside a block becomes one space. Broken
     markup is read as far as it goes. Of equally dense subtrees, the outer or earlier one wins.
     """
-    page = _Page()
-    # Browsers skip marked sections as comments, whereas the parser rejects unknown ones.
-    page.feed(html.replace("<![", "<!-["))
-    page.close()
+    page = _Page(html)
     nodes = _without_furniture(page.nodes)
     _score(nodes, link_share=page.link_chars / max(page.chars, 1))
     _select(nodes)
@@ -99,28 +111,40 @@ class _Node:
     density_sum: float = 0.0
 
 
-class _Page(HTMLParser):
+class _Page:
     """Lists nodes in page order. Inline elements count as tags of the text run that holds them."""
 
-    def __init__(self) -> None:
-        super().__init__()
+    def __init__(self, html: str) -> None:
         self.nodes, self.chars, self.link_chars = [_Node("body", None)], 0, 0
         self._open = [("", self.nodes[0], False)]
         self._depth = Counter()
         self._run, self._parts = _Node("", None), []
+        at = 0
+        while markup := _MARKUP.search(html, at):
+            self._text(html[at : markup.start()])
+            at, tag, rest = markup.end(), (markup["tag"] or "").lower(), markup["rest"]
+            if markup["end"]:
+                self._end(tag)
+            elif tag:
+                self._start(tag, dict(_ATTRIBUTE.findall(rest.lower())))
+                if f" {rest}".endswith((" /", '"/', "'/")):
+                    self._end(tag)
+                elif tag in _RAW_TEXT_ENDS:
+                    at = _RAW_TEXT_ENDS[tag].search(html, at).start()
+        self._text(html[at:])
+        self._end_run()
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _start(self, tag: str, values: dict[str, str]) -> None:
         if tag in ("html", "head", "body"):
             return
         if tag in _BLOCKS:
             self._end_run()
             ended = ("p", *_ENDED_BY.get(tag, ()))
             while self._open[-1][1].tag in ended and self._open[-1][0] not in _UNSEEN:
-                self.handle_endtag(self._open[-1][1].tag)
+                self._end(self._open[-1][1].tag)
         elif tag == "a" and self._open[-1][0] == "a":
-            self.handle_endtag("a")
+            self._end("a")
         _, block, is_hidden = self._open[-1]
-        values = {name: (value or "").lower() for name, value in attrs}
         is_hidden |= tag in _UNSEEN or "hidden" in values
         is_hidden |= bool(_HIDING_STYLE.search(values.get("style", "")))
         if tag in _BLOCKS:
@@ -134,7 +158,7 @@ class _Page(HTMLParser):
             self._open.append((tag, block, is_hidden))
             self._depth[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         if tag in _BLOCKS:
             self._end_run()
         while self._depth[tag]:
@@ -146,15 +170,12 @@ class _Page(HTMLParser):
             if innermost == tag:
                 return
 
-    def handle_data(self, data: str) -> None:
-        if not self._open[-1][2]:
+    def _text(self, data: str) -> None:
+        if data and not self._open[-1][2]:
+            data = unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", data))
             self._parts.append(data)
             self._run.link_chars += len(data.strip()) if self._depth["a"] else 0
 
-    def close(self) -> None:
-        super().close()
-        self._end_run()
-
     def _is_furniture(self, tag: str, values: dict[str, str]) -> bool:
         names = " ".join(values.get(name, "") for name in ("class", "id", "role")) if values else ""
         if tag == "header" or _HEADER_NAME.search(names):

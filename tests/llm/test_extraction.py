@@ -58,6 +58,10 @@ def test_odd_pages(spark):
         "": "",
         "<nav><a href=/>Only a menu</a></nav>": "",
         "no markup": "no markup",
+        "a < b &#" + "9" * 5000: "a < b \N{REPLACEMENT CHARACTER}",
+        "cut" + "<a " * 100_000: "cut",
+        "cut" + "<!--" * 100_000: "cut",
+        "<p title='>'>a<![CDATA[x]]><?php ?><svg/><SCRIPT>'<!--'</Script >b": "ab",
         "<div>" * 20_000 + "deep": "deep",
         "<p>many</p>" * 20_000: "\n\n".join(["many"] * 20_000),
     }
