@@ -90,7 +90,7 @@ def token_lengths(
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of exact and near copies, named by its least id."""
     classed = near_duplicates.with_classes(read_table(spark, data_dir, "documents"))
-    return classed.select("doc_id", "class_id", "class_size")
+    return classed.select("doc_id", "class_id")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

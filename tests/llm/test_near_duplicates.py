@@ -90,4 +90,5 @@ def test_one_row_of_each_class_stays(spark):
 
 def test_the_query_on_the_sample(spark, sample_dir):
     found = queries.near_duplicate_classes(spark, sample_dir)
-    assert bag(found, *found.columns) == by_all_pairs(sample(sample_dir))
+    expected = by_all_pairs(sample(sample_dir)).elements()
+    assert bag(found, *found.columns) == Counter(row[:2] for row in expected)
