@@ -54,15 +54,12 @@ class KeyedTable:
     @staticmethod
     def stored_schema(spark: SparkSession, path: str) -> StructType | None:
         """The columns of the last write to a table, or None if there is no table at ``path``."""
-        if manifest := Ledger(spark, f"{path}/manifests").last():
-            return StructType.fromJson(manifest["schema"])
-        if files.any_matching(spark, f"{path}/{{changes/after-*,snapshots/batch=*/part-*}}"):
-            raise ValueError(f"{path} has the unpartitioned layout of version 0.1; build it anew")
-        return None
+        manifest = _last_manifest(spark, path)
+        return StructType.fromJson(manifest["schema"]) if manifest else None
 
     def version(self) -> int | None:
         """The number of the last complete write, or None if there was none."""
-        return self._manifests.last().get("version")
+        return self._last().get("version")
 
     def next_version(self) -> int:
         version = self.version()
@@ -70,7 +67,7 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
-        last, version = self._manifests.last(), self.next_version()
+        last, version = self._last(), self.next_version()
         self._commit(last, version, self._write("snapshots", rows, version), changes=None)
 
     def upsert(self, rows: DataFrame, version: int, removed: Column | None = None) -> None:
@@ -78,7 +75,7 @@ class KeyedTable:
 
         Where ``removed`` holds, the row's key leaves the table instead.
         """
-        last = self._manifests.last()
+        last = self._last()
         if last and version < last["version"]:
             raise ValueError(f"{self.path} is past version {version}; is this another job's table?")
         if last and version == last["version"] and last["changes"] is None:
@@ -93,7 +90,7 @@ class KeyedTable:
 
     def changed_by(self, version: int) -> DataFrame:
         """The rows that one of the recent upserts wrote."""
-        changes = self._manifest(self._manifests.last(), before=version + 1)["changes"]
+        changes = self._manifest(self._last(), before=version + 1)["changes"]
         if changes is None:
             raise ValueError(f"{self.path} was replaced as a whole in version {version}")
         return self._resolved(list(changes.values()))
@@ -109,7 +106,7 @@ class KeyedTable:
         With ``among``, only the keys of those rows are resolved, and only their partitions read.
         A caller that already knows those ``partitions`` saves the pass that finds them.
         """
-        layers = self._manifest(self._manifests.last(), before).get("layers", {})
+        layers = self._manifest(self._last(), before).get("layers", {})
         if partitions is None and among is not None and len(layers) > 1:
             partitions = {name for (name,) in among.select(self.partition).distinct().collect()}
         wanted = [name for name in layers if partitions is None or name in partitions]
@@ -117,7 +114,7 @@ class KeyedTable:
 
     def expired(self) -> list[str]:
         """The folders that no recent manifest names, which may be cleared while no job writes."""
-        last = self._manifests.last().get("step", -1)
+        last = self._last().get("step", -1)
         recent = map(self._manifests.get, range(max(last + 1 - self.kept_writes, 0), last + 1))
         named = {folder for manifest in recent for folder in _folders(manifest)}
         stored = files.matching(self.spark, f"{self.path}/{{changes,snapshots}}/*/part=*")
@@ -183,6 +180,9 @@ class KeyedTable:
                 filesystem.delete(path, True)
                 del self._own_paths[folder]
 
+    def _last(self) -> dict:
+        return _last_manifest(self.spark, self.path)
+
     def _manifest(self, manifest: dict, before: float) -> dict:
         """The latest manifest, from the given one back, of a version below ``before``."""
         while manifest and manifest["version"] >= before:
@@ -192,6 +192,13 @@ class KeyedTable:
         return manifest
 
 
+def _last_manifest(spark: SparkSession, path: str) -> dict:
+    manifest = Ledger(spark, f"{path}/manifests").last()
+    if not manifest and files.any_matching(spark, f"{path}/{{changes/after-*,snapshots/*/part-*}}"):
+        raise ValueError(f"{path} has the unpartitioned layout of version 0.1; build it anew")
+    return manifest
+
+
 def _folders(manifest: dict) -> set[str]:
     lists = [*manifest.get("layers", {}).values(), *(manifest.get("changes") or {}).values()]
     return {folder for layers in lists for folder in layers}

@@ -197,6 +197,12 @@ def test_a_removed_key_stays_away_through_a_compaction(spark, tmp_path):
         assert values(table.read(), "key") == left
 
 
+def test_a_table_without_manifests_is_not_taken_for_empty(spark, tmp_path):
+    pairs(spark, range(1), 0).write.parquet(f"{tmp_path}/changes/after-start/batch=0")
+    with pytest.raises(ValueError, match="unpartitioned layout"):
+        KeyedTable(spark, str(tmp_path), PAIR, ["key"]).upsert(pairs(spark, range(1), 1), 1)
+
+
 def test_a_keyed_table_refuses_another_jobs_versions(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIR, ["key"])
     table.upsert(pairs(spark, range(1), 0), 0)
