@@ -16,6 +16,7 @@ _STEP_SETTINGS = {
     # Once a step's table is written, nothing reads the shuffles behind it again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
 }
 
 
@@ -77,6 +78,14 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def never_broadcast(side: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the corpus.
+
+    Spark would judge it by its compressed size, which bounds nothing for nested, repetitive rows.
+    """
+    return side.hint("merge")
+
+
 def attach(rows: DataFrame, side: DataFrame, **keys: Column) -> tuple[DataFrame, str]:
     """Left-join ``side`` as one struct column, and return that column's name as well.
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapewick.llm import arrays, darts
-from tapewick.llm.frames import attach, digest, staged, stored, text_or_empty
+from tapewick.llm.frames import attach, digest, never_broadcast, staged, stored, text_or_empty
 from tapewick.operators.components import connected_components
 from tapewick.operators.joins import join_back
 
@@ -61,7 +61,7 @@ def with_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     are alike only if equal. Repeated rows each count; a class has a null id only if all its ids
     are null. Columns with the new names are replaced, and an empty table stays empty.
     """
-    joined, name = attach(docs, _classes(docs, likeness), content=_content())
+    joined, name = attach(docs, never_broadcast(_classes(docs, likeness)), content=_content())
     columns = {column: F.col(name)[column] for column in ("class_id", "class_size")}
     return joined.withColumns(columns).drop(name)
 
@@ -76,7 +76,7 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     rest = F.to_json(F.col("row").dropFields("text"))
     order = F.struct(F.isnull("row.doc_id"), "row.doc_id", rest)
     firsts = rows.groupBy("content").agg(F.min_by("row", order).alias("row"))
-    return firsts.join(chosen, "content").select("row.*")
+    return firsts.join(never_broadcast(chosen), "content").select("row.*")
 
 
 def _content() -> Column:
@@ -94,10 +94,11 @@ def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
     )
     with staged(distinct) as nodes, staged(_spokes(nodes)) as spokes:
         involved = spokes.select(F.explode(F.array("hub", "node")).alias("node")).distinct()
+        wanted = nodes.join(involved, "node").select("content", "node")
         texts = (
             docs.select(_content().alias("content"), "text")
             .dropDuplicates(["content"])
-            .join(nodes.join(involved, "node").select("content", "node"), "content")
+            .join(never_broadcast(wanted), "content")
         )
         with staged(texts.select("node", "text")) as candidates:
             roots = _roots(spokes, candidates, likeness)

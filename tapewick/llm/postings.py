@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapewick.llm.frames import attach, stored, text_or_empty
+from tapewick.llm.frames import attach, never_broadcast, stored, text_or_empty
 from tapewick.session import broadcast_if_small
 
 # Java looks listed characters up in a table, many times faster than it tests a chain of ranges.
@@ -65,7 +65,7 @@ def with_matches(
         .groupBy("doc")
         .agg(F.collect_list(F.struct("starts", "phrase")).alias("places"))
     )
-    joined, name = attach(docs, stored(candidates), doc=_doc())
+    joined, name = attach(docs, never_broadcast(stored(candidates)), doc=_doc())
     places = F.col(name)["places"]
 
     def confirmed(text: Column) -> Column:

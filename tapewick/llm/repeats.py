@@ -26,6 +26,7 @@ from tapewick.llm.frames import (
     attach,
     digest,
     flat_map,
+    never_broadcast,
     packed,
     staged,
     stored,
@@ -73,7 +74,7 @@ def with_repeats_removed(
         .groupBy("doc")
         .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("ranges"))
     )
-    joined, name = attach(docs, matches, doc=doc)
+    joined, name = attach(docs, never_broadcast(matches), doc=doc)
     ranges = F.col(name)["ranges"]
     cut = F.arrow_udf(_cut, _CUT)(F.when(ranges.isNotNull(), data), ranges)
     uncut = {"spans": F.array(), "kept_bytes": data, "kept_text": text_or_empty()}
@@ -106,7 +107,7 @@ def _long_matches(pieces: DataFrame, window: int, max_occurrences: int) -> DataF
         findings = stored(
             pieces.groupBy("doc", "origin")
             .agg(F.max("data").alias("data"), F.least(F.count("*"), F.lit(2)).alias("copies"))
-            .join(routes, ["doc", "origin"])
+            .join(never_broadcast(routes), ["doc", "origin"])
             .mapInArrow(partial(_stretches, window), _STRETCHES)
             .repartition("shard")
             .sortWithinPartitions("shard")
