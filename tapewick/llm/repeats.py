@@ -18,7 +18,7 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapewick.llm import arrays
@@ -105,9 +105,10 @@ def _long_matches(pieces: DataFrame, window: int, max_occurrences: int) -> DataF
         with staged(anchors) as table:
             routes = stored(_routes(table, max_occurrences))
         findings = stored(
-            pieces.groupBy("doc", "origin")
+            pieces.groupBy(_piece())
             .agg(F.max("data").alias("data"), F.least(F.count("*"), F.lit(2)).alias("copies"))
-            .join(never_broadcast(routes), ["doc", "origin"])
+            .join(never_broadcast(routes), "piece")
+            .select("piece.*", "data", "copies", "routes")
             .mapInArrow(partial(_stretches, window), _STRETCHES)
             .repartition("shard")
             .sortWithinPartitions("shard")
@@ -120,6 +121,11 @@ def _long_matches(pieces: DataFrame, window: int, max_occurrences: int) -> DataF
         anchor_bytes = window
 
 
+def _piece() -> Column:
+    """One key of one exact type for grouping and joining, so that both share a shuffle."""
+    return F.struct("doc", "origin").cast("struct<doc: binary, origin: int>").alias("piece")
+
+
 def _routes(anchors: DataFrame, max_occurrences: int) -> DataFrame:
     """For each piece of text, its runs of windows whose anchor recurs, and the shard of each."""
     block = F.xxhash64("doc", F.floor(F.col("start") / _BLOCK_BYTES))
@@ -135,7 +141,7 @@ def _routes(anchors: DataFrame, max_occurrences: int) -> DataFrame:
     route = F.struct("start", "windows", shard.alias("shard"), (salts > 1).alias("salted"))
     return (
         join_back(anchors, recurring, "anchor")
-        .groupBy("doc", "origin")
+        .groupBy(_piece())
         .agg(F.sort_array(F.collect_set(route)).alias("routes"))
     )
 
