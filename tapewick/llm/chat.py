@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapewick.operators.joins import join_back
+from tapewick.llm.frames import attach_to_groups
 
 # The automaton: a state is the role of the latest turn, and lists the roles that may follow.
 _FOLLOWERS = {
@@ -140,11 +140,21 @@ def _parts(turns: DataFrame, part_turns: int) -> DataFrame:
         F.coalesce("text", F.lit("")).alias("text"),
     ).withColumn("span", F.expr(f"turn div {int(part_turns)}"))
     # Unnumbered turns join the last span; a span that ties overfill is cut by turn, role and hash.
-    spans = rows.groupBy("conversation", "span").count()
-    layouts = spans.groupBy("conversation").agg(
-        F.max("span").alias("last_span"), F.ceil(F.max("count") / part_turns).alias("shares")
+    irregular = (
+        rows.groupBy("conversation", "span")
+        .count()
+        .groupBy("conversation")
+        .agg(
+            F.max("span").alias("last_span"),
+            F.ceil(F.max("count") / part_turns).alias("shares"),
+            F.max(F.isnull("span")).alias("has_unnumbered"),
+        )
+        .where("has_unnumbered OR shares > 2")
     )
     draw = F.shiftrightunsigned(F.xxhash64("text"), 32)
+    spread_by, conversation = F.hash("turn", "text"), F.col("conversation")
+    rows, name = attach_to_groups(rows, irregular, spread_by, conversation=conversation)
+    rows = rows.select("*", f"{name}.last_span", f"{name}.shares")
     rank = F.coalesce(F.array_position(F.lit(list(ROLES)), F.col("role")), F.lit(len(ROLES) + 1))
     order = [F.isnull("turn").alias("unnumbered"), F.col("turn"), rank.alias("rank")]
     share = F.shiftright(draw * F.col("shares"), 32).alias("share")
@@ -154,8 +164,7 @@ def _parts(turns: DataFrame, part_turns: int) -> DataFrame:
     )
     ordered = F.sort_array(F.collect_set(F.struct(*order, draw.alias("draw"), "text", "role")))
     return (
-        join_back(rows, layouts, "conversation")
-        .groupBy("conversation", place.alias("place"))
+        rows.groupBy("conversation", place.alias("place"))
         .agg(ordered.alias("turns"))
         .withColumn("turns", F.arrays_zip("turns.role", "turns.text"))
     )
