@@ -9,11 +9,13 @@ from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from tapewick.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 MAX_BROADCAST_ROWS = "spark.tapewick.maxBroadcastRows"
+MAX_BROADCAST_BYTES = "spark.tapewick.maxBroadcastBytes"
 
 # A megabyte of Parquet holds tens of thousands of trades, which is worth a task of its own.
 _SMALL_SPLITS = {"spark.sql.files.openCostInBytes": "512k"}
@@ -134,12 +136,24 @@ def stored(rows: DataFrame) -> DataFrame:
 
 
 def is_small(side: DataFrame) -> bool:
-    """Whether a narrow, checkpointed join side has few enough rows to be broadcast."""
-    return side.count() <= int(side.sparkSession.conf.get(MAX_BROADCAST_ROWS, "500000"))
+    """Whether a checkpointed join side has few enough rows and bytes to be broadcast.
+
+    Rows bound the columns of fixed width. The others are measured, nested ones in their text form.
+    """
+    widths = [
+        f"coalesce(octet_length(string(c{place})), 0)"
+        for place, field in enumerate(side.schema)
+        if isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType, StructType))
+    ]
+    numbered = side.toDF(*(f"c{place}" for place in range(len(side.columns))))
+    rows, size = numbered.selectExpr("count(*)", f"sum({' + '.join(['0L', *widths])})").first()
+    setting = side.sparkSession.conf.get
+    has_few_rows = rows <= int(setting(MAX_BROADCAST_ROWS, "500000"))
+    return has_few_rows and (size or 0) <= int(setting(MAX_BROADCAST_BYTES, "100000000"))
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Compute and count a narrow join side; mark it for broadcast only if it is small.
+    """Compute and measure a join side; mark it for broadcast only if it is small.
 
     A larger side is returned unmarked and joins by shuffle.
     """

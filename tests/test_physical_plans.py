@@ -8,7 +8,7 @@ import pytest
 
 from tapewick.functions.times import HOUR, MINUTE
 from tapewick.plans import bars, candles, charts, feed, indexes, indicators, market, quality
-from tapewick.session import MAX_BROADCAST_ROWS, broadcast_if_small, overridden
+from tapewick.session import MAX_BROADCAST_BYTES, MAX_BROADCAST_ROWS, broadcast_if_small, overridden
 from tapewick.sources.lake import DatedLake
 from tests.support import START_MS, frame, trade, values
 
@@ -119,3 +119,15 @@ def test_only_a_side_within_the_limit_is_broadcast(strained, plan_of, limit, is_
 def test_ordered_queries_stay_in_the_jvm_and_gather_no_table(strained, odd_dir, plan_of, query):
     plan = plan_of(query(strained, odd_dir))
     assert not re.search("SinglePartition|Cartesian|NestedLoop|Python|InArrow|InPandas", plan)
+
+
+@pytest.mark.parametrize("value", ["text", "binary(text)", "array(text)", "struct(map(1, text))"])
+def test_few_but_wide_rows_are_not_broadcast(spark, plan_of, value):
+    def plan(width: int) -> str:
+        texts = spark.range(3).selectExpr("id", f"if(id > 0, repeat('é', {width}), NULL) AS text")
+        side = broadcast_if_small(texts.selectExpr("id", f"{value} AS `a.b`"))
+        return plan_of(spark.range(10).join(side, "id"))
+
+    limits = {MAX_BROADCAST_BYTES: "1000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with overridden(spark, limits):
+        assert "BroadcastHashJoin" in plan(200) and "BroadcastHashJoin" not in plan(300)
