@@ -7,7 +7,7 @@ from it to the body is the threshold for finding further parts of the article el
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from html import unescape
 
@@ -55,11 +55,13 @@ _RAW_TEXT_ENDS = {
 }
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,}+;?")
 
-# Words in a class, id or role that name page furniture.
+# Words in a class, id or role that name page furniture, alone or joined to a place and a shape.
 _FURNITURE_NAME = re.compile(
-    r"(?<![a-z])(ads?|advert[a-z]*|banner|breadcrumbs?|comments?|complementary|consent|"
-    r"contentinfo|cookies?|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|"
-    r"popup|promo|related|replies|share|sidebar|social|sponsor[a-z]*|subscribe|widget)(?![a-z])"
+    r"(?<![a-z])(left|main|page|reader|right|side|site|sub|top|user)?"
+    r"(ads?|advert[a-z]*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|"
+    r"cookies?|footer|gdpr|masthead|menu|modal|nav|navigation|newsletter|notice|pagination|"
+    r"popup|promo|related|replies|share|sidebar|social|sponsor[a-z]*|subscribe|toolbar|widget)"
+    r"(area|banner|bar|block|box|container|list|notice|section|slot|wrap|wrapper)?(?![a-z])"
 )
 _HEADER_NAME = re.compile(r"(?<![a-z])header(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
@@ -68,6 +70,9 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _MIN_PART_SHARE = 0.5
 _LINK_LIST_SHARE = 0.7
 
+# The longest line that can pass for a commenter's name and date.
+_MAX_BYLINE_CHARS = 60
+
 
 def with_main_text(pages: DataFrame) -> DataFrame:
     """Add ``text``, the ``main_text`` of each row's ``html``; a null page is empty.
@@ -88,7 +93,7 @@ def main_text(html: str) -> str:
     markup is read as far as it goes. Of equally dense subtrees, the outer or earlier one wins.
     """
     page = _Page(html)
-    nodes = _without_furniture(page.nodes)
+    nodes = _without_threads(_without_furniture(page.nodes))
     _score(nodes, link_share=page.link_chars / max(page.chars, 1))
     _select(nodes)
     return "\n\n".join(node.text for node in nodes if node.text and node.is_content)
@@ -197,20 +202,73 @@ class _Page:
 
 
 def _without_furniture(nodes: list[_Node]) -> list[_Node]:
-    """Drop what calls itself furniture, except a wrapper of the headline and most of the text."""
+    """Drop what calls itself furniture, except the headline's article or a wrapper of most text."""
     chars, leads = Counter(), set()
     for node in reversed(nodes):
         chars[node.parent] += chars[node] + node.chars
         if node.tag in ("h1", "main") or node in leads:
             leads.update((node, node.parent))
-    kept = {nodes[0]: None}
+    kept, has_headline = {nodes[0]: None}, False
     for node in nodes[1:]:
-        is_wrapper = node in leads and 2 * chars[node] > chars[None] and node.tag not in _FURNITURE
-        if node.parent in kept and (is_wrapper or not node.is_furniture):
+        is_story = node.tag == "main" or (node.tag == "article" and not has_headline)
+        is_wrapper = 2 * chars[node] > chars[None] and node.tag not in _FURNITURE
+        is_spared = node in leads and (is_story or is_wrapper)
+        if node.parent in kept and (is_spared or not node.is_furniture):
             kept[node] = None
+            has_headline |= node.tag == "h1"
     return list(kept)
 
 
+def _without_threads(nodes: list[_Node]) -> list[_Node]:
+    """Drop reader comments that nothing names, as they can be denser than the article.
+
+    They are two or more sibling entries that each open with a byline, and that come after a
+    container which holds both the headline and paragraphs.
+    """
+    headline = _headline(nodes)
+    story = _subtrees(nodes, {headline.parent}) if headline else []
+    if sum(node.tag == "p" for node in story) < 2:
+        return nodes
+    opening, blocks, entries = {}, Counter(), defaultdict(list)
+    for node in reversed(nodes[nodes.index(story[-1]) + 1 :]):
+        if first := node if node.text else opening.get(node):
+            opening[node.parent] = first
+            blocks[node.parent] += max(blocks[node], 1)
+            if node.tag in ("article", "div", "li") and blocks[node] > 1 and _is_byline(first):
+                entries[node.parent].append(node)
+    comments = {entry for thread in entries.values() if len(thread) > 1 for entry in thread}
+    dropped = set(_subtrees(nodes, comments))
+    return [node for node in nodes if node not in dropped]
+
+
+def _is_byline(run: _Node) -> bool:
+    """Whether a run is short, and is set apart from prose without being a heading or a caption."""
+    block = run.parent.tag
+    is_set_apart = block in ("article", "div", "header", "li") or (block == "p" and run.tags > 0)
+    return is_set_apart and run.chars <= _MAX_BYLINE_CHARS
+
+
+def _headline(nodes: list[_Node]) -> _Node | None:
+    return next((node for node in nodes if node.tag == "h1"), None)
+
+
+def _subtrees(nodes: list[_Node], tops: set[_Node]) -> list[_Node]:
+    """The ``tops`` and everything inside them, in page order."""
+    within = {}
+    for node in nodes:
+        if node in tops or node.parent in within:
+            within[node] = None
+    return list(within)
+
+
+def _path_to_body(node: _Node | None) -> list[_Node]:
+    path = []
+    while node:
+        path.append(node)
+        node = node.parent
+    return path
+
+
 def _score(nodes: list[_Node], link_share: float) -> None:
     """Give each node its composite density and the sum of its children's, from the leaves up."""
     for node in reversed(nodes):
@@ -229,20 +287,23 @@ def _score(nodes: list[_Node], link_share: float) -> None:
 
 
 def _candidates(nodes: list[_Node]) -> list[_Node]:
-    """The containers that may be the article: all, unless the page has a ``main`` element."""
-    within = {}
-    for node in nodes:
-        if (node.tag == "main" and node.chars) or node.parent in within:
-            within[node] = None
-    return [node for node in within or nodes if node.tag not in _PROSE]
+    """The containers that may be the article: in the headline's article, in ``main``, or all.
+
+    A headline that is a link or has no text under it belongs to a teaser, and says nothing.
+    """
+    headline = _headline(nodes)
+    stated = {
+        node
+        for node in _path_to_body(headline)
+        if node.tag == "article" and node.chars > headline.chars and not headline.link_chars
+    } or {node for node in nodes if node.tag == "main" and node.chars}
+    return [node for node in _subtrees(nodes, stated) or nodes if node.tag not in _PROSE]
 
 
 def _select(nodes: list[_Node]) -> None:
     """Mark the article, its further parts and its headline, less the lists of links in them."""
     best = max(_candidates(nodes), key=lambda node: node.density_sum)
-    path = [best]
-    while path[-1].parent:
-        path.append(path[-1].parent)
+    path = _path_to_body(best)
     threshold = min(node.density for node in path)
     article = next((node for node in path if node.tag == "article"), best)
     article.is_content = True

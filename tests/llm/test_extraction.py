@@ -16,6 +16,7 @@ BLOCKS = ["A headline", prose(1, 60), "Short.", prose(2, 80), prose(3, 40)]
 ARTICLE = f"<h1>{BLOCKS[0]}</h1>" + "".join(f"<p>{block}</p>" for block in BLOCKS[1:])
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">{prose(n, 3)}</a>' for n in range(10, 18)) + "</ul>"
 COMMENTS = "".join(f"<article><p>{prose(n, 150)}</p></article>" for n in range(20, 24))
+FRAGMENTS = "<p> </p> <div> </div> <h1> </h1> <article> <a> <li> <![x <!-- < > &#0; x".split()
 
 
 @pytest.mark.parametrize(
@@ -40,13 +41,47 @@ def test_the_article_is_found_in_different_layouts(page):
     assert main_text(f"<html><head><title>Title</title></head><body>{page}") == "\n\n".join(BLOCKS)
 
 
+def entries(layout: str) -> str:
+    return "".join(layout.format(prose(n, 2), prose(n, 150)) for n in range(30, 36))
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<article>{ARTICLE}</article><div>{COMMENTS}</div>",
+        f"<main><article>{ARTICLE}</article><section>{COMMENTS}</section></main>",
+        f"<article class='post has-comments'>{ARTICLE}</article><div id=comments>{COMMENTS}</div>",
+        f"<div>{ARTICLE}</div><ol class=commentList>{COMMENTS}</ol>",
+        f"<div>{ARTICLE}</div><div id=rightSidebar><p>{prose(5, 400)}</div>",
+        f"<div>{ARTICLE}</div><div><h3>Readers</h3>{entries('<div><div>{}</div><p>{}</div>')}",
+        f"<div>{ARTICLE}</div><ol>{entries('<li><p><b>{}</b> wrote:<p>{}')}</ol>",
+        f"<article><h1><a href=/>Other news</a></h1><p>Read on.</article><main>{ARTICLE}</main>",
+    ],
+    ids=["article", "in main", "classed", "list", "sidebar", "bylines", "signed", "teaser"],
+)
+def test_denser_text_around_the_article_is_not_taken_for_it(page):
+    assert main_text(page) == "\n\n".join(BLOCKS)
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div>{ARTICLE}</div><div>{entries('<div><h2>{}</h2><p>{}</div>')}</div>",
+        f"<article>{ARTICLE}{entries('<div><div>{}</div><p>{}</div>')}</article>",
+    ],
+    ids=["sections", "interview"],
+)
+def test_parts_of_the_article_are_not_taken_for_comments(page):
+    assert {prose(n, 150) for n in range(30, 36)} <= set(main_text(page).split("\n\n"))
+
+
 def test_references_white_space_and_inline_markup():
     page = "<div>Loose<p> Fish &amp;\n\t<b>ch</b>ips&nbsp;&#233;<br>&lt;p&gt; "
     page += "<a href=/>here</a>.<p> </p></p>End"
     assert main_text(page) == "Loose\n\nFish & chips é <p> here.\n\nEnd"
 
 
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <a> <li> <![x <!-- < > &#0; x".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_can_be_read(parts):
     text = main_text("".join(parts))
     assert text == text.strip()
