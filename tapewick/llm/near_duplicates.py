@@ -101,7 +101,7 @@ def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
             .join(never_broadcast(wanted), "content")
         )
         with staged(texts.select("node", "text")) as candidates:
-            roots = _roots(spokes, candidates, likeness)
+            roots = _roots(spokes, never_broadcast(candidates), likeness)
         members = _with_root(nodes, roots)
         order = F.struct(F.isnull("doc_id"), "doc_id", "content")
         classes = members.groupBy("root").agg(
