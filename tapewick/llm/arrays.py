@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 SLICE_BYTES = 2 << 20
 
+Batches = Iterator[pa.RecordBatch]
+
 # The increment and the two multipliers of the SplitMix64 generator.
 STEP = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -60,11 +62,28 @@ def in_slices(
     def apply(texts: pa.Array) -> pa.Array:
         texts = filled(texts)
         sizes = pc.binary_length(texts).to_numpy() + row_bytes
-        return pa.concat_arrays([kernel(texts[rows]) for rows in balanced(sizes, SLICE_BYTES)])
+        result = pa.concat_arrays([kernel(texts[rows]) for rows in balanced(sizes, SLICE_BYTES)])
+        release_memory()
+        return result
+
+    return apply
+
+
+def in_batches(kernel: Callable[..., Batches], *settings) -> Callable[[Batches], Batches]:
+    """A function for ``mapInArrow`` that gives ``kernel`` the ``settings`` and the batches."""
+
+    def apply(batches: Batches) -> Batches:
+        yield from kernel(*settings, batches)
+        release_memory()
 
     return apply
 
 
+def release_memory() -> None:
+    """Hand back what Arrow has freed; a worker that waits for its next task would keep it all."""
+    pa.default_memory_pool().release_unused()
+
+
 def expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For ``counts[i]`` items of each owner ``i``: every item's owner, and its place from 0."""
     owner = np.repeat(np.arange(len(counts)), counts)

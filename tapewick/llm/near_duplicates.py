@@ -251,6 +251,7 @@ def _similarities(left: pa.Array, right: pa.Array, width: int) -> pa.Array:
         first, second, pairs = order[twins], order[twins + 1], rows.stop - rows.start
         common = np.bincount(owner[first], np.minimum(weight[first], weight[second]), pairs)
         result[rows] = common / np.maximum(np.bincount(owner, weight, pairs) - common, 1)
+    arrays.release_memory()
     return pa.array(result)
 
 

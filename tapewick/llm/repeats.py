@@ -12,7 +12,7 @@ whole windows as anchors, until no anchor needs salt.
 """
 
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import reduce
 from itertools import groupby
 
 import numpy as np
@@ -101,7 +101,7 @@ def _long_matches(pieces: DataFrame, window: int, max_occurrences: int) -> DataF
     """Byte ranges, which may overlap, that together cover exactly the repeated windows."""
     found, anchor_bytes = [], max(window // 4, 1)
     while True:
-        anchors = pieces.mapInArrow(partial(_anchors, window, anchor_bytes), _ANCHORS)
+        anchors = pieces.mapInArrow(arrays.in_batches(_anchors, window, anchor_bytes), _ANCHORS)
         with staged(anchors) as table:
             routes = stored(_routes(table, max_occurrences))
         findings = stored(
@@ -109,10 +109,10 @@ def _long_matches(pieces: DataFrame, window: int, max_occurrences: int) -> DataF
             .agg(F.max("data").alias("data"), F.least(F.count("*"), F.lit(2)).alias("copies"))
             .join(never_broadcast(routes), "piece")
             .select("piece.*", "data", "copies", "routes")
-            .mapInArrow(partial(_stretches, window), _STRETCHES)
+            .mapInArrow(arrays.in_batches(_stretches, window), _STRETCHES)
             .repartition("shard")
             .sortWithinPartitions("shard")
-            .mapInArrow(partial(_search_shards, window), _FINDINGS)
+            .mapInArrow(arrays.in_batches(_search_shards, window), _FINDINGS)
         )
         found.append(findings.where("data IS NULL").drop("data"))
         pieces = findings.where("data IS NOT NULL").selectExpr("doc", "start AS origin", "data")
@@ -299,4 +299,6 @@ def _cut(texts: pa.Array, matches: pa.Array) -> pa.Array:
     ]
     spans = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
     fields = {"spans": spans, "kept_bytes": pa.binary(), "kept_text": pa.string()}
-    return pa.array(rows, pa.struct(fields))
+    result = pa.array(rows, pa.struct(fields))
+    arrays.release_memory()
+    return result
