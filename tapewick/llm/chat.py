@@ -4,9 +4,10 @@ A legal conversation is an optional system turn, then user and assistant turns i
 ending with the assistant. Dynamic programming over that automaton decides for each turn whether
 to keep it, relabel it, merge it into the turn before, or insert empty turns ahead of it.
 
-A conversation of any length is worked on in parts of bounded size. Each part is summarised by
-its cheapest cost from every state to every state, and only those summaries meet to choose the
-states between parts, so the whole repair is still a cheapest one.
+An ordinary conversation is repaired where its turns meet. A longer one is cut into parts of
+bounded size, each summarised by its cheapest cost from every state to every state. Summaries are
+combined up a tree and the states between them chosen on the way down, so the whole repair is
+still a cheapest one, and no task holds more than a bounded number of turns or summaries.
 """
 
 import math
@@ -17,10 +18,11 @@ from itertools import product
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapewick.llm.frames import attach_to_groups
+from tapewick.llm.frames import attach_to_groups, never_broadcast, stored, with_rank
+from tapewick.operators.joins import join_back
 
 # The automaton: a state is the role of the latest turn, and lists the roles that may follow.
 _FOLLOWERS = {
@@ -87,6 +89,8 @@ def render_conversations(
     conversation. A repeated row counts once; turns that tie on their number are in the order of
     ``ROLES``, then of a hash. Other columns are ignored, and an empty table stays empty.
     """
+    if part_turns < 2:
+        raise ValueError("A part must cover at least two turn numbers")
     moves = {role: _moves(role, costs) for role in (*ROLES, None)}
 
     @F.arrow_udf("array<double>")
@@ -95,42 +99,34 @@ def render_conversations(
         summaries = {row: _summary([moves[role] for role in row]) for row in set(rows)}
         return pa.array([summaries[row] for row in rows])
 
-    @F.arrow_udf("array<string>")
-    def states_between(summaries: pa.Array) -> pa.Array:
-        return pa.array([_states_between(row.as_py(), costs) for row in summaries])
-
     @F.arrow_udf(_PART)
-    def render(parts: pa.Array, first: pa.Array, last: pa.Array, is_final: pa.Array) -> pa.Array:
-        rows = zip(parts, first.to_pylist(), last.to_pylist(), is_final.to_pylist())
+    def render(parts: pa.Array, first: pa.Array, last: pa.Array) -> pa.Array:
+        rows = zip(parts, first.to_pylist(), last.to_pylist())
         settings = moves, costs, template
         return pa.array([_render(part.as_py(), *ends, *settings) for part, *ends in rows])
 
     parts = _parts(turns, part_turns)
-    summary = F.struct("place", summarise("turns.role").alias("costs"))
-    plans = (
-        parts.select("conversation", summary.alias("summary"))
-        .groupBy("conversation")
-        .agg(F.sort_array(F.collect_list("summary")).alias("summaries"))
-        .withColumn("states", states_between("summaries.costs"))
-        .select("conversation", "states", F.posexplode("summaries.place").alias("part", "place"))
-        .selectExpr(
-            "conversation",
-            "place",
-            "part",
-            "states[part] AS first",
-            "states[part + 1] AS last",
-            "part + 2 = size(states) AS is_final",
-        )
+    planned = parts.where("NOT is_cut").select(
+        "conversation", F.lit(0).cast("long").alias("part"), "turns", *_open_ends()
     )
-    rendered = render("turns", "first", "last", "is_final").alias("rendered")
-    planned = parts.join(plans, ["conversation", "place"])
+    cut = stored(parts.where("is_cut"))
+    if not cut.isEmpty():
+        numbered = _numbered(cut.select("conversation", "place", "turns.role"))
+        summaries = numbered.select("conversation", "part", summarise("role").alias("summary"))
+        plans = numbered.join(_ends(summaries, costs, part_turns), ["conversation", "part"])
+        cut = cut.join(never_broadcast(plans), ["conversation", "place"])
+        planned = planned.union(cut.select(*planned.columns))
+    rendered = render("turns", "first", "last").alias("rendered")
     return planned.select("conversation.conv_id", "part", rendered).select(
         "conv_id", "part", "rendered.*"
     )
 
 
 def _parts(turns: DataFrame, part_turns: int) -> DataFrame:
-    """Each ``conversation`` in sorted arrays of ``turns``, whose order ``place`` gives."""
+    """Each ``conversation`` in sorted arrays of ``turns``, whose order ``place`` gives.
+
+    Unless it ``is_cut``, a conversation has only one.
+    """
     names = {role: role for role in ROLES} | _ALIASES
     known = F.create_map(*(F.lit(word) for pair in names.items() for word in pair))
     rows = turns.select(
@@ -145,11 +141,11 @@ def _parts(turns: DataFrame, part_turns: int) -> DataFrame:
         .count()
         .groupBy("conversation")
         .agg(
+            F.count("*").alias("spans"),
             F.max("span").alias("last_span"),
             F.ceil(F.max("count") / part_turns).alias("shares"),
-            F.max(F.isnull("span")).alias("has_unnumbered"),
         )
-        .where("has_unnumbered OR shares > 2")
+        .where("spans > 1 OR shares > 2")
     )
     draw = F.shiftrightunsigned(F.xxhash64("text"), 32)
     spread_by, conversation = F.hash("turn", "text"), F.col("conversation")
@@ -164,12 +160,57 @@ def _parts(turns: DataFrame, part_turns: int) -> DataFrame:
     )
     ordered = F.sort_array(F.collect_set(F.struct(*order, draw.alias("draw"), "text", "role")))
     return (
-        rows.groupBy("conversation", place.alias("place"))
+        rows.groupBy("conversation", place.alias("place"), F.isnotnull("shares").alias("is_cut"))
         .agg(ordered.alias("turns"))
         .withColumn("turns", F.arrays_zip("turns.role", "turns.text"))
     )
 
 
+def _numbered(parts: DataFrame) -> DataFrame:
+    """Add ``part``, which counts each conversation's places from 0."""
+    ranked = with_rank(parts, "conversation", "place")
+    origins = ranked.groupBy("conversation").agg(F.min("rank").alias("origin"))
+    return join_back(ranked, origins, "conversation").select(
+        *parts.columns, F.expr("rank - origin AS part")
+    )
+
+
+def _open_ends() -> tuple[Column, Column]:
+    return F.lit(_FIRST_STATE).alias("first"), F.lit(None).cast("string").alias("last")
+
+
+def _ends(summaries: DataFrame, costs: Costs, fan_out: int) -> DataFrame:
+    """The ``first`` and ``last`` state of each ``part``; ``last`` is null for the final one.
+
+    Runs of ``fan_out`` parts are the parts of the level above, until one run holds them all.
+    """
+
+    @F.arrow_udf("array<double>")
+    def combine(runs: pa.Array) -> pa.Array:
+        return pa.array([_summary(_as_steps(run.as_py())) for run in runs])
+
+    @F.arrow_udf("array<string>")
+    def states_between(runs: pa.Array, firsts: pa.Array, lasts: pa.Array) -> pa.Array:
+        rows = zip((_as_steps(run.as_py()) for run in runs), firsts.to_pylist(), lasts.to_pylist())
+        return pa.array([[*_path(run, first, last, costs)[:-1], last] for run, first, last in rows])
+
+    runs = stored(
+        summaries.groupBy("conversation", F.expr(f"part div {int(fan_out)} AS run"))
+        .agg(F.sort_array(F.collect_list(F.struct("part", "summary"))).alias("members"))
+        .withColumnRenamed("run", "part")
+    )
+    if runs.where("part > 0").isEmpty():
+        runs = runs.select("*", *_open_ends())
+    else:
+        above = runs.select("conversation", "part", combine("members.summary").alias("summary"))
+        runs = runs.join(never_broadcast(_ends(above, costs, fan_out)), ["conversation", "part"])
+    return (
+        runs.withColumn("states", states_between("members.summary", "first", "last"))
+        .select("conversation", "states", F.posexplode("members.part").alias("at", "part"))
+        .selectExpr("conversation", "part", "states[at] AS first", "states[at + 1] AS last")
+    )
+
+
 def _fillers(state: str, role: str) -> tuple[str, ...] | None:
     """The fewest empty turns after which ``role`` may follow ``state``, if any will do."""
     if role in _FOLLOWERS[state]:
@@ -207,7 +248,12 @@ def _cheapest(steps: Iterable[_Step], first: str) -> tuple[dict[str, float], lis
     return totals, trail
 
 
-def _path(trail: Sequence[dict[str, str]], last: str) -> list[str]:
+def _path(steps: Iterable[_Step], first: str, last: str | None, costs: Costs) -> list[str]:
+    """The states of a cheapest way to ``last``, or, without one, to the conversation's end."""
+    totals, trail = _cheapest(steps, first)
+    if last is None:
+        reached = (state for state in _FOLLOWERS if state in totals)
+        last = min(reached, key=lambda state: totals[state] + costs.insert * len(_ending(state)))
     states = [last]
     for origins in reversed(trail):
         states.append(origins[states[-1]])
@@ -219,25 +265,21 @@ def _summary(steps: Sequence[_Step]) -> list[float]:
     return [totals[first].get(last, math.inf) for first, last in _STATE_PAIRS]
 
 
-def _states_between(summaries: list[list[float]], costs: Costs) -> list[str]:
-    steps = (dict(zip(_STATE_PAIRS, map(_Move, summary))) for summary in summaries)
-    totals, trail = _cheapest(steps, _FIRST_STATE)
-    finished = {last: total + costs.insert * len(_ending(last)) for last, total in totals.items()}
-    return _path(trail, min(finished, key=finished.get))
+def _as_steps(summaries: list[list[float]]) -> list[_Step]:
+    return [dict(zip(_STATE_PAIRS, map(_Move, summary))) for summary in summaries]
 
 
 def _render(
     turns: list[dict],
     first: str,
-    last: str,
-    is_final: bool,
+    last: str | None,
     moves: dict[str | None, _Step],
     costs: Costs,
     template: Template,
 ) -> dict:
     """One part's text and repairs. Its last turn stays open for the next part to merge into."""
-    totals, trail = _cheapest((moves[turn["role"]] for turn in turns), first)
-    states, pieces, repairs = _path(trail, last), [], Counter()
+    states = _path((moves[turn["role"]] for turn in turns), first, last, costs)
+    is_final, pieces, repairs = last is None, [], Counter()
 
     def begin(roles: Iterable[str]) -> None:
         for role in roles:
@@ -251,13 +293,14 @@ def _render(
         repairs["merged"] += move.is_merge
         repairs["relabelled"] += role != turn["role"]
         repairs["inserted"] += len(move.inserted)
-    ending = _ending(last) if is_final else ()
+        repairs["cost"] += move.cost
+    ending = _ending(states[-1]) if is_final else ()
     begin(ending)
     return {
         "n_turns": len(turns),
         "n_merged": repairs["merged"],
         "n_relabelled": repairs["relabelled"],
         "n_inserted": repairs["inserted"] + len(ending),
-        "cost": float(totals[last] + costs.insert * len(ending)),
+        "cost": float(repairs["cost"] + costs.insert * len(ending)),
         "text": "".join(pieces) + template.closing * is_final,
     }

@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapewick import session
@@ -78,6 +78,17 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def with_rank(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Add ``rank``, each row's place from 0 in ``order``, without sorting them in one task."""
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    serials = {"task": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    numbered = stored(ordered.withColumns(serials))
+    # However many rows there are, this window holds one per task.
+    so_far = F.sum(F.count("*")).over(Window.orderBy("task"))
+    shifts = numbered.groupBy("task").agg((so_far - 1 - F.max("serial")).alias("shift"))
+    return numbered.join(shifts, "task").select(*rows.columns, F.expr("serial + shift AS rank"))
+
+
 def never_broadcast(side: DataFrame) -> DataFrame:
     """Mark a join side that grows with the corpus.
 

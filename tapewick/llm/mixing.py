@@ -19,6 +19,7 @@ from tapewick.llm.frames import (
     stored,
     text_or_empty,
     whole_row,
+    with_rank,
 )
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -42,16 +43,10 @@ class Recipe:
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """A ``weight`` for each ``source``: ``cycle`` repeated in code point order, null last."""
-    order = F.asc_nulls_last("source")
-    sources = docs.select("source").distinct().repartitionByRange(order).sortWithinPartitions(order)
-    serials = {"task": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
-    numbered = stored(sources.withColumns(serials))
-    # However many sources there are, this window holds one row per task.
-    so_far = F.sum(F.count("*")).over(Window.orderBy("task"))
-    shifts = numbered.groupBy("task").agg((so_far - 1 - F.max("serial")).alias("shift"))
-    place = F.pmod(F.col("serial") + F.col("shift"), F.lit(len(cycle))).cast("int")
+    sources = with_rank(docs.select("source").distinct(), F.asc_nulls_last("source"))
+    place = (F.col("rank") % len(cycle)).cast("int")
     weight = F.lit([float(value) for value in cycle])[place]
-    return numbered.join(shifts, "task").select("source", weight.alias("weight"))
+    return sources.select("source", weight.alias("weight"))
 
 
 def with_repetitions(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:

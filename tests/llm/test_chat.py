@@ -1,5 +1,6 @@
 """The conversations here are made up for the tests."""
 
+import random
 import re
 from collections import defaultdict
 from itertools import groupby, product
@@ -7,8 +8,9 @@ from itertools import groupby, product
 import pyarrow as pa
 import pytest
 
-from tapewick.llm import queries
+from tapewick.llm import chat, queries
 from tapewick.llm.chat import ROLES, Costs, render_conversations
+from tapewick.llm.frames import stored
 from tests.llm.corpus import frame, prose, sample
 
 TURN = pa.schema(
@@ -94,6 +96,26 @@ def test_a_huge_conversation_is_cut_even_if_its_turn_numbers_tie(spark):
     assert transcripts(parts) == transcripts(rendered(spark, rows, part_turns=5000))
 
 
+def test_the_parts_of_a_huge_conversation_never_all_meet(strained, monkeypatch):
+    roles = random.Random(1).choices((*ROLES, None), k=1000)
+    rows = [(1, at - 400, role, str(at)) for at, role in enumerate(roles)] + [(2, 0, "user", "hi")]
+    whole, tables = transcripts(rendered(strained, rows, part_turns=5000)), []
+
+    def recorded(table):
+        tables.append(stored(table))
+        return tables[-1]
+
+    monkeypatch.setattr(chat, "stored", recorded)
+    parts = stored(rendered(strained, rows, part_turns=8))
+    levels = [table.collect() for table in tables if "members" in table.columns]
+    assert [max(len(run.members) for run in level) for level in levels] == [8, 8, 2]
+    assert sorted(row.part for row in parts.where("conv_id = 1").collect()) == list(range(125))
+    found = transcripts(parts)
+    turns, cost = found[1]
+    assert (cost, found[2]) == (whole[1][1], whole[2])
+    assert " ".join(text for _, text in turns).split() == [str(at) for at in range(1000)]
+
+
 def test_the_query_keeps_every_turn_of_the_sample(spark, sample_dir):
     said = defaultdict(str)
     for row in sorted(sample(sample_dir, "conversations"), key=lambda row: row["turn"]):
