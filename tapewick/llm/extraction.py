@@ -23,7 +23,8 @@ _UNSEEN = set(
 )
 _FURNITURE = set("aside dialog footer header menu nav".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_PROSE = set("h1 h2 h3 h4 h5 h6 p pre".split())
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+_PROSE = _HEADINGS | {"p", "pre"}
 _CONTAINERS = set(
     "address article blockquote caption center dd details div dl dt fieldset figcaption figure "
     "form hgroup hr li main ol section summary table tbody td tfoot th thead tr ul".split()
@@ -43,7 +44,7 @@ _ENDED_BY = {
 # A comment, a tag or a declaration. One that is never closed runs to the end of the page, as in a
 # browser, so no input makes the scan go back.
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))
     | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<rest>(?:=\s*+(?:"[^"]*+"?|'[^']*+'?)?|[^>=]++)*+)>?
     | <[!?/][^>]*+>?""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
@@ -58,13 +59,19 @@ _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,}+;?")
 # Words in a class, id or role that name page furniture, alone or joined to a place and a shape.
 _FURNITURE_NAME = re.compile(
     r"(?<![a-z])(left|main|page|reader|right|side|site|sub|top|user)?"
-    r"(ads?|advert[a-z]*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|"
+    r"(ads?|ad(sby|vert)[a-z]*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|"
     r"cookies?|footer|gdpr|masthead|menu|modal|nav|navigation|newsletter|notice|pagination|"
     r"popup|promo|related|replies|share|sidebar|social|sponsor[a-z]*|subscribe|toolbar|widget)"
-    r"(area|banner|bar|block|box|container|list|notice|section|slot|wrap|wrapper)?(?![a-z])"
+    r"(area|articles|banner|bar|block|box|container|links|list|notice|posts|section|slot|stories|"
+    r"wrap|wrapper)?(?![a-z])"
 )
 _HEADER_NAME = re.compile(r"(?<![a-z])header(?![a-z])")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_FURNITURE_ROLES = set("alert alertdialog dialog search".split())
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+
+# A class that says what an element has or is about, and not what it is.
+_QUALIFIER = re.compile(r"(?<!\S)(category|has|no|tag|with|without)[-_A-Z]\S*")
+_CAMEL_HUMP = re.compile(r"(?<=[a-z]{2})(?=[A-Z])")
 
 # A further part needs this share of the article's density sum; a list of links, of link text.
 _MIN_PART_SHARE = 0.5
@@ -110,6 +117,7 @@ class _Node:
     link_chars: int = 0
     tags: int = 0
     links: int = 0
+    anchor: str = ""
     is_furniture: bool = False
     is_content: bool = False
     density: float = 0.0
@@ -128,10 +136,11 @@ class _Page:
         while markup := _MARKUP.search(html, at):
             self._text(html[at : markup.start()])
             at, tag, rest = markup.end(), (markup["tag"] or "").lower(), markup["rest"]
-            if markup["end"]:
+            if markup["end"] and tag != "br":
                 self._end(tag)
             elif tag:
-                self._start(tag, dict(_ATTRIBUTE.findall(rest.lower())))
+                values = _ATTRIBUTE.findall(rest)
+                self._start(tag, {name.lower(): value.strip("\"'") for name, value in values})
                 if f" {rest}".endswith((" /", '"/', "'/")):
                     self._end(tag)
                 elif tag in _RAW_TEXT_ENDS:
@@ -152,8 +161,11 @@ class _Page:
         _, block, is_hidden = self._open[-1]
         is_hidden |= tag in _UNSEEN or "hidden" in values
         is_hidden |= bool(_HIDING_STYLE.search(values.get("style", "")))
-        if tag in _BLOCKS:
+        if tag in _BLOCKS or (self._is_between_blocks() and self._is_furniture(tag, values)):
+            self._end_run()
             block = _Node(tag, block, is_furniture=self._is_furniture(tag, values))
+            if block.is_furniture and not self._is_furniture(tag, values | {"id": ""}):
+                block.anchor = _letters(values["id"])
             self.nodes.append(block)
         elif not is_hidden:
             self._run.tags += 1
@@ -167,8 +179,8 @@ class _Page:
         if tag in _BLOCKS:
             self._end_run()
         while self._depth[tag]:
-            innermost = self._open[-1][0]
-            if innermost in _BLOCKS:
+            innermost, block, _ = self._open[-1]
+            if block is not self._open[-2][1]:
                 self._end_run()
             self._open.pop()
             self._depth[innermost] -= 1
@@ -179,13 +191,22 @@ class _Page:
         if data and not self._open[-1][2]:
             data = unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", data))
             self._parts.append(data)
+            self._run.chars += len(data.strip())
             self._run.link_chars += len(data.strip()) if self._depth["a"] else 0
 
+    def _is_between_blocks(self) -> bool:
+        """Whether an inline element here can be set apart without cutting a sentence or code."""
+        return not (self._run.chars or self._open[-1][1].tag in _PROSE or self._depth["code"])
+
     def _is_furniture(self, tag: str, values: dict[str, str]) -> bool:
-        names = " ".join(values.get(name, "") for name in ("class", "id", "role")) if values else ""
+        given = [values[name] for name in ("class", "id", "role") if name in values]
+        if names := " ".join(given + [tag] * ("-" in tag)):
+            names = _QUALIFIER.sub("", names)
+            names = f"{names} {_CAMEL_HUMP.sub(' ', names)}".lower()
         if tag == "header" or _HEADER_NAME.search(names):
             return not self._depth["article"] and tag not in _PROSE
-        return tag in _FURNITURE or tag == "form" or bool(_FURNITURE_NAME.search(names))
+        is_named = values.get("role") in _FURNITURE_ROLES or bool(_FURNITURE_NAME.search(names))
+        return tag in _FURNITURE or tag == "form" or is_named
 
     def _end_run(self) -> None:
         if not self._parts:
@@ -199,23 +220,41 @@ class _Page:
         self.link_chars += run.link_chars
         self.nodes.append(run)
         self._run, self._parts = _Node("", None), []
+        if run.parent.tag in _HEADINGS:
+            _spare_anchored(run)
+
+
+def _letters(text: str) -> str:
+    return "".join(filter(str.isalpha, text.lower()))
+
+
+def _spare_anchored(title: _Node) -> None:
+    """An id that spells its own heading, like ``related-work``, is no name for furniture."""
+    for node in (title.parent, title.parent.parent):
+        if node.anchor and node.anchor == _letters(title.text):
+            node.is_furniture = bool(_FURNITURE_NAME.fullmatch(node.anchor))
 
 
 def _without_furniture(nodes: list[_Node]) -> list[_Node]:
-    """Drop what calls itself furniture, except the headline's article or a wrapper of most text."""
-    chars, leads = Counter(), set()
+    """Drop what calls itself furniture, except the headline's article or a wrapper of most text.
+
+    A wrapper must hold the headline, or be a form around the page's first paragraphs.
+    """
+    chars, paragraphs, leads = Counter(), Counter(), set()
     for node in reversed(nodes):
         chars[node.parent] += chars[node] + node.chars
+        paragraphs[node.parent] += paragraphs[node] + (node.tag == "p")
         if node.tag in ("h1", "main") or node in leads:
             leads.update((node, node.parent))
-    kept, has_headline = {nodes[0]: None}, False
+    kept, seen = {nodes[0]: None}, set()
     for node in nodes[1:]:
-        is_story = node.tag == "main" or (node.tag == "article" and not has_headline)
+        is_story = node.tag == "main" or (node.tag == "article" and "h1" not in seen)
         is_wrapper = 2 * chars[node] > chars[None] and node.tag not in _FURNITURE
-        is_spared = node in leads and (is_story or is_wrapper)
+        is_page_form = node.tag == "form" and paragraphs[node] > 1 and not seen & {"h1", "p"}
+        is_spared = (node in leads or is_page_form) and (is_story or is_wrapper)
         if node.parent in kept and (is_spared or not node.is_furniture):
             kept[node] = None
-            has_headline |= node.tag == "h1"
+            seen.add(node.tag)
     return list(kept)
 
 

@@ -75,6 +75,39 @@ def test_parts_of_the_article_are_not_taken_for_comments(page):
     assert {prose(n, 150) for n in range(30, 36)} <= set(main_text(page).split("\n\n"))
 
 
+@pytest.mark.parametrize(
+    "wrapper",
+    ["<form>", "<div class='page has-sidebar'>", "<article class='post tag-social'>"],
+)
+def test_an_article_without_a_top_headline_survives_its_wrapper(wrapper):
+    page = f"<nav>{LINKS}</nav>{wrapper}<div>{ARTICLE.replace('h1', 'h2')}</div>"
+    assert main_text(page) == "\n\n".join(BLOCKS)
+
+
+@pytest.mark.parametrize(
+    ("inset", "kept"),
+    [
+        ("<span class=ad>Buy!</span>", []),
+        ("<ins class=adsbyvendor>Buy!</ins>", []),
+        ("<a class=sponsored href=/>Buy!</a>", []),
+        ("<cookie-banner>We use cookies.</cookie-banner>", []),
+        ("<div role='alert'>Your browser is old.</div><div role=dialog>Sign up</div>", []),
+        ("<div class=inArticleAd>Buy!</div><div id=commentsThread><p>First!</div>", []),
+        ("<section id=reader-comments><h2>Reader comments</h2><p>First!</section>", []),
+        ("<section id=related-posts><h2>Related posts</h2><p>Read on.</section>", []),
+        ("<!--><!---><!-- a --!>", []),
+        ("<h2 id=related-work>Related work</h2>", ["Related work"]),
+        ("<section id=Social_life><h2>2 Social life</h2>Ants</section>", ["2 Social life", "Ants"]),
+        ("<pre><span class=comment># one</span> x = 1</pre>", ["# one x = 1"]),
+        ("<ul><li>See <a class=related href=/>this</a> as well.</ul>", ["See this as well."]),
+        ("<p>a</br>b</p>", ["a b"]),
+    ],
+)
+def test_furniture_inside_the_article_goes_and_its_own_text_stays(inset, kept):
+    page = f"<nav>{LINKS}</nav><article>{ARTICLE}{inset}<p>The end.</p></article>"
+    assert main_text(page).split("\n\n") == [*BLOCKS, *kept, "The end."]
+
+
 def test_references_white_space_and_inline_markup():
     page = "<div>Loose<p> Fish &amp;\n\t<b>ch</b>ips&nbsp;&#233;<br>&lt;p&gt; "
     page += "<a href=/>here</a>.<p> </p></p>End"
@@ -92,6 +125,7 @@ def test_odd_pages(spark):
         None: "",
         "": "",
         "<nav><a href=/>Only a menu</a></nav>": "",
+        "<form><h2>Sign in</h2><p>Only a form</form>": "",
         "no markup": "no markup",
         "a < b &#" + "9" * 5000: "a < b \N{REPLACEMENT CHARACTER}",
         "cut" + "<a " * 100_000: "cut",
